@@ -1,0 +1,81 @@
+"""Ways to put tables together without overloading one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from provender.sources.workspace import checkpoint
+
+DEFAULT_SALTS = 16
+# A lookup that grows with the data gets few copies, and adaptive execution does the rest.
+LARGE_LOOKUP_SALTS = 4
+BROADCAST_ROWS = 1_000_000
+
+_SALT = "_salt"
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, with null where a table lacks a column.
+
+    Stacking and then grouping does the work of a chain of full outer joins in one shuffle.
+    """
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+
+
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables."""
+    rows = stack(*single_rows)
+    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+
+
+def overall(rows: DataFrame, aggregate: Column) -> Column:
+    """An aggregate over a whole table as a value that any row can use (a scalar subquery)."""
+    return rows.agg(aggregate).scalar()
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Join to a much smaller table although one key may hold most of the rows.
+
+    Each key's rows are dealt over ``salts`` tasks by their ``spread_by`` columns, and the lookup
+    is repeated as often. It also gives both sides a shuffle of their own, without which adaptive
+    execution could neither measure an aggregated lookup nor split a partition that is still large.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would")
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    # Unlike explode, unpivot shows the planner the repeated size before it weighs a broadcast.
+    repeated = (
+        lookup.selectExpr("*", *(f"{salt} AS {_SALT}{salt}" for salt in range(salts)))
+        .unpivot(lookup.columns, None, "_copy", _SALT)
+        .drop("_copy")
+    )
+    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
+def sized_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join raw lines to a narrow lookup, without shuffling the lines if that can be avoided.
+
+    The lookup is computed and counted first. It is broadcast up to ``BROADCAST_ROWS`` rows, and
+    salted beyond that.
+    """
+    lookup = checkpoint(lookup)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how, salts=LARGE_LOOKUP_SALTS)

@@ -1,0 +1,57 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from provender.operators.combine import salted_join, stack
+from provender.sources.workspace import checkpoint
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Map each ``node`` to the ``root``, or smallest node, of its component. Roots get no row.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014). The edges never grow in number, and each pass about halves
+    the length of a chain.
+    """
+    links = checkpoint(
+        edges.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+        .distinct()
+    )
+    while not _only_stars(links):
+        links = checkpoint(_small_star(_large_star(links)))
+    return links
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every link on to the smallest node that its smaller end points to."""
+    onward = links.groupBy("node").agg(F.min("root")).toDF("root", "onward")
+    return (
+        salted_join(links, onward, ["root"], spread_by=["node"])
+        .select("node", F.coalesce("onward", "root").alias("root"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Where a node points to several nodes, make it and the others point to the smallest."""
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return (
+        salted_join(links, smallest, ["node"], spread_by=["root"], how="inner")
+        .select(moved.alias("node"), F.col("smallest").alias("root"))
+        .distinct()
+    )
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node points to one root, and no root points further."""
+    ends = stack(
+        links.select("node", F.lit(True).alias("points")),
+        links.select(F.col("root").alias("node"), F.lit(False).alias("points")),
+    )
+    roles = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("ends"))
+    return roles.where(F.col("points") & (F.col("ends") > 1)).isEmpty()

@@ -1,0 +1,123 @@
+"""Rankings, running totals and exact quantiles that never sort a whole table in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from provender.functions.amounts import or_zero
+from provender.functions.columns import ColumnOrName
+from provender.operators.combine import overall
+from provender.sources.workspace import checkpoint
+
+_SLICE = "_slice"
+_GROUP = "_group"
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def ranked_top(
+    rows: DataFrame, top: int, by: Column, ties: Sequence[ColumnOrName], rank: str
+) -> DataFrame:
+    """The first ``top`` rows in order, ranked by ``by`` alone so that equal values share a rank.
+
+    The leading rows have the same ranks among themselves as in the whole table, so the window
+    only ever sees ``top`` rows.
+    """
+    leaders = rows.orderBy(by, *ties).limit(top)
+    return leaders.withColumn(rank, F.rank().over(Window.orderBy(by))).orderBy(by, *ties)
+
+
+def running_totals(
+    rows: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    amounts: Mapping[str, ColumnOrName],
+    within: Sequence[str] = (),
+    grand_totals: Mapping[str, ColumnOrName] | None = None,
+) -> DataFrame:
+    """Add running sums, the row itself included, for groups of any size or for the whole table.
+
+    A plain window would send a group to one task. Here the sorted rows are cut into slices of
+    even size, each slice is summed on its own, and what a group brings along from earlier slices
+    is added. ``order_by`` must be unique within a group, so that any run of rows can be cut.
+    ``grand_totals`` are sums over the whole table, repeated on every row.
+    """
+    # Slice bounds come from a sample. The checkpoint makes all readers below see the same ones.
+    sliced = checkpoint(
+        rows.repartitionByRange(*within, *order_by).withColumn(_SLICE, F.spark_partition_id())
+    )
+    group = F.struct(_SLICE, *within)
+    earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*within, _SLICE)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            group.alias(_GROUP),
+            F.count("*").over(earlier).alias("earlier_slices"),
+            *(F.sum(name).over(earlier).alias(name) for name in amounts),
+        )
+        .where(F.col("earlier_slices") > 0)
+        .drop("earlier_slices")
+    )
+    in_slice = so_far(Window.partitionBy(_SLICE, *within).orderBy(*order_by))
+    sums = {
+        name: or_zero(name) + or_zero(F.sum(amount).over(in_slice))
+        for name, amount in amounts.items()
+    }
+    totals = {name: overall(sliced, F.sum(amount)) for name, amount in (grand_totals or {}).items()}
+    # Only a slice's first group can continue an earlier slice: at most one carried row per slice.
+    return (
+        sliced.withColumn(_GROUP, group)
+        .join(F.broadcast(carried), _GROUP, "left")
+        .withColumns(sums)
+        .withColumns(totals)
+        .drop(_SLICE, _GROUP)
+    )
+
+
+def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's ``position`` in the whole table, from 1, and the table's ``row_count``."""
+    one = F.lit(1)
+    return running_totals(rows, order_by, {"position": one}, grand_totals={"row_count": one})
+
+
+def with_tile(rows: DataFrame, order_by: Sequence[ColumnOrName], tiles: int, name: str) -> DataFrame:
+    """Add what ``ntile`` would give: consecutive groups of even size, the larger ones first."""
+    before = F.col("position") - 1
+    size = F.expr(f"row_count div {tiles}")
+    large_tiles = F.col("row_count") % tiles
+    tiles_before = F.when(
+        before < large_tiles * (size + 1), F.call_function("div", before, size + 1)
+    ).otherwise(F.call_function("div", before - large_tiles, size))
+    return (
+        with_position(rows, order_by)
+        .withColumn(name, (tiles_before + 1).cast("int"))
+        .drop("position", "row_count")
+    )
+
+
+def exact_percentile(rows: DataFrame, column: str, percentile: float) -> Column:
+    """The smallest value that at least ``percentile`` percent of the values don't exceed."""
+    reached = F.col("up_to_here") * 100 >= F.col("value_count") * F.lit(Decimal(str(percentile)))
+    return overall(_cumulative_counts(rows, column), F.min(F.when(reached, F.col(column))))
+
+
+def exact_median(rows: DataFrame, column: str) -> Column:
+    """The middle value, or half-way between the two middle ones."""
+    surplus = F.col("up_to_here") * 2 - F.col("value_count")
+    lower = F.min(F.when(surplus >= 0, F.col(column)))
+    upper = F.min(F.when(surplus > 0, F.col(column)))
+    return overall(_cumulative_counts(rows, column), (lower + upper) / 2)
+
+
+def _cumulative_counts(rows: DataFrame, column: str) -> DataFrame:
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    return running_totals(
+        counts, [column], {"up_to_here": "count"}, grand_totals={"value_count": "count"}
+    )

@@ -1,0 +1,62 @@
+"""File metadata on any file system that Spark can read. Nothing here deletes or moves a file."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """Join path parts in a way that also suits URIs such as ``s3a://bucket/key``."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def base_name(path: str) -> str:
+    """The last part of a path."""
+    return path.rstrip("/").rpartition("/")[2]
+
+
+class FileSystem:
+    """The few Hadoop file system calls that PySpark has no function for."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        store, location = self._locate(path)
+        return store.exists(location)
+
+    def children(self, folder: str) -> list[str]:
+        """A folder's entries in name order, without those that Spark treats as hidden.
+
+        A missing folder has no entries, and a file is its own only entry.
+        """
+        store, location = self._locate(folder)
+        if not store.exists(location):
+            return []
+        paths = (status.getPath().toString() for status in store.listStatus(location))
+        return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
+
+    def touch(self, path: str) -> None:
+        """Create an empty file and its folder; fail if the file exists."""
+        store, location = self._locate(path)
+        store.create(location, False).close()
+
+    def first_line(self, path: str) -> str | None:
+        """The first non-blank line of a UTF-8 file, which may be compressed, if there is one."""
+        store, location = self._locate(path)
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec = codecs.getCodec(location)
+        io = self._jvm.java.io
+        with closing(store.open(location)) as raw:
+            stream = raw if codec is None else codec.createInputStream(raw)
+            with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as lines:
+                return next((line for line in iter(lines.readLine, None) if line.strip()), None)
+
+    def _locate(self, path: str):
+        location = self._path_class(str(path))
+        return location.getFileSystem(self._settings), location

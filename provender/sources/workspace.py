@@ -1,0 +1,68 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from provender.sources.filesystem import join
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_CONCURRENT_JOBS = 12
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="provender-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other job uses."""
+    return join(shared_folder(spark), "provender", f"{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage with a reliable checkpoint."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a Parquet table in place of an earlier one, and read them back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Save the rows in the shared folder. Unlike a checkpoint, this can be read by column."""
+    return save_table(rows, new_folder(rows.sparkSession, label))
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that small ones don't idle the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [job.result() for job in pending]
