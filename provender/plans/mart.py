@@ -31,11 +31,11 @@ class Mart:
         self.sla_days = sla_days
 
     @classmethod
-    def from_parquet(
+    def in_folder(
         cls, spark: SparkSession, folder: str, sla_days: int = delivery.DEFAULT_SLA_DAYS
     ) -> Mart:
-        """The mart over a folder of Parquet source tables."""
-        return cls(Sources.from_parquet(spark, folder), sla_days)
+        """The mart over a folder of source tables."""
+        return cls(Sources.in_folder(spark, folder), sla_days)
 
     def save(self, tables: Sequence[str], folder: str) -> None:
         """Compute the named tables side by side and save each as ``<folder>/<name>``."""

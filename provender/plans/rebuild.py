@@ -12,7 +12,6 @@ from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.operators.sampling import DEFAULT_SAMPLE_ROWS
 from provender.plans.mart import Mart
 from provender.plans.outputs import OUTPUTS, OutputFolder
-from provender.sources.exports import exported_sources
 from provender.sources.filesystem import FileSystem, join
 from provender.sources.landed import Intake, landed_sources
 from provender.sources.saved import Commit, CommitLog
@@ -164,7 +163,7 @@ def rebuild(
     """Rebuild from a folder of CSV exports: all steps, one ``step``, or the unfinished ones."""
     if step and resume:
         raise ValueError("Choose either one step or resume, not both")
-    job = Rebuild(exported_sources(spark, input_dir, multiline), output_dir, sla_days)
+    job = Rebuild(Sources.in_folder(spark, input_dir, multiline), output_dir, sla_days)
     if step:
         job.run_step(step)
     elif resume:

@@ -34,7 +34,7 @@ def write_vendor_sample(sources: Sources, folder: str, one_in: int = 10, seed: i
         sample.select(*rows.columns).write.parquet(join(folder, f"{table}.parquet"))
 
     concurrently(sources.spark, write, _VENDOR_KEYS)
-    return Sources.from_parquet(sources.spark, folder)
+    return Sources.in_folder(sources.spark, folder)
 
 
 def vendor_control_totals(sources: Sources) -> DataFrame:

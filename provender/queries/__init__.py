@@ -1,6 +1,32 @@
-"""Ready-made jobs that take a Spark session and a folder of Parquet source tables.
+"""Ready-made jobs that take a Spark session and a folder of source tables, Parquet or CSV.
 
 Each opens only the tables it needs and returns its result with amounts as doubles. A job that saves
 something takes an ``output_dir``; without one it uses a new folder under ``spark.checkpoint.dir``.
 The folder ``sql`` states the same results in plain SQL, which the tests compare them with.
 """
+
+from provender.queries import (
+    building_blocks,
+    intake,
+    modelling,
+    profit,
+    publishing,
+    stock,
+    trends,
+    validation,
+    vendors,
+)
+from provender.queries.job import JOBS
+
+__all__ = [
+    "JOBS",
+    "building_blocks",
+    "intake",
+    "modelling",
+    "profit",
+    "publishing",
+    "stock",
+    "trends",
+    "validation",
+    "vendors",
+]

@@ -52,14 +52,14 @@ def freight_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each vendor's freight over its SKUs by purchase dollars."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return freight.allocate_freight(mart.purchase_totals, mart.freight_by_vendor)
 
 
 @job
 def average_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each brand's opening and closing stock, and flag brands without a priced purchase."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return inventory.with_cost_basis_flag(mart.average_inventory, mart.purchase_totals)
 
 
@@ -75,7 +75,7 @@ def inventory_allocation(
 
 
 def _saved(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Mart:
-    mart, folder = Mart.from_parquet(spark, data_dir), output_folder(spark, output_dir)
+    mart, folder = Mart.in_folder(spark, data_dir), output_folder(spark, output_dir)
     for table in tables:
         mart.save([table], folder)
     return mart

@@ -21,7 +21,7 @@ def seasonal_brand_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn four seasonal demand shapes, save them and assign each brand to one."""
-    clustered = cluster_profiles(seasonal_profiles(Sources.from_parquet(spark, data_dir).sales))
+    clustered = cluster_profiles(seasonal_profiles(Sources.in_folder(spark, data_dir).sales))
     save_table(cluster_centres(clustered), join(output_folder(spark, output_dir), "seasonal_centres"))
     return clustered.select("brand", "peak_month", "cluster_id")
 
@@ -32,7 +32,7 @@ def weekly_demand_forecast(
 ) -> DataFrame:
     """Forecast each brand's demand a week ahead, tested on the year-end peak."""
     folder = join(output_folder(spark, output_dir), "demand_forecast")
-    return backtest_forecast(Sources.from_parquet(spark, data_dir).sales, folder)
+    return backtest_forecast(Sources.in_folder(spark, data_dir).sales, folder)
 
 
 @job
@@ -41,7 +41,7 @@ def late_delivery_model(
 ) -> DataFrame:
     """Predict the lead time and the risk of lateness of the last quarter's orders."""
     folder = join(output_folder(spark, output_dir), "delivery_model")
-    return backtest_deliveries(Mart.from_parquet(spark, data_dir).orders, folder)
+    return backtest_deliveries(Mart.in_folder(spark, data_dir).orders, folder)
 
 
 @job
@@ -50,10 +50,10 @@ def freight_overcharge_model(
 ) -> DataFrame:
     """Estimate the freight that each invoice should carry, and flag those billed far above it."""
     folder = join(output_folder(spark, output_dir), "freight_model")
-    return backtest_freight(Sources.from_parquet(spark, data_dir).invoices, folder)
+    return backtest_freight(Sources.in_folder(spark, data_dir).invoices, folder)
 
 
 @job
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit how strongly each brand's quantity per sale responds to its price."""
-    return elasticity.price_elasticity(Sources.from_parquet(spark, data_dir).sales)
+    return elasticity.price_elasticity(Sources.in_folder(spark, data_dir).sales)

@@ -16,37 +16,37 @@ from provender.sources.tables import Sources
 @job
 def vendor_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 15 vendor names with the most gross profit, with margin and margin tier."""
-    return profitability.vendor_profit_ranking(Mart.from_parquet(spark, data_dir).named_sku_profit)
+    return profitability.vendor_profit_ranking(Mart.in_folder(spark, data_dir).named_sku_profit)
 
 
 @job
 def loss_making_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten SKUs with material sales and the worst negative margins."""
-    return profitability.loss_making_skus(Mart.from_parquet(spark, data_dir).described_sku_profit)
+    return profitability.loss_making_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
 
 
 @job
 def top_profit_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five SKUs that contribute the most gross profit."""
-    return profitability.top_profit_skus(Mart.from_parquet(spark, data_dir).described_sku_profit)
+    return profitability.top_profit_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
 
 
 @job
 def margin_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the SKUs into four equally large groups by margin, and describe each."""
-    return profitability.margin_quartiles(Mart.from_parquet(spark, data_dir).sku_profit)
+    return profitability.margin_quartiles(Mart.in_folder(spark, data_dir).sku_profit)
 
 
 @job
 def portfolio_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gross margin of all SKUs that were both bought and sold."""
-    return profitability.portfolio_margin(Mart.from_parquet(spark, data_dir).sku_profit)
+    return profitability.portfolio_margin(Mart.in_folder(spark, data_dir).sku_profit)
 
 
 @job
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard's vendor view of spend, profit, freight, unsold stock and deliveries."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     pools = freight_pools(mart.purchase_totals, mart.freight_by_vendor)
     return dashboard.vendor_scorecard(
         with_freight(mart.named_sku_profit, pools),
@@ -58,32 +58,32 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def capped_kpi_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each vendor's margin, sell-through and turnover after capping the outliers."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return dashboard.capped_kpi_averages(with_stock_turnover(mart.sku_profit, mart.average_inventory))
 
 
 @job
 def fifo_matched_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost each brand's monthly sales first in, first out."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return costing.fifo_matched_margin(sources.sales, sources.purchases, sources.opening_stock)
 
 
 @job
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry a moving average unit cost through the year for each store and brand."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return costing.moving_average_cost(sources.sales, sources.purchases, sources.opening_stock)
 
 
 @job
 def purchase_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn purchase lines into dated periods of each SKU's unit cost."""
-    return pricing.purchase_price_history(Sources.from_parquet(spark, data_dir).purchases)
+    return pricing.purchase_price_history(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def sales_below_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every sale's price against the unit cost in force on its day."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return pricing.sales_below_cost(sources.sales, sources.purchases)

@@ -21,7 +21,7 @@ from provender.sources.workspace import concurrently, stage
 @job
 def vendor_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish purchases, sales, profit and stock figures per SKU as a Parquet table."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     mart.save(["vendor_summary"], output_folder(spark, output_dir))
     return mart.vendor_summary
 
@@ -32,7 +32,7 @@ def summary_csv_export(
 ) -> DataFrame:
     """Publish the summary as sorted CSV for the dashboard, and read it back in file order."""
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
-    outputs.publish("vendor_summary", stage(Mart.from_parquet(spark, data_dir).vendor_summary, "summary"))
+    outputs.publish("vendor_summary", stage(Mart.in_folder(spark, data_dir).vendor_summary, "summary"))
     return outputs.read_in_order("vendor_summary").select(
         "file_position",
         "vendor_number",
@@ -49,7 +49,7 @@ def summary_csv_export(
 @job
 def vendor_lead_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each vendor's lead time statistics as CSV, fastest vendor first."""
-    return _published(Mart.from_parquet(spark, data_dir), "vendor_lead_time", output_dir)
+    return _published(Mart.in_folder(spark, data_dir), "vendor_lead_time", output_dir)
 
 
 @job
@@ -60,7 +60,7 @@ def vendor_otif(
     sla_days: int = DEFAULT_SLA_DAYS,
 ) -> DataFrame:
     """Publish each vendor's on-time rate and reliability tier as CSV, best vendor first."""
-    return _published(Mart.from_parquet(spark, data_dir, sla_days), "vendor_otif", output_dir)
+    return _published(Mart.in_folder(spark, data_dir, sla_days), "vendor_otif", output_dir)
 
 
 @job
@@ -68,7 +68,7 @@ def vendor_sales_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish sales per SKU and month as CSV, for trend charts."""
-    return _published(Mart.from_parquet(spark, data_dir), "vendor_sales_monthly", output_dir)
+    return _published(Mart.in_folder(spark, data_dir), "vendor_sales_monthly", output_dir)
 
 
 @job
@@ -79,7 +79,7 @@ def quickstart_samples(
     size: int = DEFAULT_SAMPLE_ROWS,
 ) -> DataFrame:
     """Write the first rows of each source as CSV samples, and list the rows that they hold."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
 
     def sample(name: str) -> DataFrame:
@@ -99,7 +99,7 @@ def consistent_vendor_sample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
     """Write all rows of a repeatable tenth of the vendors, and total what was written."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     sample = write_vendor_sample(sources, output_folder(spark, output_dir), seed=seed)
     return vendor_control_totals(sample)
 

@@ -14,31 +14,31 @@ from provender.sources.tables import Sources
 @job
 def unsold_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten vendor names that tie up the most capital in unsold stock."""
-    return unsold.unsold_by_vendor(Mart.from_parquet(spark, data_dir).named_sku_profit)
+    return unsold.unsold_by_vendor(Mart.in_folder(spark, data_dir).named_sku_profit)
 
 
 @job
 def unsold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 15 SKUs with the largest unsold value, and label their sell-through."""
-    return unsold.unsold_skus(Mart.from_parquet(spark, data_dir).described_sku_profit)
+    return unsold.unsold_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
 
 
 @job
 def low_sell_through_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vendor names with more than 20% of their material purchases unsold."""
-    return unsold.low_sell_through_vendors(Mart.from_parquet(spark, data_dir).named_sku_profit)
+    return unsold.low_sell_through_vendors(Mart.in_folder(spark, data_dir).named_sku_profit)
 
 
 @job
 def stalled_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vendor names with more than 80% of everything bought from them unsold."""
-    return unsold.stalled_vendors(Mart.from_parquet(spark, data_dir).named_sku_profit)
+    return unsold.stalled_vendors(Mart.in_folder(spark, data_dir).named_sku_profit)
 
 
 @job
 def markdown_or_return_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend a markdown, a return or no action for each unsold SKU."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return clearance.clearance_plan(
         mart.purchases_by_sku, mart.sources.sales, mart.price_list, mart.sources.closing_stock
     )
@@ -47,7 +47,7 @@ def markdown_or_return_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def inventory_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the opening stock forward and compare it with the closing count, to find shrinkage."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return stock.inventory_roll_forward(
         sources.opening_stock, sources.closing_stock, sources.purchases, sources.sales
     )
@@ -56,26 +56,26 @@ def inventory_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of days on which a store had none of a brand on its books."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return stock.stockout_spells(sources.opening_stock, sources.purchases, sources.sales)
 
 
 @job
 def closing_stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age each brand's closing stock by when it was received."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return stock.closing_stock_age(sources.closing_stock, sources.purchases)
 
 
 @job
 def buffer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each SKU's buffer stock and reorder point."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return replenishment.buffer_stock(mart.sources.sales, lead_time_statistics(mart.orders))
 
 
 @job
 def peak_order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan next year's order dates for the 20 best-selling SKUs."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return replenishment.peak_order_calendar(mart.sources.sales, lead_time_statistics(mart.orders))

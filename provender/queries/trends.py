@@ -15,32 +15,32 @@ from provender.sources.workspace import save_table
 @job
 def monthly_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show spend, vendors and orders per month, with the change from the month before."""
-    return trends.monthly_purchase_trend(Sources.from_parquet(spark, data_dir).purchases)
+    return trends.monthly_purchase_trend(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each month's sales as an index on the first month of its year."""
-    return trends.seasonal_index(Sources.from_parquet(spark, data_dir).sales)
+    return trends.seasonal_index(Sources.in_folder(spark, data_dir).sales)
 
 
 @job
 def quarterly_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each quarter's sales with the first quarter of its year."""
-    return trends.quarterly_uplift(Sources.from_parquet(spark, data_dir).sales)
+    return trends.quarterly_uplift(Sources.in_folder(spark, data_dir).sales)
 
 
 @job
 def purchase_sales_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each vendor's orders lead or lag its sales."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return trends.purchase_sales_lead_lag(sources.purchases, sources.sales)
 
 
 @job
 def dashboard_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute sales for every combination of vendor, store and month filters."""
-    return dashboard.sales_cube(Sources.from_parquet(spark, data_dir).sales)
+    return dashboard.sales_cube(Sources.in_folder(spark, data_dir).sales)
 
 
 @job
@@ -48,7 +48,7 @@ def approx_vendor_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save monthly sketches, and estimate from them in how many stores and brands vendors sell."""
-    monthly = sketches.reach_sketches(Sources.from_parquet(spark, data_dir).sales)
+    monthly = sketches.reach_sketches(Sources.in_folder(spark, data_dir).sales)
     path = join(output_folder(spark, output_dir), "reach_sketches")
     return sketches.vendor_reach(save_table(monthly, path))
 
@@ -56,11 +56,11 @@ def approx_vendor_reach(
 @job
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each brand's low, median and high selling price."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return sketches.price_quantiles(mart.sources.sales, mart.price_list)
 
 
 @job
 def approx_heavy_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which brands each store sells most often."""
-    return sketches.heavy_brands(Sources.from_parquet(spark, data_dir).sales)
+    return sketches.heavy_brands(Sources.in_folder(spark, data_dir).sales)

@@ -23,13 +23,13 @@ def validation_metrics(
 ) -> DataFrame:
     """Write the reconciliation, shape and data quality metrics as one JSON object."""
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
-    return outputs.publish_metrics(Mart.from_parquet(spark, data_dir).validation_figures)
+    return outputs.publish_metrics(Mart.in_folder(spark, data_dir).validation_figures)
 
 
 @job
 def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the validation report as text, and return its figures by section."""
-    figures = checkpoint(Mart.from_parquet(spark, data_dir).validation_figures)
+    figures = checkpoint(Mart.in_folder(spark, data_dir).validation_figures)
     OutputFolder(spark, output_folder(spark, output_dir)).publish_report(figures)
     return report_rows(figures)
 
@@ -37,7 +37,7 @@ def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the summary's purchase, sales and freight dollars with the sources' own."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     skus = with_freight(mart.sku_profit, freight_pools(mart.purchase_totals, mart.freight_by_vendor))
     totals = side_by_side(
         skus.agg(*reconciliation.summary_totals()),
@@ -51,13 +51,13 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def summary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the summary's row types, duplicate keys, margin signs and outliers."""
-    return metrics.summary_profile(Mart.from_parquet(spark, data_dir).sku_profit)
+    return metrics.summary_profile(Mart.in_folder(spark, data_dir).sku_profit)
 
 
 @job
 def integrity_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the summary and the monthly sales, and run the acceptance checks on their files."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
     checked = {"vendor_summary": mart.vendor_summary, "vendor_sales_monthly": mart.vendor_sales_monthly}
     concurrently(spark, lambda name: outputs.publish(name, checked[name]), checked)
@@ -67,26 +67,26 @@ def integrity_checks(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def vendor_name_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each vendor's name under the three naming rules, and whether they agree."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return rule_checks.compare_name_rules(mart.sources.purchases, mart.vendor_name_map)
 
 
 @job
 def sql_layer_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each vendor's spend and lead time under the rebuild's rules and the analyses' rules."""
-    return rule_checks.compare_spend_and_lead_rules(Sources.from_parquet(spark, data_dir).purchases)
+    return rule_checks.compare_spend_and_lead_rules(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def zero_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every purchase line that is left out for lack of a price."""
-    return audits.unpriced_lines(Sources.from_parquet(spark, data_dir).purchases)
+    return audits.unpriced_lines(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def inventory_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count malformed and contradictory inventory ids per source and store."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     names = ("purchases", "store_sales", "begin_inventory", "end_inventory")
     return stack(*(_from(name, audits.inventory_id_classes(sources.table(name))) for name in names))
 
@@ -94,14 +94,14 @@ def inventory_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the descriptions in purchases and sales that differ from the price list's."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return audits.description_conflicts(mart.sources.purchases, mart.sources.sales, mart.price_list)
 
 
 @job
 def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales, purchase and invoice rows that repeat an earlier one, with their dollars."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
 
     def repeats(name: str) -> DataFrame:
         return _from(name, audits.repeated_rows(sources.table(name), AMOUNT_COLUMNS[name]))

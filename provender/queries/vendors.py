@@ -14,74 +14,74 @@ from provender.sources.tables import Sources
 @job
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten vendors with the largest spend, with their shares of all spend."""
-    return concentration.spend_concentration(Sources.from_parquet(spark, data_dir).purchases)
+    return concentration.spend_concentration(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def abc_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class vendors as A, B or C by cumulative spend, and total each class."""
-    return concentration.abc_tiers(Sources.from_parquet(spark, data_dir).purchases)
+    return concentration.abc_tiers(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def vendor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group vendor numbers that share names, to see the spend of each real supplier."""
-    mart = Mart.from_parquet(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir)
     return concentration.vendor_identity_groups(mart.vendor_mentions, mart.sources.purchases)
 
 
 @job
 def alternative_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the other suppliers, and the cheapest, of the five largest vendors' products."""
-    return sourcing.alternative_sources(Mart.from_parquet(spark, data_dir).purchase_totals)
+    return sourcing.alternative_sources(Mart.in_folder(spark, data_dir).purchase_totals)
 
 
 @job
 def diversification_plan(spark: SparkSession, data_dir: str, target_pct: float = 55) -> DataFrame:
     """Propose shifts of volume that take the ten largest vendors' share below the target."""
-    purchases = Sources.from_parquet(spark, data_dir).purchases
+    purchases = Sources.in_folder(spark, data_dir).purchases
     return diversification.diversification_plan(purchases, target_pct=target_pct)
 
 
 @job
 def lead_time_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 15 vendors whose first deliveries are least predictable."""
-    return reliability.lead_time_variance_ranking(Sources.from_parquet(spark, data_dir).purchases)
+    return reliability.lead_time_variance_ranking(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def negative_lead_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 purchase lines received longest before they were ordered."""
-    return reliability.negative_lead_lines(Sources.from_parquet(spark, data_dir).purchases)
+    return reliability.negative_lead_lines(Sources.in_folder(spark, data_dir).purchases)
 
 
 @job
 def lead_time_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, median and range of the vendors' average lead times."""
-    orders = Mart.from_parquet(spark, data_dir).orders
+    orders = Mart.in_folder(spark, data_dir).orders
     return reliability.lead_time_overview(lead_time_statistics(orders))
 
 
 @job
 def otif_sla_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the reliability tiers would fill under each delivery limit from 7 to 14 days."""
-    return reliability.otif_sla_sweep(Mart.from_parquet(spark, data_dir).orders)
+    return reliability.otif_sla_sweep(Mart.in_folder(spark, data_dir).orders)
 
 
 @job
 def otif_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each vendor's on-time rate and tier from quarter to quarter."""
-    return reliability.otif_by_quarter(Mart.from_parquet(spark, data_dir).orders)
+    return reliability.otif_by_quarter(Mart.in_folder(spark, data_dir).orders)
 
 
 @job
 def invoice_po_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match invoices to purchase lines per order, and flag the missing and differing ones."""
-    sources = Sources.from_parquet(spark, data_dir)
+    sources = Sources.in_folder(spark, data_dir)
     return payables.invoice_po_match(sources.purchases, sources.invoices)
 
 
 @job
 def open_payables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what was owed to each vendor at each month end."""
-    return payables.open_payables(Sources.from_parquet(spark, data_dir).purchases)
+    return payables.open_payables(Sources.in_folder(spark, data_dir).purchases)

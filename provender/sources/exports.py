@@ -26,7 +26,6 @@ from provender.sources.schemas import (
     header_keys,
     table_schema,
 )
-from provender.sources.tables import Sources
 from provender.sources.workspace import concurrently, stage
 
 SAMPLE_SUFFIX = "_sample"
@@ -57,18 +56,6 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     return exports
 
 
-def exported_sources(spark: SparkSession, folder: str, multiline: bool = False) -> Sources:
-    """The sources in a folder of exports. Each is parsed once, however many steps read it."""
-    exports = find_exports(spark, folder)
-
-    def open_table(name: str) -> DataFrame | None:
-        if name not in exports:
-            return None
-        return CsvExport(spark, exports[name], multiline).stage(SOURCE_SCHEMAS[name])
-
-    return Sources(spark, open_table)
-
-
 class CsvExport:
     """The CSV files of one table, each of which may have its own columns in its own order.
 

@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provender.sources.exports import CsvExport, find_exports
 from provender.sources.filesystem import FileSystem, join
 from provender.sources.schemas import LANDED_CSV_LINES, SOURCE_SCHEMAS
 from provender.sources.workspace import concurrently
@@ -27,16 +28,22 @@ class Sources:
         self._open_table = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Sources:
-        """The tables stored as ``<folder>/<name>.parquet``."""
+    def in_folder(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Sources:
+        """The tables in a folder, each as ``<name>.parquet`` or else as a CSV export.
+
+        An export is parsed once, however often it is read. ``multiline`` is as for ``CsvExport``.
+        """
+        files = FileSystem(spark)
+        exports = cache(lambda: find_exports(spark, folder))
 
         def open_table(name: str) -> DataFrame | None:
-            path = join(folder, f"{name}.parquet")
-            if not files.exists(path):
-                return None
-            return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
+            parquet, schema = join(folder, f"{name}.parquet"), SOURCE_SCHEMAS[name]
+            if files.exists(parquet):
+                return spark.read.schema(schema).parquet(parquet)
+            if name in exports():
+                return CsvExport(spark, exports()[name], multiline).stage(schema)
+            return None
 
-        files = FileSystem(spark)
         return cls(spark, open_table)
 
     @classmethod

@@ -1,0 +1,96 @@
+"""The skew-safe operators give what their one-task counterparts give."""
+
+import statistics
+from random import Random
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from provender.operators import combine, ordered
+from provender.operators.components import connected_components
+from tests.support import assert_rows
+
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+
+@pytest.fixture
+def skewed(spark):
+    random = Random(1)
+    keys = [0] * 200 + [None] * 100 + [random.randrange(40) for _ in range(200)]
+    rows = [(key, place, random.choice([None, -3, 1, 8])) for place, key in enumerate(keys)]
+    random.shuffle(rows)
+    return spark.createDataFrame(rows, "key int, place int, amount int")
+
+
+@pytest.mark.parametrize("within", [[], ["key"]])
+def test_running_totals_equal_a_plain_window(skewed, within):
+    window = Window.partitionBy(*within).orderBy(F.desc("place"))
+    expected = skewed.withColumn("so_far", F.coalesce(F.sum("amount").over(window), F.lit(0)))
+    found = ordered.running_totals(skewed, [F.desc("place")], {"so_far": "amount"}, within)
+    assert_rows(found, expected.collect())
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 4, 30, 31])
+def test_tiles_equal_ntile(spark, size):
+    rows = spark.range(size)
+    expected = rows.withColumn("tile", F.ntile(4).over(Window.orderBy("id")))
+    assert_rows(ordered.with_tile(rows, ["id"], 4, "tile"), expected.collect())
+
+
+@pytest.mark.parametrize("values", [[5], [1, 2], [1, 1, 1, 9], [3, 1, 2, 2, 8, 9], list(range(200))])
+def test_exact_quantiles(spark, values):
+    rows = spark.createDataFrame([(float(value),) for value in values] + [(None,)], "x double")
+    found = spark.range(1).select(ordered.exact_median(rows, "x"), ordered.exact_percentile(rows, "x", 99))
+    high = min(x for x in values if 100 * sum(y <= x for y in values) >= 99 * len(values))
+    assert tuple(found.first()) == (statistics.median(values), high)
+
+
+def test_ranked_top_lets_ties_share_a_rank_but_not_a_place(spark):
+    rows = spark.createDataFrame([("d", 5), ("a", 9), ("c", 5), ("b", 5)], "name string, score int")
+    leaders = ordered.ranked_top(rows, 3, F.desc("score"), ["name"], "rank")
+    assert list(map(tuple, leaders.collect())) == [("a", 9, 1), ("b", 5, 2), ("c", 5, 2)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_sized_and_salted_joins_equal_a_plain_join(spark, skewed, monkeypatch, how, broadcast_rows):
+    monkeypatch.setattr(combine, "BROADCAST_ROWS", broadcast_rows)
+    lookup = spark.range(20).selectExpr("int(id) AS key", "id * 10 AS label")
+    joined = combine.sized_join(skewed, lookup, ["key"], ["place"], how)
+    assert_rows(joined, skewed.join(lookup, "key", how).collect())
+
+
+def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
+    joined = combine.salted_join(skewed, spark.range(1).toDF("key"), ["key"], ["place"], "inner")
+    tasks = joined.groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < joined.count() / 2
+
+
+def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
+    with pytest.raises(ValueError, match="full"):
+        combine.salted_join(skewed, skewed, ["key"], ["place"], "full")
+
+
+def test_side_by_side_keeps_nulls_and_flags(spark):
+    one = spark.range(1)
+    row = combine.side_by_side(one.selectExpr("false AS a", "int(null) AS b"), one.selectExpr("2 AS c"))
+    assert row.first().asDict() == {"a": False, "b": None, "c": 2}
+
+
+def test_components_equal_those_found_by_merging_sets(spark):
+    random = Random(5)
+    chain = random.sample(range(-50, 250), 300)
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1_999, spoke) for spoke in range(1_000, 1_100)),
+        *((random.randrange(500, 700), random.randrange(500, 700)) for _ in range(120)),
+        (9_000, 9_000),
+    ]
+    groups = {node: {node} for edge in edges for node in edge}
+    for left, right in edges:
+        merged = groups[left] | groups[right]
+        groups.update(dict.fromkeys(merged, merged))
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b")
+    assert_rows(found, expected)
