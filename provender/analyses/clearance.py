@@ -77,7 +77,7 @@ def clearance_plan(
     marked_down, returned = F.col("action") == MARKDOWN, F.col("action") == RETURN
 
     def by_action(for_markdown: str, for_return: str) -> Column:
-        return F.when(marked_down, F.col(for_markdown)).when(returned, F.col(for_return)).otherwise(0.0)
+        return or_zero(F.when(marked_down, F.col(for_markdown)).when(returned, F.col(for_return)))
 
     units_cleared = by_action("markdown_units", "excess_units")
     return decided.select(
@@ -120,7 +120,8 @@ def _positions(
     counted = closing_stock.groupBy("brand").agg(total("on_hand").alias("counted_units"))
     unsold = (F.col("total_purchase_quantity") - or_zero("sold_units")).cast("double")
     # Counts do not name a vendor, so a brand's vendors share its stock by what each has unsold.
-    confirmed = ratio(or_zero("counted_units"), F.sum("unsold_units").over(Window.partitionBy("brand")))
+    brand_unsold = F.sum("unsold_units").over(Window.partitionBy("brand"))
+    confirmed = ratio(or_zero("counted_units"), brand_unsold)
     unsold_skus = purchased.join(sold, SKU, "left").withColumn("unsold_units", unsold)
     return (
         with_list_prices(unsold_skus.where(F.col("unsold_units") > 0), price_list)
@@ -138,7 +139,7 @@ def _positions(
 
 
 def _with_options(positions: DataFrame, policy: ClearancePolicy) -> DataFrame:
-    """Add the units that each action would clear and the cash it would bring beyond doing nothing."""
+    """Add the units that each action would clear, and the cash it brings beyond doing nothing."""
     stock, expected = F.col("stock_units"), F.col("weekly_units") * policy.horizon_weeks
     excess = F.greatest(stock - expected, F.lit(0.0))
     clearing_pct = 100 * (1 - F.pow(ratio(stock, expected), 1 / policy.elasticity))

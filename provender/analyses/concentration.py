@@ -51,13 +51,14 @@ def abc_tiers(purchases: DataFrame, a_up_to: float = 80, b_up_to: float = 95) ->
     """
     share = F.col("cumulative_share_pct")
     tier = first_match([(share <= a_up_to, TIER_A), (share <= b_up_to, TIER_B)], TIER_C)
+    tier_share = signed_percent(total("spend"), F.max("all_dollars"))
     return (
         _spend_ladder(purchases)
         .groupBy(tier.alias("abc_tier"))
         .agg(
             F.count("*").alias("vendor_count"),
             total("spend").alias("tier_spend"),
-            rounded(signed_percent(total("spend"), F.max("all_dollars")), 1).alias("tier_share_pct"),
+            rounded(tier_share, 1).alias("tier_share_pct"),
         )
         .orderBy(F.desc("tier_spend"), "abc_tier")
     )
@@ -79,7 +80,11 @@ def vendor_identity_groups(mentions: DataFrame, purchases: DataFrame) -> DataFra
     links = salted_join(named, anchors, ["name"], ["vendor_number"], "inner", LARGE_LOOKUP_SALTS)
     roots = connected_components(links, "vendor_number", "anchor").toDF("vendor_number", "root")
 
-    spend = purchases.where(is_spend_line()).groupBy("vendor_number").agg(total("dollars").alias("spend"))
+    spend = (
+        purchases.where(is_spend_line())
+        .groupBy("vendor_number")
+        .agg(total("dollars").alias("spend"))
+    )
     members = checkpoint(
         aliases.select("vendor_number")
         .distinct()

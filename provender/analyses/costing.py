@@ -109,7 +109,10 @@ def _months_on_axis(lines: DataFrame, receipts: DataFrame, opening: DataFrame) -
     start, end, units = F.col("start"), F.col("end"), F.col("units_sold")
     return (
         lines.groupBy(*_MONTH)
-        .agg(total("sales_quantity").alias("units_sold"), total("sales_dollars").alias("revenue"))
+        .agg(
+            total("sales_quantity").alias("units_sold"),
+            total("sales_dollars").cast("double").alias("revenue"),
+        )
         .join(supply, PLACEMENT, "left")
         .withColumns({"end": sold_so_far - or_zero("opening"), "purchased": or_zero("purchased")})
         .withColumn("start", end - units)
@@ -132,12 +135,13 @@ def _cost_of_months(months: DataFrame, receipts: DataFrame) -> DataFrame:
     layer_end = F.col("layer_end")
     layer_start = layer_end - F.col("quantity")
     units = _overlap(layer_start, layer_end, F.col("start"), F.col("end"))
+    overlaps = (layer_start < F.col("end")) & (layer_end > F.col("start"))
     # A receipt meets at most one stretch per calendar month, however much its store sells.
-    return (
-        salted_join(layers, stretches, PLACEMENT, ["row_no"], "inner", LARGE_LOOKUP_SALTS)
-        .where((layer_start < F.col("end")) & (layer_end > F.col("start")))
-        .select("brand", "month", (units.cast("double") * F.col("purchase_price")).alias("cost_of_sales"))
+    drawn = salted_join(
+        layers, stretches, PLACEMENT, ["row_no"], "inner", LARGE_LOOKUP_SALTS, overlaps
     )
+    cost = units.cast("double") * F.col("purchase_price")
+    return drawn.select("brand", "month", cost.alias("cost_of_sales"))
 
 
 def _revenue_of_months(months: DataFrame, lines: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def _revenue_of_months(months: DataFrame, lines: DataFrame) -> DataFrame:
     and a store has at most two of those per brand. All other months count wholly or not at all.
     """
     costed, units = F.col("costed_units"), F.col("units_sold")
-    whole = months.where(costed == units).withColumn("costed_revenue", F.col("revenue").cast("double"))
+    whole = months.where(costed == units).withColumnRenamed("revenue", "costed_revenue")
     edges = months.where((costed > 0) & (costed < units)).select(*_MONTH, "start", "purchased")
     sales = lines.select(*_MONTH, "sales_date", "row_no", "sales_quantity", "sales_dollars")
     in_turn = running_totals(
@@ -156,8 +160,8 @@ def _revenue_of_months(months: DataFrame, lines: DataFrame) -> DataFrame:
         amounts={"sold_in_month": "sales_quantity"},
         within=_MONTH,
     )
-    end = F.col("start") + F.col("sold_in_month")
-    share = quotient(_overlap(end - F.col("sales_quantity"), end, 0, F.col("purchased")), "sales_quantity")
+    end, quantity = F.col("start") + F.col("sold_in_month"), F.col("sales_quantity")
+    share = quotient(_overlap(end - quantity, end, 0, F.col("purchased")), quantity)
     partial = in_turn.withColumn("costed_revenue", F.col("sales_dollars") * share)
     return stack(*(part.select("brand", "month", "costed_revenue") for part in (whole, partial)))
 

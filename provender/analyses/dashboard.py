@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import clamp, percent, stable_total, total
 from provender.functions.dates import month_label, month_start
-from provender.operators.combine import overall
+from provender.operators.combine import overall, stack
 from provender.operators.ordered import exact_percentile
 from provender.operators.summary import has_cost_basis
 from provender.sources.workspace import checkpoint
@@ -50,29 +50,31 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     """Sales for every combination of a vendor, a store and a month filter.
 
     ``total_level`` adds 4 if the row covers all vendors, 2 for all stores and 1 for all months,
-    which tells a subtotal from a null in the data. Lines are totalled before the cube copies its
-    input eight times.
+    which tells a subtotal from a null in the data. A cube copies its input eight times. So amounts
+    are totalled first, and only the count of brands is taken from rows as fine as the brand.
     """
     dimensions = ["vendor_number", "store", "month"]
-    measures = {"sale_rows": F.lit(1), "units": "sales_quantity", "revenue": "sales_dollars"}
-    return (
-        sales.withColumns({"vendor_number": F.col("vendor_no"), "month": month_start("sales_date")})
-        .groupBy(*dimensions, "brand")
-        .agg(*(total(amount).alias(name) for name, amount in measures.items()))
+    amounts = {"sale_rows": F.lit(1), "units": "sales_quantity", "revenue": "sales_dollars"}
+    lines = sales.withColumns(
+        {"vendor_number": F.col("vendor_no"), "month": month_start("sales_date")}
+    )
+    level = F.grouping_id().cast("int").alias("total_level")
+    totals = (
+        lines.groupBy(*dimensions)
+        .agg(*(total(amount).alias(name) for name, amount in amounts.items()))
         .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            *(total(name).alias(name) for name in measures),
-            F.count_distinct("brand").alias("brand_count"),
-        )
-        .select(
-            "total_level",
-            "vendor_number",
-            "store",
-            month_label("month").alias("year_month"),
-            *measures,
-            "brand_count",
-        )
+        .agg(level, *(total(name).alias(name) for name in amounts))
+    )
+    brands = (
+        lines.select(*dimensions, "brand")
+        .distinct()
+        .cube(*dimensions)
+        .agg(level, F.count_distinct("brand").alias("brand_count"))
+    )
+    return (
+        stack(totals, brands)
+        .groupBy("total_level", "vendor_number", "store", month_label("month").alias("year_month"))
+        .agg(*(total(name).alias(name) for name in [*amounts, "brand_count"]))
     )
 
 
@@ -88,7 +90,8 @@ def capped_kpi_averages(
     row would dominate a plain mean.
     """
     margin, rate, turnover = map(F.col, ("profit_margin", "sell_through_rate", "stock_turnover"))
-    skus = checkpoint(summary.where(has_cost_basis()).select("vendor_number", margin, rate, turnover))
+    costed = summary.where(has_cost_basis())
+    skus = checkpoint(costed.select("vendor_number", margin, rate, turnover))
     no_floor = float("-inf")
     return (
         skus.withColumn("limit", exact_percentile(skus, "stock_turnover", turnover_percentile))

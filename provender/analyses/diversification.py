@@ -123,12 +123,13 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
 
 
 def _to_existing_vendors(skus: DataFrame, limits: SpendLimits) -> DataFrame:
-    room = _vendor_spend(skus).select("vendor_number", (limits.floor - F.col("spend")).alias("room"))
+    room = (limits.floor - F.col("spend")).alias("room")
+    receivers = _vendor_spend(skus).select("vendor_number", room).where("room > 0")
     offer = F.struct(
         F.col("current_price").alias("new_price"), F.col("vendor_number").alias("to_vendor"), "room"
     )
     offers = (
-        salted_join(_movable(skus), room.where("room > 0"), ["vendor_number"], ["brand"], "inner")
+        salted_join(_movable(skus), receivers, ["vendor_number"], ["brand"], "inner")
         .groupBy("brand")
         .agg(F.min(offer).alias("offer"))
         .select("brand", "offer.*")

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import total, within_a_cent
+from provender.functions.amounts import ratio, stable_total, total, within_a_cent
 from provender.functions.columns import all_present, first_match
 from provender.functions.dates import DEFAULT_YEAR
 from provender.operators.combine import stack
 from provender.sources.schemas import ORDER
 
 _OVERDUE_DAYS = 30
+_DAYS_IN_A_YEAR = 365
 
 
 def order_sides(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def invoice_po_match(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
         (F.col("line_quantity") != F.col("invoice_quantity"), "quantity_differs"),
         (~within_a_cent("line_dollars", "invoice_dollars"), "amount_differs"),
     ]
-    return order_sides(purchases, invoices).withColumn("match_status", first_match(problems, "matched"))
+    status = first_match(problems, "matched")
+    return order_sides(purchases, invoices).withColumn("match_status", status)
 
 
 def open_payables(purchases: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -65,3 +67,32 @@ def open_payables(purchases: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
             F.max(age).alias("oldest_days"),
         )
     )
+
+
+def vendor_cash_cycle(
+    purchases: DataFrame, purchased: DataFrame, allocation: DataFrame
+) -> DataFrame:
+    """Per vendor, for how many days its goods are paid for but still on the shelves.
+
+    Days in stock compare the allocated average stock, which is counted at selling prices, with a
+    year's purchases. Days to pay are weighted by dollars. A negative gap is credit from the vendor.
+    """
+    paid = purchases.where(all_present("invoice_date", "pay_date") & (F.col("dollars") > 0)).select(
+        "vendor_number",
+        F.col("dollars").alias("paid"),
+        (F.col("dollars") * F.datediff("pay_date", "invoice_date")).alias("dollar_days"),
+    )
+    bought = purchased.select("vendor_number", "total_purchase_dollars")
+    spend, stock = F.sum("total_purchase_dollars"), stable_total("allocated_value")
+    return (
+        stack(bought, allocation.select("vendor_number", "allocated_value"), paid)
+        .groupBy("vendor_number")
+        .agg(
+            spend.alias("purchase_dollars"),
+            stock.alias("average_stock_value"),
+            (_DAYS_IN_A_YEAR * ratio(stock, spend)).alias("days_in_stock"),
+            ratio(total("dollar_days"), total("paid")).alias("days_to_pay"),
+        )
+        .where(F.col("purchase_dollars") > 0)
+        .withColumn("cash_gap_days", F.col("days_in_stock") - F.col("days_to_pay"))
+    )

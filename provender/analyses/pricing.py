@@ -5,37 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import stable_total, total
+from provender.functions.amounts import cents, percent, rounded, stable_total, total
 from provender.functions.columns import all_present
-from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join, stack
-from provender.operators.ordered import so_far
+from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join
 from provender.operators.purchases import is_spend_line
 from provender.operators.sales import demand, sku_sales
 from provender.sources.schemas import SKU
 
 
-def purchase_price_history(purchases: DataFrame) -> DataFrame:
-    """The periods in which a SKU's unit cost stayed the same, by day of ordering.
+def cost_periods(purchases: DataFrame, dated_by: str = "po_date") -> DataFrame:
+    """The periods in which a SKU's unit cost stayed the same. A day's last positive price counts.
 
     Periods neither overlap nor leave gaps, and the current one has no ``valid_to``.
     """
-    by_day = Window.partitionBy(*SKU).orderBy("day")
+    by_day = Window.partitionBy(*SKU).orderBy("valid_from")
     all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changes = (
-        _daily_costs(purchases, "po_date")
+        purchases.where(all_present(*SKU, dated_by) & is_spend_line())
+        .groupBy(*SKU, F.col(dated_by).alias("valid_from"))
+        .agg(F.max_by("purchase_price", "row_no").alias("purchase_price"))
         .withColumns(
             {
-                "previous_price": F.lag("cost").over(by_day),
+                "previous_price": F.lag("purchase_price").over(by_day),
                 "days_left": F.count("*").over(all_days) - F.row_number().over(by_day) + 1,
             }
         )
-        .where(~F.col("cost").eqNullSafe(F.col("previous_price")))
+        .where(~F.col("purchase_price").eqNullSafe(F.col("previous_price")))
     )
     return changes.select(
         *SKU,
-        F.col("day").alias("valid_from"),
-        F.date_sub(F.lead("day").over(by_day), 1).alias("valid_to"),
-        F.col("cost").alias("purchase_price"),
+        "valid_from",
+        F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"),
+        "purchase_price",
         "previous_price",
         (F.col("days_left") - F.lead("days_left", default=0).over(by_day)).alias("order_days"),
     )
@@ -44,40 +45,52 @@ def purchase_price_history(purchases: DataFrame) -> DataFrame:
 def sales_below_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per SKU, the sales priced under the cost of its latest receipt, and what they lost.
 
-    Costs are carried forward along each SKU's calendar, which turns the search for the latest
-    receipt into a join on the day.
+    Sales are totalled by day and price, and receipts are reduced to periods of equal cost, before
+    the two meet. Each total then falls into at most one period, and a SKU has no more periods than
+    the calendar has days.
     """
-    lines = demand(sku_sales(sales)).where(F.col("sales_price").isNotNull())
-    priced = lines.groupBy(*SKU, F.col("sales_date").alias("day"), "sales_price").agg(
-        F.count("*").alias("lines"), total("sales_quantity").alias("units")
+    priced = (
+        demand(sku_sales(sales))
+        .where(F.col("sales_price").isNotNull())
+        .groupBy(*SKU, "sales_date", "sales_price")
+        .agg(F.count("*").alias("lines"), total("sales_quantity").alias("units"))
     )
-    # On the same day, the receipt comes before the sale.
-    by_day = so_far(Window.partitionBy(*SKU).orderBy("day", F.asc_nulls_last("cost")))
-    in_force = (
-        stack(_daily_costs(purchases, "receiving_date"), priced.select(*SKU, "day").distinct())
-        .withColumn("unit_cost", F.last("cost", ignorenulls=True).over(by_day))
-        .where(F.col("cost").isNull())
-        .drop("cost")
-    )
-    shortfall = F.col("unit_cost") - F.col("sales_price")
-    below = shortfall > 0
+    periods = cost_periods(purchases, dated_by="receiving_date")
+    day, shortfall = F.col("sales_date"), F.col("purchase_price") - F.col("sales_price")
+    in_force = day.between(F.col("valid_from"), F.coalesce("valid_to", day))
+    loss = F.when(shortfall > 0, shortfall.cast("double") * F.col("units"))
+    spread_by = ["sales_date", "sales_price"]
     return (
-        salted_join(priced, in_force, [*SKU, "day"], ["sales_price"], salts=LARGE_LOOKUP_SALTS)
+        salted_join(priced, periods, SKU, spread_by, salts=LARGE_LOOKUP_SALTS, where=in_force)
         .groupBy(*SKU)
         .agg(
             total("lines").alias("sale_rows"),
-            total("lines", where=F.col("unit_cost").isNotNull()).alias("costed_rows"),
-            total("lines", where=below).alias("below_cost_rows"),
-            stable_total(F.when(below, shortfall.cast("double") * F.col("units"))).alias("loss_dollars"),
-            F.max(F.when(below, F.col("day"))).alias("last_loss_date"),
+            total("lines", where=shortfall.isNotNull()).alias("costed_rows"),
+            total("lines", where=shortfall > 0).alias("below_cost_rows"),
+            stable_total(loss).alias("loss_dollars"),
+            F.max(F.when(shortfall > 0, day)).alias("last_loss_date"),
         )
     )
 
 
-def _daily_costs(purchases: DataFrame, date: str) -> DataFrame:
-    """Each SKU's last positive price on each day."""
+def purchase_price_variance(purchased: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each SKU cost beyond its vendor's list cost. The latest positive listing counts."""
+    listed = (
+        prices.where(all_present(*SKU) & (F.col("purchase_price") > 0))
+        .groupBy(*SKU)
+        .agg(F.max_by("purchase_price", "row_no").alias("list_cost"))
+    )
+    at_list_cost = F.col("total_purchase_quantity").cast("double") * F.col("list_cost")
+    variance = F.col("total_purchase_dollars") - at_list_cost
     return (
-        purchases.where(all_present(*SKU, date) & is_spend_line())
-        .groupBy(*SKU, F.col(date).alias("day"))
-        .agg(F.max_by("purchase_price", "row_no").alias("cost"))
+        purchased.where(F.col("total_purchase_quantity") > 0)
+        .join(listed, SKU)
+        .select(
+            *SKU,
+            "total_purchase_quantity",
+            "purchase_price",
+            "list_cost",
+            cents(variance).alias("variance_dollars"),
+            rounded(percent(variance, at_list_cost), 2).alias("variance_pct"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import cents, percent, rounded, stable_total, total
 from provender.functions.columns import first_match
 from provender.operators.ordered import ranked_top, with_tile
-from provender.operators.summary import MATCHED, has_cost_basis
+from provender.operators.summary import MATCHED, SALES_ONLY, has_cost_basis
 from provender.sources.schemas import SKU
 
 # Margin tiers with the lowest percentage of each. Anything lower is a negative margin.
@@ -31,7 +31,8 @@ def vendor_profit_ranking(summary: DataFrame, top: int = 15) -> DataFrame:
         names, top, F.desc("gross_profit"), [F.asc_nulls_last("vendor_name")], "gp_rank"
     )
     margin = percent("gross_profit", "total_sales")
-    tier = first_match([(margin >= low, name) for name, low in MARGIN_TIERS.items()], NEGATIVE_MARGIN)
+    reached = [(margin >= lowest, name) for name, lowest in MARGIN_TIERS.items()]
+    tier = first_match(reached, NEGATIVE_MARGIN)
     return leaders.select(
         *names.columns, rounded(margin, 2).alias("margin_pct"), "gp_rank", tier.alias("margin_tier")
     )
@@ -43,9 +44,8 @@ def loss_making_skus(summary: DataFrame, min_sales: float = 50_000, top: int = 1
     A margin of -100% or less is left out: it comes from stock bought ahead, not from pricing.
     """
     margin = F.col("profit_margin")
-    losing = summary.where(
-        has_cost_basis() & (F.col("total_sales_dollars") > min_sales) & (margin > -100) & (margin < 0)
-    )
+    material = has_cost_basis() & (F.col("total_sales_dollars") > min_sales)
+    losing = summary.where(material & (margin > -100) & (margin < 0))
     return ranked_top(losing, top, margin.asc(), SKU, "worst_margin_rank").select(
         "vendor_number",
         "vendor_name",
@@ -104,5 +104,18 @@ def top_profit_skus(summary: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
+def sales_only_skus(summary: DataFrame) -> DataFrame:
+    """The SKUs that sold without a priced purchase, whose revenue no margin accounts for."""
+    return summary.where(F.col("row_type") == SALES_ONLY).select(
+        "vendor_number",
+        "vendor_name",
+        "brand",
+        "description",
+        "actual_price",
+        "total_sales_quantity",
+        "total_sales_dollars",
+    )
+
+
 def _matched(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("row_type") == MATCHED)

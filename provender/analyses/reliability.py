@@ -17,6 +17,7 @@ from provender.operators.delivery import (
     reliability_tier,
 )
 from provender.operators.ordered import exact_median, ranked_top
+from provender.sources.schemas import ORDER
 from provender.sources.workspace import checkpoint
 
 
@@ -83,9 +84,8 @@ def otif_sla_sweep(orders: DataFrame, limits: Sequence[int] = range(7, 15)) -> D
             F.count("*").alias("orders"),
             *(F.count_if(F.col("lead_days") <= days).alias(f"within_{days}") for days in limits),
         )
-        .withColumns(
-            {f"tier_{days}": reliability_tier(percent(f"within_{days}", "orders")) for days in limits}
-        )
+        .withColumns({f"rate_{days}": percent(f"within_{days}", "orders") for days in limits})
+        .withColumns({f"tier_{days}": reliability_tier(f"rate_{days}") for days in limits})
     )
 
     def outcome(days: int) -> Column:
@@ -122,5 +122,31 @@ def otif_by_quarter(orders: DataFrame, sla_days: int = DEFAULT_SLA_DAYS) -> Data
     )
 
 
+def on_time_in_full(
+    orders: DataFrame, sides: DataFrame, sla_days: int = DEFAULT_SLA_DAYS
+) -> DataFrame:
+    """Each vendor's share of invoiced orders that came both on time and complete.
+
+    The exports hold no ordered quantity, so an order is complete if at least as many units were
+    received as were billed. ``sides`` has these two quantities per order.
+    """
+    on_time = F.col("lead_days") <= sla_days
+    short_units = F.col("invoice_quantity") - F.col("line_quantity")
+    in_full = short_units <= 0
+    return (
+        orders.where("is_valid")
+        .join(sides.where(F.col("invoice_rows") > 0), ORDER)
+        .groupBy("vendor_number")
+        .agg(
+            F.count("*").alias("invoiced_pos"),
+            F.count_if(on_time).alias("on_time_pos"),
+            F.count_if(in_full).alias("in_full_pos"),
+            total(short_units, where=~in_full).alias("short_units"),
+            percent(F.count_if(on_time & in_full), F.count("*")).alias("on_time_in_full_pct"),
+        )
+        .withColumn("reliability_tier", reliability_tier("on_time_in_full_pct"))
+    )
+
+
 def _on_time_pct(sla_days: int) -> Column:
     return percent(F.count_if(F.col("lead_days") <= sla_days), F.count("*"))

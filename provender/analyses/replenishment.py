@@ -29,6 +29,8 @@ def peak_order_calendar(sales: DataFrame, lead_times: DataFrame, top: int = 20)
 
     plan_month = F.col("plan_month")
     in_year = Window.partitionBy(*SKU, F.year(plan_month)).orderBy(plan_month)
+    first_quantity = F.first("monthly_quantity").over(in_year)
+    buffer_date = F.date_add(F.add_months(plan_month, -1), _BUFFER_ORDER_DAY - 1)
     return (
         months.withColumn("plan_month", F.add_months(F.col("year_month").cast("date"), 12))
         .join(lead_times, "vendor_number", "left")
@@ -36,8 +38,8 @@ def peak_order_calendar(sales: DataFrame, lead_times: DataFrame, top: int = 20)
             *SKU,
             plan_month,
             F.col("monthly_quantity").alias("expected_quantity"),
-            percent("monthly_quantity", F.first("monthly_quantity").over(in_year)).alias("demand_index"),
-            F.date_add(F.add_months(plan_month, -1), _BUFFER_ORDER_DAY - 1).alias("buffer_order_date"),
+            percent("monthly_quantity", first_quantity).alias("demand_index"),
+            buffer_date.alias("buffer_order_date"),
             F.date_sub(plan_month, "max_lead_time_days").alias("latest_order_date"),
         )
     )

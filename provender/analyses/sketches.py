@@ -19,7 +19,7 @@ _REGISTER_BITS = 13
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1_000
 _PRICE_QUANTILES = {"price_p05": 0.05, "price_p50": 0.5, "price_p95": 0.95}
-# A frequent-items sketch overcounts by less than this many rows for each row per tracked item.
+# A frequent-items sketch of m items over n rows overcounts by less than this factor times n / m.
 _OVERCOUNT_FACTOR = 3.5
 
 
@@ -78,7 +78,7 @@ def heavy_brands(sales: DataFrame, min_share: float = 0.005, tolerance: float =
     slack = tolerance / 2
     most_that_qualify = math.ceil(1 / (min_share - tolerance))
     tracked = max(math.ceil(_OVERCOUNT_FACTOR / slack), most_that_qualify)
-    frequent = F.call_function("approx_top_k", F.col("brand"), F.lit(most_that_qualify), F.lit(tracked))
+    frequent = F.expr(f"approx_top_k(brand, {most_that_qualify}, {tracked})")
     return (
         sales.where(all_present(*PLACEMENT))
         .groupBy("store")

@@ -35,6 +35,7 @@ def alternative_sources(purchased: DataFrame, top: int = 5) -> DataFrame:
         )
     )
     is_cheapest = F.col("cheapest.best_vendor") == F.col("vendor_number")
+    best_cost = F.col("best.best_price") * F.col("total_purchase_quantity")
     return (
         purchased.join(F.broadcast(largest), "vendor_number", "left_semi")
         .join(markets, "brand", "left")
@@ -46,6 +47,6 @@ def alternative_sources(purchased: DataFrame, top: int = 5) -> DataFrame:
             (F.coalesce("offers", F.lit(0)) - is_offer.cast("long")).alias("alternative_count"),
             "best.best_vendor",
             "best.best_price",
-            (F.col("best.best_price") * F.col("total_purchase_quantity")).alias("cost_at_best_price"),
+            best_cost.alias("cost_at_best_price"),
         )
     )

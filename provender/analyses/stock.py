@@ -77,12 +77,15 @@ def stockout_spells(
     )
 
 
-def closing_stock_age(closing: DataFrame, purchases: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def closing_stock_age(
+    closing: DataFrame, purchases: DataFrame, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Each brand's closing stock by age, given that what is left in a store came in last."""
     year_end = F.lit(date(year, 12, 31))
     receipts = purchases.where((F.col("quantity") > 0) & (F.col("receiving_date") <= year_end))
+    age = F.datediff(year_end, "receiving_date")
     entries = stack(
-        receipts.select(*PLACEMENT, "quantity", F.datediff(year_end, "receiving_date").alias("age")),
+        receipts.select(*PLACEMENT, "quantity", age.alias("age")),
         closing.select(*PLACEMENT, "on_hand"),
     )
 
@@ -97,7 +100,9 @@ def closing_stock_age(closing: DataFrame, purchases: DataFrame, year: int = DEFA
     return (
         entries.where(all_present(*PLACEMENT))
         .groupBy(*PLACEMENT)
-        .agg(total("on_hand").alias("stock"), *(units.alias(band) for band, units in covered.items()))
+        .agg(
+            total("on_hand").alias("stock"), *(units.alias(band) for band, units in covered.items())
+        )
         .where(F.col("stock") > 0)
         .groupBy("brand")
         .agg(

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import cents, clamp, or_zero, percent, rounded, signed_percent, total
+from provender.functions.amounts import (
+    cents,
+    clamp,
+    or_zero,
+    percent,
+    rounded,
+    signed_percent,
+    total,
+)
 from provender.functions.dates import month_label, month_start, week_start
 from provender.functions.statistics import zero_filled_covariance, zero_filled_varies
 from provender.operators.combine import overall, stack

@@ -19,7 +19,14 @@ from provender.queries import JOBS
 from provender.session import start_session
 from provender.sources.csv_files import write_csv
 from provender.sources.filesystem import join
-from provender.sources.schemas import LANDED_CSV_LINES, PURCHASES, STORE_SALES, VENDOR_INVOICE
+from provender.sources.landing import append_landed_files
+from provender.sources.schemas import (
+    LANDED_CSV_LINES,
+    PURCHASES,
+    SOURCE_SCHEMAS,
+    STORE_SALES,
+    VENDOR_INVOICE,
+)
 from provender.sources.tables import Sources
 from provender.sources.warehouse import Warehouse
 from provender.streaming.daily_close import DailyCloseStream
@@ -53,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild the outputs, samples and validation files from the six sources."""
-    rebuild(
+    job = rebuild(
         start_session(),
         options.input_dir,
         options.output_dir,
@@ -62,6 +69,7 @@ def _rebuild(options: argparse.Namespace) -> None:
         sla_days=options.sla_days,
         multiline=options.multiline,
     )
+    _show(job.progress())
 
 
 def _check(options: argparse.Namespace) -> int:
@@ -91,6 +99,11 @@ def _load(options: argparse.Namespace) -> None:
         _show(spark.sql(statement))
 
 
+def _land(options: argparse.Namespace) -> None:
+    """Add delivered CSV files to a folder's landed lines, under the next file numbers."""
+    append_landed_files(start_session(), options.files, options.table, options.input_dir)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one ready-made job, and show its result or write it as CSV."""
     job, folder = JOBS[options.job], options.output_dir
@@ -129,7 +142,7 @@ def _show(result: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="provender", description="Procurement analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="provender", description="Procurement analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -156,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--database", default="procurement")
     command.add_argument("--sql", action="append", default=[], help="a query to run afterwards")
 
+    command = add("land", _land)
+    command.add_argument("table", choices=SOURCE_SCHEMAS, help="what the files are exports of")
+    command.add_argument("files", help="a CSV file, or a folder of them")
+    command.add_argument("input_dir", help="folder with the source tables")
+
     add("list", _list)
 
     command = add("run", _run)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+
+from provender.functions.text import strip
 
 # Field contents that exporters write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
@@ -50,48 +54,48 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def parse_decimal(text: Column, decimal_type: DataType) -> Column:
-    """Read a number, rounding halves away from zero; null if it is too large for the type."""
-    size = F.abs(parse_double(text))
+def parse_as(
+    field: Column, data_type: DataType, clean: Callable[[Column], Column] = strip
+) -> Column:
+    """Read a field, once ``clean`` has prepared it, as a value of a declared column type.
+
+    Decimals round halves away from zero. Integers need a whole value, such as ``12.0`` or
+    ``1.2e1``. Dates are real days written ``yyyy-MM-dd`` or ``M/d/yyyy``.
+    """
+    match data_type:
+        case StringType():
+            return clean(field)
+        case IntegralType():
+            usual, parse = _PLAIN_INTEGER, _parse_integer
+        case DecimalType():
+            usual, parse = _PLAIN_DECIMAL, _parse_decimal
+        case DateType():
+            usual, parse = _ISO_DATE, _parse_date
+        case _:
+            raise TypeError(f"Cannot read {data_type.simpleString()} from text")
+    # A lambda keeps the rare cases out of the generated code. With them, the method for a whole
+    # row is too long for the JVM to compile, and parsing takes well over twice as long.
+    unusual = F.transform(F.array(clean(field)), lambda text: parse(text, data_type))[0]
+    return F.when(field.rlike(usual), field.try_cast(data_type)).when(field.isNotNull(), unusual)
+
+
+def _parse_decimal(text: Column, data_type: DataType) -> Column:
     # Sizing a value as a double first spares the decimal cast from exponents such as 1e-999999.
-    return (
-        F.when(text.rlike(_PLAIN_DECIMAL) | size.between(1e-40, 1e40), text.try_cast(decimal_type))
-        .when(size < 1, F.lit(0).cast(decimal_type))
-    )
+    size = F.abs(parse_double(text))
+    return F.when(size < 1e-40, "0").when(size < 1e40, text).try_cast(data_type)
 
 
-def parse_integer(text: Column, integer_type: DataType) -> Column:
-    """Read a number whose value is whole: ``12``, ``12.0`` and ``1.2e1``, but not ``12.5``."""
-    value = parse_decimal(text, DecimalType(2 * _BIGINT_DIGITS, _BIGINT_DIGITS))
+def _parse_integer(text: Column, data_type: DataType) -> Column:
+    value = _parse_decimal(text, DecimalType(2 * _BIGINT_DIGITS, _BIGINT_DIGITS))
     digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|[-+.]", ""), F.lit("0")))
     # A value that only looks whole after the cast has rounded it has too many digits.
     unrounded = digits <= F.when(value == 0, 0).otherwise(_BIGINT_DIGITS)
-    return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(integer_type))
-        .when(unrounded & (value % 1 == 0), value.try_cast(integer_type))
-    )
+    return F.when(unrounded & (value % 1 == 0), value.try_cast(data_type))
 
 
-def parse_date(text: Column) -> Column:
-    """Read a real day written ``yyyy-MM-dd`` or ``M/d/yyyy``."""
+def _parse_date(text: Column, data_type: DataType) -> Column:
     return (
         F.when(text.rlike(_ISO_DATE), text)
         .when(text.rlike(_US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
-        .try_cast("date")
+        .try_cast(data_type)
     )
-
-
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Read stripped text as a value of a declared column type."""
-    match data_type:
-        case StringType():
-            return text
-        case IntegralType():
-            return parse_integer(text, data_type)
-        case DecimalType():
-            return parse_decimal(text, data_type)
-        case DoubleType():
-            return parse_double(text)
-        case DateType():
-            return parse_date(text)
-    raise TypeError(f"Cannot read {data_type.simpleString()} from text")

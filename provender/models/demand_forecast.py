@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero, stable_total, total
@@ -73,6 +73,7 @@ def _weekly_series(sales: DataFrame, plan: Backtest) -> DataFrame:
     # All earlier sales share week -1, where they only show that the brand existed.
     week = F.greatest(F.floor(F.datediff("sales_date", F.lit(plan.first_monday)) / 7), F.lit(-1))
     trained_on = F.col("week").between(0, plan.training_weeks - 1)
+    baseline = total("units", where=trained_on).cast("double") / plan.training_weeks
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(weeks - 1)),
         lambda index: or_zero(F.col("by_week")[index]).cast("double"),
@@ -86,20 +87,31 @@ def _weekly_series(sales: DataFrame, plan: Backtest) -> DataFrame:
         .agg(
             F.min("week").alias("first_week"),
             F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("by_week"),
-            (total("units", where=trained_on).cast("double") / plan.training_weeks).alias("baseline"),
+            baseline.alias("baseline_units"),
         )
         .where(F.col("first_week") < plan.training_weeks)
-        .select("brand", F.col("baseline").alias("baseline_units"), dense.alias("series"))
+        .select("brand", "baseline_units", dense.alias("series"))
     )
 
 
 def _with_features(series: DataFrame) -> DataFrame:
-    by_week = Window.partitionBy("brand").orderBy("week")
-    means = {
-        name: F.avg("units").over(by_week.rowsBetween(-weeks, -1)) for name, weeks in _SPANS.items()
-    }
-    weeks = series.select("brand", "baseline_units", F.posexplode("series").alias("week", "units"))
-    return weeks.withColumns(means)
+    """One row per brand and week. ``sold_before[w]`` adds up only the weeks before ``w``."""
+    sold_before = F.aggregate(
+        "series",
+        F.array(F.lit(0.0)),
+        lambda sums, units: F.array_append(sums, F.element_at(sums, -1) + units),
+    )
+    week, sums = F.col("week"), F.col("sold_before")
+
+    def trailing_mean(weeks: int) -> Column:
+        span = F.least(week, F.lit(weeks))
+        return F.try_divide(sums[week] - sums[week - span], span)
+
+    return (
+        series.withColumn("sold_before", sold_before)
+        .select("*", F.posexplode("series").alias("week", "units"))
+        .withColumns({name: trailing_mean(weeks) for name, weeks in _SPANS.items()})
+    )
 
 
 def _fit(training: DataFrame) -> DataFrame:

@@ -72,11 +72,12 @@ class FreightModel:
 
     def predict(self, invoices: DataFrame) -> DataFrame:
         """Add the ``vendor_factor``, the ``expected_freight`` and whether it is ``overcharged``."""
+        too_high = F.col("freight") > OVERCHARGE_FACTOR * F.col("expected_freight")
         return (
             salted_join(invoices, self.vendor_factors, ["vendor_number"], spread_by=["row_no"])
             .fillna({"vendor_factor": 1.0})
             .withColumn("expected_freight", linear(self._features(), self.tariff))
-            .withColumn("overcharged", F.col("freight") > OVERCHARGE_FACTOR * F.col("expected_freight"))
+            .withColumn("overcharged", too_high.eqNullSafe(True))
         )
 
     def _features(self) -> dict[str, Column]:
@@ -85,7 +86,7 @@ class FreightModel:
         return {"fixed": factor, "per_unit": factor * units, "per_dollar": factor * dollars}
 
     def _refit_tariff(self, invoices: DataFrame) -> FreightModel:
-        """Errors grow with the size of an invoice, so it is the relative ones that are minimised."""
+        """Errors grow with the size of an invoice, so the relative ones are minimised."""
         trusted = self.predict(invoices).where(_is_near(ratio("freight", "expected_freight")))
         weight = F.pow("expected_freight", -2)
         rates = fit_non_negative(trusted, self._features(), F.col("freight"), weight)
@@ -101,13 +102,14 @@ class FreightModel:
             return total(values) / (F.count(values) + _PRIOR_INVOICES)
 
         mostly_trusted = F.count(trusted) * 2 > F.count(log_factor)
-        factor = F.exp(F.when(mostly_trusted, pulled_mean(trusted)).otherwise(pulled_mean(log_factor)))
+        typical = F.when(mostly_trusted, pulled_mean(trusted)).otherwise(pulled_mean(log_factor))
+        factor = F.round(F.exp(typical), 6)
         ships_free = F.count_if(F.col("freight") == 0) * 2 > F.count("*") + _PRIOR_INVOICES
         factors = (
             self.predict(invoices)
             .where(F.col("vendor_number").isNotNull())
             .groupBy("vendor_number")
-            .agg(F.when(ships_free, 0.0).otherwise(F.round(factor, 6)).alias("vendor_factor"))
+            .agg(F.when(ships_free, 0.0).otherwise(factor).alias("vendor_factor"))
         )
         return replace(self, vendor_factors=checkpoint(factors))
 

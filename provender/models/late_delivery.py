@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from provender.operators.combine import overall, salted_join
 from provender.operators.delivery import DEFAULT_SLA_DAYS
+from provender.sources.filesystem import join
 from provender.sources.schemas import ORDER
 from provender.sources.workspace import checkpoint, save_table
 
@@ -54,15 +55,15 @@ def predict_deliveries(orders: DataFrame, model: DataFrame) -> DataFrame:
 
 def backtest_deliveries(
     orders: DataFrame,
-    model_dir: str,
+    folder: str,
     cutoff: date = DEFAULT_CUTOFF,
     sla_days: int = DEFAULT_SLA_DAYS,
 ) -> DataFrame:
     """Fit on the orders completed before the cutoff, save the model and score the later ones."""
-    valid = checkpoint(orders.where("is_valid").select(*ORDER, "po_date", "last_receipt", "lead_days"))
+    valid = checkpoint(orders.where("is_valid"))
     model = fit_delivery_model(valid.where(F.col("last_receipt") < cutoff), sla_days)
     placed_later = valid.where(F.col("po_date") >= cutoff).select(*ORDER, "lead_days")
-    return predict_deliveries(placed_later, save_table(model, model_dir))
+    return predict_deliveries(placed_later, save_table(model, join(folder, "model")))
 
 
 def _for_any_vendor(model: DataFrame, name: str) -> Column:

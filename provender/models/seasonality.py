@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import quotient, stable_total, total
+from provender.functions.amounts import or_zero, quotient, stable_total, total
 from provender.operators.sales import demand
 from provender.sources.workspace import checkpoint
 
@@ -23,16 +23,19 @@ Centres = dict[int, list[float]]
 
 def seasonal_profiles(sales: DataFrame, min_rows: int = 30) -> DataFrame:
     """Each well-observed brand's shares of units by calendar month, its peak month and quarter."""
-    months = [total("sales_quantity", where=F.col("month") == month) for month in range(1, 13)]
+    months = [total("units", where=F.col("month") == month) for month in range(1, 13)]
     units = [F.col("units")[index] for index in range(12)]
+    # Columns that cannot be null spare the distance code a null check for every term.
+    shares = [or_zero(quotient(part, "all_units")) for part in units]
     quarters = F.array(*(sum(units[first : first + 3]) for first in range(0, 12, 3)))
     return (
         demand(sales)
-        .withColumn("month", F.month("sales_date"))
+        .groupBy("brand", F.month("sales_date").alias("month"))
+        .agg(F.count("*").alias("rows"), total("sales_quantity").alias("units"))
         .groupBy("brand")
         .agg(
-            F.count("*").alias("rows"),
-            total("sales_quantity").alias("all_units"),
+            total("rows").alias("rows"),
+            total("units").alias("all_units"),
             F.array(*months).alias("units"),
         )
         .where(F.col("rows") >= min_rows)
@@ -40,7 +43,7 @@ def seasonal_profiles(sales: DataFrame, min_rows: int = 30) -> DataFrame:
             "brand",
             _place_of_largest(F.col("units")).alias("peak_month"),
             _place_of_largest(quarters).alias("peak_quarter"),
-            *(quotient(amount, "all_units").alias(name) for amount, name in zip(units, SHARES)),
+            *(share.alias(name) for share, name in zip(shares, SHARES)),
         )
     )
 
@@ -101,7 +104,8 @@ def _nearest(centres: Centres) -> Column:
 
     def option(cluster: int, centre: list[float]) -> Column:
         terms = (f"pow({share} - {mean!r}D, 2)" for share, mean in zip(SHARES, centre))
-        return F.struct(F.expr(" + ".join(terms)).alias("distance"), F.lit(cluster).alias("cluster"))
+        distance = F.expr(" + ".join(terms))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
 
     return F.array_min(F.array(*(option(*item) for item in sorted(centres.items()))))
 

@@ -44,23 +44,28 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     salts: int = DEFAULT_SALTS,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join to a much smaller table although one key may hold most of the rows.
 
     Each key's rows are dealt over ``salts`` tasks by their ``spread_by`` columns, and the lookup
     is repeated as often. It also gives both sides a shuffle of their own, without which adaptive
     execution could neither measure an aggregated lookup nor split a partition that is still large.
+    ``where`` is a further condition that a match must meet.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows, as '{how}' would")
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    lookup_keys = {key: f"_lookup_{key}" for key in [*on, _SALT]}
     # Unlike explode, unpivot shows the planner the repeated size before it weighs a broadcast.
     repeated = (
         lookup.selectExpr("*", *(f"{salt} AS {_SALT}{salt}" for salt in range(salts)))
         .unpivot(lookup.columns, None, "_copy", _SALT)
-        .drop("_copy")
+        .withColumnsRenamed(lookup_keys)
     )
-    return dealt.join(repeated, [*on, _SALT], how).drop(_SALT)
+    conditions = [F.col(key) == F.col(lookup_key) for key, lookup_key in lookup_keys.items()]
+    joined = dealt.join(repeated, conditions if where is None else [*conditions, where], how)
+    return joined.drop(_SALT, "_copy", *lookup_keys.values())
 
 
 def sized_join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provender.operators.combine import salted_join, stack
-from provender.sources.workspace import checkpoint
+from provender.sources.workspace import stage
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -16,13 +16,15 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     in MapReduce and Beyond" (2014). The edges never grow in number, and each pass about halves
     the length of a chain.
     """
-    links = checkpoint(
+    links = stage(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-        .distinct()
+        .distinct(),
+        "links",
     )
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        # A checkpoint would hand on the planner's size estimate, which every self-join squares.
+        links = stage(_small_star(_large_star(links)), "links")
     return links
 
 
@@ -53,5 +55,5 @@ def _only_stars(links: DataFrame) -> bool:
         links.select("node", F.lit(True).alias("points")),
         links.select(F.col("root").alias("node"), F.lit(False).alias("points")),
     )
-    roles = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("ends"))
-    return roles.where(F.col("points") & (F.col("ends") > 1)).isEmpty()
+    unsettled = F.bool_or("points") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provender.functions.amounts import percent
 from provender.functions.columns import heaviest
 from provender.functions.text import non_blank, strip
 from provender.operators.combine import salted_join, stack
@@ -20,11 +21,16 @@ def vendor_mentions(purchases: DataFrame, sales: DataFrame, invoices: DataFrame)
 
 
 def name_spellings(mentions: DataFrame) -> DataFrame:
-    """How many rows use each stripped spelling of a vendor's name. A blank one counts too."""
+    """How many rows use each stripped spelling of a vendor's name. A blank one counts too.
+
+    Counting comes first, so that each stored name is stripped once rather than once per row.
+    """
     return (
         mentions.where(F.col("vendor_name").isNotNull())
+        .groupBy("vendor_number", "vendor_name")
+        .count()
         .groupBy("vendor_number", strip("vendor_name").alias("spelling"))
-        .agg(F.count("*").alias("spelling_rows"))
+        .agg(F.sum("count").alias("spelling_rows"))
     )
 
 
@@ -49,6 +55,25 @@ def name_audit(names: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(spellings: DataFrame) -> DataFrame:
+    """Every spelling that lost to its vendor's canonical name: the list to correct at source."""
+    winners = spellings.groupBy("vendor_number").agg(
+        heaviest("spelling", "spelling_rows").alias("canonical_name"),
+        F.sum("spelling_rows").alias("named_rows"),
+    )
+    return (
+        salted_join(spellings, winners, ["vendor_number"], ["spelling"], "inner")
+        .where(F.col("spelling") != F.col("canonical_name"))
+        .select(
+            "vendor_number",
+            "canonical_name",
+            "spelling",
+            "spelling_rows",
+            percent("spelling_rows", "named_rows").alias("share_of_rows_pct"),
+        )
+    )
+
+
 def name_vendors(vendors: DataFrame, names: DataFrame) -> DataFrame:
     """Put the canonical name after the vendor number of a table with one row per vendor."""
     named = vendors.join(names.select("vendor_number", "vendor_name"), "vendor_number", "left")

@@ -39,6 +39,7 @@ def running_totals(
     order_by: Sequence[ColumnOrName],
     amounts: Mapping[str, ColumnOrName],
     within: Sequence[str] = (),
+    lows: Mapping[str, ColumnOrName] | None = None,
     grand_totals: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
     """Add running sums, the row itself included, for groups of any size or for the whole table.
@@ -46,8 +47,9 @@ def running_totals(
     A plain window would send a group to one task. Here the sorted rows are cut into slices of
     even size, each slice is summed on its own, and what a group brings along from earlier slices
     is added. ``order_by`` must be unique within a group, so that any run of rows can be cut.
-    ``grand_totals`` are sums over the whole table, repeated on every row.
+    ``lows`` are running minimums, and ``grand_totals`` sums over the whole table.
     """
+    lows, grand_totals = lows or {}, grand_totals or {}
     # Slice bounds come from a sample. The checkpoint makes all readers below see the same ones.
     sliced = checkpoint(
         rows.repartitionByRange(*within, *order_by).withColumn(_SLICE, F.spark_partition_id())
@@ -56,27 +58,28 @@ def running_totals(
     earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*within, _SLICE)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .agg(
+            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+            *(F.min(value).alias(name) for name, value in lows.items()),
+        )
         .select(
             group.alias(_GROUP),
-            F.count("*").over(earlier).alias("earlier_slices"),
+            (F.count("*").over(earlier) > 0).alias("continues"),
             *(F.sum(name).over(earlier).alias(name) for name in amounts),
+            *(F.min(name).over(earlier).alias(name) for name in lows),
         )
-        .where(F.col("earlier_slices") > 0)
-        .drop("earlier_slices")
+        .where("continues")
+        .drop("continues")
     )
-    in_slice = so_far(Window.partitionBy(_SLICE, *within).orderBy(*order_by))
-    sums = {
-        name: or_zero(name) + or_zero(F.sum(amount).over(in_slice))
-        for name, amount in amounts.items()
-    }
-    totals = {name: overall(sliced, F.sum(amount)) for name, amount in (grand_totals or {}).items()}
+    here = so_far(Window.partitionBy(_SLICE, *within).orderBy(*order_by))
+    sums = {name: or_zero(name) + or_zero(F.sum(x).over(here)) for name, x in amounts.items()}
+    minimums = {name: F.least(name, F.min(x).over(here)) for name, x in lows.items()}
     # Only a slice's first group can continue an earlier slice: at most one carried row per slice.
     return (
         sliced.withColumn(_GROUP, group)
         .join(F.broadcast(carried), _GROUP, "left")
-        .withColumns(sums)
-        .withColumns(totals)
+        .withColumns(sums | minimums)
+        .withColumns({name: overall(sliced, F.sum(x)) for name, x in grand_totals.items()})
         .drop(_SLICE, _GROUP)
     )
 
@@ -87,7 +90,9 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFram
     return running_totals(rows, order_by, {"position": one}, grand_totals={"row_count": one})
 
 
-def with_tile(rows: DataFrame, order_by: Sequence[ColumnOrName], tiles: int, name: str) -> DataFrame:
+def with_tile(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], tiles: int, name: str
+) -> DataFrame:
     """Add what ``ntile`` would give: consecutive groups of even size, the larger ones first."""
     before = F.col("position") - 1
     size = F.expr(f"row_count div {tiles}")

@@ -31,4 +31,5 @@ def described_sku_totals(lines: DataFrame, measures: Sequence[str]) -> DataFrame
         .withColumn("description", non_blank("description"))
     )
     first = F.min(F.when(F.col("description").isNotNull(), F.struct("row_no", "description")))
-    return wordings.groupBy(*SKU).agg(first.alias("first"), *sums).select(*SKU, "first.*", *measures)
+    skus = wordings.groupBy(*SKU).agg(first.alias("first"), *sums)
+    return skus.select(*SKU, "first.*", *measures)

@@ -24,7 +24,22 @@ from provender.sources.schemas import AMOUNT, BIGINT, DOUBLE, FLAG, SKU, TEXT, T
 from provender.sources.workspace import checkpoint, stage
 
 
-class PurchaseTotals:
+class IncrementalTable:
+    """A saved table that is started once and then only takes landed files."""
+
+    def __init__(self, table: SavedTable):
+        self._table = table
+
+    def is_started(self) -> bool:
+        """Whether the history has been saved."""
+        return self._table.exists()
+
+    def _require_new(self) -> None:
+        if self.is_started():
+            raise FileExistsError("The table has been started already; start a new one elsewhere")
+
+
+class PurchaseTotals(IncrementalTable):
     """Running purchase totals per SKU.
 
     The table keeps sums rather than prices, and keeps SKUs that have no cost line yet, so that
@@ -46,11 +61,11 @@ class PurchaseTotals:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, self._SCHEMA, SKU)
+        super().__init__(KeyedTable(spark, folder, self._SCHEMA, SKU))
 
     def start(self, purchases: DataFrame) -> None:
         """Save the totals of the purchase history."""
-        _require_new(self._table)
+        self._require_new()
         totals = described_sku_totals(purchase_measures(purchases), PURCHASE_MEASURES)
         self._table.upsert(
             totals.withColumns({"row_no": F.lit(BEFORE_ANY_LANDED), "landed_cost_lines": F.lit(0)})
@@ -83,7 +98,7 @@ class PurchaseTotals:
         )
 
 
-class PriceList:
+class PriceList(IncrementalTable):
     """The list price per brand. The latest landed line for a brand wins, and none is removed."""
 
     _UPDATE = table_schema(brand=BIGINT, description=TEXT, price=AMOUNT, volume=AMOUNT)
@@ -100,18 +115,18 @@ class PriceList:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, join(folder, "prices"), self._SCHEMA, ["brand"])
+        super().__init__(KeyedTable(spark, join(folder, "prices"), self._SCHEMA, ["brand"]))
         self._skipped = KeyedTable(spark, join(folder, "skipped"), self._SKIPPED, LINE)
 
     def start(self, prices: DataFrame) -> None:
         """Save the exported price list, reduced to one row per brand."""
-        _require_new(self._table)
+        self._require_new()
         origin = {"previous_price": F.col("actual_price"), "was_listed": F.lit(True)}
         no_line = dict.fromkeys(LINE, F.lit(None))
         self._table.upsert(dedup_price_list(prices).withColumns({**origin, **no_line}))
 
     def apply(self, landed: DataFrame) -> None:
-        """Apply the price list files among landed lines. Those without brand or price are skipped."""
+        """Apply the landed price list lines, and set aside those without a brand or a price."""
         lines = stage(Intake.of_table(landed, "purchase_prices", self._UPDATE).accepted(), "prices")
         usable = all_present("brand", "price")
         self._skipped.upsert(lines.where(~usable))
@@ -146,7 +161,7 @@ class PriceList:
         return self._skipped.read()
 
 
-class MonthlySales:
+class MonthlySales(IncrementalTable):
     """Sales per SKU and month, stored by month so that late rows restate only their own."""
 
     _MEASURES = ["monthly_quantity", "monthly_dollars", "landed_rows"]
@@ -160,11 +175,11 @@ class MonthlySales:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = PartitionedTable(spark, folder, self._SCHEMA, "year_month")
+        super().__init__(PartitionedTable(spark, folder, self._SCHEMA, "year_month"))
 
     def start(self, sales: DataFrame) -> None:
         """Save the months of the sales history."""
-        _require_new(self._table)
+        self._require_new()
         self._table.replace_partitions(monthly_sales(sales).withColumn("landed_rows", F.lit(0)))
 
     def restate(self, landed_sales: DataFrame) -> list[str]:
@@ -190,11 +205,6 @@ class MonthlySales:
         return self._table.partitions()
 
 
-def _require_new(table: SavedTable) -> None:
-    if table.exists():
-        raise FileExistsError("The table has been started already; start a new one elsewhere")
-
-
 def _from_new_files(lines: DataFrame, table: SavedTable) -> DataFrame:
     seen = table.absorbed_files()
     return sized_join(lines, seen, ["file_id"], spread_by=["line_no"], how="left_anti")

@@ -27,7 +27,8 @@ def load_warehouse(
 
     def load(name: str) -> str:
         export = CsvExport(spark, exports[name], multiline, strict=True)
-        return warehouse.publish(export.read(SOURCE_SCHEMAS.get(name) or export.text_schema()), name)
+        schema = SOURCE_SCHEMAS.get(name) or export.text_schema()
+        return warehouse.publish(export.read(schema), name)
 
     tables = concurrently(spark, load, exports)
     if output_dir and (outputs := OutputFolder(spark, output_dir)).has(_SUMMARY):

@@ -8,7 +8,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provender.operators import delivery, freight, inventory, names, prices, purchases, sales, summary
+from provender.operators import (
+    delivery,
+    freight,
+    inventory,
+    names,
+    prices,
+    purchases,
+    sales,
+    summary,
+)
 from provender.operators.combine import side_by_side
 from provender.quality import metrics, reconciliation
 from provender.sources.filesystem import join

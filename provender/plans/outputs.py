@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from provender.functions.amounts import total
+from provender.operators.combine import stack
 from provender.operators.sampling import DEFAULT_SAMPLE_ROWS, head_sample
 from provender.operators.summary import SUMMARY_SCHEMA
 from provender.quality.metrics import write_metrics
@@ -20,11 +22,12 @@ from provender.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TOTAL, table_sc
 
 @dataclass(frozen=True)
 class Layout:
-    """An output's columns, and its sort order: descending by some columns, then by its key."""
+    """An output's columns, its sort order and the column whose sum vouches for it."""
 
     schema: StructType
     descending: tuple[str, ...]
     ascending: tuple[str, ...]
+    control: str
 
 
 OUTPUTS = {
@@ -32,6 +35,7 @@ OUTPUTS = {
         SUMMARY_SCHEMA,
         descending=("total_purchase_dollars", "total_sales_dollars"),
         ascending=("vendor_number", "brand"),
+        control="total_sales_dollars",
     ),
     "vendor_lead_time": Layout(
         table_schema(
@@ -46,6 +50,7 @@ OUTPUTS = {
         ),
         descending=(),
         ascending=("avg_lead_time_days", "vendor_number"),
+        control="total_pos",
     ),
     "vendor_otif": Layout(
         table_schema(
@@ -58,6 +63,7 @@ OUTPUTS = {
         ),
         descending=("otif_rate_pct",),
         ascending=("vendor_number",),
+        control="on_time_pos",
     ),
     "vendor_sales_monthly": Layout(
         table_schema(
@@ -70,6 +76,7 @@ OUTPUTS = {
         ),
         descending=(),
         ascending=("vendor_number", "brand", "year_month"),
+        control="monthly_dollars",
     ),
 }
 
@@ -84,7 +91,7 @@ class OutputFolder:
 
     def has(self, name: str) -> bool:
         """Whether one of the ``OUTPUTS`` has been published."""
-        return bool(FileSystem(self._spark).children(join(self._folder, name)))
+        return any(FileSystem(self._spark).children(join(self._folder, name)))
 
     def read(self, name: str) -> DataFrame:
         """One of the ``OUTPUTS``, from its files."""
@@ -94,6 +101,19 @@ class OutputFolder:
         """``read`` with each row's ``file_position``."""
         return read_csv_in_order(self._spark, join(self._folder, name), OUTPUTS[name].schema)
 
+    def control_totals(self) -> DataFrame:
+        """Each output's rows, vendors and control total, as its files give them."""
+        totals = [
+            self.read(name).agg(
+                F.lit(name).alias("output_name"),
+                F.count("*").alias("row_count"),
+                F.count_distinct("vendor_number").alias("vendor_count"),
+                total(layout.control).cast("double").alias("control_total"),
+            )
+            for name, layout in OUTPUTS.items()
+        ]
+        return stack(*totals)
+
     def publish(self, name: str, rows: DataFrame) -> None:
         """Write one of the ``OUTPUTS`` as sorted, headered CSV."""
         layout = OUTPUTS[name]

@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from provender.functions.amounts import total
+from provender.operators.combine import stack
 from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.operators.sampling import DEFAULT_SAMPLE_ROWS
 from provender.plans.mart import Mart
 from provender.plans.outputs import OUTPUTS, OutputFolder
+from provender.quality.report import warn_of_problems
 from provender.sources.filesystem import FileSystem, join
 from provender.sources.landed import Intake, landed_sources
 from provender.sources.saved import Commit, CommitLog
@@ -23,25 +27,63 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """The sources that a step reads, and the ``Mart`` tables and audit counts that it saves."""
+    """The sources that a step reads, and the ``Mart`` tables that it saves.
 
-    reads: tuple[str, ...]
-    tables: tuple[str, ...]
-    audit: str
+    The tables of a wave are computed side by side and may build on earlier waves. ``result`` is
+    the step's main table, and ``control`` the column whose sum vouches for it.
+    """
+
+    reads: list[str]
+    waves: list[list[str]]
+    result: str
+    control: str
+
+    @property
+    def tables(self) -> list[str]:
+        """Everything that the step saves."""
+        return [table for wave in self.waves for table in wave]
 
 
 STEPS = {
     "vendor_map": Step(
-        ("purchases", "store_sales", "vendor_invoice"), ("vendor_name_map",), "name_audit"
+        reads=["purchases", "store_sales", "vendor_invoice"],
+        waves=[["vendor_name_map"], ["name_audit"]],
+        result="vendor_name_map",
+        control="name_count",
+    ),
+    "purchase_prices": Step(
+        reads=["purchase_prices"],
+        waves=[["price_list", "price_audit"]],
+        result="price_list",
+        control="actual_price",
+    ),
+    "purchases": Step(
+        reads=["purchases"],
+        waves=[["purchases_by_sku", "orders", "purchase_audit"]],
+        result="purchases_by_sku",
+        control="total_purchase_dollars",
+    ),
+    "sales": Step(
+        reads=["store_sales"],
+        waves=[["sales_by_sku", "monthly_sales", "sales_audit"]],
+        result="sales_by_sku",
+        control="total_sales_dollars",
+    ),
+    "freight": Step(
+        reads=["vendor_invoice"],
+        waves=[["freight_by_vendor", "freight_audit"]],
+        result="freight_by_vendor",
+        control="freight_cost",
     ),
-    "purchase_prices": Step(("purchase_prices",), ("price_list",), "price_audit"),
-    "purchases": Step(("purchases",), ("purchases_by_sku", "orders"), "purchase_audit"),
-    "sales": Step(("store_sales",), ("sales_by_sku", "monthly_sales"), "sales_audit"),
-    "freight": Step(("vendor_invoice",), ("freight_by_vendor",), "freight_audit"),
     "finalize": Step(
-        ("begin_inventory", "end_inventory"),
-        ("vendor_summary", "vendor_lead_time", "vendor_otif", "inventory_allocation"),
-        "validation_figures",
+        reads=["begin_inventory", "end_inventory"],
+        waves=[
+            ["average_inventory", "vendor_lead_time", "vendor_otif"],
+            ["vendor_summary", "inventory_allocation", "inventory_audit"],
+            ["validation_figures"],
+        ],
+        result="vendor_summary",
+        control="gross_profit",
     ),
 }
 
@@ -101,30 +143,47 @@ class Rebuild:
         """A table or audit that a finished step saved."""
         return self._spark.read.parquet(join(self._folder_of(step), table))
 
+    def progress(self) -> DataFrame:
+        """Each finished step with its run, and the rows and control total of its saved result."""
+        reports = [
+            self.saved(name, STEPS[name].result).agg(
+                F.lit(name).alias("step_name"),
+                F.lit(run).alias("completed_in_run"),
+                F.count("*").alias("row_count"),
+                total(STEPS[name].control).cast("double").alias("control_total"),
+            )
+            for name, run in self.finished_steps().items()
+        ]
+        if not reports:
+            raise MissingStepError("No step has finished yet")
+        return stack(*reports)
+
     def _run_steps(self, run: int, names: list[str]) -> None:
         mart = Mart(self._sources, self._sla_days)
         if _FINAL_STEP in names:
             for name, step in STEPS.items():
                 if name not in names:
-                    mart.restore([*step.tables, step.audit], self._folder_of(name))
+                    mart.restore(step.tables, self._folder_of(name))
         for name in names:
             log.info("Running step %s", name)
             step = STEPS[name]
             self._sources.available(step.reads)
             with self._log.commit(run, name) as folder:
-                mart.save(step.tables, folder)
-                mart.save([step.audit], folder)
+                for wave in step.waves:
+                    mart.save(wave, folder)
                 if name == _FINAL_STEP:
                     self._publish(mart)
 
     def _publish(self, mart: Mart) -> None:
         outputs = self.outputs
         sampled = self._sources.available() if self._sample_rows else {}
+        publish_sample = partial(outputs.publish_sample, size=self._sample_rows)
         writes = [
             *(partial(outputs.publish, name, getattr(mart, name)) for name in OUTPUTS),
-            *(partial(outputs.publish_sample, *source, self._sample_rows) for source in sampled.items()),
+            *(partial(publish_sample, name, rows) for name, rows in sampled.items()),
             partial(outputs.publish_metrics, mart.validation_figures),
             partial(outputs.publish_report, mart.validation_figures),
+            partial(warn_of_problems, mart.validation_figures),
         ]
         concurrently(self._spark, lambda write: write(), writes)
 
@@ -145,7 +204,7 @@ class Rebuild:
 
     def _folder_of(self, name: str) -> str:
         commit, step, files = self._finished().get(name), STEPS[name], FileSystem(self._spark)
-        for table in (*step.tables, step.audit):
+        for table in step.tables:
             if commit is None or not files.exists(join(commit.path, table)):
                 raise MissingStepError(f"'{table}' has not been saved: run step '{name}' first")
         return commit.path
@@ -174,7 +233,7 @@ def rebuild(
 
 
 def rebuild_landed(landed: DataFrame, output_dir: str, sla_days: int = DEFAULT_SLA_DAYS) -> Rebuild:
-    """Rebuild from landed lines alone, and save the rejected ones in ``<output_dir>/quarantine``."""
+    """Rebuild from landed lines alone, saving the rejected ones in ``<output_dir>/quarantine``."""
     save_table(Intake.of_all(landed).rejected(), join(output_dir, "quarantine"))
     sources = landed_sources(landed)
     sources.available()

@@ -12,6 +12,7 @@ from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join, sized_j
 from provender.operators.ordered import running_totals
 from provender.operators.purchases import is_cost_line
 from provender.sources.schemas import SKU
+from provender.sources.workspace import checkpoint
 
 # store_CITY_brand
 _INVENTORY_ID = r"\A[0-9]++_[^_]++_[0-9]++\z"
@@ -54,13 +55,16 @@ def description_conflicts(
     purchases: DataFrame, sales: DataFrame, price_list: DataFrame
 ) -> DataFrame:
     """Each wording of a brand that is not the price list's, with its edit distance from it."""
+    counts = [total(name).alias(name) for name in ("purchase_rows", "sale_rows")]
     wordings = (
         stack(
             purchases.select("brand", "description", F.lit(1).alias("purchase_rows")),
             sales.select("brand", "description", F.lit(1).alias("sale_rows")),
         )
+        .groupBy("brand", "description")
+        .agg(*counts)
         .groupBy("brand", non_blank("description").alias("description"))
-        .agg(*(F.count(name).alias(name) for name in ("purchase_rows", "sale_rows")))
+        .agg(*counts)
         .where(all_present("brand", "description"))
     )
     listed = price_list.select("brand", F.col("description").alias("listed_description"))
@@ -81,19 +85,20 @@ def description_conflicts(
 def repeated_rows(rows: DataFrame, amount: str) -> DataFrame:
     """Every row that equals an earlier one in all but ``row_no``, numbered among its copies.
 
-    Only an eight-byte hash of each row is shuffled to find the suspects. Whole rows are then
-    compared among those alone, so a hash collision cannot produce a false copy.
+    Suspects are found from an eight-byte hash of each row. Whole rows are then compared among
+    those alone, so a hash collision cannot produce a false copy.
     """
     content = F.struct(*rows.drop("row_no").columns)
     hashed = rows.select("row_no", content.alias("content"), F.xxhash64(content).alias("hash"))
     shared_hashes = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     suspects = sized_join(hashed, shared_hashes, ["hash"], spread_by=["row_no"], how="left_semi")
-    originals = suspects.groupBy("content").agg(F.min("row_no").alias("first_row_no"))
-    copies = (
-        salted_join(suspects, originals, ["content"], ["row_no"], "inner", LARGE_LOOKUP_SALTS)
-        .where(F.col("row_no") > F.col("first_row_no"))
-        .select("row_no", "first_row_no", F.col("content")[amount].alias("amount"))
+    numbered = running_totals(
+        checkpoint(suspects),
+        order_by=["row_no"],
+        amounts={"copy_number": F.lit(1)},
+        within=["hash", "content"],
+        lows={"first_row_no": "row_no"},
     )
-    return running_totals(copies, ["row_no"], {"copies": F.lit(1)}, within=["first_row_no"]).select(
-        "row_no", "first_row_no", (F.col("copies") + 1).alias("copy_number"), "amount"
+    return numbered.where(F.col("copy_number") > 1).select(
+        "row_no", "first_row_no", "copy_number", F.col("content")[amount].alias("amount")
     )

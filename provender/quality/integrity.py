@@ -10,6 +10,7 @@ from provender.operators.combine import side_by_side
 from provender.operators.summary import MATCHED, SALES_ONLY
 from provender.quality.metrics import surplus_rows
 from provender.quality.reconciliation import (
+    MEASURES,
     raw_freight_total,
     raw_purchase_total,
     raw_sales_total,
@@ -38,15 +39,16 @@ def integrity_checks(sources: Sources, summary: DataFrame, monthly: DataFrame) -
     )
     months, differing = F.col("months"), F.col("turnover_differs")
     whole_year = months >= _MONTHS_IN_A_YEAR
+    purchases_match, sales_match, freight_matches = map(totals_match, MEASURES)
     must_be_zero = ["unique_keys", "finite_margins", "unsold_not_negative", "names_unpadded"]
     checks = [
         *(_check(name, F.col(name), F.col(name) == 0) for name in must_be_zero),
         _check("sales_only_present", F.col("sales_only"), F.col("sales_only") > 0),
         _check("turnover_differs", differing, F.when(F.col("comparable") > 0, differing > 0)),
         _check("twelve_months", months, F.when(whole_year, months == _MONTHS_IN_A_YEAR)),
-        _check("purchase_total", totals_match("purchases"), totals_match("purchases")),
-        _check("sales_total", totals_match("sales"), totals_match("sales")),
-        _check("freight_total", totals_match("freight"), F.when(whole_year, totals_match("freight"))),
+        _check("purchase_total", purchases_match, purchases_match),
+        _check("sales_total", sales_match, sales_match),
+        _check("freight_total", freight_matches, F.when(whole_year, freight_matches)),
     ]
     return observations.select(F.inline(F.array(*checks)))
 

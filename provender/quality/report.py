@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from provender.sources.schemas import DOUBLE, FLAG, TEXT
 
+log = logging.getLogger(__name__)
+
 SINGLE_TIER_WARNING = "OTIF KPI provides no differentiation"
 
 # Section titles, and under each the figures that it shows with their labels.
@@ -78,6 +82,21 @@ def write_report(figures: DataFrame, path: str) -> None:
     figures.select(F.concat_ws("\n\n", *lines)).write.mode("overwrite").text(path)
 
 
+def warn_of_problems(figures: DataFrame) -> None:
+    """Log the findings that should not wait until someone opens the report."""
+    row = figures.first()
+    for measure in ("purchase", "sales", "freight"):
+        if not row[f"{measure}_total_matches"]:
+            log.warning("The summary's %s total does not reconcile with the source", measure)
+    warn_of_unallocated_stock(row)
+
+
+def warn_of_unallocated_stock(audit: Row) -> None:
+    """Log how many stocked brands found no vendor, if any."""
+    if unmatched := audit.unmatched_inventory_brand_rows:
+        log.warning("%d stocked brands have no priced purchase and are left unallocated", unmatched)
+
+
 def _line(figures: DataFrame, name: str, label: str) -> Column:
     data_type = figures.schema[name].dataType
     if data_type == FLAG:

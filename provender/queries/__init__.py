@@ -13,6 +13,7 @@ from provender.queries import (
     publishing,
     stock,
     trends,
+    updates,
     validation,
     vendors,
 )
@@ -27,6 +28,7 @@ __all__ = [
     "publishing",
     "stock",
     "trends",
+    "updates",
     "validation",
     "vendors",
 ]

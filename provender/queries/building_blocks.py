@@ -2,51 +2,55 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.operators import freight, inventory
 from provender.plans.mart import Mart
+from provender.quality.report import warn_of_unallocated_stock
 from provender.queries.job import job, output_folder
 
-log = logging.getLogger(__name__)
-
 
 @job
 def vendor_name_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one canonical name per vendor, and how many vendors go by several."""
-    return _saved(spark, data_dir, output_dir, "vendor_name_map", "name_audit").vendor_name_map
+    return _saved(spark, data_dir, output_dir, ["vendor_name_map"], ["name_audit"]).vendor_name_map
 
 
 @job
-def price_list_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_list_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the price list with one row per brand, and an audit of repeats and bad volumes."""
-    return _saved(spark, data_dir, output_dir, "price_list", "price_audit").price_list
+    return _saved(spark, data_dir, output_dir, ["price_list", "price_audit"]).price_list
 
 
 @job
-def purchases_by_sku(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def purchases_by_sku(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save purchase totals and weighted prices per SKU, and the count of unpriced lines."""
-    return _saved(spark, data_dir, output_dir, "purchases_by_sku", "purchase_audit").purchases_by_sku
+    mart = _saved(spark, data_dir, output_dir, ["purchases_by_sku", "purchase_audit"])
+    return mart.purchases_by_sku
 
 
 @job
 def po_lead_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one row per order with its dates and lead times."""
-    return _saved(spark, data_dir, output_dir, "orders").orders
+    return _saved(spark, data_dir, output_dir, ["orders"]).orders
 
 
 @job
 def sales_by_sku(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save sales totals per SKU."""
-    return _saved(spark, data_dir, output_dir, "sales_by_sku").sales_by_sku
+    return _saved(spark, data_dir, output_dir, ["sales_by_sku"]).sales_by_sku
 
 
 @job
-def freight_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def freight_by_vendor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the freight billed by each vendor."""
-    return _saved(spark, data_dir, output_dir, "freight_by_vendor").freight_by_vendor
+    return _saved(spark, data_dir, output_dir, ["freight_by_vendor"]).freight_by_vendor
 
 
 @job
@@ -68,14 +72,13 @@ def inventory_allocation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save each vendor's part of a brand's average stock value, and count brands with no vendor."""
-    mart = _saved(spark, data_dir, output_dir, "inventory_allocation", "inventory_audit")
-    if unmatched := mart.inventory_audit.first()[0]:
-        log.warning("%d stocked brands have no priced purchase and are left unallocated", unmatched)
+    mart = _saved(spark, data_dir, output_dir, ["inventory_allocation", "inventory_audit"])
+    warn_of_unallocated_stock(mart.inventory_audit.first())
     return mart.inventory_allocation
 
 
-def _saved(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Mart:
+def _saved(spark: SparkSession, data_dir: str, output_dir: str | None, *waves: list[str]) -> Mart:
     mart, folder = Mart.in_folder(spark, data_dir), output_folder(spark, output_dir)
-    for table in tables:
-        mart.save([table], folder)
+    for tables in waves:
+        mart.save(tables, folder)
     return mart

@@ -10,12 +10,14 @@ from provender.plans.rebuild import rebuild_landed
 from provender.queries.job import job, output_folder, typed_job
 from provender.sources.filesystem import join
 from provender.sources.landed import Intake, clean_purchases, clean_sales
-from provender.sources.tables import read_landed_lines
+from provender.sources.landing import read_landed_lines
 from provender.sources.workspace import save_table
 
 
 @job
-def csv_intake_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_intake_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check every landed line against its header and account for each file."""
     intake = Intake.of_all(read_landed_lines(spark, data_dir))
     save_table(intake.rejected(), join(output_folder(spark, output_dir), "quarantine"))
@@ -31,7 +33,9 @@ def ingest_purchases_csv(
 
 
 @typed_job
-def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_sales_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the landed sale lines as a typed table."""
     return _ingest(spark, data_dir, output_dir, "store_sales", clean_sales)
 

@@ -22,7 +22,8 @@ def seasonal_brand_clusters(
 ) -> DataFrame:
     """Learn four seasonal demand shapes, save them and assign each brand to one."""
     clustered = cluster_profiles(seasonal_profiles(Sources.in_folder(spark, data_dir).sales))
-    save_table(cluster_centres(clustered), join(output_folder(spark, output_dir), "seasonal_centres"))
+    path = join(output_folder(spark, output_dir), "seasonal_centres")
+    save_table(cluster_centres(clustered), path)
     return clustered.select("brand", "peak_month", "cluster_id")
 
 

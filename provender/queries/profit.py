@@ -31,6 +31,12 @@ def top_profit_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return profitability.top_profit_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
 
 
+@job
+def sales_only_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the SKUs that were sold without a priced purchase, and so have no margin."""
+    return profitability.sales_only_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
+
+
 @job
 def margin_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the SKUs into four equally large groups by margin, and describe each."""
@@ -59,7 +65,8 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_kpi_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each vendor's margin, sell-through and turnover after capping the outliers."""
     mart = Mart.in_folder(spark, data_dir)
-    return dashboard.capped_kpi_averages(with_stock_turnover(mart.sku_profit, mart.average_inventory))
+    skus = with_stock_turnover(mart.sku_profit, mart.average_inventory)
+    return dashboard.capped_kpi_averages(skus)
 
 
 @job
@@ -79,7 +86,14 @@ def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def purchase_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn purchase lines into dated periods of each SKU's unit cost."""
-    return pricing.purchase_price_history(Sources.in_folder(spark, data_dir).purchases)
+    return pricing.cost_periods(Sources.in_folder(spark, data_dir).purchases)
+
+
+@job
+def purchase_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare what was paid for each SKU with its vendor's list cost."""
+    mart = Mart.in_folder(spark, data_dir)
+    return pricing.purchase_price_variance(mart.purchase_totals, mart.sources.prices)
 
 
 @job

@@ -15,7 +15,7 @@ from provender.queries.job import job, output_folder
 from provender.sources.csv_files import read_csv
 from provender.sources.schemas import AMOUNT_COLUMNS, SOURCE_SCHEMAS
 from provender.sources.tables import Sources
-from provender.sources.workspace import concurrently, stage
+from provender.sources.workspace import concurrently
 
 
 @job
@@ -32,7 +32,7 @@ def summary_csv_export(
 ) -> DataFrame:
     """Publish the summary as sorted CSV for the dashboard, and read it back in file order."""
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
-    outputs.publish("vendor_summary", stage(Mart.in_folder(spark, data_dir).vendor_summary, "summary"))
+    outputs.publish("vendor_summary", Mart.in_folder(spark, data_dir).vendor_summary)
     return outputs.read_in_order("vendor_summary").select(
         "file_position",
         "vendor_number",
@@ -47,7 +47,9 @@ def summary_csv_export(
 
 
 @job
-def vendor_lead_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vendor_lead_time(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each vendor's lead time statistics as CSV, fastest vendor first."""
     return _published(Mart.in_folder(spark, data_dir), "vendor_lead_time", output_dir)
 

@@ -1,13 +1,5 @@
--- uses: vendor_mentions
-WITH spellings AS (
-    SELECT vendor_number,
-           regexp_replace(vendor_name, '^[\s\v\pZ\x85]+|[\s\v\pZ\x85]+$', '', 'g') AS spelling,
-           count(*) AS name_rows
-    FROM vendor_mentions
-    WHERE vendor_name IS NOT NULL
-    GROUP BY ALL
-)
+-- uses: name_spellings
 SELECT vendor_number, nullif(spelling, '') AS vendor_name, name_rows,
        count(*) OVER (PARTITION BY vendor_number) AS name_count
-FROM spellings
+FROM name_spellings
 QUALIFY row_number() OVER (PARTITION BY vendor_number ORDER BY name_rows DESC, spelling) = 1

@@ -29,5 +29,6 @@ class Statements:
         return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
     def _needs(self, name: str) -> list[str]:
-        used = [part.strip() for line in _USES.findall(self._texts[name]) for part in line.split(",")]
+        lines = _USES.findall(self._texts[name])
+        used = [part.strip() for line in lines for part in line.split(",")]
         return [needed for part in used for needed in self._needs(part)] + [name]

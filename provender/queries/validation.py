@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provender.operators import inventory
 from provender.operators.combine import side_by_side, stack
 from provender.operators.freight import freight_pools, with_freight
+from provender.operators.names import name_spellings, name_variants
 from provender.plans.mart import Mart
 from provender.plans.outputs import OutputFolder
 from provender.quality import audits, integrity, metrics, reconciliation, rule_checks
@@ -27,7 +29,9 @@ def validation_metrics(
 
 
 @job
-def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the validation report as text, and return its figures by section."""
     figures = checkpoint(Mart.in_folder(spark, data_dir).validation_figures)
     OutputFolder(spark, output_folder(spark, output_dir)).publish_report(figures)
@@ -38,7 +42,8 @@ def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the summary's purchase, sales and freight dollars with the sources' own."""
     mart = Mart.in_folder(spark, data_dir)
-    skus = with_freight(mart.sku_profit, freight_pools(mart.purchase_totals, mart.freight_by_vendor))
+    pools = freight_pools(mart.purchase_totals, mart.freight_by_vendor)
+    skus = with_freight(mart.sku_profit, pools)
     totals = side_by_side(
         skus.agg(*reconciliation.summary_totals()),
         reconciliation.raw_purchase_total(mart.sources.purchases),
@@ -55,11 +60,13 @@ def summary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def integrity_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def integrity_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the summary and the monthly sales, and run the acceptance checks on their files."""
     mart = Mart.in_folder(spark, data_dir)
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
-    checked = {"vendor_summary": mart.vendor_summary, "vendor_sales_monthly": mart.vendor_sales_monthly}
+    checked = {name: getattr(mart, name) for name in ("vendor_summary", "vendor_sales_monthly")}
     concurrently(spark, lambda name: outputs.publish(name, checked[name]), checked)
     return integrity.integrity_checks(mart.sources, *map(outputs.read, checked))
 
@@ -77,6 +84,25 @@ def sql_layer_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_checks.compare_spend_and_lead_rules(Sources.in_folder(spark, data_dir).purchases)
 
 
+@job
+def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every spelling of a vendor's name other than the canonical one."""
+    return name_variants(name_spellings(Mart.in_folder(spark, data_dir).vendor_mentions))
+
+
+@job
+def price_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the price list's unreadable volumes, and say whether any brand repeats."""
+    return Mart.in_folder(spark, data_dir).price_audit
+
+
+@job
+def unmatched_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stocked brands without a priced purchase, whose value no vendor is charged with."""
+    mart = Mart.in_folder(spark, data_dir)
+    return inventory.unmatched_inventory(mart.average_inventory, mart.purchase_totals)
+
+
 @job
 def zero_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every purchase line that is left out for lack of a price."""

@@ -74,6 +74,14 @@ def otif_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.otif_by_quarter(Mart.in_folder(spark, data_dir).orders)
 
 
+@job
+def on_time_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each vendor by the invoiced orders that came both on time and complete."""
+    mart = Mart.in_folder(spark, data_dir)
+    sides = payables.order_sides(mart.sources.purchases, mart.sources.invoices)
+    return reliability.on_time_in_full(mart.orders, sides)
+
+
 @job
 def invoice_po_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match invoices to purchase lines per order, and flag the missing and differing ones."""
@@ -85,3 +93,12 @@ def invoice_po_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_payables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what was owed to each vendor at each month end."""
     return payables.open_payables(Sources.in_folder(spark, data_dir).purchases)
+
+
+@job
+def vendor_cash_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each vendor's days in stock against the days that it waits to be paid."""
+    mart = Mart.in_folder(spark, data_dir)
+    return payables.vendor_cash_cycle(
+        mart.sources.purchases, mart.purchase_totals, mart.inventory_allocation
+    )

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from provender.functions.columns import ColumnOrName
 from provender.sources.file_order import FILE, number_in_file_order, origin_columns
+from provender.sources.filesystem import FileSystem
 
 # A file whose fields may hold line breaks is read by one task, so none is left to grow freely.
 DEFAULT_ROWS_PER_FILE = 1_000_000
@@ -38,6 +39,7 @@ def write_csv(
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> None:
     """Replace the export at ``path``. If sorted, its files continue one sequence in name order."""
+    FileSystem(rows.sparkSession).require_replaceable(path)
     writer = (rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite")
     writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 

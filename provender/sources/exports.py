@@ -6,16 +6,21 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from provender.functions.parsing import parse_as
-from provender.functions.text import strip
 from provender.operators.combine import stack
 from provender.sources.csv_files import csv_reader
-from provender.sources.file_order import number_in_file_order, origin_columns
+from provender.sources.file_order import (
+    FILE,
+    first_in_each_file,
+    number_in_file_order,
+    origin_columns,
+)
 from provender.sources.filesystem import FileSystem, base_name
 from provender.sources.schemas import (
     SOURCE_SCHEMAS,
@@ -26,12 +31,11 @@ from provender.sources.schemas import (
     header_keys,
     table_schema,
 )
-from provender.sources.workspace import concurrently, stage
+from provender.sources.workspace import stage
 
 SAMPLE_SUFFIX = "_sample"
 
 _EXPORT_NAME = re.compile(rf"([^.]+?)({SAMPLE_SUFFIX})?(\.csv(\.\w+)?)?")
-_BYTE_ORDER_MARK = "\ufeff"
 
 Header = tuple[str, ...]
 
@@ -45,7 +49,7 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     our_names = {exported_name(table): table for table in SOURCE_SCHEMAS}
     files = FileSystem(spark)
     exports: dict[str, str] = {}
-    for path in files.children(folder):
+    for path in sorted(files.children(folder)):
         match = _EXPORT_NAME.fullmatch(base_name(path).lower())
         if not match or not any(".csv" in base_name(f).lower() for f in files.children(path)):
             continue
@@ -108,28 +112,38 @@ class CsvExport:
         reader = csv_reader(self._spark, table_schema(**dict.fromkeys(names, TEXT)))
         lines = reader.options(**self._options).csv(self._files[header])
 
-        def text_of(field: StructField) -> Column:
-            position = _position(field.name, header)
+        def text_of(column: str) -> Column:
+            position = _position(column, header)
             if position is None:
                 return F.lit(None).cast(TEXT)
-            text = F.col("`" + names[position].replace("`", "``") + "`")
-            return text if field.dataType == TEXT else strip(text)
+            return F.col("`" + names[position].replace("`", "``") + "`")
 
-        return lines.select(*(text_of(field).alias(field.name) for field in schema), *origin)
+        return lines.select(*(text_of(name).alias(name) for name in schema.names), *origin)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
-    """Group the files by their first line, because Spark would apply one header to all of them."""
-    files = FileSystem(spark)
-    paths = files.children(path)
+    """Group the files by their first line, because Spark would apply one header to all of them.
+
+    Only one path per file is collected, which is what Spark's own listing holds anyway.
+    """
+    lines = spark.read.text(path).select("value", *origin_columns())
+    layouts = (
+        first_in_each_file(lines.where(F.trim("value") != ""), "value")
+        .groupBy("value")
+        .agg(F.collect_list(FILE))
+        .collect()
+    )
     groups = defaultdict(list)
-    for file, line in zip(paths, concurrently(spark, files.first_line, paths)):
-        if line is not None:
-            header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
-            groups[tuple(header)].append(file)
+    for line, files in sorted(layouts):
+        groups[tuple(next(csv.reader([line])))] += map(_literal_path, files)
     return dict(groups)
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI in the form that a reader takes: unescaped, and not as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def _position(column: str, header: Header) -> int | None:
     offered = [header_key(name) for name in header]
     return next((offered.index(key) for key in header_keys(column) if key in offered), None)

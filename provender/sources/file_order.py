@@ -24,6 +24,12 @@ def origin_columns() -> list[Column]:
     ]
 
 
+def first_in_each_file(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``FILE`` with its first value of a column, from rows that carry ``origin_columns``."""
+    first_splits = rows.where(F.col("_split_start") == 0)
+    return first_splits.groupBy(FILE).agg(F.min_by(column, _SERIAL).alias(column))
+
+
 def number_in_file_order(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Number rows that carry ``origin_columns`` from 1, taking files in name order.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,33 +30,26 @@ class FileSystem:
         store, location = self._locate(path)
         return store.exists(location)
 
-    def children(self, folder: str) -> list[str]:
-        """A folder's entries in name order, without those that Spark treats as hidden.
+    def children(self, folder: str) -> Iterator[str]:
+        """A folder's entries in no set order, without those that Spark treats as hidden.
 
         A missing folder has no entries, and a file is its own only entry.
         """
         store, location = self._locate(folder)
-        if not store.exists(location):
-            return []
-        paths = (status.getPath().toString() for status in store.listStatus(location))
-        return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
+        statuses = store.listStatus(location) if store.exists(location) else []
+        paths = (status.getPath().toString() for status in statuses)
+        return (path for path in paths if not base_name(path).startswith(("_", ".")))
+
+    def require_replaceable(self, path: str) -> None:
+        """Fail unless the path is new or holds nothing but an earlier result of Spark's."""
+        if not all(base_name(entry).startswith("part-") for entry in self.children(path)):
+            raise FileExistsError(f"{path} holds other files than an earlier result")
 
     def touch(self, path: str) -> None:
         """Create an empty file and its folder; fail if the file exists."""
         store, location = self._locate(path)
         store.create(location, False).close()
 
-    def first_line(self, path: str) -> str | None:
-        """The first non-blank line of a UTF-8 file, which may be compressed, if there is one."""
-        store, location = self._locate(path)
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
-        codec = codecs.getCodec(location)
-        io = self._jvm.java.io
-        with closing(store.open(location)) as raw:
-            stream = raw if codec is None else codec.createInputStream(raw)
-            with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as lines:
-                return next((line for line in iter(lines.readLine, None) if line.strip()), None)
-
     def _locate(self, path: str):
         location = self._path_class(str(path))
         return location.getFileSystem(self._settings), location

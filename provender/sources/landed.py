@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from provender.functions.amounts import or_zero
+from provender.functions.columns import first_match
 from provender.functions.parsing import parse_as, split_fields, unquote, without_null_words
 from provender.functions.text import strip
 from provender.operators.combine import sized_join
@@ -86,11 +87,7 @@ class Intake:
 
     def __init__(self, lines: DataFrame, headers: DataFrame, columns: StructType | None = None):
         self._columns = columns or StructType()
-        self._lines = (
-            sized_join(lines, self._layouts(headers), ["file_id"], spread_by=["line_no"])
-            .withColumn("fields", split_fields(F.col("line_text")))
-            .withColumn("reason", _rejection_reason())
-        )
+        self._lines = sized_join(lines, self._layouts(headers), ["file_id"], spread_by=["line_no"])
 
     @classmethod
     def of_all(cls, landed: DataFrame) -> Intake:
@@ -106,52 +103,55 @@ class Intake:
     def accepted(self) -> DataFrame:
         """One typed row per accepted line. A bad value becomes null and never costs the line."""
         names = self._columns.names
-        picked = [F.get("fields", F.col("positions")[index]) for index in range(len(names))]
+        picked = (F.get("fields", F.col("positions")[index]) for index in range(len(names)))
+        typed = {f.name: parse_as(F.col(f.name), f.dataType, _content) for f in self._columns}
+        texts = [field.name for field in self._columns if field.dataType == TEXT]
         return (
-            self._lines.where(_is_record() & F.col("reason").isNull())
-            .select(*LINE, *picked)
-            .toDF(*LINE, *names)
-            .distinct()
-            .withColumns({name: strip(unquote(F.col(name))) for name in names})
-            .withColumns({name: without_null_words(F.col(name)) for name in names})
-            .withColumns({f.name: parse_as(F.col(f.name), f.dataType) for f in self._columns})
+            self._lines.where(_is_record() & _fits_header())
+            .dropDuplicates(LINE)
+            .withColumn("fields", _fields())
+            .select(*LINE, *(field.alias(name) for field, name in zip(picked, names)))
+            .withColumns(typed)
+            .withColumns({name: without_null_words(F.col(name)) for name in texts})
         )
 
     def rejected(self) -> DataFrame:
         """Each rejected line once, with the reason."""
+        reasons = [
+            (F.col("positions").isNull(), MISSING_HEADER),
+            (F.col("header_fields").isNull(), "malformed_header"),
+            (_fields().isNull(), "malformed_line"),
+        ]
         return (
-            self._lines.where(_is_record() & F.col("reason").isNotNull())
-            .select(*LINE, "source_name", "line_text", "reason")
-            .distinct()
+            self._lines.where(_is_record() & ~_fits_header())
+            .withColumn("reason", first_match(reasons, "wrong_field_count"))
+            .select(*REJECTED_LINES.names)
+            .dropDuplicates(LINE)
         )
 
     def audit(self) -> DataFrame:
         """Per file, how many lines were accepted, rejected, blank or delivered again."""
-        rejected = F.col("reason").isNotNull()
-        outcomes = {
-            "accepted_lines": _is_record() & ~rejected,
-            "rejected_lines": _is_record() & rejected,
-            "blank_lines": ~is_header() & is_blank(),
-        }
+        cases = [(is_header(), "header"), (is_blank(), "blank"), (_fits_header(), "accepted")]
+        outcome = first_match(cases, "rejected")
+        counts = [
+            F.count_if(F.col("outcome") == name).alias(f"{name}_lines")
+            for name in ("accepted", "rejected", "blank")
+        ]
         return (
-            self._lines.withColumns(outcomes)
-            .groupBy(*LINE, "source_name", "header_fields", *outcomes)
+            self._lines.groupBy(*LINE, "source_name", "header_fields", outcome.alias("outcome"))
             .agg(F.count("*").alias("deliveries"))
             .groupBy("file_id")
             .agg(
                 F.min("source_name").alias("source_name"),
                 F.min("header_fields").alias("header_fields"),
-                *(F.count_if(outcome).alias(outcome) for outcome in outcomes),
+                *counts,
                 F.sum(F.col("deliveries") - 1).alias("redelivered_rows"),
             )
         )
 
     def _layouts(self, headers: DataFrame) -> DataFrame:
         """Per file, its number of fields and where each wanted column stands among them."""
-        keys = F.transform(
-            split_fields(F.col("line_text")),
-            lambda field: F.lower(F.replace(strip(unquote(field)), F.lit("_"), F.lit(""))),
-        )
+        keys = F.transform(_fields(), lambda name: F.lower(F.replace(_content(name), F.lit("_"))))
 
         def position(column: str) -> Column:
             places = [F.nullifzero(F.array_position("keys", key)) for key in header_keys(column)]
@@ -175,7 +175,7 @@ def clean_purchases(accepted: DataFrame) -> DataFrame:
 
 
 def clean_sales(accepted: DataFrame) -> DataFrame:
-    """Accepted sale lines with the common vendor key, 0 for missing measures and a count of them."""
+    """Accepted sale lines with the common vendor key, and missing measures zeroed and counted."""
     zeroed = sum(F.col(name).isNull().cast("int") for name in _ZEROED_IN_SALES)
     counted = accepted.withColumn("zeroed_measures", zeroed)
     return _zero_missing(counted, _ZEROED_IN_SALES).withColumnRenamed("vendor_no", "vendor_number")
@@ -191,17 +191,20 @@ def landed_sources(landed: DataFrame) -> Sources:
     return Sources(landed.sparkSession, open_table)
 
 
+def _content(field: Column) -> Column:
+    return strip(unquote(field))
+
+
 def _is_record() -> Column:
     return ~is_header() & ~is_blank()
 
 
-def _rejection_reason() -> Column:
-    return (
-        F.when(F.col("positions").isNull(), MISSING_HEADER)
-        .when(F.col("header_fields").isNull(), "malformed_header")
-        .when(F.col("fields").isNull(), "malformed_line")
-        .when(F.array_size("fields") != F.col("header_fields"), "wrong_field_count")
-    )
+def _fields() -> Column:
+    return split_fields(F.col("line_text"))
+
+
+def _fits_header() -> Column:
+    return (F.array_size(_fields()) - F.col("header_fields")).eqNullSafe(0)
 
 
 def _zero_missing(rows: DataFrame, measures: list[str]) -> DataFrame:

@@ -45,7 +45,7 @@ class CommitLog:
     def commits(self, before: int | None = None) -> list[Commit]:
         """The finished commits, oldest first; optionally only those below a number."""
         found = []
-        for name in map(base_name, self._files.children(join(self._folder, "commits"))):
+        for name in sorted(map(base_name, self._files.children(join(self._folder, "commits")))):
             number, kind, _ = name.split("-")
             found.append(Commit(int(number), kind, join(self._folder, "data", name)))
         return [commit for commit in found if before is None or commit.number < before]
@@ -159,7 +159,7 @@ class KeyedTable(SavedTable):
         self._stored = StructType([*schema, *table_schema(_commit=BIGINT, _removed=FLAG)])
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch; optionally just another table's keys."""
+        """The current rows, or those from ``before`` a batch; optionally just some keys' rows."""
         commits = self._since_snapshot(before)
         versions = self._versions(commits)
         if keys_of is not None:

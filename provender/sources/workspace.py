@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from provender.sources.filesystem import join
+from provender.sources.filesystem import FileSystem, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,13 +50,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table in place of an earlier one, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    FileSystem(rows.sparkSession).require_replaceable(path)
+    return _write_and_read(rows, path, "overwrite")
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Save the rows in the shared folder. Unlike a checkpoint, this can be read by column."""
-    return save_table(rows, new_folder(rows.sparkSession, label))
+    return _write_and_read(rows, new_folder(rows.sparkSession, label), "errorifexists")
 
 
 def concurrently(
@@ -66,3 +66,8 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in pending]
+
+
+def _write_and_read(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -23,7 +23,7 @@ class DailyCloseStream(UpsertJob):
     watermark cannot say that: it is one for all stores, moves only between batches and drops rows.
     """
 
-    output_mode = "append"
+    stateful = False
     keys = ("store", "sales_date")
     schema = table_schema(
         store=BIGINT,
@@ -46,10 +46,6 @@ class DailyCloseStream(UpsertJob):
     def _transform(self, sales: DataFrame) -> DataFrame:
         return sales.where(all_present(*self.keys))
 
-    def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        # This stream has no state, and reading its files again by column beats copying them.
-        self._save(rows, batch)
-
     def _save(self, rows: DataFrame, batch: int) -> None:
         late = F.col("closed_before") | (F.col("row_no") > F.col("closed_by_row"))
         judged = sized_join(rows, self._closings(rows, batch), self.keys, spread_by=["row_no"])
@@ -71,7 +67,8 @@ class DailyCloseStream(UpsertJob):
 
     def _closings(self, rows: DataFrame, batch: int) -> DataFrame:
         """For each day in the batch, whether an earlier batch closed it, or which row does."""
-        reached = self._table.read(before=batch).groupBy("store").agg(F.max("sales_date").alias("reached"))
+        earlier_days = self._table.read(before=batch)
+        reached = earlier_days.groupBy("store").agg(F.max("sales_date").alias("reached"))
         beyond_grace = (
             Window.partitionBy("store")
             .orderBy(F.unix_date("sales_date").desc())

@@ -28,10 +28,11 @@ from provender.streaming.job import StreamJob
 class SalesIntakeStream(StreamJob):
     """A typed sales table, from a stream of landed lines in any order and with any redelivery.
 
-    A line whose file has no header yet is held back until the header comes.
+    A line whose file has no header yet is held back until the header comes. Redelivered lines are
+    recognised from the saved tables, so the stream keeps no state that would grow with every line.
     """
 
-    output_mode = "append"
+    stateful = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
@@ -68,14 +69,20 @@ class SalesIntakeStream(StreamJob):
         )
 
     def _transform(self, landed: DataFrame) -> DataFrame:
-        return landed.where(belongs_to("store_sales") | is_header()).dropDuplicates(LINE)
+        return landed.where(belongs_to("store_sales") | is_header())
 
     def _save(self, rows: DataFrame, batch: int) -> None:
-        self._headers.append(rows.where(is_header()), batch)
+        self._headers.append(rows.where(is_header()).distinct(), batch)
         lines = stack(self._held.read(before=batch), rows.where(~is_header()))
         intake = Intake(lines, self._headers.read(), landed_columns("store_sales"))
+        # Files are numbered as they come, so this range lets the scans skip older batches.
+        recent = F.col("file_id").between(*rows.agg(F.min("file_id"), F.max("file_id")).first())
+
+        def append_unseen(table: AppendTable, candidates: DataFrame) -> None:
+            table.append(candidates.join(table.read().where(recent), LINE, "left_anti"), batch)
+
         not_accepted = checkpoint(intake.rejected())
         waiting = F.col("reason") == MISSING_HEADER
-        self._sales.append(clean_sales(intake.accepted()), batch)
-        self._quarantine.append(not_accepted.where(~waiting), batch)
+        append_unseen(self._sales, clean_sales(intake.accepted()))
+        append_unseen(self._quarantine, not_accepted.where(~waiting))
         self._held.replace(not_accepted.where(waiting), batch)

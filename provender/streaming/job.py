@@ -31,7 +31,8 @@ class StreamJob(ABC):
     watermark: a row counts however late it comes.
     """
 
-    output_mode = "update"
+    # Whether ``_transform`` aggregates, so that a batch consists of the totals that changed.
+    stateful = True
 
     def __init__(self, folder: str):
         self._progress_dir = join(folder, "progress")
@@ -41,7 +42,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", self._progress_dir)
             .trigger(**trigger)
             .foreachBatch(self._take_batch)
@@ -65,8 +66,8 @@ class StreamJob(ABC):
         """Apply one batch of ``_transform``'s output to the saved tables."""
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        # Evaluating a batch updates the stream's state, which has to happen exactly once.
-        self._save(checkpoint(rows), batch)
+        # Evaluating a stateful batch updates the state, which has to happen exactly once.
+        self._save(checkpoint(rows) if self.stateful else rows, batch)
 
 
 class UpsertJob(StreamJob):

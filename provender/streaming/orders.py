@@ -75,7 +75,11 @@ class UnmatchedOrdersStream(UpsertJob):
 
     keys = tuple(ORDER)
     schema = table_schema(
-        vendor_number=BIGINT, po_number=BIGINT, waiting_for=TEXT, open_rows=BIGINT, open_dollars=TOTAL
+        vendor_number=BIGINT,
+        po_number=BIGINT,
+        waiting_for=TEXT,
+        open_rows=BIGINT,
+        open_dollars=TOTAL,
     )
 
     def _transform(self, purchases: DataFrame, invoices: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ class RollingDemandStream(UpsertJob):
     """Each brand's sales in windows of some weeks that start every Monday, to spot a ramp early."""
 
     keys = ("brand", "window_start")
-    schema = table_schema(brand=BIGINT, window_start=DATE, sale_rows=BIGINT, units=TOTAL, revenue=TOTAL)
+    schema = table_schema(
+        brand=BIGINT, window_start=DATE, sale_rows=BIGINT, units=TOTAL, revenue=TOTAL
+    )
 
     def __init__(self, spark: SparkSession, folder: str, weeks: int = 4):
         super().__init__(spark, folder)

@@ -106,7 +106,9 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(v is None, round(v, 5) if isinstance(v, float) else v) for v in row]
 
-    return sorted((tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in rows), key=key)
+    return sorted(
+        (tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in rows), key=key
+    )
 
 
 def _same(left, right) -> bool:

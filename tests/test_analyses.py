@@ -8,9 +8,9 @@ import pytest
 
 from provender.analyses import concentration, costing
 from provender.functions.text import WHITE_SPACE
+from provender.quality.audits import repeated_rows
 from provender.queries.profit import moving_average_cost
 from provender.queries.validation import description_conflicts
-from provender.quality.audits import repeated_rows
 from tests.support import assert_rows, expected_rows, read_rows
 
 
@@ -55,7 +55,10 @@ def test_one_sale_can_span_opening_stock_two_receipts_and_a_shortfall(table):
     opening = table("begin_inventory", "store brand on_hand", (1, 1, 2), (1, 1, -9))
     assert_rows(
         costing.fifo_matched_margin(sales, purchases, opening),
-        [(1, "2024-01", 1.5, 1.5, 0.0, 0.0, 0.0, 0.0), (1, "2024-02", 10.0, 0.5, 7.0, 2.5, 43.0, 140.0)],
+        [
+            (1, "2024-01", 1.5, 1.5, 0.0, 0.0, 0.0, 0.0),
+            (1, "2024-02", 10.0, 0.5, 7.0, 2.5, 43.0, 140.0),
+        ],
     )
 
 
@@ -108,11 +111,21 @@ def edit_distance(left, right):
 def test_description_conflicts_count_code_points_over_whole_texts(spark, any_dir):
     listed = dict(expected_rows(any_dir, "price_list_dedup", "brand, description"))
     bought, sold = (
-        Counter((row["brand"], (row["description"] or "").strip(WHITE_SPACE)) for row in read_rows(any_dir, name))
+        Counter(
+            (row["brand"], (row["description"] or "").strip(WHITE_SPACE))
+            for row in read_rows(any_dir, name)
+        )
         for name in ("purchases", "store_sales")
     )
     expected = [
-        (brand, text, other, bought[brand, text], sold[brand, text], other and edit_distance(text, other))
+        (
+            brand,
+            text,
+            other,
+            bought[brand, text],
+            sold[brand, text],
+            other and edit_distance(text, other),
+        )
         for brand, text in bought | sold
         if brand is not None and text and text != (other := listed.get(brand))
     ]

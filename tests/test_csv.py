@@ -11,9 +11,24 @@ from provender.sources.csv_files import read_csv, read_csv_in_order, write_csv
 from provender.sources.exports import CsvExport, find_exports
 from provender.sources.schemas import INVENTORY, PURCHASE_PRICES, PURCHASES
 from provender.sources.tables import MissingSourceError, Sources
+from provender.sources.workspace import save_table
 from tests.support import assert_rows, part_files, settings
 
-AWKWARD_TEXTS = [None, "", " ", "\tpad ", "NA", 'a "b", c', '"', "end\\", "#x", "雪🍷", "a\nb", "a\r\n", "\r"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    "\tpad ",
+    "NA",
+    'a "b", c',
+    '"',
+    "end\\",
+    "#x",
+    "雪🍷",
+    "a\nb",
+    "a\r\n",
+    "\r",
+]
 
 
 def test_awkward_text_and_amounts_read_back_unchanged(spark, table, tmp_path):
@@ -40,8 +55,16 @@ def test_sorted_files_continue_one_sequence_and_replace_the_last_export(spark, t
     assert_rows(numbered, [(value, 500 - value) for value in range(500)])
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write in (write_csv, save_table):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(
+    (tmp_path / "a 1% [final].csv").write_text(
         "\N{BYTE ORDER MARK}PONumber,Note,PODate,Dollars,Dollars\r\n12.0,x,1/5/2024, 5.5 ,9\r\n"
     )
     with gzip.open(tmp_path / "b.csv.gz", "wt") as file:
@@ -59,15 +82,27 @@ def test_rows_are_counted_in_file_order_across_splits(spark, tmp_path):
     for number, brands in enumerate([range(1, 1_501), range(1_501, 1_511), range(1_511, 4_001)]):
         lines = ["Brand,Size", *(f"{brand},750mL" for brand in brands)]
         (tmp_path / f"{number}.csv").write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with settings(spark, small_splits):
         rows = CsvExport(spark, str(tmp_path)).read(PURCHASE_PRICES)
-    assert_rows(rows.select("row_no", "brand", "package_size"), [(n, n, "750mL") for n in range(1, 4_001)])
+    assert_rows(
+        rows.select("row_no", "brand", "package_size"), [(n, n, "750mL") for n in range(1, 4_001)]
+    )
 
 
 def test_exports_are_found_under_any_of_their_names(spark, tmp_path):
     (tmp_path / "purchases_sample").mkdir()
     (tmp_path / "pictures").mkdir()
-    for name in ("Sales.csv", "purchases_sample/1.csv", "end_inventory.csv.gz", "notes.txt", "README"):
+    for name in (
+        "Sales.csv",
+        "purchases_sample/1.csv",
+        "end_inventory.csv.gz",
+        "notes.txt",
+        "README",
+    ):
         (tmp_path / name).touch()
     assert set(find_exports(spark, str(tmp_path))) == {"store_sales", "purchases", "end_inventory"}
     with pytest.raises(MissingSourceError, match="vendor_invoice"):

@@ -11,7 +11,11 @@ from provender.analyses import sketches
 from provender.operators.sampling import pick_vendors
 from provender.plans.vendor_sample import vendor_control_totals
 from provender.queries.publishing import consistent_vendor_sample
-from provender.queries.trends import approx_heavy_brands, approx_price_quantiles, approx_vendor_reach
+from provender.queries.trends import (
+    approx_heavy_brands,
+    approx_price_quantiles,
+    approx_vendor_reach,
+)
 from provender.sources.tables import Sources
 from tests.support import assert_rows, expected_rows, read_rows, run_sql
 
@@ -38,7 +42,9 @@ def test_merged_sketches_count_a_pair_once_across_months(spark):
     )
     reach = sketches.vendor_reach(sketches.reach_sketches(sales)).collect()
     for row in reach:
-        assert row.placements == pytest.approx(200_000 if row.period_name == "all" else 100_000, rel=0.05)
+        assert row.placements == pytest.approx(
+            200_000 if row.period_name == "all" else 100_000, rel=0.05
+        )
 
 
 def test_price_quantiles(spark, any_dir):
@@ -70,7 +76,9 @@ def assert_heavy_brands(found, sales):
 
 
 def test_heavy_brands(spark, any_dir):
-    assert_heavy_brands(approx_heavy_brands(spark, any_dir), Sources.in_folder(spark, any_dir).sales)
+    assert_heavy_brands(
+        approx_heavy_brands(spark, any_dir), Sources.in_folder(spark, any_dir).sales
+    )
 
 
 def test_heavy_brands_among_more_brands_than_the_sketch_holds(spark):

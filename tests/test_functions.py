@@ -48,6 +48,7 @@ def test_comparable_names_ignore_case_and_spacing_but_not_accents(evaluate):
             AMOUNT,
             {
                 "+5": Decimal(5),
+                " 5\n": Decimal(5),
                 "-0.00005": Decimal("-0.0001"),
                 "1.23454999": Decimal("1.2345"),
                 "4e0": Decimal(4),
@@ -57,18 +58,50 @@ def test_comparable_names_ignore_case_and_spacing_but_not_accents(evaluate):
                 "1e-999999999": Decimal(0),
                 "0" * 60 + "7": Decimal(7),
             },
-            ["$5", "1,200", "inf", "NaN", ".5", "5.", "5d", "1e", "٥", "5\n", "1e14", "1e999999999"],
+            [
+                "$5",
+                "1,200",
+                "inf",
+                "NaN",
+                ".5",
+                "5.",
+                "5d",
+                "1e",
+                "٥",
+                "5\n6",
+                "1e14",
+                "1e999999999",
+            ],
         ),
         (
             BIGINT,
-            {"0012": 12, "12.0": 12, "1.2e1": 12, "1200e-2": 12, "-0.0": 0, f"{2**63 - 1}.0": 2**63 - 1},
+            {
+                "0012": 12,
+                "12.0": 12,
+                "1.2e1": 12,
+                "1200e-2": 12,
+                "-0.0": 0,
+                f"{2**63 - 1}.0": 2**63 - 1,
+            },
             ["12.5", "#12", "1e-30", "12." + "0" * 30 + "1", str(2**63), "1e19", ""],
         ),
         (INT, {"2147483647": 2**31 - 1}, ["2147483648", "2147483648.0"]),
         (
             DATE,
-            {"2024-02-29": date(2024, 2, 29), "1/5/2025": date(2025, 1, 5), "01/31/2025": date(2025, 1, 31)},
-            ["2025-02-30", "2/30/2025", "13/1/2025", "2025-1-5", "1/5/25", "2025-01-05 10:00", "0000-01-01"],
+            {
+                "2024-02-29": date(2024, 2, 29),
+                "1/5/2025": date(2025, 1, 5),
+                "01/31/2025": date(2025, 1, 31),
+            },
+            [
+                "2025-02-30",
+                "2/30/2025",
+                "13/1/2025",
+                "2025-1-5",
+                "1/5/25",
+                "2025-01-05 10:00",
+                "0000-01-01",
+            ],
         ),
     ],
 )
@@ -91,7 +124,9 @@ def test_every_short_line_splits_as_the_csv_module_does_or_is_rejected(evaluate)
 def test_very_long_lines_are_split_whole(evaluate):
     content = 'a,"b" ' * 50_000
     line = '"' + content.replace('"', '""') + '"' + ",1" * 20_000
-    fields = evaluate(lambda value: F.transform(parsing.split_fields(value), parsing.unquote), [line])
+    fields = evaluate(
+        lambda value: F.transform(parsing.split_fields(value), parsing.unquote), [line]
+    )
     assert fields[line] == [content] + ["1"] * 20_000
 
 

@@ -28,10 +28,9 @@ def test_merged_purchases_equal_totals_over_all_lines(spark, table, landed_file,
         (1, 12, "Untouched", 1, 1, 1),
     )
     header = "VendorNumber,Brand,Description,PurchasePrice,Quantity,Dollars"
-    landed = landed_file(1, "purchases", header, "1,10,Renamed,12,10,120", "1,11,First,4,1,4").union(
-        landed_file(2, "purchases", header, "1,11,Second,6,3,18", "1,13,Free,NA,1,0")
-    )
-    typed = clean_purchases(Intake.of_table(landed, "purchases").accepted())
+    first = landed_file(1, "purchases", header, "1,10,Renamed,12,10,120", "1,11,First,4,1,4")
+    second = landed_file(2, "purchases", header, "1,11,Second,6,3,18", "1,13,Free,NA,1,0")
+    typed = clean_purchases(Intake.of_table(first.union(second), "purchases").accepted())
 
     PurchaseTotals(spark, str(tmp_path)).start(history)
     totals = PurchaseTotals(spark, str(tmp_path))
@@ -52,7 +51,12 @@ def test_merged_purchases_equal_totals_over_all_lines(spark, table, landed_file,
 def test_the_latest_price_line_wins_whenever_it_is_applied(spark, table, landed_file, tmp_path):
     prices = PriceList(spark, str(tmp_path))
     prices.start(
-        table("purchase_prices", "brand description price volume", (1, "Gin", 10, "750"), (2, "Rum", 20, "50"))
+        table(
+            "purchase_prices",
+            "brand description price volume",
+            (1, "Gin", 10, "750"),
+            (2, "Rum", 20, "50"),
+        )
     )
     older = landed_file(5, "purchase_prices", "Brand,Price,Volume", "1,11,1", "3,30,2", "2,NA,3")
     newer = landed_file(6, "purchase_prices", "Price,Brand", "12,1", "13,1", "9,")
@@ -87,7 +91,9 @@ def test_restating_rewrites_only_the_months_with_landed_rows(spark, table, lande
 
     untouched = november_files()
     header = "VendorNo,Brand,SalesDate,SalesQuantity,SalesDollars"
-    landed = landed_file(1, "sales", header, "1,10,12/31/2024,4,40", "1,10,2025-01-02,5,50", "1,10,soon,6,60")
+    landed = landed_file(
+        1, "sales", header, "1,10,12/31/2024,4,40", "1,10,2025-01-02,5,50", "1,10,soon,6,60"
+    )
     typed = clean_sales(Intake.of_table(landed, "store_sales").accepted())
     assert months.restate(typed) == ["2024-12", "2025-01"]
     assert months.restate(typed) == []

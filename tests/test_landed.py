@@ -2,8 +2,11 @@
 
 import pytest
 
+from provender.cli import main
+from provender.plans.outputs import OUTPUTS
 from provender.queries.intake import csv_intake_audit, rebuild_from_landed_csv
 from provender.sources.landed import Intake, clean_sales
+from provender.sources.landing import read_landed_lines
 from provender.sources.schemas import AMOUNT, DATE, SOURCE_SCHEMAS, TEXT, exported_name
 from tests.support import STATEMENTS, assert_matches_sql, assert_rows, part_files, run_sql
 
@@ -52,14 +55,32 @@ def test_each_rejected_line_is_given_once_with_its_reason(landed):
 def test_audit_accounts_for_every_row(landed):
     assert_rows(
         Intake.of_all(landed).audit(),
-        [(1, "mislabelled", 4, 3, 2, 2, 2), (2, "sales", None, 0, 1, 0, 0), (3, "sales", None, 0, 1, 0, 0)],
+        [
+            (1, "mislabelled", 4, 3, 2, 2, 2),
+            (2, "sales", None, 0, 1, 0, 0),
+            (3, "sales", None, 0, 1, 0, 0),
+        ],
     )
 
 
+def test_land_command_numbers_files_after_those_already_there(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a 1%.csv").write_text("Brand\n\n1\n")
+    (tmp_path / "inbox" / "b.csv").write_text("Store\r\n2")
+    for table, files in [("store_sales", "inbox"), ("purchases", "inbox/b.csv")]:
+        assert main(["land", table, str(tmp_path / files), str(tmp_path)]) == 0
+    sales = [(1, 1, "Brand"), (1, 2, ""), (1, 3, "1"), (2, 1, "Store"), (2, 2, "2")]
+    landed = read_landed_lines(spark, str(tmp_path))
+    assert_rows(landed.drop("source_name"), [*sales, (3, 1, "Store"), (3, 2, "2")])
+    assert_rows(landed.groupBy("source_name").count(), [("sales", 5), ("purchases", 2)])
+
+
 def test_quarantine_holds_as_many_lines_as_the_audit_rejects(spark, untidy_dir, tmp_path):
     audit = csv_intake_audit(spark, untidy_dir, str(tmp_path))
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).groupBy("file_id").count()
-    assert_rows(quarantined, audit.where("rejected_lines > 0").select("file_id", "rejected_lines").collect())
+    assert_rows(
+        quarantined, audit.where("rejected_lines > 0").select("file_id", "rejected_lines").collect()
+    )
 
 
 def test_rebuild_from_landed_lines_equals_a_summary_of_their_typed_rows(spark, any_dir, tmp_path):
@@ -78,5 +99,5 @@ def test_rebuild_from_landed_lines_equals_a_summary_of_their_typed_rows(spark, a
 
     summary = rebuild_from_landed_csv(spark, any_dir, str(tmp_path / "out"))
     assert_matches_sql(summary, str(tmp_path), STATEMENTS.select("vendor_summary"))
-    for written in ("vendor_lead_time", "vendor_otif", "vendor_sales_monthly", "validation_metrics", "quarantine"):
+    for written in (*OUTPUTS, "validation_metrics", "quarantine"):
         assert part_files(tmp_path / "out" / written)

@@ -26,9 +26,13 @@ def typical(spark, typical_dir):
 
 def test_least_squares_drops_a_feature_rather_than_subtract_it(spark):
     x = F.col("id").cast("double")
-    features = {"constant": F.lit(1.0), "slope": x}
-    assert fit_non_negative(spark.range(3), features, 2 + 3 * x, F.lit(1.0)) == {"constant": 2, "slope": 3}
-    assert fit_non_negative(spark.range(3), features, 9 - 3 * x, F.lit(1.0)) == {"constant": 6, "slope": 0}
+    one = F.lit(1.0)
+    rising, falling = (
+        fit_non_negative(spark.range(3), {"constant": one, "slope": x}, label, weight=one)
+        for label in (2 + 3 * x, 9 - 3 * x)
+    )
+    assert rising == {"constant": 2, "slope": 3}
+    assert falling == {"constant": 6, "slope": 0}
 
 
 @pytest.mark.parametrize(
@@ -46,9 +50,12 @@ def test_models_cope_with_untidy_and_empty_tables(spark, untidy_dir, empty_dir,
     assert predictions and all(0 <= value < float("inf") for row in predictions for value in row)
 
 
-def test_clusters_are_settled_repeatable_and_tighter_than_quarters(spark, typical, typical_dir, tmp_path):
+def test_clusters_are_settled_repeatable_and_tighter_than_quarters(
+    spark, typical, typical_dir, tmp_path
+):
     clusters = modelling.seasonal_brand_clusters(spark, typical_dir, str(tmp_path))
-    rows = seasonality.seasonal_profiles(typical.sales).join(clusters, ["brand", "peak_month"]).toPandas()
+    profiles = seasonality.seasonal_profiles(typical.sales)
+    rows = profiles.join(clusters, ["brand", "peak_month"]).toPandas()
     shares = rows[seasonality.SHARES].to_numpy()
 
     def distances(labels):
@@ -58,12 +65,13 @@ def test_clusters_are_settled_repeatable_and_tighter_than_quarters(spark, typica
 
     own, nearest = distances(rows.cluster_id.to_numpy())
     assert len(rows) == clusters.count() > 200
-    assert np.allclose(shares.sum(axis=1), 1) and (shares.argmax(axis=1) + 1 == rows.peak_month).all()
+    assert np.allclose(shares.sum(axis=1), 1)
+    assert (shares.argmax(axis=1) + 1 == rows.peak_month).all()
     assert (own <= nearest).mean() >= 0.98
     assert own.sum() <= distances(rows.peak_quarter.to_numpy() - 1)[0].sum()
     assert spark.read.parquet(str(tmp_path / "seasonal_centres")).count() == 4
 
-    shuffled = seasonality.cluster_profiles(seasonality.seasonal_profiles(typical.sales).repartition(5))
+    shuffled = seasonality.cluster_profiles(profiles.repartition(5))
     assert_rows(shuffled.select(*clusters.columns), clusters.collect())
 
 
@@ -71,8 +79,11 @@ def test_clusters_are_settled_repeatable_and_tighter_than_quarters(spark, typica
 def test_all_clusters_are_used_even_if_every_brand_peaks_in_one_quarter(table, shapes, clusters):
     sales = [(brand, "2024-01-05", 1 + brand % shapes) for brand in range(20)]
     sales += [(brand, "2024-02-05", 3) for brand in range(20)]
-    profiles = seasonality.seasonal_profiles(table("store_sales", "brand sales_date sales_quantity", *sales), 1)
-    assert seasonality.cluster_profiles(profiles).select("cluster_id").distinct().count() == clusters
+    profiles = seasonality.seasonal_profiles(
+        table("store_sales", "brand sales_date sales_quantity", *sales), 1
+    )
+    clustered = seasonality.cluster_profiles(profiles)
+    assert clustered.select("cluster_id").distinct().count() == clusters
 
 
 def test_forecast_beats_the_baseline(spark, typical_dir, tmp_path):
@@ -87,10 +98,16 @@ def test_forecast_beats_the_baseline(spark, typical_dir, tmp_path):
     rows = modelling.weekly_demand_forecast(spark, typical_dir, str(tmp_path)).collect()
     assert_rows(
         [row[:4] for row in rows],
-        [(brand, day, float(weekly[brand, day]), before[brand] / 40) for brand in +before for day in mondays],
+        [
+            (brand, day, float(weekly[brand, day]), before[brand] / 40)
+            for brand in +before
+            for day in mondays
+        ],
     )
     errors = spark.read.parquet(str(tmp_path / "demand_forecast" / "errors")).first()
-    assert errors.forecast_error == pytest.approx(sum(abs(r.forecast_units - r.actual_units) for r in rows))
+    assert errors.forecast_error == pytest.approx(
+        sum(abs(r.forecast_units - r.actual_units) for r in rows)
+    )
     assert errors.forecast_error <= 0.85 * errors.baseline_error
 
 
@@ -98,7 +115,10 @@ def test_forecast_ignores_its_own_week_and_later_ones(typical, tmp_path):
     monday = date(2024, 11, 4)
     inflated = F.col("sales_quantity") * F.when(F.col("sales_date") >= monday, 50).otherwise(1)
     honest, tampered = (
-        backtest_forecast(sales, str(tmp_path)).where(F.col("week_start") <= monday).drop("actual_units").collect()
+        backtest_forecast(sales, str(tmp_path))
+        .where(F.col("week_start") <= monday)
+        .drop("actual_units")
+        .collect()
         for sales in (typical.sales, typical.sales.withColumn("sales_quantity", inflated))
     )
     assert sorted(honest) == sorted(tampered)
@@ -115,7 +135,7 @@ def test_delivery_model_beats_the_overall_averages(spark, typical_dir, tmp_path)
     assert error <= 0.85 * mean(abs(usual - row.lead_days) for row in rows)
     score = mean((row.late_probability - (row.lead_days > 14)) ** 2 for row in rows)
     assert score <= mean((late_share - (row.lead_days > 14)) ** 2 for row in rows)
-    assert part_files(tmp_path / "delivery_model")
+    assert part_files(tmp_path / "delivery_model" / "model")
 
 
 def test_an_unseen_vendor_gets_the_overall_prediction_if_there_is_one(table, tmp_path):
@@ -129,7 +149,10 @@ def test_an_unseen_vendor_gets_the_overall_prediction_if_there_is_one(table, tmp
         )
     )
     assert_rows(backtest_deliveries(orders, str(tmp_path)), [(3, 1, 1, 12.0, 0.5)])
-    assert_rows(backtest_deliveries(orders.where("vendor_number = 3"), str(tmp_path)), [(3, 1, 1, None, None)])
+    assert_rows(
+        backtest_deliveries(orders.where("vendor_number = 3"), str(tmp_path)),
+        [(3, 1, 1, None, None)],
+    )
 
 
 def test_freight_model_beats_a_flat_rate(spark, typical_dir, tmp_path):
@@ -144,7 +167,9 @@ def test_freight_model_beats_a_flat_rate(spark, typical_dir, tmp_path):
     held_out = [row for row in rows if row.held_out]
     assert sorted(row.row_no for row in rows) == sorted(billed)
     assert all(row.overcharged == (row.freight > 2 * row.expected_freight) for row in rows)
-    flat_error = median(abs(row.freight - billed[row.row_no][0] * freight / dollars) for row in held_out)
+    flat_error = median(
+        abs(row.freight - billed[row.row_no][0] * freight / dollars) for row in held_out
+    )
     assert median(abs(row.freight - row.expected_freight) for row in held_out) <= 0.8 * flat_error
     saved = spark.read.parquet(str(tmp_path / "freight_model" / "errors")).first()
     assert saved.held_out_rows == len(held_out) and saved.model_median_error < flat_error
@@ -161,9 +186,16 @@ def test_freight_model_ignores_held_out_freight(typical, tmp_path):
 
 def test_a_dear_vendor_is_not_an_overcharge_but_its_outlier_is(table, tmp_path):
     rates = {1: 0.01, 2: 0.01, 3: 0.08, 4: 0}
-    invoices = [(vendor, size, 20 * size, round(20 * size * rate, 2)) for size in range(10, 50) for vendor, rate in rates.items()]
-    rows = table("vendor_invoice", "vendor_number quantity dollars freight", *invoices, (3, 10, 200, 160))
-    assert_rows(backtest_freight(rows, str(tmp_path)).where("overcharged").select("row_no"), [(161,)])
+    invoices = [
+        (vendor, size, 20 * size, round(20 * size * rate, 2))
+        for size in range(10, 50)
+        for vendor, rate in rates.items()
+    ]
+    rows = table(
+        "vendor_invoice", "vendor_number quantity dollars freight", *invoices, (3, 10, 200, 160)
+    )
+    flagged = backtest_freight(rows, str(tmp_path)).where("overcharged")
+    assert_rows(flagged.select("row_no"), [(161,)])
 
 
 def test_freight_is_unknown_only_without_training_rows(table, tmp_path):

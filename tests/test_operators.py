@@ -38,10 +38,14 @@ def test_tiles_equal_ntile(spark, size):
     assert_rows(ordered.with_tile(rows, ["id"], 4, "tile"), expected.collect())
 
 
-@pytest.mark.parametrize("values", [[5], [1, 2], [1, 1, 1, 9], [3, 1, 2, 2, 8, 9], list(range(200))])
+@pytest.mark.parametrize(
+    "values", [[5], [1, 2], [1, 1, 1, 9], [3, 1, 2, 2, 8, 9], list(range(200))]
+)
 def test_exact_quantiles(spark, values):
     rows = spark.createDataFrame([(float(value),) for value in values] + [(None,)], "x double")
-    found = spark.range(1).select(ordered.exact_median(rows, "x"), ordered.exact_percentile(rows, "x", 99))
+    found = spark.range(1).select(
+        ordered.exact_median(rows, "x"), ordered.exact_percentile(rows, "x", 99)
+    )
     high = min(x for x in values if 100 * sum(y <= x for y in values) >= 99 * len(values))
     assert tuple(found.first()) == (statistics.median(values), high)
 
@@ -61,6 +65,15 @@ def test_sized_and_salted_joins_equal_a_plain_join(spark, skewed, monkeypatch, h
     assert_rows(joined, skewed.join(lookup, "key", how).collect())
 
 
+def test_a_salted_join_keeps_rows_whose_further_condition_fails(spark, skewed):
+    lookup = spark.range(20).selectExpr("int(id) AS key", "100 AS since")
+    applies = F.col("place") >= F.col("since")
+    expected = skewed.join(lookup, "key", "left").withColumn("since", F.when(applies, 100))
+    assert_rows(
+        combine.salted_join(skewed, lookup, ["key"], ["place"], where=applies), expected.collect()
+    )
+
+
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
     joined = combine.salted_join(skewed, spark.range(1).toDF("key"), ["key"], ["place"], "inner")
     tasks = joined.groupBy(F.spark_partition_id()).count()
@@ -74,7 +87,9 @@ def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
 
 def test_side_by_side_keeps_nulls_and_flags(spark):
     one = spark.range(1)
-    row = combine.side_by_side(one.selectExpr("false AS a", "int(null) AS b"), one.selectExpr("2 AS c"))
+    row = combine.side_by_side(
+        one.selectExpr("false AS a", "int(null) AS b"), one.selectExpr("2 AS c")
+    )
     assert row.first().asDict() == {"a": False, "b": None, "c": 2}
 
 

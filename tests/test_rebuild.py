@@ -46,7 +46,9 @@ def csv_records(folder):
 
 @pytest.mark.parametrize("name", OUTPUTS)
 def test_outputs_hold_the_right_rows_in_the_right_order(spark, untidy_dir, output_dir, name):
-    assert_matches_sql(OutputFolder(spark, output_dir).read(name), untidy_dir, STATEMENTS.select(name))
+    assert_matches_sql(
+        OutputFolder(spark, output_dir).read(name), untidy_dir, STATEMENTS.select(name)
+    )
     layout = OUTPUTS[name]
     keys = [
         [-float(row[column]) for column in layout.descending]
@@ -78,9 +80,13 @@ def test_samples_can_be_rebuilt_from_and_a_second_run_replaces_the_outputs(
     assert_rows(second.outputs.read("vendor_summary"), expected_rows(untidy_dir, "vendor_summary"))
 
 
-def test_a_stopped_rebuild_publishes_nothing_and_resumes_where_it_stopped(spark, untidy_dir, tmp_path):
+def test_a_stopped_rebuild_publishes_nothing_and_resumes_where_it_stopped(
+    spark, untidy_dir, tmp_path
+):
     tables = Sources.in_folder(spark, untidy_dir).available()
-    unreadable = F.when(F.col("row_no") > 1_000, F.raise_error("bad sector")).otherwise(F.col("excise_tax"))
+    unreadable = F.when(F.col("row_no") > 1_000, F.raise_error("bad sector")).otherwise(
+        F.col("excise_tax")
+    )
     faulty = tables | {"store_sales": tables["store_sales"].withColumn("excise_tax", unreadable)}
     stopped = Rebuild(Sources.from_frames(spark, **faulty), str(tmp_path))
     with pytest.raises(Exception, match="bad sector"):

@@ -27,11 +27,15 @@ def top_ten_share_after(plan, purchases):
         receivers = [("new", number, n) for n in range(shift.new_sources or 0)] or [shift.to_vendor]
         for receiver in receivers:
             spend[receiver] += shift.shifted_quantity * shift.new_price / len(receivers)
-    largest = sorted((dollars for vendor, dollars in spend.items() if vendor is not None), reverse=True)
+    largest = sorted(
+        (dollars for vendor, dollars in spend.items() if vendor is not None), reverse=True
+    )
     return 100 * sum(largest[:10]) / spend.total()
 
 
-@pytest.mark.parametrize(("folder", "target"), [("typical_dir", 55), ("typical_dir", 35), ("untidy_dir", 55)])
+@pytest.mark.parametrize(
+    ("folder", "target"), [("typical_dir", 55), ("typical_dir", 35), ("untidy_dir", 55)]
+)
 def test_diversification_ends_just_below_its_target(spark, request, folder, target):
     folder = request.getfixturevalue(folder)
     plan = diversification_plan(spark, folder, target).collect()
@@ -41,7 +45,9 @@ def test_diversification_ends_just_below_its_target(spark, request, folder, targ
 
 
 def test_a_sole_vendor_needs_many_new_sources(table):
-    purchases = table("purchases", "vendor_number brand purchase_price quantity dollars", (1, 1, 2, 500, 1000))
+    purchases = table(
+        "purchases", "vendor_number brand purchase_price quantity dollars", (1, 1, 2, 500, 1000)
+    )
     plan = diversification.diversification_plan(purchases).collect()
     assert [shift.action for shift in plan] == [diversification.QUALIFY]
     assert top_ten_share_after(plan, [row.asDict() for row in purchases.collect()]) < 55
@@ -67,8 +73,12 @@ def test_clearance_picks_the_action_that_fits_each_position(table):
         (1, 2, "2024-12-31", 13),
     )
     prices = table("purchase_prices", "brand price", *((brand, 25) for brand in bought))
-    counted = table("end_inventory", "brand on_hand", *((brand, 999) for brand in bought if brand != 4))
-    plan = clearance.clearance_plan(purchases_by_sku(purchases), sales, dedup_price_list(prices), counted)
+    counted = table(
+        "end_inventory", "brand on_hand", *((brand, 999) for brand in bought if brand != 4)
+    )
+    plan = clearance.clearance_plan(
+        purchases_by_sku(purchases), sales, dedup_price_list(prices), counted
+    )
     assert_rows(
         plan.select("brand", "action", "markdown_pct", "capital_freed"),
         [
@@ -84,7 +94,9 @@ def test_clearance_picks_the_action_that_fits_each_position(table):
 
 def test_clearance_covers_every_unsold_sku_and_clears_only_what_is_there(spark, any_dir):
     plan = markdown_or_return_plan(spark, any_dir).collect()
-    skus = expected_rows(any_dir, "sku_profit", "bought, vendor_number, brand, units_in - units_out")
+    skus = expected_rows(
+        any_dir, "sku_profit", "bought, vendor_number, brand, units_in - units_out"
+    )
     assert_rows(
         [(row.vendor_number, row.brand, row.unsold_units) for row in plan],
         [sku[1:] for sku in skus if sku[0] and sku[-1] > 0],

@@ -104,7 +104,10 @@ def test_a_published_summary_is_loaded_too(spark, warehouse, untidy_dir, tmp_pat
     counts = warehouse.fill_counts(tables).where("column_name = 'description'")
     described = summary.where("description IS NOT NULL").count()
     assert_rows(
-        counts.drop("column_name"), [("store_sales", 2, 1), ("vendor_summary", summary.count(), described)]
+        counts.drop("column_name"), [
+            ("store_sales", 2, 1),
+            ("vendor_summary", summary.count(), described),
+        ]
     )
 
 

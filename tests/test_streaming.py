@@ -41,7 +41,9 @@ class Harness:
         os.utime(file, (serial, serial))
 
     def run(self):
-        inboxes = (read_inbox(self._spark, str(self._folder / n), SCHEMAS[n], 1) for n in self._tables)
+        inboxes = (
+            read_inbox(self._spark, str(self._folder / n), SCHEMAS[n], 1) for n in self._tables
+        )
         self.job.catch_up(*inboxes)
         return self.job.result()
 
@@ -94,22 +96,29 @@ def test_a_sales_only_sku_is_corrected_when_its_purchase_arrives(harness):
 
 def test_vendor_otif(harness, untidy_dir):
     result = harness(VendorOtifStream, "purchases").replay(untidy_dir)
-    assert_rows(result.drop("negative_pos"), expected_rows(untidy_dir, "vendor_otif", "* EXCLUDE vendor_name"))
-    negative = expected_rows(untidy_dir, "vendor_lead_time", "vendor_number, negative_lead_time_count")
+    assert_rows(
+        result.drop("negative_pos"),
+        expected_rows(untidy_dir, "vendor_otif", "* EXCLUDE vendor_name"),
+    )
+    negative = expected_rows(
+        untidy_dir, "vendor_lead_time", "vendor_number, negative_lead_time_count"
+    )
     assert_rows(result.select("vendor_number", "negative_pos"), negative)
 
 
 def test_later_lines_make_an_order_valid_and_then_late(harness):
     stream = harness(VendorOtifStream, "purchases")
     order = dict(vendor_number=1, po_number=5, po_date="2024-03-10")
-    for received, counts in [("2024-03-01", []), ("2024-03-24", [(1, 1, 0)]), ("2024-03-25", [(1, 0, 0)])]:
+    counts_after = {"2024-03-01": [], "2024-03-24": [(1, 1, 0)], "2024-03-25": [(1, 0, 0)]}
+    for received, counts in counts_after.items():
         stream.deliver("purchases", [{**order, "receiving_date": received}])
         assert_rows(stream.run().select("total_pos", "on_time_pos", "negative_pos"), counts)
 
 
 def test_unmatched_orders(harness, untidy_dir):
     result = harness(UnmatchedOrdersStream, "purchases", "vendor_invoice").replay(untidy_dir)
-    columns = "vendor_number, po_number, match_status, line_rows + invoice_rows, line_dollars + invoice_dollars"
+    columns = """vendor_number, po_number, match_status,
+        line_rows + invoice_rows, line_dollars + invoice_dollars"""
     waiting = {"not_invoiced": "invoice", "no_lines": "receipt"}
     expected = [
         (vendor, order, waiting[status], *totals)
@@ -127,7 +136,11 @@ def test_rolling_demand(harness, untidy_dir):
                 if start.weekday() == 0:
                     windows[sale["brand"], start].append(sale)
     expected = [
-        (*key, len(sales), *(sum(s[name] or 0 for s in sales) for name in ("sales_quantity", "sales_dollars")))
+        (
+            *key,
+            len(sales),
+            *(sum(s[name] or 0 for s in sales) for name in ("sales_quantity", "sales_dollars")),
+        )
         for key, sales in windows.items()
     ]
     assert_rows(harness(RollingDemandStream, "store_sales").replay(untidy_dir), expected)
@@ -157,16 +170,22 @@ def test_csv_intake(harness, untidy_dir):
     controls = stream.replay(untidy_dir)
     assert_rows(stream.job.sales(), expected_rows(untidy_dir, "ingest_sales_csv"))
 
-    audit = expected_rows(untidy_dir, "csv_intake_audit", "source_name, file_id, accepted_lines, rejected_lines")
+    audit = expected_rows(
+        untidy_dir, "csv_intake_audit", "source_name, file_id, accepted_lines, rejected_lines"
+    )
     files = [row[1:] for row in audit if row[0] == "sales"]
-    assert_rows(controls.select("file_id", "sale_rows"), [(file, good) for file, good, _ in files if good])
+    assert_rows(
+        controls.select("file_id", "sale_rows"), [(file, good) for file, good, _ in files if good]
+    )
     set_aside = stream.job.quarantine().drop("reason").union(stream.job.held())
-    assert_rows(set_aside.groupBy("file_id").count(), [(file, bad) for file, _, bad in files if bad])
+    assert_rows(
+        set_aside.groupBy("file_id").count(), [(file, bad) for file, _, bad in files if bad]
+    )
     assert_rows(stream.job.held().select("file_id").distinct(), [(20,)])
 
 
 def test_stream_command(harness, tmp_path, capsys):
     stream = harness(MonthlySalesStream, "store_sales")
     stream.deliver("store_sales", [dict(vendor_no=1, brand=2, sales_date="2024-05-06")])
-    assert main(["stream", "monthly_sales", str(tmp_path / "job"), str(tmp_path / "store_sales")]) == 0
+    assert main(["stream", "monthly_sales", f"{tmp_path}/job", f"{tmp_path}/store_sales"]) == 0
     assert "2024-05" in capsys.readouterr().out

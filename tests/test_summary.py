@@ -1,6 +1,7 @@
 """The summary and its validation on a case that is small enough to work out by hand."""
 
 import logging
+from collections import Counter
 
 import pytest
 
@@ -43,9 +44,15 @@ def tables(table):
             (11, "Vodka", 15, "Unknown"),
         ),
         "vendor_invoice": table(
-            "vendor_invoice", "vendor_number vendor_name freight", (1, "ACME INC", 100), (2, "BOLT", 7)
+            "vendor_invoice", "vendor_number vendor_name freight", (1, "ACME INC", 100), (
+                2,
+                "BOLT",
+                7,
+            )
+        ),
+        "begin_inventory": table(
+            "begin_inventory", "brand on_hand price", (10, 20, 10), (99, 1, 1)
         ),
-        "begin_inventory": table("begin_inventory", "brand on_hand price", (10, 20, 10), (99, 1, 1)),
         "end_inventory": table("end_inventory", "brand on_hand price", (10, 60, 10), (11, 30, 15)),
     }
 
@@ -84,7 +91,9 @@ def test_unit_price_is_weighted_by_quantity(table):
         (2, 20, 4, 5, 20),
         (2, 20, 7, -5, -35),
     )
-    assert_rows(purchases_by_sku(purchases).select("brand", "purchase_price"), [(10, 3.0), (20, 5.5)])
+    assert_rows(
+        purchases_by_sku(purchases).select("brand", "purchase_price"), [(10, 3.0), (20, 5.5)]
+    )
 
 
 def test_summary_without_inventory_warns_and_has_no_turnover(spark, tables, caplog):
@@ -110,7 +119,9 @@ def test_a_rate_on_a_tier_boundary_earns_the_tier(spark):
 
 def test_the_naming_rules_can_disagree(mart):
     rules = compare_name_rules(mart.sources.purchases, mart.vendor_name_map)
-    assert_rows(rules, [(1, "ACME INC", "ACME LLC", "ACME INC", False), (2, "BOLT", None, None, False)])
+    assert_rows(
+        rules, [(1, "ACME INC", "ACME LLC", "ACME INC", False), (2, "BOLT", None, None, False)]
+    )
 
 
 def test_report_shows_lost_freight_and_warns_of_a_single_tier(mart, tmp_path):
@@ -123,7 +134,11 @@ def test_report_shows_lost_freight_and_warns_of_a_single_tier(mart, tmp_path):
 
     write_report(mart.validation_figures, str(tmp_path / "report"))
     (report,) = (file.read_text() for file in part_files(tmp_path / "report"))
-    for line in ("Sales, source: 2,500.00", "Freight agrees: no", f"WARNING: {SINGLE_TIER_WARNING}"):
+    for line in (
+        "Sales, source: 2,500.00",
+        "Freight agrees: no",
+        f"WARNING: {SINGLE_TIER_WARNING}",
+    ):
         assert f"   {line}\n" in report
 
 
@@ -134,7 +149,7 @@ def test_report_rows_carry_the_metrics(spark, any_dir):
     expected["total_unsold_inventory_value"] = unsold[0][0]
 
     rows = validation_report(spark, any_dir).collect()
-    assert [sum(row.section_no == section for row in rows) for section in range(1, 6)] == [9, 6, 5, 3, 5]
+    assert Counter(row.section_no for row in rows) == {1: 9, 2: 6, 3: 5, 4: 3, 5: 5}
     assert all(row.check_value == expected[row.check_name] and row.report_line for row in rows)
 
 

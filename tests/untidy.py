@@ -15,12 +15,33 @@ from provender.sources.schemas import DATE, SOURCE_SCHEMAS, exported_name
 
 _NAMES = ["Alder & Co", "BIRCH, INC.", 'Cedar "Old" Cellars', "Dörr GmbH", "雪 Imports", "NA"]
 _PADDING = ["", "", "", " ", "\t", "\u00a0", "\u3000", "\n", "\r\n"]
-_DESCRIPTIONS = ["Gin", "gin", "Añejo Rum", 'Red, "Reserve"', "🍷 Port", "back\\slash", "#1", "", " "]
+_DESCRIPTIONS = [
+    "Gin",
+    "gin",
+    "Añejo Rum",
+    'Red, "Reserve"',
+    "🍷 Port",
+    "back\\slash",
+    "#1",
+    "",
+    " ",
+]
 _VOLUMES = ["750", " 750.0 ", "7.5e2", "750 mL", "Unknown", "", "-1", ".5", "NaN", "٧٥٠"]
 _QUANTITIES = [1, 1, 2, 3, 4, 6, 12, 40, 0.5, 2.125, 0, -1, -6]
 _PRICES = [5, 5, 6.25, 8, 9.99, 12.0005, 20, 0, -3]
 _DOLLARS = [10, 10, 25, 99.995, 0.005, 400, 1200, 9000, 30_000, 0, -10, -400]
-_UNREADABLE = ["NA", " N/A ", "NULL", "NaN", "$5.99", "1,005.99", "inf", "#12", "12.5", "2025-02-30"]
+_UNREADABLE = [
+    "NA",
+    " N/A ",
+    "NULL",
+    "NaN",
+    "$5.99",
+    "1,005.99",
+    "inf",
+    "#12",
+    "12.5",
+    "2025-02-30",
+]
 
 
 def untidy_tables(seed: int) -> dict[str, list[dict]]:
@@ -56,7 +77,9 @@ def _row(random: Random, table: str) -> dict:
         "brand": brand,
         "store": store,
         "description": pick(_DESCRIPTIONS) + pick(_PADDING),
-        "inventory_id": pick([f"{store}_ELM_{brand}", f"0{store}_ELM_{brand}", f"{store}__{brand}"]),
+        "inventory_id": pick(
+            [f"{store}_ELM_{brand}", f"0{store}_ELM_{brand}", f"{store}__{brand}"]
+        ),
         "po_number": order,
         "po_date": day,
         "sales_date": day,
