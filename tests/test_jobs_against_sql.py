@@ -1,11 +1,35 @@
 """Every job that has a plain SQL statement gives exactly that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from provender.queries import JOBS
 from tests.support import STATEMENTS, assert_matches_sql
 
+NAMES = sorted(name for name in JOBS if name in STATEMENTS)
+FOLDERS = ["typical_dir", "untidy_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started together because one small job leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS.select(name))
+
+    selected = (test.callspec.params for test in request.session.items if test.path == request.path)
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(
+                compare, case["name"], request.getfixturevalue(case["folder"])
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", sorted(name for name in JOBS if name in STATEMENTS))
-def test_job_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(JOBS[name](spark, any_dir), any_dir, STATEMENTS.select(name))
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
