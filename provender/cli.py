@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.plans.findings import publish_findings
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild the outputs, samples and validation files from the six sources."""
     job = rebuild(
-        start_session(),
+        _session(options),
         options.input_dir,
         options.output_dir,
         step=options.step,
@@ -90,7 +90,7 @@ def _findings(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load the CSV exports, and the summary if there is one, into SQL tables."""
-    spark = start_session()
+    spark = _session(options)
     warehouse = Warehouse(spark, options.database, join(options.output_dir, "warehouse"))
     print(*load_warehouse(warehouse, options.input_dir, options.output_dir, options.multiline))
     if options.sql:
@@ -101,14 +101,14 @@ def _load(options: argparse.Namespace) -> None:
 
 def _land(options: argparse.Namespace) -> None:
     """Add delivered CSV files to a folder's landed lines, under the next file numbers."""
-    append_landed_files(start_session(), options.files, options.table, options.input_dir)
+    append_landed_files(_session(options), options.files, options.table, options.input_dir)
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run one ready-made job, and show its result or write it as CSV."""
     job, folder = JOBS[options.job], options.output_dir
-    saves = "output_dir" in inspect.signature(job).parameters
-    result = job(start_session(), options.input_dir, **({"output_dir": folder} if saves else {}))
+    saving = {"output_dir": folder} if "output_dir" in inspect.signature(job).parameters else {}
+    result = job(_session(options), options.input_dir, **saving)
     if folder:
         write_csv(result, join(folder, "results", options.job))
     else:
@@ -126,15 +126,19 @@ def _stream(options: argparse.Namespace) -> None:
     job_type, schemas = STREAMS[options.job]
     if len(options.inboxes) != len(schemas):
         raise SystemExit(f"The stream '{options.job}' reads {len(schemas)} inbox folder(s)")
-    spark = start_session()
+    spark = _session(options)
     streams = [read_inbox(spark, *inbox, options.files) for inbox in zip(options.inboxes, schemas)]
     job = job_type(spark, options.output_dir)
     job.start(*streams, every=options.every).awaitTermination()
     _show(job.result())
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return start_session(settings=dict(options.conf))
+
+
 def _sources(options: argparse.Namespace) -> Sources:
-    return Sources.in_folder(start_session(), options.input_dir, options.multiline)
+    return Sources.in_folder(_session(options), options.input_dir, options.multiline)
 
 
 def _show(result: DataFrame) -> None:
@@ -143,6 +147,14 @@ def _show(result: DataFrame) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="provender", description="Procurement analytics.")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a Spark setting, which overrides the recommended ones",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

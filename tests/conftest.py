@@ -24,8 +24,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs: keep their generated code, and no history of their plans.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "1",
         },
     )
