@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import clamp, or_zero, ratio, total
+from provender.functions.amounts import cents, clamp, or_zero, ratio, rounded, total
 from provender.functions.columns import first_match
 from provender.operators.combine import overall
 from provender.operators.prices import with_list_prices
@@ -87,14 +87,14 @@ def clearance_plan(
         "stock_units",
         "unit_cost",
         "selling_price",
-        ratio("stock_units", "weekly_units").alias("weeks_of_cover"),
+        rounded(ratio("stock_units", "weekly_units"), 1).alias("weeks_of_cover"),
         "excess_units",
         "action",
         "reason",
         F.when(marked_down, F.col("markdown_pct")).alias("markdown_pct"),
         units_cleared.alias("units_cleared"),
-        (units_cleared * F.col("unit_cost")).alias("capital_freed"),
-        by_action("markdown_cash", "return_cash").alias("extra_cash"),
+        cents(units_cleared * F.col("unit_cost")).alias("capital_freed"),
+        cents(by_action("markdown_cash", "return_cash")).alias("extra_cash"),
     )
 
 
@@ -140,12 +140,12 @@ def _positions(
 
 def _with_options(positions: DataFrame, policy: ClearancePolicy) -> DataFrame:
     """Add the units that each action would clear, and the cash it brings beyond doing nothing."""
-    stock, expected = F.col("stock_units"), F.col("weekly_units") * policy.horizon_weeks
+    stock, expected = F.col("stock_units"), F.round(F.col("weekly_units") * policy.horizon_weeks)
     excess = F.greatest(stock - expected, F.lit(0.0))
     clearing_pct = 100 * (1 - F.pow(ratio(stock, expected), 1 / policy.elasticity))
     steps = F.ceil(clamp(clearing_pct, 0, policy.deepest_markdown_pct) / policy.markdown_step_pct)
     price_factor = 1 - F.col("markdown_pct") / 100
-    lifted = clamp(expected * F.pow(price_factor, policy.elasticity), 0, stock)
+    lifted = clamp(F.round(expected * F.pow(price_factor, policy.elasticity)), 0, stock)
     return positions.withColumn(
         "markdown_pct", (steps * policy.markdown_step_pct).cast("double")
     ).withColumns(

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import clamp, ratio, total
-from provender.functions.columns import all_present
-from provender.operators.combine import overall, salted_join, stack
+from provender.functions.amounts import cents, or_zero, ratio, total
+from provender.functions.columns import ColumnOrName, all_present
+from provender.operators.combine import salted_join, side_by_side, stack
 from provender.operators.ordered import running_totals
 from provender.operators.purchases import is_spend_line
 from provender.sources.schemas import SKU
@@ -20,9 +21,9 @@ SHIFT = "shift_to_existing_vendor"
 QUALIFY = "qualify_new_source"
 NO_SHIFT = "no_shift"
 
-# The plan aims this many percentage points under its target, so that it ends clearly below.
-_SAFETY_POINTS = 0.5
-_SMALLEST_SHIFT = 0.01
+# How many percentage points under the target each kind of shift aims. New sources aim less far,
+# so that none has to be qualified for the trifle by which other vendors' prices move the total.
+_SAFETY_POINTS = {SHIFT: 0.5, QUALIFY: 0.25}
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,11 @@ class Leaders:
         vendors = _vendor_spend(bookings).select("spend")
         if new_sources is not None:
             vendors = vendors.union(new_sources)
-        largest, all_spend = (
-            vendors.orderBy(F.desc("spend"))
-            .limit(top)
-            .agg(F.collect_list("spend"))
-            .select("*", overall(bookings, total("dollars")))
-            .first()
-        )
+        leaders = vendors.orderBy(F.desc("spend")).limit(top)
+        largest, all_spend = side_by_side(
+            leaders.agg(F.collect_list("spend").alias("largest")),
+            bookings.agg(total("dollars").alias("all_spend")),
+        ).first()
         return cls(sorted(largest + [0.0] * (top - len(largest)), reverse=True), all_spend)
 
     @property
@@ -60,7 +59,7 @@ class Leaders:
         """The leaders' share of all spend, if there is any spend."""
         return 100 * sum(self.largest) / self.all_spend if self.all_spend > 0 else None
 
-    def limits(self, target_pct: float) -> SpendLimits:
+    def limits(self, target_pct: float, action: str) -> SpendLimits:
         """The highest ceiling that takes the leaders' share safely below the target.
 
         A vendor that grows to the floor at most draws level with the last leader, so the share
@@ -69,7 +68,7 @@ class Leaders:
         if (self.share_pct or 0) < target_pct:
             return SpendLimits(math.inf, math.inf)
         top = len(self.largest)
-        allowed = self.all_spend * (target_pct - _SAFETY_POINTS) / 100
+        allowed = self.all_spend * (target_pct - _SAFETY_POINTS[action]) / 100
         # New sources need some size even if the last leader is tiny.
         leaders = [max(spend, allowed / top / 4) for spend in self.largest]
         for cut in range(1, top):
@@ -93,13 +92,14 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
         .groupBy(*SKU)
         .agg(
             total("dollars").cast("double").alias("dollars"),
+            total("quantity").cast("double").alias("units"),
             ratio(total("dollars"), total("quantity")).alias("current_price"),
         )
     )
     before = Leaders.of(skus, top)
-    plan = checkpoint(_to_existing_vendors(skus, before.limits(target_pct)))
+    plan = checkpoint(_to_existing_vendors(skus, before.limits(target_pct, SHIFT)))
     # Other prices have changed the total, so the limits are worked out again.
-    limits = Leaders.of(_rebooked(skus, plan), top).limits(target_pct)
+    limits = Leaders.of(_rebooked(skus, plan), top).limits(target_pct, QUALIFY)
     plan = checkpoint(stack(plan, _to_new_sources(skus, plan, limits)))
 
     each_source = F.array_repeat(F.col("new_dollars") / F.col("new_sources"), F.col("new_sources"))
@@ -112,11 +112,11 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
         "brand",
         "to_vendor",
         "new_sources",
-        (F.col("shifted_dollars") / F.col("current_price")).alias("shifted_quantity"),
-        "shifted_dollars",
+        F.col("units").alias("shifted_quantity"),
+        cents("shifted_dollars").alias("shifted_dollars"),
         "current_price",
         "new_price",
-        (F.col("new_dollars") - F.col("shifted_dollars")).alias("extra_cost"),
+        cents(F.col("new_dollars") - F.col("shifted_dollars")).alias("extra_cost"),
         F.lit(before.share_pct).cast("double").alias("top_share_before_pct"),
         F.lit(after.share_pct).cast("double").alias("top_share_after_pct"),
     )
@@ -134,57 +134,62 @@ def _to_existing_vendors(skus: DataFrame, limits: SpendLimits) -> DataFrame:
         .agg(F.min(offer).alias("offer"))
         .select("brand", "offer.*")
     )
-    candidates = (
-        _with_excess(_movable(skus), skus, limits)
-        .join(offers, "brand")
-        .withColumn("markup", F.col("new_price") / F.col("current_price"))
-    )
-    best_first = ["markup", F.desc("dollars"), *SKU]
-    offered = _take(candidates, "dollars", "excess", "vendor_number", best_first)
-    repriced = offered.withColumn("offered", F.col("taken") * F.col("markup"))
-    return _take(repriced, "offered", "room", "to_vendor", best_first).select(
-        F.lit(SHIFT).alias("action"),
-        *SKU,
-        "to_vendor",
-        "current_price",
-        "new_price",
-        (F.col("taken") / F.col("markup")).alias("shifted_dollars"),
-        F.col("taken").alias("new_dollars"),
-    )
+    candidates = _with_excess(_movable(skus), skus, limits).join(offers, "brand")
+    best_first = [F.col("new_price") / F.col("current_price"), F.desc("dollars"), *SKU]
+    offered = _shed(candidates, best_first)
+    accepted = _cut_to_budget(offered, "to_vendor", best_first, "room", "new_price", F.floor)
+    return _shifts(accepted, SHIFT, "to_vendor")
 
 
 def _to_new_sources(skus: DataFrame, plan: DataFrame, limits: SpendLimits) -> DataFrame:
     left = (
         _movable(skus)
-        .join(plan.select(*SKU, "shifted_dollars"), SKU, "left")
-        .withColumn("dollars", F.col("dollars") - F.coalesce("shifted_dollars", F.lit(0)))
+        .join(plan.select(*SKU, F.col("units").alias("moved")), SKU, "left")
+        .withColumn("units", F.col("units") - or_zero("moved"))
+        .withColumn("new_price", F.col("current_price"))
     )
     candidates = _with_excess(left, _rebooked(skus, plan), limits)
+    sources_needed = F.ceil(F.col("units") * F.col("new_price") / limits.floor).cast("int")
     largest_first = [F.desc("dollars"), "brand"]
-    return _take(candidates, "dollars", "excess", "vendor_number", largest_first).select(
-        F.lit(QUALIFY).alias("action"),
-        *SKU,
-        F.ceil(F.col("taken") / limits.floor).cast("int").alias("new_sources"),
-        "current_price",
-        F.col("current_price").alias("new_price"),
-        F.col("taken").alias("shifted_dollars"),
-        F.col("taken").alias("new_dollars"),
-    )
+    return _shifts(_shed(candidates, largest_first), QUALIFY, sources_needed.alias("new_sources"))
+
+
+def _shed(candidates: DataFrame, order_by: list[ColumnOrName]) -> DataFrame:
+    return _cut_to_budget(candidates, "vendor_number", order_by, "excess", "current_price", F.ceil)
 
 
-def _take(
-    rows: DataFrame, amount: str, budget: str, per: str, order_by: list[Column | str]
+def _cut_to_budget(
+    rows: DataFrame,
+    per: str,
+    order_by: list[ColumnOrName],
+    budget: str,
+    price: str,
+    to_whole_units: Callable[[Column], Column],
 ) -> DataFrame:
-    """Go through each group's rows in order and mark as ``taken`` what its budget still covers."""
-    left = F.col(budget) - (F.col("so_far") - F.col(amount))
+    """Go through each group's rows in order, keeping the ``units`` that its budget still covers."""
+    value = F.col("units") * F.col(price)
+    left = F.col(budget) - (F.col("so_far") - value)
     return (
-        running_totals(rows, order_by, {"so_far": amount}, within=[per])
-        .withColumn("taken", clamp(left, 0, F.col(amount)))
-        .where(F.col("taken") >= _SMALLEST_SHIFT)
+        running_totals(rows, order_by, {"so_far": value}, within=[per])
+        .withColumn("units", F.least("units", to_whole_units(left / F.col(price))))
+        .where(F.col("units") > 0)
         .drop("so_far")
     )
 
 
+def _shifts(rows: DataFrame, action: str, destination: ColumnOrName) -> DataFrame:
+    return rows.select(
+        F.lit(action).alias("action"),
+        *SKU,
+        destination,
+        "units",
+        "current_price",
+        "new_price",
+        (F.col("units") * F.col("current_price")).alias("shifted_dollars"),
+        (F.col("units") * F.col("new_price")).alias("new_dollars"),
+    )
+
+
 def _with_excess(rows: DataFrame, bookings: DataFrame, limits: SpendLimits) -> DataFrame:
     """The rows of the vendors above the ceiling, with the ``excess`` that each has to shed."""
     excess = (F.col("spend") - limits.ceiling).alias("excess")

@@ -20,10 +20,12 @@ def top_ten_share_after(plan, purchases):
             movable[line["vendor_number"], line["brand"]] += float(line["dollars"] or 0)
     supplied = set(movable)
     for number, shift in enumerate(plan):
-        movable[shift.from_vendor, shift.brand] -= shift.shifted_dollars
-        assert shift.shifted_dollars > 0 and movable[shift.from_vendor, shift.brand] > -1e-6
+        moved = shift.shifted_quantity * shift.current_price
+        movable[shift.from_vendor, shift.brand] -= moved
+        assert round(abs(shift.shifted_dollars - moved), 9) <= 0.005
+        assert moved > 0 and movable[shift.from_vendor, shift.brand] > -1e-6
         assert shift.new_sources or (shift.to_vendor, shift.brand) in supplied
-        spend[shift.from_vendor] -= shift.shifted_dollars
+        spend[shift.from_vendor] -= moved
         receivers = [("new", number, n) for n in range(shift.new_sources or 0)] or [shift.to_vendor]
         for receiver in receivers:
             spend[receiver] += shift.shifted_quantity * shift.new_price / len(receivers)
