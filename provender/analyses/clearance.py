@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, clamp, or_zero, ratio, rounded, total
 from provender.functions.columns import first_match
-from provender.operators.combine import overall
 from provender.operators.prices import with_list_prices
 from provender.operators.sales import sku_sales
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import overall
 
 MARKDOWN = "markdown"
 RETURN = "return_to_vendor"

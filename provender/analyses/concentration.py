@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import rounded, signed_percent, total
 from provender.functions.columns import first_match
 from provender.functions.text import comparable_name
-from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join
-from provender.operators.components import connected_components
-from provender.operators.ordered import running_totals
 from provender.operators.purchases import is_spend_line, vendor_spend
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import LARGE_LOOKUP_SALTS, salted_join
+from provender.toolkit.components import connected_components
+from provender.toolkit.ordered import running_totals
+from provender.toolkit.workspace import checkpoint
 
 # The labels of the three spend classes.
 TIER_A = "A — Critical"

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import clamp, or_zero, quotient, total
 from provender.functions.columns import all_present
 from provender.functions.dates import month_label, month_start
-from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join, sized_join, stack
-from provender.operators.ordered import running_totals, so_far
 from provender.operators.purchases import is_spend_line
 from provender.operators.sales import demand
 from provender.sources.schemas import PLACEMENT, TOTAL
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import LARGE_LOOKUP_SALTS, salted_join, sized_join, stack
+from provender.toolkit.ordered import running_totals, so_far
+from provender.toolkit.workspace import checkpoint
 
 _MONTH = [*PLACEMENT, "month"]
 _FIFO_UNITS = ["units_sold", "opening_units", "costed_units", "uncovered_units"]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import clamp, percent, stable_total, total
 from provender.functions.dates import month_label, month_start
-from provender.operators.combine import overall, stack
-from provender.operators.ordered import exact_percentile
 from provender.operators.summary import has_cost_basis
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import overall, stack
+from provender.toolkit.ordered import exact_percentile
+from provender.toolkit.workspace import checkpoint
 
 
 def vendor_scorecard(summary: DataFrame, lead_times: DataFrame, on_time: DataFrame) -> DataFrame:

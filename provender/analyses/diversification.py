@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, or_zero, ratio, total
 from provender.functions.columns import ColumnOrName, all_present
-from provender.operators.combine import salted_join, side_by_side, stack
-from provender.operators.ordered import running_totals
 from provender.operators.purchases import is_spend_line
 from provender.sources.schemas import SKU
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import salted_join, side_by_side, stack
+from provender.toolkit.ordered import running_totals
+from provender.toolkit.workspace import stage
 
 SHIFT = "shift_to_existing_vendor"
 QUALIFY = "qualify_new_source"
@@ -87,20 +87,21 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
     vendors have to be qualified at today's price. Every row shows the share before and after the
     whole plan. If nothing needs to move, or nothing can, there is a single ``no_shift`` row.
     """
-    skus = checkpoint(
+    skus = stage(
         purchases.where(is_spend_line())
         .groupBy(*SKU)
         .agg(
             total("dollars").cast("double").alias("dollars"),
             total("quantity").cast("double").alias("units"),
             ratio(total("dollars"), total("quantity")).alias("current_price"),
-        )
+        ),
+        "sku-spend",
     )
     before = Leaders.of(skus, top)
-    plan = checkpoint(_to_existing_vendors(skus, before.limits(target_pct, SHIFT)))
+    plan = stage(_to_existing_vendors(skus, before.limits(target_pct, SHIFT)), "shifts")
     # Other prices have changed the total, so the limits are worked out again.
     limits = Leaders.of(_rebooked(skus, plan), top).limits(target_pct, QUALIFY)
-    plan = checkpoint(stack(plan, _to_new_sources(skus, plan, limits)))
+    plan = stage(stack(plan, _to_new_sources(skus, plan, limits)), "shifts")
 
     each_source = F.array_repeat(F.col("new_dollars") / F.col("new_sources"), F.col("new_sources"))
     after = Leaders.of(_rebooked(skus, plan), top, plan.select(F.explode(each_source)))

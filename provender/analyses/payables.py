@@ -11,29 +11,14 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import ratio, stable_total, total, within_a_cent
 from provender.functions.columns import all_present, first_match
 from provender.functions.dates import DEFAULT_YEAR
-from provender.operators.combine import stack
+from provender.operators.invoices import order_sides
 from provender.sources.schemas import ORDER
+from provender.toolkit.combine import stack
 
 _OVERDUE_DAYS = 30
 _DAYS_IN_A_YEAR = 365
 
 
-def order_sides(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Rows, quantity and dollars per order, as received and as invoiced. Works on streams too."""
-
-    def side(rows: DataFrame, prefix: str) -> DataFrame:
-        return rows.where(all_present(*ORDER)).select(
-            *ORDER,
-            F.lit(1).alias(f"{prefix}_rows"),
-            F.col("quantity").alias(f"{prefix}_quantity"),
-            F.col("dollars").alias(f"{prefix}_dollars"),
-        )
-
-    both = stack(side(purchases, "line"), side(invoices, "invoice"))
-    measures = both.drop(*ORDER).columns
-    return both.groupBy(*ORDER).agg(*(total(name).alias(name) for name in measures))
-
-
 def invoice_po_match(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each order with the first way in which its invoices and its lines disagree, if any."""
     problems = [

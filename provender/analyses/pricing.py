@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, percent, rounded, stable_total, total
 from provender.functions.columns import all_present
-from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join
 from provender.operators.purchases import is_spend_line
 from provender.operators.sales import demand, sku_sales
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import LARGE_LOOKUP_SALTS, salted_join
 
 
 def cost_periods(purchases: DataFrame, dated_by: str = "po_date") -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, percent, rounded, stable_total, total
 from provender.functions.columns import first_match
-from provender.operators.ordered import ranked_top, with_tile
 from provender.operators.summary import MATCHED, SALES_ONLY, has_cost_basis
 from provender.sources.schemas import SKU
+from provender.toolkit.ordered import ranked_top, with_tile
 
 # Margin tiers with the lowest percentage of each. Anything lower is a negative margin.
 MARGIN_TIERS = {"High margin (≥30%)": 30, "Healthy margin (20–30%)": 20, "Low margin (0–20%)": 0}

@@ -16,9 +16,9 @@ from provender.operators.delivery import (
     names_by_orders,
     reliability_tier,
 )
-from provender.operators.ordered import exact_median, ranked_top
 from provender.sources.schemas import ORDER
-from provender.sources.workspace import checkpoint
+from provender.toolkit.ordered import exact_median, ranked_top
+from provender.toolkit.workspace import checkpoint
 
 
 def lead_time_variance_ranking(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import percent, quotient, total
 from provender.functions.statistics import zero_filled_covariance
-from provender.operators.combine import overall, salted_join
 from provender.operators.sales import demand, monthly_sales, sales_totals, sku_sales
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import overall, salted_join
 
 # Standard deviations of cover, for about a 95% chance of not running out before a delivery.
 DEFAULT_SAFETY_FACTOR = 1.65

@@ -17,10 +17,12 @@ ALL_MONTHS = "all"
 # 2^13 HyperLogLog registers: at most 8 KB per sketch, for a standard error of about 1.2%.
 _REGISTER_BITS = 13
 # A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 1_000
+_QUANTILE_ACCURACY = 200
 _PRICE_QUANTILES = {"price_p05": 0.05, "price_p50": 0.5, "price_p95": 0.95}
 # A frequent-items sketch of m items over n rows overcounts by less than this factor times n / m.
 _OVERCOUNT_FACTOR = 3.5
+# Those sketches are large, so a store's are merged in this many groups before they all meet.
+_MERGE_GROUPS = 256
 
 
 def reach_sketches(sales: DataFrame) -> DataFrame:
@@ -78,11 +80,16 @@ def heavy_brands(sales: DataFrame, min_share: float = 0.005, tolerance: float =
     slack = tolerance / 2
     most_that_qualify = math.ceil(1 / (min_share - tolerance))
     tracked = max(math.ceil(_OVERCOUNT_FACTOR / slack), most_that_qualify)
-    frequent = F.expr(f"approx_top_k(brand, {most_that_qualify}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(brand, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {most_that_qualify})")
     return (
         sales.where(all_present(*PLACEMENT))
+        .select(*PLACEMENT, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("store", "merge_group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("store")
-        .agg(F.count("*").alias("store_rows"), frequent.alias("frequent"))
+        .agg(F.sum("rows").alias("store_rows"), frequent.alias("frequent"))
         .select("store", "store_rows", F.inline("frequent").alias("brand", "estimated_rows"))
         .where(F.col("estimated_rows") >= (min_share - slack) * F.col("store_rows"))
         .select(*PLACEMENT, "store_rows", "estimated_rows")

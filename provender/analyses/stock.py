@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import total
 from provender.functions.columns import all_present
 from provender.functions.dates import DEFAULT_YEAR
-from provender.operators.combine import stack
-from provender.operators.ordered import so_far
 from provender.sources.schemas import PLACEMENT
+from provender.toolkit.combine import stack
+from provender.toolkit.ordered import so_far
 
 # Age bands, youngest first, with the greatest age in days that each holds.
 AGE_BANDS = {"units_0_30": 30, "units_31_90": 90, "units_91_180": 180, "units_over_180": None}

@@ -16,10 +16,10 @@ from provender.functions.amounts import (
 )
 from provender.functions.dates import month_label, month_start, week_start
 from provender.functions.statistics import zero_filled_covariance, zero_filled_varies
-from provender.operators.combine import overall, stack
 from provender.operators.purchases import is_spend_line
 from provender.operators.sales import sku_sales
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import overall, stack
+from provender.toolkit.workspace import checkpoint
 
 
 def monthly_purchase_trend(purchases: DataFrame) -> DataFrame:

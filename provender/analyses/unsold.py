@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, rounded, signed_percent, stable_total, total
 from provender.functions.columns import first_match
-from provender.operators.combine import overall
-from provender.operators.ordered import ranked_top, so_far
 from provender.operators.summary import has_cost_basis
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import overall
+from provender.toolkit.ordered import ranked_top, so_far
 
 # Sell-through labels with the rate below which each applies. Anything else counts as healthy.
 SELL_THROUGH_WARNINGS = {

@@ -18,7 +18,6 @@ from provender.quality.integrity import integrity_checks
 from provender.queries import JOBS
 from provender.session import start_session
 from provender.sources.csv_files import write_csv
-from provender.sources.filesystem import join
 from provender.sources.landing import append_landed_files
 from provender.sources.schemas import (
     LANDED_CSV_LINES,
@@ -34,6 +33,7 @@ from provender.streaming.intake import SalesIntakeStream
 from provender.streaming.job import read_inbox
 from provender.streaming.orders import UnmatchedOrdersStream, VendorOtifStream
 from provender.streaming.sales import MonthlySalesStream, RollingDemandStream, SkuProfitStream
+from provender.toolkit.filesystem import join
 
 # Each stream job with the schemas of its inboxes, in order.
 STREAMS = {

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import or_zero, stable_total, total
 from provender.models.least_squares import fit_non_negative, linear
 from provender.operators.sales import demand
-from provender.sources.filesystem import join
-from provender.sources.workspace import checkpoint, save_table
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint, save_table
 
 # Each feature is the mean over at most this many weeks before the one that is forecast.
 _SPANS = {f"last_{weeks}_weeks": weeks for weeks in (1, 2, 4, 8, 52)}

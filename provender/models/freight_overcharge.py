@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import ratio, total
 from provender.models.least_squares import fit_non_negative, linear
-from provender.operators.combine import overall, salted_join
-from provender.sources.filesystem import join
 from provender.sources.schemas import BIGINT, DOUBLE, empty_table, table_schema
-from provender.sources.workspace import checkpoint, save_table
+from provender.toolkit.combine import overall, salted_join
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint, save_table
 
 OVERCHARGE_FACTOR = 2
 HOLD_OUT_EVERY = 5

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provender.operators.combine import overall, salted_join
 from provender.operators.delivery import DEFAULT_SLA_DAYS
-from provender.sources.filesystem import join
 from provender.sources.schemas import ORDER
-from provender.sources.workspace import checkpoint, save_table
+from provender.toolkit.combine import overall, salted_join
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint, save_table
 
 DEFAULT_CUTOFF = date(2024, 10, 1)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero, quotient, stable_total, total
 from provender.operators.sales import demand
-from provender.sources.workspace import checkpoint
+from provender.toolkit.workspace import checkpoint
 
 # One cluster starts from each calendar quarter.
 CLUSTERS = 4

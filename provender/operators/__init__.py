@@ -1 +1 @@
-"""DataFrame building blocks: the rebuild's aggregates and the skew-safe tools they rest on."""
+"""The aggregates and allocations that the outputs are built from."""

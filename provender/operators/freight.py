@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero, ratio, total
-from provender.operators.combine import salted_join, stack
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import salted_join, stack
 
 
 def freight_by_vendor(invoices: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero, quotient, ratio, total
-from provender.operators.combine import stack
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import stack
 
 
 def average_inventory(opening: DataFrame, closing: DataFrame) -> DataFrame:

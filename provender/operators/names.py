@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import percent
 from provender.functions.columns import heaviest
 from provender.functions.text import non_blank, strip
-from provender.operators.combine import salted_join, stack
+from provender.toolkit.combine import salted_join, stack
 
 
 def vendor_mentions(purchases: DataFrame, sales: DataFrame, invoices: DataFrame) -> DataFrame:

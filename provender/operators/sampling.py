@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provender.operators.combine import overall
-from provender.operators.ordered import with_position
+from provender.toolkit.combine import overall
+from provender.toolkit.ordered import with_position
 
 DEFAULT_SAMPLE_ROWS = 5_000
 

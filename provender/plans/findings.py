@@ -5,9 +5,9 @@ from __future__ import annotations
 from provender.analyses import concentration, profitability, reliability, trends, unsold
 from provender.plans.outputs import OutputFolder
 from provender.sources.csv_files import write_csv
-from provender.sources.filesystem import join
 from provender.sources.tables import Sources
-from provender.sources.workspace import concurrently, stage
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import concurrently, stage
 
 # The analyses, under the table that each of them reads.
 FINDINGS = {

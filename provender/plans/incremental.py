@@ -12,16 +12,16 @@ from pyspark.sql.types import DecimalType, StructType
 
 from provender.functions.amounts import total
 from provender.functions.columns import all_present, first_match
-from provender.operators.combine import sized_join, stack
 from provender.operators.prices import dedup_price_list
 from provender.operators.purchases import PURCHASE_MEASURES, cost_basis, purchase_measures
 from provender.operators.sales import monthly_sales
 from provender.operators.skus import described_sku_totals
-from provender.sources.filesystem import join
 from provender.sources.landed import BEFORE_ANY_LANDED, LINE, Intake, arrival_order
 from provender.sources.saved import KeyedTable, PartitionedTable, SavedTable
 from provender.sources.schemas import AMOUNT, BIGINT, DOUBLE, FLAG, SKU, TEXT, TOTAL, table_schema
-from provender.sources.workspace import checkpoint, stage
+from provender.toolkit.combine import sized_join, stack
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint, stage
 
 
 class IncrementalTable:

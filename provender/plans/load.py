@@ -6,7 +6,7 @@ from provender.plans.outputs import OutputFolder
 from provender.sources.exports import CsvExport, find_exports
 from provender.sources.schemas import SOURCE_SCHEMAS
 from provender.sources.warehouse import Warehouse
-from provender.sources.workspace import concurrently
+from provender.toolkit.workspace import concurrently
 
 _SUMMARY = "vendor_summary"
 

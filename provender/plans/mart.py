@@ -18,12 +18,12 @@ from provender.operators import (
     sales,
     summary,
 )
-from provender.operators.combine import side_by_side
 from provender.quality import metrics, reconciliation
-from provender.sources.filesystem import join
 from provender.sources.schemas import INVENTORY, empty_table
 from provender.sources.tables import Sources
-from provender.sources.workspace import concurrently, save_table
+from provender.toolkit.combine import side_by_side
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import concurrently, save_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ class Mart:
     def __init__(self, sources: Sources, sla_days: int = delivery.DEFAULT_SLA_DAYS):
         self.sources = sources
         self.sla_days = sla_days
+        self._saved: set[str] = set()
 
     @classmethod
     def in_folder(
@@ -51,14 +52,18 @@ class Mart:
         plans = {name: getattr(self, name) for name in tables}
 
         def save_one(name: str) -> None:
-            setattr(self, name, save_table(plans[name], join(folder, name)))
+            self._use_saved(name, save_table(plans[name], join(folder, name)))
 
         concurrently(self.sources.spark, save_one, plans)
 
     def restore(self, tables: Sequence[str], folder: str) -> None:
         """Use the copies of the named tables that an earlier run saved."""
         for name in tables:
-            setattr(self, name, self.sources.spark.read.parquet(join(folder, name)))
+            self._use_saved(name, self.sources.spark.read.parquet(join(folder, name)))
+
+    def _use_saved(self, name: str, rows: DataFrame) -> None:
+        setattr(self, name, rows)
+        self._saved.add(name)
 
     @cached_property
     def vendor_mentions(self) -> DataFrame:
@@ -93,8 +98,8 @@ class Mart:
 
     @property
     def purchase_totals(self) -> DataFrame:
-        """Purchase totals per SKU. Descriptions are not read unless they were needed anyway."""
-        if "purchases_by_sku" in vars(self):
+        """Purchase totals per SKU: from the saved table, or else without reading any text."""
+        if "purchases_by_sku" in self._saved:
             return self.purchases_by_sku.drop("description")
         return purchases.purchase_totals(self.sources.purchases)
 

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from provender.functions.amounts import total
-from provender.operators.combine import stack
 from provender.operators.sampling import DEFAULT_SAMPLE_ROWS, head_sample
 from provender.operators.summary import SUMMARY_SCHEMA
 from provender.quality.metrics import write_metrics
 from provender.quality.report import write_report
 from provender.sources.csv_files import read_csv, read_csv_in_order, write_csv
 from provender.sources.exports import SAMPLE_SUFFIX
-from provender.sources.filesystem import FileSystem, join
 from provender.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TOTAL, table_schema
+from provender.toolkit.combine import stack
+from provender.toolkit.filesystem import FileSystem, join
 
 
 @dataclass(frozen=True)

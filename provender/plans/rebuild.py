@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import total
-from provender.operators.combine import stack
 from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.operators.sampling import DEFAULT_SAMPLE_ROWS
 from provender.plans.mart import Mart
 from provender.plans.outputs import OUTPUTS, OutputFolder
 from provender.quality.report import warn_of_problems
-from provender.sources.filesystem import FileSystem, join
 from provender.sources.landed import Intake, landed_sources
 from provender.sources.saved import Commit, CommitLog
 from provender.sources.tables import Sources
-from provender.sources.workspace import concurrently, save_table
+from provender.toolkit.combine import stack
+from provender.toolkit.filesystem import FileSystem, join
+from provender.toolkit.workspace import concurrently, save_table
 
 log = logging.getLogger(__name__)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import total
-from provender.operators.combine import sized_join, stack
 from provender.operators.names import vendor_mentions
 from provender.operators.sampling import pick_vendors
-from provender.sources.filesystem import join
 from provender.sources.tables import Sources
-from provender.sources.workspace import checkpoint, concurrently
+from provender.toolkit.combine import sized_join, stack
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint, concurrently
 
 _VENDOR_KEYS = {
     "purchases": "vendor_number",

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import total
 from provender.functions.columns import all_present, first_match
 from provender.functions.text import non_blank
-from provender.operators.combine import LARGE_LOOKUP_SALTS, salted_join, sized_join, stack
-from provender.operators.ordered import running_totals
 from provender.operators.purchases import is_cost_line
 from provender.sources.schemas import SKU
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import LARGE_LOOKUP_SALTS, salted_join, sized_join, stack
+from provender.toolkit.ordered import running_totals
+from provender.toolkit.workspace import checkpoint
 
 # store_CITY_brand
 _INVENTORY_ID = r"\A[0-9]++_[^_]++_[0-9]++\z"

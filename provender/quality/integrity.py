@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.text import strip
-from provender.operators.combine import side_by_side
 from provender.operators.summary import MATCHED, SALES_ONLY
 from provender.quality.metrics import surplus_rows
 from provender.quality.reconciliation import (
@@ -18,6 +17,7 @@ from provender.quality.reconciliation import (
     totals_match,
 )
 from provender.sources.tables import Sources
+from provender.toolkit.combine import side_by_side
 
 _MONTHS_IN_A_YEAR = 12
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, or_zero, rounded, stable_total
-from provender.operators.combine import side_by_side
 from provender.operators.summary import MATCHED, PURCHASE_ONLY, SALES_ONLY
 from provender.quality.reconciliation import (
     raw_total,
@@ -17,6 +16,7 @@ from provender.quality.reconciliation import (
     totals_match,
 )
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import side_by_side
 
 # The keys of the metrics file, in the order in which its readers expect them.
 METRIC_NAMES = [

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import total, within_a_cent
 from provender.functions.text import strip
-from provender.operators.combine import stack
 from provender.operators.delivery import (
     DEFAULT_SLA_DAYS,
     first_deliveries,
@@ -15,6 +14,7 @@ from provender.operators.delivery import (
     order_lead_times,
 )
 from provender.operators.purchases import is_cost_line, is_spend_line, vendor_spend
+from provender.toolkit.combine import stack
 
 
 def compare_name_rules(purchases: DataFrame, names: DataFrame) -> DataFrame:

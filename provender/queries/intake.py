@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provender.plans.rebuild import rebuild_landed
 from provender.queries.job import job, output_folder, typed_job
-from provender.sources.filesystem import join
 from provender.sources.landed import Intake, clean_purchases, clean_sales
 from provender.sources.landing import read_landed_lines
-from provender.sources.workspace import save_table
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import save_table
 
 
 @job

@@ -9,7 +9,7 @@ from typing import ParamSpec
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.functions.amounts import as_doubles
-from provender.sources.workspace import new_folder
+from provender.toolkit.workspace import new_folder
 
 Arguments = ParamSpec("Arguments")
 

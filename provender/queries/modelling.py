@@ -11,9 +11,9 @@ from provender.models.late_delivery import backtest_deliveries
 from provender.models.seasonality import cluster_centres, cluster_profiles, seasonal_profiles
 from provender.plans.mart import Mart
 from provender.queries.job import job, output_folder
-from provender.sources.filesystem import join
 from provender.sources.tables import Sources
-from provender.sources.workspace import save_table
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import save_table
 
 
 @job

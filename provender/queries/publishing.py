@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from provender.operators.combine import stack
 from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.operators.sampling import DEFAULT_SAMPLE_ROWS
 from provender.plans.mart import Mart
@@ -15,7 +14,8 @@ from provender.queries.job import job, output_folder
 from provender.sources.csv_files import read_csv
 from provender.sources.schemas import AMOUNT_COLUMNS, SOURCE_SCHEMAS
 from provender.sources.tables import Sources
-from provender.sources.workspace import concurrently
+from provender.toolkit.combine import stack
+from provender.toolkit.workspace import concurrently
 
 
 @job

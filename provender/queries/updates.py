@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from provender.plans.incremental import MonthlySales, PriceList, PurchaseTotals
 from provender.queries.intake import ingest_purchases_csv, ingest_sales_csv
 from provender.queries.job import job, output_folder
-from provender.sources.filesystem import join
 from provender.sources.landing import read_landed_lines
 from provender.sources.tables import Sources
+from provender.toolkit.filesystem import join
 
 
 @job

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.operators import inventory
-from provender.operators.combine import side_by_side, stack
 from provender.operators.freight import freight_pools, with_freight
 from provender.operators.names import name_spellings, name_variants
 from provender.plans.mart import Mart
@@ -16,7 +15,8 @@ from provender.quality.report import report_rows
 from provender.queries.job import job, output_folder
 from provender.sources.schemas import AMOUNT_COLUMNS
 from provender.sources.tables import Sources
-from provender.sources.workspace import checkpoint, concurrently
+from provender.toolkit.combine import side_by_side, stack
+from provender.toolkit.workspace import checkpoint, concurrently
 
 
 @job

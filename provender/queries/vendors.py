@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provender.analyses import concentration, diversification, payables, reliability, sourcing
 from provender.operators.delivery import lead_time_statistics
+from provender.operators.invoices import order_sides
 from provender.plans.mart import Mart
 from provender.queries.job import job
 from provender.sources.tables import Sources
@@ -78,7 +79,7 @@ def otif_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 def on_time_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each vendor by the invoiced orders that came both on time and complete."""
     mart = Mart.in_folder(spark, data_dir)
-    sides = payables.order_sides(mart.sources.purchases, mart.sources.invoices)
+    sides = order_sides(mart.sources.purchases, mart.sources.invoices)
     return reliability.on_time_in_full(mart.orders, sides)
 
 

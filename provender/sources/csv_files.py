@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from provender.functions.columns import ColumnOrName
 from provender.sources.file_order import FILE, number_in_file_order, origin_columns
-from provender.sources.filesystem import FileSystem
+from provender.toolkit.filesystem import FileSystem
 
 # A file whose fields may hold line breaks is read by one task, so none is left to grow freely.
 DEFAULT_ROWS_PER_FILE = 1_000_000

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from provender.functions.parsing import parse_as
-from provender.operators.combine import stack
 from provender.sources.csv_files import csv_reader
 from provender.sources.file_order import (
     FILE,
@@ -21,7 +21,6 @@ from provender.sources.file_order import (
     number_in_file_order,
     origin_columns,
 )
-from provender.sources.filesystem import FileSystem, base_name
 from provender.sources.schemas import (
     SOURCE_SCHEMAS,
     TEXT,
@@ -31,11 +30,15 @@ from provender.sources.schemas import (
     header_keys,
     table_schema,
 )
-from provender.sources.workspace import stage
+from provender.toolkit.combine import stack
+from provender.toolkit.filesystem import FileSystem, base_name
+from provender.toolkit.workspace import stage
+
+log = logging.getLogger(__name__)
 
 SAMPLE_SUFFIX = "_sample"
 
-_EXPORT_NAME = re.compile(rf"([^.]+?)({SAMPLE_SUFFIX})?(\.csv(\.\w+)?)?")
+_EXPORT_NAME = re.compile(rf"([^.]+?)({SAMPLE_SUFFIX})?(\.csv(\.gz|\.bz2|\.deflate)?)?")
 
 Header = tuple[str, ...]
 
@@ -110,15 +113,20 @@ class CsvExport:
     def _scan(self, header: Header, schema: StructType, origin: Sequence[Column]) -> DataFrame:
         names = _distinct_names(header)
         reader = csv_reader(self._spark, table_schema(**dict.fromkeys(names, TEXT)))
-        lines = reader.options(**self._options).csv(self._files[header])
-
-        def text_of(column: str) -> Column:
-            position = _position(column, header)
+        files = self._files[header]
+        positions = {column: _position(column, header) for column in schema.names}
+        if absent := [name for name, at in positions.items() if at is None and name != "row_no"]:
+            log.warning(
+                "The header of %s lacks %s, which will be null", files[0], ", ".join(absent)
+            )
+
+        def text_at(position: int | None) -> Column:
             if position is None:
                 return F.lit(None).cast(TEXT)
             return F.col("`" + names[position].replace("`", "``") + "`")
 
-        return lines.select(*(text_of(name).alias(name) for name in schema.names), *origin)
+        columns = (text_at(position).alias(name) for name, position in positions.items())
+        return reader.options(**self._options).csv(files).select(*columns, *origin)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:

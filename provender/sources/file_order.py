@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provender.operators.combine import sized_join
-from provender.operators.ordered import running_totals
-from provender.sources.workspace import stage
+from provender.toolkit.combine import sized_join
+from provender.toolkit.ordered import running_totals
+from provender.toolkit.workspace import stage
 
 FILE = "_file"
 

@@ -16,7 +16,6 @@ from provender.functions.amounts import or_zero
 from provender.functions.columns import first_match
 from provender.functions.parsing import parse_as, split_fields, unquote, without_null_words
 from provender.functions.text import strip
-from provender.operators.combine import sized_join
 from provender.sources.schemas import (
     AMOUNT,
     BIGINT,
@@ -30,7 +29,8 @@ from provender.sources.schemas import (
     table_schema,
 )
 from provender.sources.tables import Sources
-from provender.sources.workspace import stage
+from provender.toolkit.combine import sized_join
+from provender.toolkit.workspace import stage
 
 LINE = ["file_id", "line_no"]
 

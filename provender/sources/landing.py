@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provender.operators.combine import sized_join
-from provender.operators.ordered import with_position
 from provender.sources.file_order import FILE, number_in_file_order, origin_columns
-from provender.sources.filesystem import FileSystem, join
 from provender.sources.schemas import LANDED_CSV_LINES, exported_name
+from provender.toolkit.combine import sized_join
+from provender.toolkit.filesystem import FileSystem, join
+from provender.toolkit.ordered import with_position
 
 _TABLE = "landed_csv_lines.parquet"
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from provender.sources.filesystem import FileSystem, base_name, join
 from provender.sources.schemas import BIGINT, FLAG, empty_table, table_schema
+from provender.toolkit.combine import sized_join
+from provender.toolkit.filesystem import FileSystem, base_name, join
 
 DEFAULT_COMPACT_AFTER = 20
 
@@ -163,7 +164,10 @@ class KeyedTable(SavedTable):
         commits = self._since_snapshot(before)
         versions = self._versions(commits)
         if keys_of is not None:
-            versions = versions.join(keys_of.select(*self._keys), self._keys, "left_semi")
+            keys = keys_of.select(*self._keys).distinct()
+            versions = sized_join(
+                versions, keys, self._keys, spread_by=["_commit"], how="left_semi"
+            )
         latest = self._latest(versions) if len(commits) > 1 else versions
         return latest.where(~F.col("_removed")).select(*self._schema.names)
 

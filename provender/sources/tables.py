@@ -8,9 +8,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.sources.exports import CsvExport, find_exports
-from provender.sources.filesystem import FileSystem, join
 from provender.sources.schemas import SOURCE_SCHEMAS
-from provender.sources.workspace import concurrently
+from provender.toolkit.filesystem import FileSystem, join
+from provender.toolkit.workspace import concurrently
 
 
 class MissingSourceError(FileNotFoundError):

@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provender.operators.combine import stack
-from provender.sources.filesystem import join
 from provender.sources.schemas import TEXT
+from provender.toolkit.combine import stack
+from provender.toolkit.filesystem import join
 
 
 class Warehouse:

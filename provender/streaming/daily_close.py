@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import total
 from provender.functions.columns import all_present
-from provender.operators.combine import sized_join, stack
-from provender.sources.filesystem import join
 from provender.sources.saved import AppendTable
 from provender.sources.schemas import BIGINT, DATE, STORE_SALES, TOTAL, table_schema
 from provender.streaming.job import UpsertJob
+from provender.toolkit.combine import sized_join, stack
+from provender.toolkit.filesystem import join
 
 _MEASURES = ("on_time_rows", "on_time_dollars", "late_rows", "late_dollars")
 
@@ -56,9 +56,8 @@ class DailyCloseStream(UpsertJob):
             F.count_if("late").alias("late_rows"),
             total("sales_dollars", where=F.col("late")).alias("late_dollars"),
         )
-        touched = rows.select(*self.keys).distinct()
         totals = (
-            stack(self._table.read(before=batch, keys_of=touched), added)
+            stack(self._table.read(before=batch, keys_of=rows), added)
             .groupBy(*self.keys)
             .agg(*(total(name).alias(name) for name in _MEASURES))
         )

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import total
-from provender.operators.combine import stack
-from provender.sources.filesystem import join
 from provender.sources.landed import (
     LINE,
     MISSING_HEADER,
@@ -21,8 +19,10 @@ from provender.sources.landed import (
 )
 from provender.sources.saved import AppendTable, ReplacedTable
 from provender.sources.schemas import LANDED_CSV_LINES
-from provender.sources.workspace import checkpoint
 from provender.streaming.job import StreamJob
+from provender.toolkit.combine import stack
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint
 
 
 class SalesIntakeStream(StreamJob):

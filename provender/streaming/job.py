@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from provender.sources.filesystem import join
 from provender.sources.saved import KeyedTable
-from provender.sources.workspace import checkpoint
+from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import checkpoint
 
 
 def read_inbox(

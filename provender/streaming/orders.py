@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provender.analyses.payables import order_sides
 from provender.functions.amounts import total
-from provender.operators.combine import stack
 from provender.operators.delivery import DEFAULT_SLA_DAYS, order_lead_times, with_on_time_rate
-from provender.sources.filesystem import join
+from provender.operators.invoices import order_sides
 from provender.sources.saved import KeyedTable
-from provender.sources.schemas import BIGINT, DOUBLE, INT, ORDER, TEXT, TOTAL, table_schema
+from provender.sources.schemas import BIGINT, DATE, DOUBLE, ORDER, TEXT, TOTAL, table_schema
 from provender.streaming.job import UpsertJob
+from provender.toolkit.combine import stack
+from provender.toolkit.workspace import checkpoint
+from provender.toolkit.filesystem import join
 
 
 class VendorOtifStream(UpsertJob):
@@ -20,8 +21,10 @@ class VendorOtifStream(UpsertJob):
 
     A later line can turn an order late, or make a negative one valid. So a changed order is taken
     out of its vendor's counts as it was and put back as it is, and no other order is counted again.
+    Spark's state would not tell how the order was before, so the orders are kept in a saved table.
     """
 
+    stateful = False
     keys = ("vendor_number",)
     schema = table_schema(
         vendor_number=BIGINT,
@@ -32,7 +35,7 @@ class VendorOtifStream(UpsertJob):
         vendor_reliability_tier=TEXT,
     )
 
-    _ORDERS = table_schema(vendor_number=BIGINT, po_number=BIGINT, lead_days=INT)
+    _ORDERS = table_schema(vendor_number=BIGINT, po_number=BIGINT, po_date=DATE, last_receipt=DATE)
 
     def __init__(self, spark: SparkSession, folder: str, sla_days: int = DEFAULT_SLA_DAYS):
         super().__init__(spark, folder)
@@ -43,22 +46,29 @@ class VendorOtifStream(UpsertJob):
         return self._table.read().where(F.col("total_pos") > 0)
 
     def _transform(self, purchases: DataFrame) -> DataFrame:
-        return order_lead_times(purchases).select(*self._ORDERS.names)
+        return purchases
 
     def _save(self, rows: DataFrame, batch: int) -> None:
+        arrived = checkpoint(order_lead_times(rows).select(*self._ORDERS.names))
+        known = checkpoint(self._orders.read(before=batch, keys_of=arrived))
+        revised = (
+            stack(known, arrived)
+            .groupBy(*ORDER)
+            .agg(F.min("po_date").alias("po_date"), F.max("last_receipt").alias("last_receipt"))
+        )
         counts = stack(
-            self._table.read(before=batch, keys_of=rows.select("vendor_number").distinct()),
-            self._counted(self._orders.read(before=batch, keys_of=rows), times=-1),
-            self._counted(rows, times=1),
+            self._table.read(before=batch, keys_of=arrived),
+            self._counted(known, times=-1),
+            self._counted(revised, times=1),
         )
         vendors = counts.groupBy("vendor_number").agg(
             *(total(name).alias(name) for name in ("total_pos", "on_time_pos", "negative_pos"))
         )
-        self._orders.upsert(rows, batch)
+        self._orders.upsert(revised, batch)
         self._table.upsert(with_on_time_rate(vendors), batch)
 
     def _counted(self, orders: DataFrame, times: int) -> DataFrame:
-        days = F.col("lead_days")
+        days = F.datediff("last_receipt", "po_date")
         return orders.select(
             "vendor_number",
             F.when(days >= 0, times).alias("total_pos"),

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from provender.functions.amounts import total
 from provender.functions.columns import all_present
 from provender.functions.dates import week_start
-from provender.operators.combine import stack
 from provender.operators.purchases import (
     PURCHASE_MEASURES,
     is_cost_line,
@@ -21,6 +20,7 @@ from provender.operators.skus import sku_totals
 from provender.operators.summary import SUMMARY_SCHEMA, with_profit_figures
 from provender.sources.schemas import BIGINT, DATE, SKU, TEXT, TOTAL, table_schema
 from provender.streaming.job import UpsertJob
+from provender.toolkit.combine import stack
 
 
 class MonthlySalesStream(UpsertJob):

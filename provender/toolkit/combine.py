@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provender.sources.workspace import checkpoint
+from provender.toolkit.workspace import checkpoint
 
 DEFAULT_SALTS = 16
 # A lookup that grows with the data gets few copies, and adaptive execution does the rest.

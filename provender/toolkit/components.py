@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provender.operators.combine import salted_join, stack
-from provender.sources.workspace import stage
+from provender.toolkit.combine import salted_join, stack
+from provender.toolkit.workspace import stage
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero
 from provender.functions.columns import ColumnOrName
-from provender.operators.combine import overall
-from provender.sources.workspace import checkpoint
+from provender.toolkit.combine import overall
+from provender.toolkit.workspace import checkpoint
 
 _SLICE = "_slice"
 _GROUP = "_group"

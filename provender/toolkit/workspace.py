@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from provender.sources.filesystem import FileSystem, join
+from provender.toolkit.filesystem import FileSystem, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

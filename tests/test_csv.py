@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from provender.sources.csv_files import read_csv, read_csv_in_order, write_csv
 from provender.sources.exports import CsvExport, find_exports
-from provender.sources.schemas import INVENTORY, PURCHASE_PRICES, PURCHASES
+from provender.sources.schemas import INVENTORY, PURCHASES, PURCHASE_PRICES
 from provender.sources.tables import MissingSourceError, Sources
-from provender.sources.workspace import save_table
+from provender.toolkit.workspace import save_table
 from tests.support import assert_rows, part_files, settings
 
 AWKWARD_TEXTS = [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from provender.analyses import sketches
+from provender.operators.prices import dedup_price_list
 from provender.operators.sampling import pick_vendors
 from provender.plans.vendor_sample import vendor_control_totals
 from provender.queries.publishing import consistent_vendor_sample
@@ -65,6 +66,14 @@ def test_price_quantiles(spark, any_dir):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+def test_price_quantiles_hold_their_rank_when_many_sketches_are_merged(spark, table):
+    sales = spark.range(300_000, numPartitions=60).selectExpr(
+        "1L AS brand", "CAST(id + 1 AS DECIMAL(18, 4)) AS sales_price"
+    )
+    row = sketches.price_quantiles(sales, dedup_price_list(table("purchase_prices", ""))).first()
+    assert row[2:5] == pytest.approx((15_000, 150_000, 285_000), abs=3_000)
+
+
 def assert_heavy_brands(found, sales):
     counts = sales.dropna(subset=["store", "brand"]).groupBy("store", "brand").count()
     stores = counts.groupBy("store").agg(F.sum("count").alias("lines"))
@@ -81,6 +90,7 @@ def test_heavy_brands(spark, any_dir):
     )
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_heavy_brands_among_more_brands_than_the_sketch_holds(spark):
     brand = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 251 = 1 THEN -2 ELSE id END AS brand"
     sales = spark.range(400_000, numPartitions=5).selectExpr("1L AS store", brand)

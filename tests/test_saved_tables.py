@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from provender.plans.load import load_warehouse
 from provender.plans.mart import Mart
 from provender.plans.outputs import OutputFolder
-from provender.sources import workspace
 from provender.sources.saved import AppendTable, KeyedTable, ReplacedTable
 from provender.sources.schemas import BIGINT, TEXT, table_schema
 from provender.sources.warehouse import Warehouse
+from provender.toolkit import workspace
 from tests.support import assert_rows
 
 SCHEMA = table_schema(key=BIGINT, value=TEXT)
@@ -55,7 +55,7 @@ def test_a_write_without_its_marker_is_never_read(spark, rows, tmp_path, monkeyp
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr("provender.sources.filesystem.FileSystem.touch", stop)
+        patch.setattr("provender.toolkit.filesystem.FileSystem.touch", stop)
         table.upsert(rows((1, "lost")), files=spark.range(1).toDF("file_id"))
     assert table.absorbed_files().isEmpty()
     table.upsert(rows((2, "new")))

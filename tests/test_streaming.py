@@ -12,12 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from provender.cli import main
 from provender.operators.summary import MATCHED, SALES_ONLY
-from provender.sources.filesystem import FileSystem
 from provender.streaming.daily_close import DailyCloseStream
 from provender.streaming.intake import SalesIntakeStream
 from provender.streaming.job import read_inbox
 from provender.streaming.orders import UnmatchedOrdersStream, VendorOtifStream
 from provender.streaming.sales import MonthlySalesStream, RollingDemandStream, SkuProfitStream
+from provender.toolkit.filesystem import FileSystem
 from tests.support import SCHEMAS, arrow_table, assert_rows, expected_rows, read_rows
 
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from provender.operators import combine, ordered
-from provender.operators.components import connected_components
+from provender.toolkit import combine, ordered
+from provender.toolkit.components import connected_components
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
