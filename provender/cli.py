@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.plans.findings import publish_findings
 from provender.plans.load import load_warehouse
 from provender.plans.outputs import OutputFolder
-from provender.plans.rebuild import STEPS, rebuild
+from provender.plans.rebuild import STEPS, MissingStepError, rebuild
 from provender.quality.integrity import integrity_checks
 from provender.queries import JOBS
 from provender.session import start_session
@@ -55,7 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("provender").setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (FileNotFoundError, FileExistsError, MissingStepError) as error:
+        print(f"provender: {error}", file=sys.stderr)
+        return 2
 
 
 def _rebuild(options: argparse.Namespace) -> None:

@@ -10,15 +10,17 @@ from provender.toolkit.ordered import with_position
 
 DEFAULT_SAMPLE_ROWS = 5_000
 
+# Every task of a top-k sends its own k rows to one last task, so fewer tasks each read more.
+_TOP_K_TASKS = 2_000
+
 
 def head_sample(rows: DataFrame, size: int = DEFAULT_SAMPLE_ROWS) -> DataFrame:
     """The first rows by ``row_no``, in that order.
 
-    The last wanted ``row_no`` is found from that column alone, with one candidate list per core
-    rather than per file. The scan for whole rows can then skip nearly every row group.
+    The last wanted ``row_no`` is found from that column alone. The scan for whole rows can then
+    skip nearly every row group.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = rows.select("row_no").coalesce(cores).orderBy("row_no").limit(size)
+    wanted = rows.select("row_no").coalesce(_TOP_K_TASKS).orderBy("row_no").limit(size)
     early = rows.where(F.col("row_no") <= overall(wanted, F.max("row_no")))
     return early.orderBy("row_no").limit(size)
 

@@ -17,6 +17,7 @@ from provender.quality.reconciliation import (
 )
 from provender.sources.schemas import SKU
 from provender.toolkit.combine import side_by_side
+from provender.toolkit.filesystem import FileSystem
 
 # The keys of the metrics file, in the order in which its readers expect them.
 METRIC_NAMES = [
@@ -98,6 +99,7 @@ def validation_figures(
 def write_metrics(figures: DataFrame, path: str) -> DataFrame:
     """Write the metrics as one JSON object, null values included, and read them back."""
     metrics = figures.select(*METRIC_NAMES)
+    FileSystem(figures.sparkSession).require_replaceable(path)
     metrics.write.json(path, mode="overwrite", ignoreNullFields=False)
     return figures.sparkSession.read.schema(metrics.schema).json(path, mode="FAILFAST")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from provender.sources.schemas import DOUBLE, FLAG, TEXT
+from provender.toolkit.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +80,7 @@ def write_report(figures: DataFrame, path: str) -> None:
         entries = [_line(figures, name, label) for name, label in labels.items()]
         warnings = [F.concat(F.lit("WARNING: "), _warning(name)) for name in labels]
         lines.append(F.concat_ws("\n   ", F.lit(f"{section_no}. {title}"), *entries, *warnings))
+    FileSystem(figures.sparkSession).require_replaceable(path)
     figures.select(F.concat_ws("\n\n", *lines)).write.mode("overwrite").text(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from provender.sources.schemas import TEXT
 from provender.toolkit.combine import stack
-from provender.toolkit.filesystem import join
+from provender.toolkit.filesystem import FileSystem, join
 
 
 class Warehouse:
@@ -21,11 +21,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark = spark
-        self._folder = folder
+        # The catalog would look for a relative path under its own default folder.
+        self._folder = FileSystem(spark).absolute(folder)
         self.database = _identifier(database)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :folder",
-            args={"folder": folder},
+            args={"folder": self._folder},
         )
 
     def table(self, name: str) -> DataFrame:

@@ -30,6 +30,11 @@ class FileSystem:
         store, location = self._locate(path)
         return store.exists(location)
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from the root."""
+        store, location = self._locate(path)
+        return store.makeQualified(location).toString()
+
     def children(self, folder: str) -> Iterator[str]:
         """A folder's entries in no set order, without those that Spark treats as hidden.
 

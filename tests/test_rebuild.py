@@ -110,6 +110,11 @@ def test_a_stopped_rebuild_publishes_nothing_and_resumes_where_it_stopped(
     assert resumed.finished_steps() == {}
 
 
+def test_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["rebuild", str(tmp_path / "nowhere"), str(tmp_path)]) == 2
+    assert "'purchases' was not found" in capsys.readouterr().err
+
+
 def test_check_command_fails_when_a_check_does(exports_dir, output_dir, capsys):
     assert main(["check", exports_dir, output_dir, "--multiline"]) == 1
     printed = capsys.readouterr().out

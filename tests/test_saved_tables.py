@@ -1,5 +1,6 @@
 """Saved tables and warehouse tables survive stops and repeats."""
 
+import os
 import uuid
 
 import pytest
@@ -70,7 +71,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "it's tables"))
+    return Warehouse(spark, f"test_{uuid.uuid4().hex}", os.path.relpath(tmp_path / "it's tables"))
 
 
 def test_loads_replace_rows_and_a_failed_one_keeps_them(spark, warehouse, tmp_path):
@@ -80,6 +81,7 @@ def test_loads_replace_rows_and_a_failed_one_keeps_them(spark, warehouse, tmp_pa
         export.write_text(content)
         assert load_warehouse(warehouse, str(tmp_path), str(tmp_path / "outputs")) == ["purchases"]
     assert_rows(spark.sql(count_sql), [(2, 4.0)])
+    assert len(list((tmp_path / "it's tables" / "purchases").iterdir())) == 2
 
     # A made-up export that was cut off in its last line.
     export.write_text("row_no,Brand,Dollars,Note\n" + "1,1,9,x\n" * 5_000 + "2,1")
