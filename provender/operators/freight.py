@@ -45,7 +45,6 @@ def with_freight(skus: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def allocate_freight(purchased: DataFrame, freight: DataFrame) -> DataFrame:
+def allocate_freight(purchased: DataFrame, pools: DataFrame) -> DataFrame:
     """Each purchased SKU's freight, with the figures it follows from."""
-    skus = purchased.select(*SKU, "total_purchase_dollars")
-    return with_freight(skus, freight_pools(purchased, freight))
+    return with_freight(purchased.select(*SKU, "total_purchase_dollars"), pools)

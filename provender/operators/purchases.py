@@ -82,9 +82,9 @@ def purchases_by_sku(purchases: DataFrame) -> DataFrame:
     )
 
 
-def unpriced_line_audit(purchases: DataFrame) -> DataFrame:
-    """One row: the number of lines without a price, those that lack keys included."""
-    return purchases.agg(F.count_if(~is_cost_line()).alias("zero_purchaseprice_rows_excluded"))
+def unpriced_line_count() -> Column:
+    """Aggregate: the number of lines without a price, whether or not they have keys."""
+    return F.count_if(~is_cost_line()).alias("zero_purchaseprice_rows_excluded")
 
 
 def vendor_spend(purchases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero, percent, ratio
 from provender.functions.columns import first_match
-from provender.operators.freight import freight_pools, with_freight
+from provender.operators.freight import with_freight
 from provender.operators.inventory import with_stock_turnover
 from provender.operators.prices import with_list_prices
 from provender.operators.sales import SALES_MEASURES
@@ -99,7 +99,7 @@ def vendor_summary(
     sold: DataFrame,
     names: DataFrame,
     price_list: DataFrame,
-    freight: DataFrame,
+    freight_pools: DataFrame,
     stock: DataFrame,
 ) -> DataFrame:
     """One row per SKU with the columns of ``SUMMARY_SCHEMA``, built from aggregates alone.
@@ -108,7 +108,6 @@ def vendor_summary(
     for names and freight.
     """
     skus = with_stock_turnover(listed_sku_profit(purchased, sold, price_list), stock)
-    vendors = freight_pools(purchased, freight).join(
-        names.select("vendor_number", "vendor_name"), "vendor_number", "full"
-    )
+    named = names.select("vendor_number", "vendor_name")
+    vendors = freight_pools.join(named, "vendor_number", "full")
     return with_freight(skus, vendors).select(*SUMMARY_SCHEMA.names)

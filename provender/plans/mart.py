@@ -21,7 +21,6 @@ from provender.operators import (
 from provender.quality import metrics, reconciliation
 from provender.sources.schemas import INVENTORY, empty_table
 from provender.sources.tables import Sources
-from provender.toolkit.combine import side_by_side
 from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import concurrently, save_table
 
@@ -106,9 +105,8 @@ class Mart:
     @cached_property
     def purchase_audit(self) -> DataFrame:
         """The number of unpriced purchase lines, and the raw purchase total."""
-        lines = self.sources.purchases
-        return side_by_side(
-            purchases.unpriced_line_audit(lines), reconciliation.raw_purchase_total(lines)
+        return self.sources.purchases.agg(
+            purchases.unpriced_line_count(), reconciliation.raw_purchase_total()
         )
 
     @cached_property
@@ -129,17 +127,22 @@ class Mart:
     @cached_property
     def sales_audit(self) -> DataFrame:
         """The raw sales total."""
-        return reconciliation.raw_sales_total(self.sources.sales)
+        return self.sources.sales.agg(reconciliation.raw_sales_total())
 
     @cached_property
     def freight_by_vendor(self) -> DataFrame:
         """Freight billed per vendor."""
         return freight.freight_by_vendor(self.sources.invoices)
 
+    @cached_property
+    def freight_pools(self) -> DataFrame:
+        """Per vendor, its freight and the purchase dollars that share it."""
+        return freight.freight_pools(self.purchase_totals, self.freight_by_vendor)
+
     @cached_property
     def freight_audit(self) -> DataFrame:
         """The raw freight total."""
-        return reconciliation.raw_freight_total(self.sources.invoices)
+        return self.sources.invoices.agg(reconciliation.raw_freight_total())
 
     @cached_property
     def average_inventory(self) -> DataFrame:
@@ -185,7 +188,7 @@ class Mart:
             self.sales_by_sku,
             self.vendor_name_map,
             self.price_list,
-            self.freight_by_vendor,
+            self.freight_pools,
             self.average_inventory,
         )
 

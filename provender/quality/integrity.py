@@ -32,10 +32,9 @@ def integrity_checks(sources: Sources, summary: DataFrame, monthly: DataFrame) -
     observations = side_by_side(
         summary.agg(*_summary_observations(), *summary_totals()),
         monthly.agg(F.count_distinct("year_month").alias("months")),
-        sources.purchases.agg(F.count_if(padded).alias("names_unpadded")),
-        raw_purchase_total(sources.purchases),
-        raw_sales_total(sources.sales),
-        raw_freight_total(sources.invoices),
+        sources.purchases.agg(F.count_if(padded).alias("names_unpadded"), raw_purchase_total()),
+        sources.sales.agg(raw_sales_total()),
+        sources.invoices.agg(raw_freight_total()),
     )
     months, differing = F.col("months"), F.col("turnover_differs")
     whole_year = months >= _MONTHS_IN_A_YEAR

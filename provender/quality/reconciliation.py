@@ -15,19 +15,19 @@ from provender.operators.purchases import is_spend_line
 MEASURES = ("purchases", "sales", "freight")
 
 
-def raw_purchase_total(purchases: DataFrame) -> DataFrame:
-    """One row: the dollars on all purchase lines with a positive price."""
-    return purchases.where(is_spend_line()).agg(total("dollars").alias("raw_purchases"))
+def raw_purchase_total() -> Column:
+    """Aggregate: the dollars on all purchase lines with a positive price."""
+    return total("dollars", where=is_spend_line()).alias("raw_purchases")
 
 
-def raw_sales_total(sales: DataFrame) -> DataFrame:
-    """One row: the dollars on all sale lines."""
-    return sales.agg(total("sales_dollars").alias("raw_sales"))
+def raw_sales_total() -> Column:
+    """Aggregate: the dollars on all sale lines."""
+    return total("sales_dollars").alias("raw_sales")
 
 
-def raw_freight_total(invoices: DataFrame) -> DataFrame:
-    """One row: the freight on all invoices."""
-    return invoices.agg(total("freight").alias("raw_freight"))
+def raw_freight_total() -> Column:
+    """Aggregate: the freight on all invoices."""
+    return total("freight").alias("raw_freight")
 
 
 def summary_totals() -> list[Column]:

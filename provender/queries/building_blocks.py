@@ -57,7 +57,7 @@ def freight_by_vendor(
 def freight_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each vendor's freight over its SKUs by purchase dollars."""
     mart = Mart.in_folder(spark, data_dir)
-    return freight.allocate_freight(mart.purchase_totals, mart.freight_by_vendor)
+    return freight.allocate_freight(mart.purchase_totals, mart.freight_pools)
 
 
 @job

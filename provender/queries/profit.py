@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provender.analyses import costing, dashboard, pricing, profitability
 from provender.operators.delivery import lead_time_statistics, on_time_rates
-from provender.operators.freight import freight_pools, with_freight
+from provender.operators.freight import with_freight
 from provender.operators.inventory import with_stock_turnover
 from provender.plans.mart import Mart
 from provender.queries.job import job
@@ -53,9 +53,8 @@ def portfolio_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard's vendor view of spend, profit, freight, unsold stock and deliveries."""
     mart = Mart.in_folder(spark, data_dir)
-    pools = freight_pools(mart.purchase_totals, mart.freight_by_vendor)
     return dashboard.vendor_scorecard(
-        with_freight(mart.named_sku_profit, pools),
+        with_freight(mart.named_sku_profit, mart.freight_pools),
         lead_time_statistics(mart.orders),
         on_time_rates(mart.orders),
     )

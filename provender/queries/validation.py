@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.operators import inventory
-from provender.operators.freight import freight_pools, with_freight
+from provender.operators.freight import with_freight
 from provender.operators.names import name_spellings, name_variants
 from provender.plans.mart import Mart
 from provender.plans.outputs import OutputFolder
@@ -42,11 +42,10 @@ def validation_report(
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the summary's purchase, sales and freight dollars with the sources' own."""
     mart = Mart.in_folder(spark, data_dir)
-    pools = freight_pools(mart.purchase_totals, mart.freight_by_vendor)
-    skus = with_freight(mart.sku_profit, pools)
+    skus = with_freight(mart.sku_profit, mart.freight_pools)
     totals = side_by_side(
         skus.agg(*reconciliation.summary_totals()),
-        reconciliation.raw_purchase_total(mart.sources.purchases),
+        mart.purchase_audit,
         mart.sales_audit,
         mart.freight_audit,
     )

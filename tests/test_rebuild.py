@@ -2,12 +2,13 @@
 
 import csv
 import json
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from provender.cli import main
+from provender.cli import STREAMS, main
 from provender.plans.findings import FINDINGS
 from provender.plans.outputs import OUTPUTS, OutputFolder
 from provender.plans.rebuild import STEPS, MissingStepError, Rebuild, rebuild
@@ -144,6 +145,11 @@ def test_load_command_answers_sql(spark, exports_dir, output_dir, capsys):
     assert "vendor_summary" in printed and "900|" in printed
 
 
+def test_every_job_and_stream_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in (*JOBS, *STREAMS) if f"| `{name}` |" not in catalogue] == []
+
+
 def test_list_and_run_commands(spark, untidy_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in file
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", os.path.relpath(tmp_path / "it's tables"))

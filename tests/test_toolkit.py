@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from provender.toolkit import combine, ordered
 from provender.toolkit.components import connected_components
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -80,6 +80,24 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, skewed):
     assert tasks.agg(F.max("count")).first()[0] < joined.count() / 2
 
 
+def test_adaptive_execution_can_split_what_salting_leaves_too_large(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    counts = rows.groupBy("key").count()
+    tiny_limits = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, tiny_limits):
+        joined = combine.salted_join(rows, counts, ["key"], ["id"], "inner", salts=2)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(
+            F.count("*"), F.max("id"), F.max("count")
+        )
+        assert max(task[1] for task in tasks.collect()) < 15_000
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         combine.salted_join(skewed, skewed, ["key"], ["place"], "full")
