@@ -11,10 +11,12 @@ from provender.functions.dates import month_label, month_start
 from provender.operators.purchases import is_spend_line
 from provender.operators.sales import demand
 from provender.sources.schemas import PLACEMENT, TOTAL
-from provender.toolkit.combine import LARGE_LOOKUP_SALTS, salted_join, sized_join, stack
+from provender.toolkit.combine import sized_join, stack
 from provender.toolkit.ordered import running_totals, so_far
 from provender.toolkit.workspace import checkpoint
 
+RECEIPTS_PER_BLOCK = 1_000
+
 _MONTH = [*PLACEMENT, "month"]
 _FIFO_UNITS = ["units_sold", "opening_units", "costed_units", "uncovered_units"]
 
@@ -103,7 +105,11 @@ def _months_on_axis(lines: DataFrame, receipts: DataFrame, opening: DataFrame) -
     supply = (
         stack(receipts, opening)
         .groupBy(*PLACEMENT)
-        .agg(total("opening").alias("opening"), total("quantity").alias("purchased"))
+        .agg(
+            total("opening").alias("opening"),
+            total("quantity").alias("purchased"),
+            F.count("quantity").alias("receipts"),
+        )
     )
     sold_so_far = F.sum("units_sold").over(so_far(Window.partitionBy(*PLACEMENT).orderBy("month")))
     start, end, units = F.col("start"), F.col("end"), F.col("units_sold")
@@ -127,21 +133,29 @@ def _months_on_axis(lines: DataFrame, receipts: DataFrame, opening: DataFrame) -
 
 
 def _cost_of_months(months: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The cost of each receipt's units, by the month in which they were sold."""
+    """The cost of each receipt's units, by the month in which they were sold.
+
+    A store's receipts of a brand are cut into blocks, and each block meets the stretches on its
+    own. A join group is then one block and one row per calendar month, however busy the store.
+    """
     layers = running_totals(
-        receipts, ["receiving_date", "row_no"], {"layer_end": "quantity"}, within=PLACEMENT
-    )
-    stretches = months.where(F.col("costed_units") > 0).select(*_MONTH, "start", "end")
+        receipts,
+        order_by=["receiving_date", "row_no"],
+        amounts={"layer_end": "quantity", "layer_no": F.lit(1)},
+        within=PLACEMENT,
+    ).withColumn("block", F.ceil(F.col("layer_no") / RECEIPTS_PER_BLOCK))
+    blocks = F.sequence(F.lit(1), F.ceil(F.col("receipts") / RECEIPTS_PER_BLOCK))
+    stretches = months.where(F.col("costed_units") > 0).withColumn("block", F.explode(blocks))
+
     layer_end = F.col("layer_end")
     layer_start = layer_end - F.col("quantity")
     units = _overlap(layer_start, layer_end, F.col("start"), F.col("end"))
-    overlaps = (layer_start < F.col("end")) & (layer_end > F.col("start"))
-    # A receipt meets at most one stretch per calendar month, however much its store sells.
-    drawn = salted_join(
-        layers, stretches, PLACEMENT, ["row_no"], "inner", LARGE_LOOKUP_SALTS, overlaps
-    )
     cost = units.cast("double") * F.col("purchase_price")
-    return drawn.select("brand", "month", cost.alias("cost_of_sales"))
+    return (
+        layers.join(stretches, [*PLACEMENT, "block"])
+        .where((layer_start < F.col("end")) & (layer_end > F.col("start")))
+        .select("brand", "month", cost.alias("cost_of_sales"))
+    )
 
 
 def _revenue_of_months(months: DataFrame, lines: DataFrame) -> DataFrame:

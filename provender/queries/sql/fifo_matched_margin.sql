@@ -2,13 +2,15 @@ WITH supply AS (
     SELECT *, sum(units) OVER (
         PARTITION BY store, brand ORDER BY day NULLS FIRST, row_no) AS supplied
     FROM (
-        SELECT store, brand, receiving_date AS day, row_no, quantity AS units, purchase_price AS price
+        SELECT store, brand, receiving_date AS day, row_no, quantity AS units,
+               purchase_price AS price
         FROM purchases WHERE quantity > 0 AND purchase_price > 0 AND receiving_date IS NOT NULL
         UNION ALL
         SELECT store, brand, NULL, row_no, on_hand, NULL FROM begin_inventory WHERE on_hand > 0
     )
 ), demand AS (
-    SELECT *, sum(sales_quantity) OVER (PARTITION BY store, brand ORDER BY sales_date, row_no) AS sold
+    SELECT *, sum(sales_quantity) OVER (PARTITION BY store, brand ORDER BY sales_date, row_no)
+               AS sold
     FROM store_sales
     WHERE store IS NOT NULL AND brand IS NOT NULL AND sales_date IS NOT NULL AND sales_quantity > 0
 ), draws AS (
@@ -22,7 +24,8 @@ WITH supply AS (
            sum(drawn) FILTER (price IS NOT NULL) AS costed, sum(drawn::DOUBLE * price) AS cost
     FROM draws GROUP BY row_no
 )
-SELECT brand, strftime(sales_date, '%Y-%m') AS year_month, sum(sales_quantity)::DOUBLE AS units_sold,
+SELECT brand, strftime(sales_date, '%Y-%m') AS year_month,
+       sum(sales_quantity)::DOUBLE AS units_sold,
        coalesce(sum(opening), 0)::DOUBLE AS opening_units,
        coalesce(sum(costed), 0)::DOUBLE AS costed_units,
        sum(sales_quantity - coalesce(covered, 0))::DOUBLE AS uncovered_units,

@@ -5,12 +5,14 @@ WITH ids AS (
     UNION ALL SELECT 'end_inventory', store, brand, inventory_id FROM end_inventory
 ), judged AS (
     SELECT *, regexp_full_match(inventory_id, '[0-9]+_[^_]+_[0-9]+') AS formed,
-           coalesce(starts_with(inventory_id, store || '_') AND ends_with(inventory_id, '_' || brand),
+           coalesce(starts_with(inventory_id, store || '_')
+               AND ends_with(inventory_id, '_' || brand),
                     false) AS agrees
     FROM ids
 )
 SELECT source_name, store, count(*) FILTER (formed AND agrees) AS valid_rows,
-       count(*) FILTER (formed IS NULL) AS missing_rows, count(*) FILTER (NOT formed) AS malformed_rows,
+       count(*) FILTER (formed IS NULL) AS missing_rows,
+       count(*) FILTER (NOT formed) AS malformed_rows,
        count(*) FILTER (formed AND NOT agrees) AS mismatched_rows
 FROM judged
 GROUP BY source_name, store

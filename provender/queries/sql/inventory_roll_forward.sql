@@ -14,5 +14,6 @@ WITH entries(store, brand, kind, units) AS (
 )
 SELECT store, brand, opening::DOUBLE AS opening_units, received::DOUBLE AS received_units,
        sold::DOUBLE AS sold_units, (opening + received - sold)::DOUBLE AS expected_units,
-       closing::DOUBLE AS closing_units, (opening + received - sold - closing)::DOUBLE AS missing_units
+       closing::DOUBLE AS closing_units,
+       (opening + received - sold - closing)::DOUBLE AS missing_units
 FROM totals

@@ -15,6 +15,7 @@ WITH days AS (
     GROUP BY vendor_number, brand, period, price
 )
 SELECT vendor_number, brand, valid_from, lead(valid_from) OVER in_turn - 1 AS valid_to,
-       price::DOUBLE AS purchase_price, (lag(price) OVER in_turn)::DOUBLE AS previous_price, order_days
+       price::DOUBLE AS purchase_price, (lag(price) OVER in_turn)::DOUBLE AS previous_price,
+       order_days
 FROM periods
 WINDOW in_turn AS (PARTITION BY vendor_number, brand ORDER BY valid_from)

@@ -7,4 +7,5 @@ WITH quarters AS (
 )
 SELECT sales_year, sales_quarter, dollars::DOUBLE AS quarterly_sales,
        CASE WHEN base > 0 THEN 100 * (dollars - base)::DOUBLE / base END AS uplift_pct
-FROM (SELECT *, arg_min(dollars, sales_quarter) OVER (PARTITION BY sales_year) AS base FROM quarters)
+FROM (SELECT *, arg_min(dollars, sales_quarter) OVER (PARTITION BY sales_year) AS base
+      FROM quarters)

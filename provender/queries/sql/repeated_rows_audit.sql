@@ -15,7 +15,8 @@ WITH contents AS (
     UNION ALL
     SELECT 'vendor_invoice', row_no, dollars,
            min(row_no) OVER (
-               PARTITION BY vendor_number, vendor_name, po_number, quantity, dollars, freight, approval)
+               PARTITION BY vendor_number, vendor_name, po_number, quantity, dollars, freight,
+               approval)
     FROM vendor_invoice
 )
 SELECT source_name, row_no, first_row_no,

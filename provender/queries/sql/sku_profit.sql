@@ -6,7 +6,8 @@ SELECT vendor_number, brand, p.cost IS NOT NULL AS bought,
        coalesce(s.units, 0) AS units_out, coalesce(s.revenue, 0) AS earned,
        coalesce(s.prices, 0) AS price_sum, coalesce(s.tax, 0) AS excise,
        CASE WHEN bought THEN earned - spent END AS profit,
-       CASE WHEN earned > 0 THEN (profit * 1000000)::DOUBLE / (earned * 10000)::DOUBLE END AS margin,
+       CASE WHEN earned > 0 THEN (profit * 1000000)::DOUBLE / (earned * 10000)::DOUBLE END
+           AS margin,
        CASE WHEN units_in > 0
             THEN (units_out * 10000)::DOUBLE / (units_in * 10000)::DOUBLE END AS sell_through,
        coalesce(greatest(units_in - units_out, 0)::DOUBLE * unit_price, 0) AS unsold,

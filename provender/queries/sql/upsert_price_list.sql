@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT file_id, line_no, max(whole) FILTER (name = 'brand') AS brand,
            max(words) FILTER (name = 'description') AS description,
-           max(amount) FILTER (name = 'price') AS price, max(amount) FILTER (name = 'volume') AS volume
+           max(amount) FILTER (name = 'price') AS price,
+           max(amount) FILTER (name = 'volume') AS volume
     FROM landed_fields WHERE source_name = 'purchase_prices' GROUP BY file_id, line_no
 ), updates AS (
     FROM lines WHERE brand IS NOT NULL AND price IS NOT NULL

@@ -9,7 +9,8 @@ WITH RECURSIVE aliases AS (
     SELECT reach.vendor_number, b.vendor_number
     FROM reach JOIN aliases a ON a.vendor_number = reached JOIN aliases b ON b.name = a.name
 ), spend AS (
-    SELECT vendor_number, sum(dollars) AS dollars FROM purchases WHERE purchase_price > 0 GROUP BY ALL
+    SELECT vendor_number, sum(dollars) AS dollars FROM purchases WHERE purchase_price > 0
+    GROUP BY ALL
 )
 SELECT vendor_number, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
        coalesce(sum(dollars) OVER (PARTITION BY group_id), 0)::DOUBLE AS group_spend

@@ -9,8 +9,9 @@ import pytest
 from provender.analyses import concentration, costing
 from provender.functions.text import WHITE_SPACE
 from provender.quality.audits import repeated_rows
-from provender.queries.profit import moving_average_cost
+from provender.queries.profit import fifo_matched_margin, moving_average_cost
 from provender.queries.validation import description_conflicts
+from provender.toolkit import combine
 from tests.support import assert_rows, expected_rows, read_rows
 
 
@@ -62,6 +63,14 @@ def test_one_sale_can_span_opening_stock_two_receipts_and_a_shortfall(table):
     )
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_fifo_is_the_same_when_every_group_counts_as_large(spark, untidy_dir, monkeypatch):
+    monkeypatch.setattr(costing, "RECEIPTS_PER_BLOCK", 3)
+    monkeypatch.setattr(combine, "BROADCAST_ROWS", 0)
+    expected = expected_rows(untidy_dir, "fifo_matched_margin")
+    assert_rows(fifo_matched_margin(spark, untidy_dir), expected)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_copies_are_numbered_across_tasks_and_equal_hashes_are_not_copies(table):
     # Spark's hash skips nulls, so the last two rows share a hash without being the same.

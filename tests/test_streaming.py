@@ -36,9 +36,10 @@ class Harness:
 
     def deliver(self, name, rows):
         serial = next(self._serials)
-        file = self._folder / name / f"{serial}.parquet"
+        file = self._folder / f"{serial}.parquet"
         pq.write_table(arrow_table(name, rows), file)
         os.utime(file, (serial, serial))
+        file.rename(self._folder / name / file.name)
 
     def run(self):
         inboxes = (
@@ -184,6 +185,19 @@ def test_csv_intake(harness, untidy_dir):
     assert_rows(stream.job.held().select("file_id").distinct(), [(20,)])
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, harness, tmp_path):
+    stream = harness(MonthlySalesStream, "store_sales")
+    inbox = read_inbox(spark, str(tmp_path / "store_sales"), SCHEMAS["store_sales"])
+    query = stream.job.start(inbox, every="100 milliseconds")
+    try:
+        for delivered in (1, 2):
+            stream.deliver("store_sales", [dict(vendor_no=1, brand=2, sales_date="2024-05-06")])
+            query.processAllAvailable()
+            assert_rows(stream.job.result().select("sale_rows"), [(delivered,)])
+    finally:
+        query.stop()
+
+
 def test_stream_command(harness, tmp_path, capsys):
     stream = harness(MonthlySalesStream, "store_sales")
     stream.deliver("store_sales", [dict(vendor_no=1, brand=2, sales_date="2024-05-06")])
