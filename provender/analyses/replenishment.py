@@ -1,20 +1,26 @@
-"""When to order, and how much stock to hold against uneven demand and late deliveries."""
+"""When to order, how much stock to hold, and what to move between stores instead."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import percent, quotient, total
+from provender.functions.columns import all_present
+from provender.functions.dates import DEFAULT_YEAR
 from provender.functions.statistics import zero_filled_covariance
 from provender.operators.sales import demand, monthly_sales, sales_totals, sku_sales
-from provender.sources.schemas import SKU
-from provender.toolkit.combine import overall, salted_join
+from provender.sources.schemas import PLACEMENT, SKU
+from provender.toolkit.combine import overall, salted_join, stack
+from provender.toolkit.ordered import so_far
 
 # Standard deviations of cover, for about a 95% chance of not running out before a delivery.
 DEFAULT_SAFETY_FACTOR = 1.65
 
 _BUFFER_ORDER_DAY = 15
+_RECENT_WEEKS = 13
 
 
 def peak_order_calendar(sales: DataFrame, lead_times: DataFrame, top: int = 20) -> DataFrame:
@@ -77,3 +83,55 @@ def buffer_stock(
         buffer.alias("buffer_units"),
         (lead * daily + buffer).alias("reorder_point"),
     )
+
+
+def store_transfer_plan(
+    sales: DataFrame,
+    closing: DataFrame,
+    fill_weeks: int = 2,
+    keep_weeks: int = 8,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Whole units to move between stores at the end of the year, before any more are ordered.
+
+    At its recent pace of sale, a store needs enough for ``fill_weeks`` and can spare what exceeds
+    ``keep_weeks``. A brand's needs and its spare units are each laid end to end, largest first.
+    Wherever either changes store a transfer ends, so there are fewer transfers than stores.
+    """
+    if keep_weeks < fill_weeks:
+        raise ValueError("A store must keep at least as much as it would be filled up to")
+    need = F.ceil(F.col("recent_units") * fill_weeks / _RECENT_WEEKS) - F.col("stock")
+    spare = F.col("stock") - F.ceil(F.col("recent_units") * keep_weeks / _RECENT_WEEKS)
+    queue = Window.partitionBy("brand", "gives").orderBy(F.desc("units"), "store")
+    ends = (
+        _stock_and_pace(sales, closing, date(year, 12, 31))
+        .withColumns({"gives": spare > 0, "units": F.greatest(need, spare).cast("long")})
+        .where(F.col("units") > 0)
+        .withColumn("end", F.sum("units").over(so_far(queue)))
+    )
+
+    from_last = Window.partitionBy("brand").orderBy(F.desc("end"))
+
+    def store_at_this_point(side: Column) -> Column:
+        return F.last(F.when(side, F.col("store")), ignorenulls=True).over(from_last)
+
+    return ends.select(
+        "brand",
+        store_at_this_point(F.col("gives")).alias("from_store"),
+        store_at_this_point(~F.col("gives")).alias("to_store"),
+        (F.col("end") - F.lead("end", default=0).over(from_last)).alias("units"),
+    ).where(all_present("from_store", "to_store") & (F.col("units") > 0))
+
+
+def _stock_and_pace(sales: DataFrame, closing: DataFrame, last_day: date) -> DataFrame:
+    first_day = last_day - timedelta(weeks=_RECENT_WEEKS, days=-1)
+    recent = demand(sales).where(F.col("sales_date").between(first_day, last_day))
+    return (
+        stack(recent.select(*PLACEMENT, "sales_quantity"), closing.select(*PLACEMENT, "on_hand"))
+        .where(all_present(*PLACEMENT))
+        .groupBy(*PLACEMENT)
+        .agg(
+            F.greatest(F.floor(total("on_hand")), F.lit(0)).alias("stock"),
+            total("sales_quantity").alias("recent_units"),
+        )
+    )

@@ -34,6 +34,11 @@ class IncrementalTable:
         """Whether the history has been saved."""
         return self._table.exists()
 
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """Those landed lines, raw or typed, whose file the table has not recorded as taken."""
+        seen = self._table.absorbed_files()
+        return sized_join(lines, seen, ["file_id"], spread_by=["line_no"], how="left_anti")
+
     def _require_new(self) -> None:
         if self.is_started():
             raise FileExistsError("The table has been started already; start a new one elsewhere")
@@ -73,7 +78,7 @@ class PurchaseTotals(IncrementalTable):
 
     def merge(self, landed_purchases: DataFrame) -> None:
         """Add typed landed lines. Only the SKUs that they touch are written again."""
-        lines = _from_new_files(landed_purchases, self._table)
+        lines = self.unseen(landed_purchases)
         added = checkpoint(
             described_sku_totals(
                 purchase_measures(lines.withColumn("row_no", arrival_order())), PURCHASE_MEASURES
@@ -184,7 +189,7 @@ class MonthlySales(IncrementalTable):
 
     def restate(self, landed_sales: DataFrame) -> list[str]:
         """Add typed landed lines, and list the months that were written again."""
-        lines = _from_new_files(landed_sales, self._table)
+        lines = self.unseen(landed_sales)
         added = checkpoint(monthly_sales(lines).withColumnRenamed("sale_rows", "landed_rows"))
         months = sorted(row.year_month for row in added.select("year_month").distinct().collect())
         if months:
@@ -203,8 +208,3 @@ class MonthlySales(IncrementalTable):
     def month_folders(self) -> dict[str, str]:
         """Where each month's files are now."""
         return self._table.partitions()
-
-
-def _from_new_files(lines: DataFrame, table: SavedTable) -> DataFrame:
-    seen = table.absorbed_files()
-    return sized_join(lines, seen, ["file_id"], spread_by=["line_no"], how="left_anti")

@@ -88,7 +88,10 @@ STEPS = {
 }
 
 _FINAL_STEP = "finalize"
+
+# Entries in the log of steps that save nothing, but outdate what earlier runs finished.
 _FRESH_START = "start"
+_PUBLISHING = "publishing"
 
 
 class MissingStepError(RuntimeError):
@@ -120,8 +123,7 @@ class Rebuild:
     def run(self) -> None:
         """Run all steps, whatever earlier runs have saved."""
         run = self._next_run()
-        with self._log.commit(run, _FRESH_START):
-            log.info("Starting rebuild run %d", run)
+        self._log.note(run, _FRESH_START)
         self._run_steps(run, list(STEPS))
 
     def resume(self) -> None:
@@ -165,13 +167,14 @@ class Rebuild:
                 if name not in names:
                     mart.restore(step.tables, self._folder_of(name))
         for name in names:
-            log.info("Running step %s", name)
+            log.info("Run %d, step %s", run, name)
             step = STEPS[name]
             self._sources.available(step.reads)
             with self._log.commit(run, name) as folder:
                 for wave in step.waves:
                     mart.save(wave, folder)
                 if name == _FINAL_STEP:
+                    self._log.note(run, _PUBLISHING)
                     self._publish(mart)
 
     def _publish(self, mart: Mart) -> None:
@@ -191,7 +194,7 @@ class Rebuild:
         return 1 + max((commit.number for commit in self._log.commits()), default=0)
 
     def _finished(self) -> dict[str, Commit]:
-        """Each step's latest commit, unless a fresh start or a newer input has outdated it."""
+        """Each step's latest commit. A fresh start outdates all, and any later run the last."""
         latest = {commit.kind: commit for commit in self._log.commits()}
         started = latest[_FRESH_START].number if _FRESH_START in latest else 0
         newest = max((commit.number for commit in latest.values()), default=0)

@@ -79,3 +79,10 @@ def peak_order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan next year's order dates for the 20 best-selling SKUs."""
     mart = Mart.in_folder(spark, data_dir)
     return replenishment.peak_order_calendar(mart.sources.sales, lead_time_statistics(mart.orders))
+
+
+@job
+def store_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move each brand's spare units to the stores that are running out of it."""
+    sources = Sources.in_folder(spark, data_dir)
+    return replenishment.store_transfer_plan(sources.sales, sources.closing_stock)

@@ -1,7 +1,7 @@
 """Jobs that bring a saved table up to date with the landed files.
 
 The first run into an ``output_dir`` starts the table from the full source. Later runs read only
-landed lines.
+landed lines. ``csv_intake_audit`` accounts for the lines that are rejected on the way.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.plans.incremental import MonthlySales, PriceList, PurchaseTotals
-from provender.queries.intake import ingest_purchases_csv, ingest_sales_csv
 from provender.queries.job import job, output_folder
+from provender.sources.landed import Intake, clean_purchases, clean_sales
 from provender.sources.landing import read_landed_lines
 from provender.sources.tables import Sources
 from provender.toolkit.filesystem import join
+from provender.toolkit.workspace import stage
 
 
 @job
@@ -21,11 +22,11 @@ def update_purchase_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed purchase files into the running totals per SKU."""
-    folder = output_folder(spark, output_dir)
-    totals = PurchaseTotals(spark, join(folder, "running_purchase_totals"))
+    totals = PurchaseTotals(spark, join(output_folder(spark, output_dir), "running_purchases"))
     if not totals.is_started():
         totals.start(Sources.in_folder(spark, data_dir).purchases)
-    totals.merge(ingest_purchases_csv(spark, data_dir, folder))
+    intake = Intake.of_table(totals.unseen(read_landed_lines(spark, data_dir)), "purchases")
+    totals.merge(stage(clean_purchases(intake.accepted()), "landed-purchases"))
     return totals.read()
 
 
@@ -46,9 +47,9 @@ def update_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the landed sales to the monthly table, restating only the months that they touch."""
-    folder = output_folder(spark, output_dir)
-    months = MonthlySales(spark, join(folder, "running_monthly_sales"))
+    months = MonthlySales(spark, join(output_folder(spark, output_dir), "running_monthly_sales"))
     if not months.is_started():
         months.start(Sources.in_folder(spark, data_dir).sales)
-    months.restate(ingest_sales_csv(spark, data_dir, folder))
+    intake = Intake.of_table(months.unseen(read_landed_lines(spark, data_dir)), "store_sales")
+    months.restate(stage(clean_sales(intake.accepted()), "landed-sales"))
     return months.read()

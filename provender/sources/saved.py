@@ -58,6 +58,11 @@ class CommitLog:
         yield join(self._folder, "data", name)
         self._files.touch(join(self._folder, "commits", name))
 
+    def note(self, number: int, kind: str) -> None:
+        """Record that something happened, as a commit without data."""
+        with self.commit(number, kind):
+            pass
+
 
 class SavedTable:
     """What all saved tables share.

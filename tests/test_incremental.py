@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from provender.plans.incremental import MonthlySales, PriceList, PurchaseTotals
+from provender.queries import JOBS
 from provender.sources.landed import Intake, clean_purchases, clean_sales
-from tests.support import assert_rows
+from tests.support import assert_rows, expected_rows, read_rows, write_tables
 
 
 @pytest.fixture
@@ -48,6 +49,17 @@ def test_merged_purchases_equal_totals_over_all_lines(spark, table, landed_file,
         totals.start(history)
 
 
+@pytest.mark.parametrize("name", ["update_purchase_totals", "update_monthly_sales"])
+def test_a_later_run_needs_only_the_landed_lines(spark, untidy_dir, tmp_path, name):
+    landed = read_rows(untidy_dir, "landed_csv_lines")
+    history = {table: read_rows(untidy_dir, table) for table in ("purchases", "store_sales")}
+    early = [line for line in landed if line["file_id"] < 9]
+    first = write_tables(tmp_path / "first", {**history, "landed_csv_lines": early})
+    second = write_tables(tmp_path / "second", {"landed_csv_lines": landed})
+    JOBS[name](spark, first, str(tmp_path))
+    assert_rows(JOBS[name](spark, second, str(tmp_path)), expected_rows(untidy_dir, name))
+
+
 def test_the_latest_price_line_wins_whenever_it_is_applied(spark, table, landed_file, tmp_path):
     prices = PriceList(spark, str(tmp_path))
     prices.start(

@@ -104,6 +104,14 @@ def test_a_stopped_rebuild_publishes_nothing_and_resumes_where_it_stopped(
     for name in OUTPUTS:
         assert_rows(resumed.outputs.read(name), expected_rows(untidy_dir, name))
 
+    (tmp_path / "vendor_otif" / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        resumed.run_step("finalize")
+    assert "finalize" not in resumed.finished_steps()
+
+    (tmp_path / "vendor_otif" / "notes.txt").unlink()
+    resumed.resume()
+    assert resumed.finished_steps()["finalize"] == 4
     resumed.run_step("freight")
     assert "finalize" not in resumed.finished_steps()
     with pytest.raises(FileNotFoundError, match="purchases"):
