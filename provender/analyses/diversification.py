@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from provender.toolkit.combine import salted_join, side_by_side, stack
 from provender.toolkit.ordered import running_totals
 from provender.toolkit.workspace import stage
 
+log = logging.getLogger(__name__)
+
 SHIFT = "shift_to_existing_vendor"
 QUALIFY = "qualify_new_source"
 NO_SHIFT = "no_shift"
@@ -105,6 +108,8 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
 
     each_source = F.array_repeat(F.col("new_dollars") / F.col("new_sources"), F.col("new_sources"))
     after = Leaders.of(_rebooked(skus, plan), top, plan.select(F.explode(each_source)))
+    if (after.share_pct or 0) >= target_pct:
+        log.warning("The plan misses its target: spend without a brand or quantity cannot be moved")
     if plan.isEmpty():
         plan = stack(plan, purchases.sparkSession.range(1).select(F.lit(NO_SHIFT).alias("action")))
     return plan.select(

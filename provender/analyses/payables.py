@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import ratio, stable_total, total, within_a_cent
+from provender.functions.amounts import ratio, total, within_a_cent
 from provender.functions.columns import all_present, first_match
 from provender.functions.dates import DEFAULT_YEAR
 from provender.operators.invoices import order_sides
@@ -68,7 +68,7 @@ def vendor_cash_cycle(
         (F.col("dollars") * F.datediff("pay_date", "invoice_date")).alias("dollar_days"),
     )
     bought = purchased.select("vendor_number", "total_purchase_dollars")
-    spend, stock = F.sum("total_purchase_dollars"), stable_total("allocated_value")
+    spend, stock = F.sum("total_purchase_dollars"), total("allocated_value")
     return (
         stack(bought, allocation.select("vendor_number", "allocated_value"), paid)
         .groupBy("vendor_number")

@@ -166,12 +166,12 @@ class Rebuild:
             for name, step in STEPS.items():
                 if name not in names:
                     mart.restore(step.tables, self._folder_of(name))
+        # Opening the sources together parses their files side by side.
+        self._sources.available({source for name in names for source in STEPS[name].reads})
         for name in names:
             log.info("Run %d, step %s", run, name)
-            step = STEPS[name]
-            self._sources.available(step.reads)
             with self._log.commit(run, name) as folder:
-                for wave in step.waves:
+                for wave in STEPS[name].waves:
                     mart.save(wave, folder)
                 if name == _FINAL_STEP:
                     self._log.note(run, _PUBLISHING)
@@ -238,8 +238,6 @@ def rebuild(
 def rebuild_landed(landed: DataFrame, output_dir: str, sla_days: int = DEFAULT_SLA_DAYS) -> Rebuild:
     """Rebuild from landed lines alone, saving the rejected ones in ``<output_dir>/quarantine``."""
     save_table(Intake.of_all(landed).rejected(), join(output_dir, "quarantine"))
-    sources = landed_sources(landed)
-    sources.available()
-    job = Rebuild(sources, output_dir, sla_days, sample_rows=0)
+    job = Rebuild(landed_sources(landed), output_dir, sla_days, sample_rows=0)
     job.run()
     return job

@@ -55,6 +55,13 @@ def test_a_sole_vendor_needs_many_new_sources(table):
     assert top_ten_share_after(plan, [row.asDict() for row in purchases.collect()]) < 55
 
 
+def test_a_plan_that_cannot_move_enough_says_so(table, caplog):
+    purchases = table("purchases", "vendor_number brand purchase_price dollars", (1, None, 2, 50))
+    (row,) = diversification.diversification_plan(purchases).collect()
+    assert (row.action, row.top_share_after_pct) == (diversification.NO_SHIFT, 100)
+    assert "misses its target" in caplog.text
+
+
 def test_spend_that_is_spread_already_is_left_alone(spark, typical_dir):
     (row,) = diversification_plan(spark, typical_dir, 99).collect()
     assert row.action == diversification.NO_SHIFT

@@ -1,4 +1,4 @@
-"""The summary and its validation on a case that is small enough to work out by hand."""
+"""The summary and its validation on a made-up case that is small enough to work out by hand."""
 
 import logging
 from collections import Counter
