@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, clamp, or_zero, ratio, rounded, total
 from provender.functions.columns import first_match
+from provender.functions.dates import DEFAULT_YEAR
 from provender.operators.prices import with_list_prices
 from provender.operators.sales import sku_sales
 from provender.sources.schemas import SKU
-from provender.toolkit.combine import overall
 
 MARKDOWN = "markdown"
 RETURN = "return_to_vendor"
@@ -44,14 +45,16 @@ def clearance_plan(
     price_list: DataFrame,
     closing_stock: DataFrame,
     policy: ClearancePolicy = ClearancePolicy(),
+    year: int = DEFAULT_YEAR,
 ) -> DataFrame:
-    """One recommendation per SKU of which more was bought than sold.
+    """One recommendation per SKU of which more was bought than sold, as of the end of the year.
 
     A markdown is just deep enough to clear the stock within the horizon, and a return sends the
     excess back. Whichever is possible and brings in more cash is chosen. ``capital_freed`` is
     the cost of the units that leave the shelves sooner.
     """
-    options = _with_options(_positions(purchased, sales, price_list, closing_stock, policy), policy)
+    sold = _sales_pace(sales, date(year, 12, 31), policy.recent_weeks)
+    options = _with_options(_positions(purchased, sold, price_list, closing_stock), policy)
     excess_value = F.col("excess_units") * F.col("unit_cost")
     can_mark_down = or_zero("markdown_cash") > 0
     can_return = excess_value >= policy.smallest_return_dollars
@@ -98,25 +101,25 @@ def clearance_plan(
     )
 
 
-def _positions(
-    purchased: DataFrame,
-    sales: DataFrame,
-    price_list: DataFrame,
-    closing_stock: DataFrame,
-    policy: ClearancePolicy,
-) -> DataFrame:
-    """Unsold SKUs with their pace of sale and the units that the closing count confirms."""
-    age = F.datediff(overall(sales, F.max("sales_date")), "sales_date")
-    sold = (
+def _sales_pace(sales: DataFrame, last_day: date, weeks: int) -> DataFrame:
+    """Per SKU, the units sold in all, their mean price and the units per week of late."""
+    recent = F.datediff(F.lit(last_day), "sales_date").between(0, 7 * weeks - 1)
+    recent_units = F.greatest(total("sales_quantity", where=recent), F.lit(0.0))
+    return (
         sku_sales(sales)
-        .withColumn("recent", age < 7 * policy.recent_weeks)
         .groupBy(*SKU)
         .agg(
             total("sales_quantity").alias("sold_units"),
-            total("sales_quantity", where=F.col("recent")).alias("recent_units"),
             ratio(total("sales_dollars"), total("sales_quantity")).alias("realised_price"),
+            (recent_units / weeks).alias("weekly_units"),
         )
     )
+
+
+def _positions(
+    purchased: DataFrame, sold: DataFrame, price_list: DataFrame, closing_stock: DataFrame
+) -> DataFrame:
+    """Unsold SKUs with their pace of sale and the units that the closing count confirms."""
     counted = closing_stock.groupBy("brand").agg(total("on_hand").alias("counted_units"))
     unsold = (F.col("total_purchase_quantity") - or_zero("sold_units")).cast("double")
     # Counts do not name a vendor, so a brand's vendors share its stock by what each has unsold.
@@ -133,7 +136,7 @@ def _positions(
             F.round(F.col("unsold_units") * clamp(confirmed, 0, 1), 4).alias("stock_units"),
             F.col("purchase_price").alias("unit_cost"),
             F.coalesce(F.nullifzero("actual_price"), "realised_price").alias("selling_price"),
-            (F.greatest("recent_units", F.lit(0.0)) / policy.recent_weeks).alias("weekly_units"),
+            or_zero("weekly_units").alias("weekly_units"),
         )
     )
 

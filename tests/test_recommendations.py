@@ -80,6 +80,7 @@ def test_clearance_picks_the_action_that_fits_each_position(table):
         "vendor_no brand sales_date sales_quantity",
         *((1, brand, "2024-12-31", 130) for brand in (1, 5, 7)),
         (1, 2, "2024-12-31", 13),
+        (9, 9, "2042-01-01", 1),
     )
     prices = table("purchase_prices", "brand price", *((brand, 25) for brand in bought))
     counted = table(
