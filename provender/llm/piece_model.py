@@ -82,10 +82,7 @@ class PieceModel:
         """The same normaliser, space marker, scores and byte fallback as a ``Tokenizer``."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalisers()))
-        if symbols := [self.pieces[number].text for number in self.ids_of(USER_DEFINED)]:
-            longest_first = sorted(symbols, key=len, reverse=True)
-            escaped = ("".join(rf"\x{{{ord(c):x}}}" for c in symbol) for symbol in longest_first)
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(escaped)), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(list(self._boundaries()))
         steps = [decoders.ByteFallback(), decoders.Fuse()]
         if self.dummy_prefix:
             steps.append(decoders.Strip(SPACE_MARKER, left=1))
@@ -101,6 +98,15 @@ class PieceModel:
             yield normalizers.Prepend(SPACE_MARKER)
         yield normalizers.Replace(" ", SPACE_MARKER)
 
+    def _boundaries(self) -> Iterator[pre_tokenizers.PreTokenizer]:
+        """No piece may reach into a user-defined symbol, or read a literal ``<0x41>`` as a byte."""
+        if symbols := [self.pieces[number].text for number in self.ids_of(USER_DEFINED)]:
+            longest_first = sorted(symbols, key=len, reverse=True)
+            escaped = ("".join(rf"\x{{{ord(c):x}}}" for c in symbol) for symbol in longest_first)
+            yield pre_tokenizers.Split(Regex("|".join(escaped)), "isolated")
+        if self.byte_fallback and (symbols or self.algorithm == UNIGRAM):
+            yield pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
+
     def _spelling(self, piece: Piece) -> str:
         """Normalised text has no spaces, so one keeps a literal ``<s>`` from matching its piece."""
         if piece.kind == UNKNOWN:
@@ -108,12 +114,7 @@ class PieceModel:
         return f" {piece.text}" if piece.kind in (CONTROL, UNUSED) else piece.text
 
     def _unigram(self) -> models.Unigram:
-        # A literal "<0x41>" must score worse as that byte than as six separate characters.
-        unlikely = 7 * min(piece.score for piece in self.pieces) - 1
-        scored = [
-            (self._spelling(piece), unlikely if piece.kind == BYTE else piece.score)
-            for piece in self.pieces
-        ]
+        scored = [(self._spelling(piece), piece.score) for piece in self.pieces]
         return models.Unigram(scored, self.ids_of(UNKNOWN)[0], self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
