@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -11,6 +10,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from provender.llm.text import or_empty
 from provender.llm.toxicity import MISSPELLING_WEIGHT, STEM_MARK, WORD, Lexicon, TermFinder
@@ -48,12 +48,18 @@ def learn_lexicon(
         .limit(max_examples)
     )
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
-    examples = stage(texts.join(F.broadcast(sample), "id").drop("id"), "labelled-texts")
+    examples = stage(
+        texts.join(F.broadcast(sample), "id")
+        .groupBy("toxic", F.arrow_udf(_min_hash, "long")("text").alias("family"))
+        .agg(F.min("text").alias("text"))
+        .drop("family"),
+        "labelled-texts",
+    )
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic < total:
         return Lexicon({})
     best = _telling_terms(examples, total, toxic / total, min_precision).take(max_terms)
-    # A stem that is found in no more texts than one longer term is only a guess.
+    # A stem that is found no more often than one longer term is only a guess.
     widest = Counter()
     for row in best:
         for stem in _stems(row.term.rstrip(STEM_MARK)) - {row.term}:
@@ -68,22 +74,19 @@ def _telling_terms(
     """The terms too frequent in toxic texts for chance, the best-attested first.
 
     Near copies of one toxic text would make all its rare words look toxic. They use them between
-    the same neighbours, though, so evidence is counted in effective contexts instead of texts.
+    the same neighbours, though, so a term's toxic uses count once per context.
     """
-    texts = F.col("texts")
     in_toxic = (
         examples.where("toxic")
         .mapInArrow(_terms_in_context, "term string, context long")
-        .groupBy("term", "context")
-        .agg(F.count("*").alias("texts"))
         .groupBy("term")
-        .agg(F.sum(texts).alias("toxic"), (F.sum(texts) ** 2 / F.sum(texts**2)).alias("contexts"))
+        .agg(F.count_distinct("context").alias("toxic"))
     )
     in_clean = (
         examples.where("NOT toxic")
         .mapInArrow(_term_counts, "term string, texts long")
         .groupBy("term")
-        .agg(F.sum(texts).alias("clean"))
+        .agg(F.sum("texts").alias("clean"))
     )
     uses = F.col("toxic") + F.zeroifnull("clean")
     precision = F.col("toxic") / uses
@@ -92,7 +95,7 @@ def _telling_terms(
     )
     return (
         in_toxic.join(in_clean, "term", "left")
-        .withColumn("evidence", F.col("contexts") / precision * divergence)
+        .withColumn("evidence", uses * divergence)
         .where((precision >= min_precision) & (precision > base_rate))
         .where(F.col("evidence") >= math.log(10 * total))
         .orderBy(F.desc("evidence"), "term")
@@ -120,6 +123,16 @@ def _with_misspellings(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     )
 
 
+def _min_hash(texts: pa.Array) -> pa.Array:
+    """Each text's smallest hash of three words in a row, which most of its near copies share."""
+    smallest = []
+    for text in texts:
+        words = text.as_py().encode().split()
+        shingles = zip(words, words[1:], words[2:]) if len(words) > 3 else [words]
+        smallest.append(min(map(xxh32_intdigest, map(b" ".join, shingles))))
+    return pa.array(smallest, pa.int64())
+
+
 def _stems(word: str) -> set[str]:
     return {word[:length] + STEM_MARK for length in _STEM_LENGTHS if len(word) >= length}
 
@@ -144,7 +157,7 @@ def _terms_in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for words in texts:
             for term, at in _term_positions(words).items():
                 terms.append(term)
-                contexts.append(zlib.crc32(" ".join(words[max(0, at - 1) : at + 2]).encode()))
+                contexts.append(xxh32_intdigest(" ".join(words[max(0, at - 1) : at + 2]).encode()))
         yield pa.record_batch([terms, contexts], schema=schema)
 
 
