@@ -30,7 +30,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     All rows stay. Those left without text are copies of each other for the next stage.
     """
-    return remove_repeated_lines(docs, removed_column=None).withColumn("n_chars", F.length("text"))
+    trimmed = remove_repeated_lines(docs, removed_column=None)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
