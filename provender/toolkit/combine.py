@@ -14,6 +14,7 @@ DEFAULT_SALTS = 16
 # A lookup that grows with the data gets few copies, and adaptive execution does the rest.
 LARGE_LOOKUP_SALTS = 4
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
 
 _SALT = "_salt"
 
@@ -77,10 +78,14 @@ def sized_join(
 ) -> DataFrame:
     """Join raw lines to a narrow lookup, without shuffling the lines if that can be avoided.
 
-    The lookup is computed and counted first. It is broadcast up to ``BROADCAST_ROWS`` rows, and
-    salted beyond that.
+    The lookup is computed and measured first. It is broadcast up to ``BROADCAST_ROWS`` rows and
+    ``BROADCAST_BYTES`` as JSON, and salted beyond that. Either way, the lines' columns come first.
     """
     lookup = checkpoint(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how, salts=LARGE_LOOKUP_SALTS)
+    count, size = lookup.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if count > BROADCAST_ROWS or (size or 0) > BROADCAST_BYTES:
+        return salted_join(rows, lookup, on, spread_by, how, salts=LARGE_LOOKUP_SALTS)
+    lookup_keys = {key: f"_lookup_{key}" for key in on}
+    conditions = [F.col(key) == F.col(lookup_key) for key, lookup_key in lookup_keys.items()]
+    joined = rows.join(F.broadcast(lookup.withColumnsRenamed(lookup_keys)), conditions, how)
+    return joined.drop(*lookup_keys.values())

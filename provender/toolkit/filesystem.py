@@ -1,8 +1,11 @@
-"""File metadata on any file system that Spark can read. Nothing here deletes or moves a file."""
+"""Files and their metadata on any file system that Spark can read. Nothing here deletes a file."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,14 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+class File(NamedTuple):
+    """A file's full path, its bytes, and when it was last changed."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class FileSystem:
     """The few Hadoop file system calls that PySpark has no function for."""
 
@@ -40,10 +51,22 @@ class FileSystem:
 
         A missing folder has no entries, and a file is its own only entry.
         """
-        store, location = self._locate(folder)
-        statuses = store.listStatus(location) if store.exists(location) else []
-        paths = (status.getPath().toString() for status in statuses)
-        return (path for path in paths if not base_name(path).startswith(("_", ".")))
+        return (path for path, _ in self._entries(folder))
+
+    def files(self, folder: str) -> list[File]:
+        """The files among a folder's ``children``, in name order."""
+        entries = ((path, status) for path, status in self._entries(folder) if status.isFile())
+        return sorted(File(path, at.getLen(), at.getModificationTime()) for path, at in entries)
+
+    def first_line(self, path: str) -> str | None:
+        """A text file's first line that is not blank. Only the start of the file is read."""
+        store, location = self._locate(path)
+        codec = self._codecs.getCodec(location)
+        stream = codec.createInputStream(store.open(location)) if codec else store.open(location)
+        java_io = self._jvm.java.io
+        with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))) as reader:
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next((line for line in lines if line.strip(" ")), None)
 
     def require_replaceable(self, path: str) -> None:
         """Fail unless the path is new or holds nothing but an earlier result of Spark's."""
@@ -55,6 +78,23 @@ class FileSystem:
         store, location = self._locate(path)
         store.create(location, False).close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path at which there is nothing yet."""
+        (store, location), (_, target) = self._locate(path), self._locate(new_path)
+        store.mkdirs(target.getParent())
+        if store.exists(target) or not store.rename(location, target):
+            raise OSError(f"Cannot rename {path} to {new_path}")
+
+    @cached_property
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+
+    def _entries(self, folder: str):
+        store, location = self._locate(folder)
+        statuses = store.listStatus(location) if store.exists(location) else []
+        entries = ((status.getPath().toString(), status) for status in statuses)
+        return (entry for entry in entries if not base_name(entry[0]).startswith(("_", ".")))
+
     def _locate(self, path: str):
         location = self._path_class(str(path))
         return location.getFileSystem(self._settings), location

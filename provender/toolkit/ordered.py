@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import or_zero
 from provender.functions.columns import ColumnOrName
-from provender.toolkit.combine import overall
+from provender.toolkit.combine import LARGE_LOOKUP_SALTS, overall, salted_join
 from provender.toolkit.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -90,6 +90,13 @@ def with_position(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFram
     return running_totals(rows, order_by, {"position": one}, grand_totals={"row_count": one})
 
 
+def with_rank(rows: DataFrame, column: str, spread_by: Sequence[str], name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a smaller value, for a table of any size."""
+    counts = running_totals(rows.groupBy(column).count(), [column], {"so_far": "count"})
+    ranks = counts.select(column, (F.col("so_far") - F.col("count") + 1).cast("int").alias(name))
+    return salted_join(rows, ranks, [column], spread_by, salts=LARGE_LOOKUP_SALTS)
+
+
 def with_tile(
     rows: DataFrame, order_by: Sequence[ColumnOrName], tiles: int, name: str
 ) -> DataFrame:

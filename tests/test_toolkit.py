@@ -57,12 +57,17 @@ def test_ranked_top_lets_ties_share_a_rank_but_not_a_place(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_sized_and_salted_joins_equal_a_plain_join(spark, skewed, monkeypatch, how, broadcast_rows):
-    monkeypatch.setattr(combine, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("exceeded", [None, "BROADCAST_ROWS", "BROADCAST_BYTES"])
+def test_sized_and_salted_joins_equal_a_plain_join(spark, skewed, monkeypatch, capsys, how, exceeded):
+    if exceeded:
+        monkeypatch.setattr(combine, exceeded, 19)
+    rows = skewed.select(*skewed.drop("key").columns, "key")
     lookup = spark.range(20).selectExpr("int(id) AS key", "id * 10 AS label")
-    joined = combine.sized_join(skewed, lookup, ["key"], ["place"], how)
-    assert_rows(joined, skewed.join(lookup, "key", how).collect())
+    joined = combine.sized_join(rows, lookup, ["key"], ["place"], how)
+    assert joined.columns == rows.columns + ["label"] * (how in ("inner", "left"))
+    assert_rows(joined, rows.join(lookup, "key", how).select(joined.columns).collect())
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == bool(exceeded)
 
 
 def test_a_salted_join_keeps_rows_whose_further_condition_fails(spark, skewed):
