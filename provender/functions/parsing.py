@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +13,13 @@ from provender.functions.text import strip
 # Field contents that exporters write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 
-_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?\z"
+_FULL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_TIME_OF_DAY = r"[ T][0-9]{1,2}(:[0-9]{2}){1,2}(\.[0-9]+)?( ?[AP]M|Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 _BIGINT_DIGITS = 19
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
@@ -51,7 +53,14 @@ def without_null_words(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """Read a sign, ASCII digits, a fraction and an exponent, of which only digits are required."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(text.rlike(_FULL_NUMBER), text.try_cast("double"))
+
+
+def plain_day(field: Column, formats: Sequence[str] = ()) -> Column:
+    """Prepare a date for ``parse_as``: by the first format that fits, or without a time of day."""
+    text = strip(field)
+    stated = (F.try_to_date(text, pattern).cast("string") for pattern in formats)
+    return F.coalesce(*stated, F.regexp_replace(text, _TIME_OF_DAY, ""))
 
 
 def parse_as(
@@ -59,8 +68,8 @@ def parse_as(
 ) -> Column:
     """Read a field, once ``clean`` has prepared it, as a value of a declared column type.
 
-    Decimals round halves away from zero. Integers need a whole value, such as ``12.0`` or
-    ``1.2e1``. Dates are real days written ``yyyy-MM-dd`` or ``M/d/yyyy``.
+    Decimals such as ``.5`` or ``5.`` round halves away from zero. Integers need a whole value, such
+    as ``12.0`` or ``1.2e1``. Dates are real days written ``yyyy-MM-dd`` or ``M/d/yyyy``.
     """
     match data_type:
         case StringType():
@@ -81,7 +90,7 @@ def parse_as(
 
 def _parse_decimal(text: Column, data_type: DataType) -> Column:
     # Sizing a value as a double first spares the decimal cast from exponents such as 1e-999999.
-    size = F.abs(parse_double(text))
+    size = F.when(text.rlike(_NUMBER), F.abs(text.try_cast("double")))
     return F.when(size < 1e-40, "0").when(size < 1e40, text).try_cast(data_type)
 
 

@@ -1,7 +1,7 @@
 """Bringing saved tables up to date with newly landed files, without rereading their history.
 
-Each table is started once from the full source. After that it takes whole files, in any batches
-and any order, and a file that it has seen before changes nothing.
+Each table is started once from the full source. After that it takes landed lines in any batches
+and any order, also a file in parts, and a line that it has seen before changes nothing.
 """
 
 from __future__ import annotations
@@ -16,10 +16,31 @@ from provender.operators.prices import dedup_price_list
 from provender.operators.purchases import PURCHASE_MEASURES, cost_basis, purchase_measures
 from provender.operators.sales import monthly_sales
 from provender.operators.skus import described_sku_totals
-from provender.sources.landed import BEFORE_ANY_LANDED, LINE, Intake, arrival_order
-from provender.sources.saved import KeyedTable, PartitionedTable, SavedTable
-from provender.sources.schemas import AMOUNT, BIGINT, DOUBLE, FLAG, SKU, TEXT, TOTAL, table_schema
-from provender.toolkit.combine import sized_join, stack
+from provender.sources.landed import (
+    BEFORE_ANY_LANDED,
+    LINE,
+    Intake,
+    arrival_order,
+    belongs_to,
+    clean_purchases,
+    clean_sales,
+    is_header,
+    landed_columns,
+)
+from provender.sources.line_sets import lines_outside
+from provender.sources.saved import AppendTable, KeyedTable, PartitionedTable, SavedTable
+from provender.sources.schemas import (
+    AMOUNT,
+    BIGINT,
+    DOUBLE,
+    FLAG,
+    LANDED_CSV_LINES,
+    SKU,
+    TEXT,
+    TOTAL,
+    table_schema,
+)
+from provender.toolkit.combine import stack
 from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import checkpoint, stage
 
@@ -27,17 +48,20 @@ from provender.toolkit.workspace import checkpoint, stage
 class IncrementalTable:
     """A saved table that is started once and then only takes landed files."""
 
-    def __init__(self, table: SavedTable):
+    def __init__(self, spark: SparkSession, folder: str, table: SavedTable):
         self._table = table
+        self._headers = AppendTable(spark, join(folder, "headers"), LANDED_CSV_LINES)
 
     def is_started(self) -> bool:
         """Whether the history has been saved."""
         return self._table.exists()
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """Those landed lines, raw or typed, whose file the table has not recorded as taken."""
-        seen = self._table.absorbed_files()
-        return sized_join(lines, seen, ["file_id"], spread_by=["line_no"], how="left_anti")
+    def _unseen(self, landed: DataFrame, table: str, columns: StructType | None = None) -> Intake:
+        """A source's landed lines that the table hasn't taken. Headers are kept for later parts."""
+        lines = lines_outside(landed.where(belongs_to(table)), self._table.taken_lines())
+        if not (headers := lines.where(is_header())).isEmpty():
+            self._headers.append(headers)
+        return Intake(lines, self._headers.read(), columns or landed_columns(table))
 
     def _require_new(self) -> None:
         if self.is_started():
@@ -66,7 +90,7 @@ class PurchaseTotals(IncrementalTable):
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(KeyedTable(spark, folder, self._SCHEMA, SKU))
+        super().__init__(spark, folder, KeyedTable(spark, folder, self._SCHEMA, SKU))
 
     def start(self, purchases: DataFrame) -> None:
         """Save the totals of the purchase history."""
@@ -76,17 +100,16 @@ class PurchaseTotals(IncrementalTable):
             totals.withColumns({"row_no": F.lit(BEFORE_ANY_LANDED), "landed_cost_lines": F.lit(0)})
         )
 
-    def merge(self, landed_purchases: DataFrame) -> None:
-        """Add typed landed lines. Only the SKUs that they touch are written again."""
-        lines = self.unseen(landed_purchases)
-        added = checkpoint(
-            described_sku_totals(
-                purchase_measures(lines.withColumn("row_no", arrival_order())), PURCHASE_MEASURES
-            ).withColumn("landed_cost_lines", F.col("cost_lines"))
-        )
-        if not added.isEmpty():
-            both = stack(self._table.read(keys_of=added), added)
-            self._table.upsert(described_sku_totals(both, self._MEASURES), files=lines)
+    def merge(self, landed: DataFrame) -> None:
+        """Add the landed purchase lines. Only the SKUs that they touch are written again."""
+        intake = self._unseen(landed, "purchases")
+        if (settled := checkpoint(intake.settled())).isEmpty():
+            return
+        lines = clean_purchases(intake.accepted()).withColumn("row_no", arrival_order())
+        added = checkpoint(described_sku_totals(purchase_measures(lines), PURCHASE_MEASURES))
+        added = added.withColumn("landed_cost_lines", F.col("cost_lines"))
+        both = stack(self._table.read(keys_of=added), added)
+        self._table.upsert(described_sku_totals(both, self._MEASURES), lines=settled)
 
     def read(self) -> DataFrame:
         """The totals per SKU with a cost line, and whether all of those lines have landed."""
@@ -120,7 +143,8 @@ class PriceList(IncrementalTable):
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(KeyedTable(spark, join(folder, "prices"), self._SCHEMA, ["brand"]))
+        prices = KeyedTable(spark, join(folder, "prices"), self._SCHEMA, ["brand"])
+        super().__init__(spark, folder, prices)
         self._skipped = KeyedTable(spark, join(folder, "skipped"), self._SKIPPED, LINE)
 
     def start(self, prices: DataFrame) -> None:
@@ -132,7 +156,10 @@ class PriceList(IncrementalTable):
 
     def apply(self, landed: DataFrame) -> None:
         """Apply the landed price list lines, and set aside those without a brand or a price."""
-        lines = stage(Intake.of_table(landed, "purchase_prices", self._UPDATE).accepted(), "prices")
+        intake = self._unseen(landed, "purchase_prices", self._UPDATE)
+        if (settled := checkpoint(intake.settled())).isEmpty():
+            return
+        lines = stage(intake.accepted(), "prices")
         usable = all_present("brand", "price")
         self._skipped.upsert(lines.where(~usable))
 
@@ -143,7 +170,8 @@ class PriceList(IncrementalTable):
         self._table.upsert(
             updates.join(current, "brand", "left")
             .where(F.col("file_id").isNull() | newer)
-            .select("brand", "update.*", "previous_price", "was_listed")
+            .select("brand", "update.*", "previous_price", "was_listed"),
+            lines=settled,
         )
 
     def read(self) -> DataFrame:
@@ -180,25 +208,26 @@ class MonthlySales(IncrementalTable):
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(PartitionedTable(spark, folder, self._SCHEMA, "year_month"))
+        super().__init__(spark, folder, PartitionedTable(spark, folder, self._SCHEMA, "year_month"))
 
     def start(self, sales: DataFrame) -> None:
         """Save the months of the sales history."""
         self._require_new()
         self._table.replace_partitions(monthly_sales(sales).withColumn("landed_rows", F.lit(0)))
 
-    def restate(self, landed_sales: DataFrame) -> list[str]:
-        """Add typed landed lines, and list the months that were written again."""
-        lines = self.unseen(landed_sales)
-        added = checkpoint(monthly_sales(lines).withColumnRenamed("sale_rows", "landed_rows"))
+    def restate(self, landed: DataFrame) -> list[str]:
+        """Add the landed sale lines, and list the months that were written again."""
+        intake = self._unseen(landed, "store_sales")
+        if (settled := checkpoint(intake.settled())).isEmpty():
+            return []
+        added = checkpoint(monthly_sales(clean_sales(intake.accepted())))
         months = sorted(row.year_month for row in added.select("year_month").distinct().collect())
-        if months:
-            restated = (
-                stack(self._table.read(months), added)
-                .groupBy(*SKU, "year_month")
-                .agg(*(total(name).alias(name) for name in self._MEASURES))
-            )
-            self._table.replace_partitions(restated, files=lines)
+        restated = (
+            stack(self._table.read(months), added.withColumnRenamed("sale_rows", "landed_rows"))
+            .groupBy(*SKU, "year_month")
+            .agg(*(total(name).alias(name) for name in self._MEASURES))
+        )
+        self._table.replace_partitions(restated, lines=settled)
         return months
 
     def read(self) -> DataFrame:

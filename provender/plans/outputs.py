@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,24 +83,29 @@ OUTPUTS = {
 
 
 class OutputFolder:
-    """Publishes each result into a subfolder of its own name, in place of the previous one."""
+    """Publishes each result into a subfolder of its own name, in place of the previous one.
+
+    One of the ``OUTPUTS`` is written completely before it takes its place, and the previous
+    version is kept under ``superseded``. So a run that stops leaves the last one readable.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self.spark = spark
+        self.folder = folder
         self.samples_dir = join(folder, "samples")
+        self._files = FileSystem(spark)
 
     def has(self, name: str) -> bool:
         """Whether one of the ``OUTPUTS`` has been published."""
-        return any(FileSystem(self._spark).children(join(self._folder, name)))
+        return any(self._files.children(self._current(name)))
 
     def read(self, name: str) -> DataFrame:
         """One of the ``OUTPUTS``, from its files."""
-        return read_csv(self._spark, join(self._folder, name), OUTPUTS[name].schema)
+        return read_csv(self.spark, self._current(name), OUTPUTS[name].schema)
 
     def read_in_order(self, name: str) -> DataFrame:
         """``read`` with each row's ``file_position``."""
-        return read_csv_in_order(self._spark, join(self._folder, name), OUTPUTS[name].schema)
+        return read_csv_in_order(self.spark, self._current(name), OUTPUTS[name].schema)
 
     def control_totals(self) -> DataFrame:
         """Each output's rows, vendors and control total, as its files give them."""
@@ -118,7 +124,13 @@ class OutputFolder:
         """Write one of the ``OUTPUTS`` as sorted, headered CSV."""
         layout = OUTPUTS[name]
         order = [*map(F.desc, layout.descending), *layout.ascending]
-        write_csv(rows.select(*layout.schema.names), join(self._folder, name), order)
+        live, version = join(self.folder, name), str(time.time_ns())
+        self._files.require_replaceable(live)
+        draft = join(self.folder, "_drafts", f"{name}-{version}")
+        write_csv(rows.select(*layout.schema.names), draft, order)
+        if self._files.exists(live):
+            self._files.rename(live, join(self.folder, "superseded", name, version))
+        self._files.rename(draft, live)
 
     def publish_sample(self, source: str, rows: DataFrame, size: int = DEFAULT_SAMPLE_ROWS) -> str:
         """Write a source's first rows and give their path. ``samples_dir`` can be rebuilt from."""
@@ -128,8 +140,15 @@ class OutputFolder:
 
     def publish_metrics(self, figures: DataFrame) -> DataFrame:
         """Write the validation metrics as JSON and read them back."""
-        return write_metrics(figures, join(self._folder, "validation_metrics"))
+        return write_metrics(figures, join(self.folder, "validation_metrics"))
 
     def publish_report(self, figures: DataFrame) -> None:
         """Write the validation report as text."""
-        write_report(figures, join(self._folder, "validation_report"))
+        write_report(figures, join(self.folder, "validation_report"))
+
+    def _current(self, name: str) -> str:
+        """An output's own folder, unless a run stopped just after setting it aside."""
+        live = join(self.folder, name)
+        if self._files.exists(live):
+            return live
+        return max(self._files.children(join(self.folder, "superseded", name)), default=live)

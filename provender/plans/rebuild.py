@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -220,12 +221,12 @@ def rebuild(
     step: str | None = None,
     resume: bool = False,
     sla_days: int = DEFAULT_SLA_DAYS,
-    multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> Rebuild:
     """Rebuild from a folder of CSV exports: all steps, one ``step``, or the unfinished ones."""
     if step and resume:
         raise ValueError("Choose either one step or resume, not both")
-    job = Rebuild(Sources.in_folder(spark, input_dir, multiline), output_dir, sla_days)
+    job = Rebuild(Sources.in_folder(spark, input_dir, date_formats), output_dir, sla_days)
     if step:
         job.run_step(step)
     elif resume:

@@ -17,7 +17,7 @@ WITH cells AS (
 )
 SELECT file_id, line_no, source_name, name,
        CASE WHEN content NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN content END AS words,
-       CASE WHEN regexp_full_match(content, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+       CASE WHEN regexp_full_match(content, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN try_cast(content AS DECIMAL(38, 18)) END AS number,
        try_cast(round(number, 4) AS DECIMAL(18, 4)) AS amount,
        CASE WHEN number = floor(number) THEN try_cast(number AS BIGINT) END AS whole,

@@ -10,26 +10,21 @@ from pyspark.sql.types import StructType
 from provender.functions.columns import ColumnOrName
 from provender.sources.file_order import FILE, number_in_file_order, origin_columns
 from provender.toolkit.filesystem import FileSystem
+from provender.toolkit.workspace import stage
 
 # A file whose fields may hold line breaks is read by one task, so none is left to grow freely.
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
 # RFC 4180. By default Spark escapes quotes with a backslash and trims fields as it writes.
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Spark reads "" as null unless null has another spelling. Text never holds this noncharacter.
-_UNUSED_NULL_SPELLING = "\uffff"
+READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
 
 def csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     """A reader for which an empty field is null and a quoted empty field is empty text."""
-    return spark.read.schema(schema).options(**_DIALECT, nullValue=_UNUSED_NULL_SPELLING)
+    return spark.read.schema(schema).options(**READ_OPTIONS, header=True)
 
 
 def write_csv(
@@ -41,7 +36,7 @@ def write_csv(
     """Replace the export at ``path``. If sorted, its files continue one sequence in name order."""
     FileSystem(rows.sparkSession).require_replaceable(path)
     writer = (rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite")
-    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    writer.options(**_DIALECT, header=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,5 +46,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``read_csv`` with each row's ``file_position``, counted from 1 through all files."""
-    rows = read_csv(spark, path, schema).select("*", *origin_columns())
+    rows = stage(read_csv(spark, path, schema).select("*", *origin_columns()), "file-order")
     return number_in_file_order(rows, "file_position").drop(FILE)

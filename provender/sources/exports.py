@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from provender.functions.parsing import parse_as
-from provender.sources.csv_files import csv_reader
-from provender.sources.file_order import (
-    FILE,
-    first_in_each_file,
-    number_in_file_order,
-    origin_columns,
-)
+from provender.functions.parsing import parse_as, plain_day
+from provender.functions.text import strip
+from provender.sources.csv_files import READ_OPTIONS, csv_reader
+from provender.sources.file_order import FILE, number_in_file_order, origin_columns
+from provender.sources.saved import CommitLog
 from provender.sources.schemas import (
+    DATE,
     SOURCE_SCHEMAS,
     TEXT,
     empty_table,
@@ -31,18 +31,35 @@ from provender.sources.schemas import (
     table_schema,
 )
 from provender.toolkit.combine import stack
-from provender.toolkit.filesystem import FileSystem, base_name
-from provender.toolkit.workspace import stage
+from provender.toolkit.filesystem import FileSystem, base_name, join
+from provender.toolkit.workspace import concurrently, shared_folder
 
 log = logging.getLogger(__name__)
 
 SAMPLE_SUFFIX = "_sample"
+# Further date formats for all exports of a session: Spark patterns, separated by semicolons.
+DATE_FORMATS_SETTING = "spark.provender.dateFormats"
 
 _EXPORT_NAME = re.compile(rf"([^.]+?)({SAMPLE_SUFFIX})?(\.csv(\.gz|\.bz2|\.deflate)?)?")
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_WITHIN_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_MISFIT = "_corrupt_record"
 
 Header = tuple[str, ...]
 
 
+class BadExportError(ValueError):
+    """An export cannot be read without losing or inventing values."""
+
+
+class MissingColumnError(BadExportError):
+    """A ``file`` lacks required ``columns``."""
+
+    def __init__(self, file: str, columns: Sequence[str]):
+        super().__init__(f"The header of {file} lacks the required {', '.join(columns)}")
+        self.file, self.columns = file, list(columns)
+
+
 def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     """The exports in a folder, by table name.
 
@@ -66,100 +83,147 @@ def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
 class CsvExport:
     """The CSV files of one table, each of which may have its own columns in its own order.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. ``strict``
-    fails on a line with too few or too many fields instead of reading as much of it as fits.
+    Files are parsed once, in splits, and the result is kept in the shared folder for as long as
+    they don't change. That pass also notices line breaks within quotes. Only the files that have
+    some are read again, each by one task.
+
+    ``strict`` fails on a record with too few or too many fields instead of reading what fits.
+    ``date_formats`` are tried before the usual ones, and default to ``DATE_FORMATS_SETTING``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, multiline: bool = False, strict: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        strict: bool = False,
+        date_formats: Sequence[str] = (),
     ):
-        self._spark = spark
-        self._options = {
-            "multiLine": multiline,
-            "mode": "FAILFAST" if strict else "PERMISSIVE",
-            "columnPruning": not strict,
-        }
-        self._files = _files_by_header(spark, path)
+        self._spark, self._strict = spark, strict
+        configured = filter(None, spark.conf.get(DATE_FORMATS_SETTING, "").split(";"))
+        self._date_formats = list(date_formats or configured)
+        self._store = FileSystem(spark)
+        self._listing = self._store.files(path)
+        paths = [file.path for file in self._listing]
+        # Spark would apply one header to all files, so they are grouped by their own.
+        self._files: dict[str, list[str]] = defaultdict(list)
+        for file, header_line in zip(paths, concurrently(spark, self._store.first_line, paths)):
+            if header_line:
+                self._files[header_line].append(file)
 
     def text_schema(self) -> StructType:
         """Every column that some file names, as text: for a table without a declared schema."""
-        names = {header_key(name): name.strip() for header in self._files for name in header}
+        names = {header_key(name): name.strip() for line in self._files for name in _header(line)}
         return table_schema(**{name: TEXT for name in names.values() if name})
 
+    def require(self, columns: Sequence[str]) -> None:
+        """Fail unless every file's header has all the columns."""
+        for line, files in self._files.items():
+            if absent := [name for name in columns if _position(name, _header(line)) is None]:
+                raise MissingColumnError(files[0], absent)
+
     def read(self, schema: StructType) -> DataFrame:
         """The rows with the declared types. Absent columns and unreadable values are null.
 
         Text is left exactly as exported. Unless the files bring a ``row_no``, it is counted.
         """
+        return self.read_with_flags(schema).drop("_unreadable")
+
+    def read_with_flags(self, schema: StructType) -> DataFrame:
+        """``read`` with ``_unreadable``, whose bit n is set if column n lost a value in parsing."""
         if not self._files:
-            return empty_table(self._spark, schema)
-        origin = origin_columns() if self._lacks_row_no(schema) else []
-        fields = stack(*(self._scan(header, schema, origin) for header in self._files))
-        rows = fields.withColumns(
-            {f.name: parse_as(F.col(f.name), f.dataType) for f in schema if f.dataType != TEXT}
+            return empty_table(self._spark, schema).withColumn("_unreadable", F.lit(0))
+        counted = "row_no" in schema.names and any(
+            _position("row_no", _header(line)) is None for line in self._files
+        )
+        rows = self._parse(self._files, schema, whole_files=False)
+        broken = defaultdict(list)
+        for line, uri in rows.where("_open").select("_header", FILE).distinct().collect():
+            broken[line].append(uri)
+        if broken:
+            sound = rows.where(~F.col(FILE).isin([uri for uris in broken.values() for uri in uris]))
+            again = {line: sorted(map(unquote, uris)) for line, uris in sorted(broken.items())}
+            rows = stack(sound, self._parse(again, schema, whole_files=True))
+        if self._strict and (misfit := rows.where(F.isnotnull(_MISFIT)).first()):
+            raise BadExportError(
+                f"A record of {unquote(misfit[FILE])} doesn't fit its header: {misfit[_MISFIT]}"
+            )
+        rows = number_in_file_order(rows, "row_no") if counted else rows
+        return rows.select(*(rows[place] for place in range(len(schema))), "_unreadable")
+
+    def _parse(
+        self, files: dict[str, list[str]], schema: StructType, whole_files: bool
+    ) -> DataFrame:
+        """The typed records, from the copy that an earlier run saved if there is one."""
+        scan = self._scan_records if whole_files else self._scan_lines
+        rows = stack(*(self._typed(scan(line, files[line]), line, schema) for line in files))
+        recipe = repr((self._listing, rows.schema, self._date_formats, whole_files))
+        name = f"export-{hashlib.sha256(recipe.encode()).hexdigest()}"
+        copies = CommitLog(self._spark, join(shared_folder(self._spark), "provender", name))
+        kept = (copy.path for copy in copies.commits() if self._store.exists(copy.path))
+        if not (folder := next(kept, None)):
+            with copies.commit(0, "parsed") as folder:
+                rows.write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def _scan_lines(self, header_line: str, files: Sequence[str]) -> DataFrame:
+        """Take each line as a record, and flag those that end within quotes."""
+        line = F.col("value")
+        lines = self._spark.read.text([_literal_path(file) for file in files])
+        return lines.where((F.trim(line) != "") & (line != header_line)).select(
+            F.from_csv(line, _field_schema(header_line).toDDL(), READ_OPTIONS).alias("_fields"),
+            (line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES)).alias("_open"),
+            *origin_columns(),
         )
-        return number_in_file_order(rows, "row_no").select(*schema.names) if origin else rows
-
-    def stage(self, schema: StructType) -> DataFrame:
-        """``read``, with the rows saved as Parquet. Counting rows has saved them already."""
-        rows = self.read(schema)
-        return rows if self._lacks_row_no(schema) else stage(rows, "export")
 
-    def _lacks_row_no(self, schema: StructType) -> bool:
-        return "row_no" in schema.names and any(
-            _position("row_no", header) is None for header in self._files
+    def _scan_records(self, header_line: str, files: Sequence[str]) -> DataFrame:
+        reader = csv_reader(self._spark, _field_schema(header_line))
+        records = reader.csv([_literal_path(file) for file in files], multiLine=True)
+        fields = F.struct(*records.columns).alias("_fields")
+        return records.select(fields, F.lit(False).alias("_open"), *origin_columns())
+
+    def _typed(self, records: DataFrame, header_line: str, schema: StructType) -> DataFrame:
+        positions = [_position(name, _header(header_line)) for name in schema.names]
+        absent = {name for name, at in zip(schema.names, positions) if at is None} - {"row_no"}
+        if absent:
+            file = self._files[header_line][0]
+            log.info("The header of %s lacks %s, which will be null", file, sorted(absent))
+        values, losses = [], [F.lit(0).cast("long")]
+        for bit, (field, at) in enumerate(zip(schema, positions)):
+            text = F.lit(None).cast(TEXT) if at is None else F.col(f"_fields.c{at}")
+            if field.dataType == TEXT:
+                values.append(text.alias(field.name))
+                continue
+            day = partial(plain_day, formats=self._date_formats)
+            value = parse_as(text, field.dataType, day if field.dataType == DATE else strip)
+            values.append(value.alias(field.name))
+            losses.append(F.when(F.isnull(field.name) & (text != ""), 1 << bit).otherwise(0))
+        return (
+            records.select(*values, "*", F.lit(header_line).alias("_header"), f"_fields.{_MISFIT}")
+            .withColumn("_unreadable", sum(losses))
+            .drop("_fields")
         )
 
-    def _scan(self, header: Header, schema: StructType, origin: Sequence[Column]) -> DataFrame:
-        names = _distinct_names(header)
-        reader = csv_reader(self._spark, table_schema(**dict.fromkeys(names, TEXT)))
-        files = self._files[header]
-        positions = {column: _position(column, header) for column in schema.names}
-        if absent := [name for name, at in positions.items() if at is None and name != "row_no"]:
-            log.warning(
-                "The header of %s lacks %s, which will be null", files[0], ", ".join(absent)
-            )
 
-        def text_at(position: int | None) -> Column:
-            if position is None:
-                return F.lit(None).cast(TEXT)
-            return F.col("`" + names[position].replace("`", "``") + "`")
+def is_unreadable(schema: StructType, column: str) -> Column:
+    """Whether a row of ``read_with_flags`` had a value in the column that could not be read."""
+    return F.bit_get("_unreadable", F.lit(schema.names.index(column))) == 1
 
-        columns = (text_at(position).alias(name) for name, position in positions.items())
-        return reader.options(**self._options).csv(files).select(*columns, *origin)
 
+def _header(line: str) -> Header:
+    return tuple(next(csv.reader([line])))
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
-    """Group the files by their first line, because Spark would apply one header to all of them.
 
-    Only one path per file is collected, which is what Spark's own listing holds anyway.
-    """
-    lines = spark.read.text(path).select("value", *origin_columns())
-    layouts = (
-        first_in_each_file(lines.where(F.trim("value") != ""), "value")
-        .groupBy("value")
-        .agg(F.collect_list(FILE))
-        .collect()
-    )
-    groups = defaultdict(list)
-    for line, files in sorted(layouts):
-        groups[tuple(next(csv.reader([line])))] += map(_literal_path, files)
-    return dict(groups)
+def _field_schema(header_line: str) -> StructType:
+    """A text column per position, and one for the raw record if it has more or fewer fields."""
+    names = [f"c{position}" for position in range(len(_header(header_line)))]
+    return table_schema(**dict.fromkeys([*names, _MISFIT], TEXT))
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI in the form that a reader takes: unescaped, and not as a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+def _literal_path(path: str) -> str:
+    """A path in the form that a reader doesn't take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def _position(column: str, header: Header) -> int | None:
     offered = [header_key(name) for name in header]
     return next((offered.index(key) for key in header_keys(column) if key in offered), None)
-
-
-def _distinct_names(header: Header) -> list[str]:
-    lowered = [name.lower() for name in header]
-    return [
-        name if name and lowered.index(name.lower()) == position else f"_c{position}"
-        for position, name in enumerate(header)
-    ]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from provender.toolkit.combine import sized_join
 from provender.toolkit.ordered import running_totals
-from provender.toolkit.workspace import stage
 
 FILE = "_file"
 
@@ -24,19 +23,12 @@ def origin_columns() -> list[Column]:
     ]
 
 
-def first_in_each_file(rows: DataFrame, column: str) -> DataFrame:
-    """Each ``FILE`` with its first value of a column, from rows that carry ``origin_columns``."""
-    first_splits = rows.where(F.col("_split_start") == 0)
-    return first_splits.groupBy(FILE).agg(F.min_by(column, _SERIAL).alias(column))
-
-
-def number_in_file_order(rows: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Number rows that carry ``origin_columns`` from 1, taking files in name order.
+def number_in_file_order(staged: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number saved rows that carry ``origin_columns`` from 1, taking files in name order.
 
     A task reads a split from start to end, so serials run on without gaps inside one. Only the
     splits, not the rows, have to be sorted to learn where each begins. ``FILE`` is kept.
     """
-    staged = stage(rows, "file-order")
     splits = staged.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max(_SERIAL).alias("last"))
     shifts = running_totals(
         splits, _SPLIT, {"rows_so_far": "rows"}, within=[FILE] if per_file else []

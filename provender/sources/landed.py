@@ -16,6 +16,7 @@ from provender.functions.amounts import or_zero
 from provender.functions.columns import first_match
 from provender.functions.parsing import parse_as, split_fields, unquote, without_null_words
 from provender.functions.text import strip
+from provender.sources.line_sets import line_set
 from provender.sources.schemas import (
     AMOUNT,
     BIGINT,
@@ -100,6 +101,10 @@ class Intake:
         lines = landed.where(belongs_to(table))
         return cls(lines, landed.where(is_header()), columns or landed_columns(table))
 
+    def settled(self) -> DataFrame:
+        """The set of lines that need not be looked at again: all that aren't lacking a header."""
+        return line_set(self._lines.where(F.col("positions").isNotNull()))
+
     def accepted(self) -> DataFrame:
         """One typed row per accepted line. A bad value becomes null and never costs the line."""
         names = self._columns.names

@@ -10,6 +10,7 @@ from provender.sources.schemas import LANDED_CSV_LINES, exported_name
 from provender.toolkit.combine import sized_join
 from provender.toolkit.filesystem import FileSystem, join
 from provender.toolkit.ordered import with_position
+from provender.toolkit.workspace import stage
 
 _TABLE = "landed_csv_lines.parquet"
 
@@ -22,7 +23,7 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def land_files(spark: SparkSession, path: str, table: str, first_file_id: int = 1) -> DataFrame:
     """The CSV files at a path as landed lines of a source table, numbered in name order."""
     raw = spark.read.text(path).select(F.col("value").alias("line_text"), *origin_columns())
-    lines = number_in_file_order(raw, "line_no", per_file=True)
+    lines = number_in_file_order(stage(raw, "delivered"), "line_no", per_file=True)
     file_ids = with_position(lines.select(FILE).distinct(), [FILE]).select(
         FILE, (F.col("position") + first_file_id - 1).alias("file_id")
     )

@@ -7,24 +7,25 @@ file is ever rewritten or removed. A table must have one writer at a time.
 
 from __future__ import annotations
 
+import operator
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from provender.sources.schemas import BIGINT, FLAG, empty_table, table_schema
+from provender.sources.schemas import BIGINT, FLAG, LINE_SET, empty_table, table_schema
 from provender.toolkit.combine import sized_join
 from provender.toolkit.filesystem import FileSystem, base_name, join
 
-DEFAULT_COMPACT_AFTER = 20
+DEFAULT_COMPACT_AFTER = 8
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_FILE_IDS = table_schema(file_id=BIGINT)
+_RANGES_PER_LOOKUP = 32
 
 
 @dataclass(frozen=True)
@@ -68,31 +69,78 @@ class SavedTable:
     """What all saved tables share.
 
     A change may carry a stream's ``batch`` number; a batch that is already in is skipped. It may
-    also name the landed ``files`` that it came from, which are recorded in the same commit.
+    also bring the set of landed ``lines`` that it came from, which is recorded in the same commit.
+
+    Changes are numbered as versions from 1. Every ``compact_after``-th version also holds the
+    versions since the last such one, and so on for higher powers, as the digits of a counter carry.
+    So a table is a few folders however long it lives, each row is rewritten only a few times, and
+    the folders follow from the version alone, without listing the commits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._schema = schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        compact_after: int = DEFAULT_COMPACT_AFTER,
+        sorted_by: str | None = None,
+    ):
+        if compact_after < 2:
+            raise ValueError("Compacting takes at least two versions")
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._compact_after, self._sorted_by = compact_after, sorted_by
         self._files = FileSystem(spark)
-        self._log = CommitLog(spark, folder)
+        self._markers: dict[int, str] = {}
 
     def exists(self) -> bool:
         """Whether anything has been saved yet."""
-        return bool(self._log.commits())
+        return self._version() > 0
+
+    def taken_lines(self) -> DataFrame:
+        """The set of all landed lines that have gone into the table."""
+        return self._lines_of(self._parts(self._version()))
+
+    def _marker(self, version: int) -> str | None:
+        """The name ``<batch>_<unique>`` of a version's folder, if the version was finished."""
+        if version not in self._markers:
+            for marker in self._files.children(join(self._folder, "commits", str(version))):
+                self._markers[version] = base_name(marker)
+        return self._markers.get(version)
+
+    def _batch(self, version: int) -> int:
+        return int(self._marker(version).partition("_")[0]) if version else -1
+
+    def _version(self, before: int | None = None) -> int:
+        """The latest version, or the latest from ``before`` a batch; 0 if there is none."""
+        known, step = max(self._markers, default=0), 1
+        while self._marker(known + step):
+            known, step = known + step, 2 * step
+        later = range(known + 1, known + step)
+        version = known + bisect_left(later, True, key=lambda version: not self._marker(version))
+        while before is not None and self._batch(version) >= before:
+            version -= 1
+        return version
+
+    def _span(self, version: int) -> int:
+        """How many versions, up to itself, a version's folder holds."""
+        span = 1
+        while version % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        return span
+
+    def _parts(self, version: int, after: int = 0) -> list[str]:
+        """The folders that hold the versions ``after`` one and up to another."""
+        folders = []
+        while version > after:
+            folders.append(self._path(version))
+            version -= self._span(version)
+        return folders
 
-    def absorbed_files(self) -> DataFrame:
-        """The ``file_id`` of every landed file that has gone into the table."""
-        lists = (join(commit.path, "files") for commit in reversed(self._log.commits()))
-        latest = next(filter(self._files.exists, lists), None)
-        return self._scan([latest] if latest else [], _FILE_IDS)
+    def _path(self, version: int) -> str:
+        return join(self._folder, "data", self._marker(version))
 
-    def _next_number(self, batch: int | None) -> int | None:
-        """The number for a new commit, or None if the batch is already in."""
-        numbers = [commit.number for commit in self._log.commits()]
-        if batch is None:
-            return max(numbers, default=-1) + 1
-        return None if batch in numbers else batch
+    def _has_batch(self, batch: int | None) -> bool:
+        return batch is not None and batch <= self._batch(self._version())
 
     def _declared(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self._schema]
@@ -102,53 +150,74 @@ class SavedTable:
             return empty_table(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        number: int,
-        kind: str = _CHANGES,
-        files: DataFrame | None = None,
-        partition_by: str | None = None,
-    ) -> None:
-        with self._log.commit(number, kind) as folder:
-            rows.write.parquet(join(folder, "rows"), partitionBy=partition_by)
-            if files is not None:
-                absorbed = self.absorbed_files().union(files.select("file_id")).distinct()
-                absorbed.write.parquet(join(folder, "files"))
+    def _rows_of(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        return self._scan([join(part, "rows") for part in parts], schema)
+
+    def _lines_of(self, parts: Sequence[str]) -> DataFrame:
+        sets = (join(part, "lines") for part in parts)
+        return self._scan(list(filter(self._files.exists, sets)), LINE_SET)
+
+    def _near(self, wanted: DataFrame) -> Column:
+        """A few ranges of the sort column that hold all wanted values. Scans skip the rest."""
+        if not self._sorted_by or self._version() < self._compact_after:
+            return F.lit(True)
+        value = F.col(self._sorted_by)
+        ranges = (
+            wanted.select(value)
+            .distinct()
+            .repartitionByRange(_RANGES_PER_LOOKUP, value)
+            .groupBy(F.spark_partition_id())
+            .agg(F.min(value), F.max(value))
+        )
+        within = (value.between(low, high) for _, low, high in ranges.collect())
+        return reduce(operator.or_, within, F.lit(False))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        if not self._sorted_by:
+            return rows
+        unique = F.xxhash64(*rows.columns)
+        return rows.repartitionByRange(self._sorted_by, unique).sortWithinPartitions(self._sorted_by)
+
+    @contextmanager
+    def _commit(
+        self, batch: int | None, lines: DataFrame | None = None
+    ) -> Iterator[tuple[str, list[str]]]:
+        """Give the path for a new version's rows, and the earlier folders that it must take in."""
+        version = self._version() + 1
+        name = f"{self._batch(version - 1) if batch is None else batch}_{uuid.uuid4().hex}"
+        folder = join(self._folder, "data", name)
+        absorbed = self._parts(version - 1, after=version - self._span(version))
+        yield join(folder, "rows"), absorbed
+        if lines is not None or any(self._files.exists(join(part, "lines")) for part in absorbed):
+            taken = self._lines_of(absorbed)
+            (taken if lines is None else taken.union(lines)).write.parquet(join(folder, "lines"))
+        self._files.touch(join(self._folder, "commits", str(version), name))
 
 
 class AppendTable(SavedTable):
     """A table that only gains rows."""
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._scan([join(c.path, "rows") for c in self._log.commits()], self._schema)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows so far, or at least those with the sort values that occur in ``near``."""
+        rows = self._rows_of(self._parts(self._version()), self._schema)
+        return rows if near is None else rows.where(self._near(near))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the rows."""
-        if (number := self._next_number(batch)) is not None:
-            self._write(rows.select(*self._declared()), number)
-
-
-class ReplacedTable(SavedTable):
-    """A table that every change writes anew."""
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch."""
-        latest = self._log.commits(before)[-1:]
-        return self._scan([join(commit.path, "rows") for commit in latest], self._schema)
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Make these the table's only rows."""
-        if (number := self._next_number(batch)) is not None:
-            self._write(rows.select(*self._declared()), number, _SNAPSHOT)
+        if self._has_batch(batch):
+            return
+        rows = rows.select(*self._declared())
+        with self._commit(batch) as (path, absorbed):
+            if absorbed:
+                rows = self._sorted(rows.union(self._rows_of(absorbed, self._schema)))
+            rows.write.parquet(path)
 
 
 class KeyedTable(SavedTable):
     """A table with one row per key, none of whose columns may be null.
 
-    An upsert writes just the changed rows, and a read takes the latest row of each key. After
-    ``compact_after`` commits the next one writes the whole table, which keeps reads short.
+    An upsert writes just the changed rows, and a read takes the latest row of each key. Compacted
+    rows are sorted by the last key, so a lookup skips most of them if that key grows with time.
     """
 
     def __init__(
@@ -159,21 +228,27 @@ class KeyedTable(SavedTable):
         keys: Sequence[str],
         compact_after: int = DEFAULT_COMPACT_AFTER,
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, compact_after, sorted_by=keys[-1])
         self._keys = list(keys)
-        self._compact_after = compact_after
         self._stored = StructType([*schema, *table_schema(_commit=BIGINT, _removed=FLAG)])
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from ``before`` a batch; optionally just some keys' rows."""
-        commits = self._since_snapshot(before)
-        versions = self._versions(commits)
-        if keys_of is not None:
-            keys = keys_of.select(*self._keys).distinct()
-            versions = sized_join(
-                versions, keys, self._keys, spread_by=["_commit"], how="left_semi"
-            )
-        latest = self._latest(versions) if len(commits) > 1 else versions
+    def read(
+        self,
+        before: int | None = None,
+        keys_of: DataFrame | None = None,
+        on: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The current rows, or those from ``before`` a batch.
+
+        ``keys_of`` narrows them to those that match it in all keys, or ``on`` the last few.
+        """
+        parts = self._parts(self._version(before))
+        versions = self._rows_of(parts, self._stored)
+        if keys_of is not None and parts:
+            keys = keys_of.select(*on or self._keys).distinct()
+            nearby = versions.where(self._near(keys))
+            versions = sized_join(nearby, keys, keys.columns, self._keys, how="left_semi")
+        latest = self._latest(versions) if len(parts) > 1 else versions
         return latest.where(~F.col("_removed")).select(*self._schema.names)
 
     def upsert(
@@ -181,30 +256,23 @@ class KeyedTable(SavedTable):
         rows: DataFrame,
         batch: int | None = None,
         remove: Column | None = None,
-        files: DataFrame | None = None,
+        lines: DataFrame | None = None,
     ) -> None:
         """Insert or replace the rows, one per key. Keys for which ``remove`` holds are removed."""
-        if (number := self._next_number(batch)) is None:
+        if self._has_batch(batch):
             return
-        changes = rows.select(
+        version = self._version() + 1
+        rows = rows.select(
             *self._declared(),
-            F.lit(number).cast(BIGINT).alias("_commit"),
+            F.lit(version).cast(BIGINT).alias("_commit"),
             (F.lit(False) if remove is None else remove.eqNullSafe(True)).alias("_removed"),
         )
-        commits = self._since_snapshot()
-        if len(commits) < self._compact_after:
-            self._write(changes, number, _CHANGES, files)
-        else:
-            merged = self._latest(self._versions(commits).unionByName(changes))
-            self._write(merged.where(~F.col("_removed")), number, _SNAPSHOT, files)
-
-    def _since_snapshot(self, before: int | None = None) -> list[Commit]:
-        commits = self._log.commits(before)
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._scan([join(commit.path, "rows") for commit in commits], self._stored)
+        with self._commit(batch, lines) as (path, absorbed):
+            if absorbed:
+                rows = self._sorted(self._latest(rows.union(self._rows_of(absorbed, self._stored))))
+            # A removal has to be remembered only while an older folder may still hold the key.
+            is_whole = self._span(version) == version
+            (rows.where(~F.col("_removed")) if is_whole else rows).write.parquet(path)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_commit"))
@@ -213,7 +281,10 @@ class KeyedTable(SavedTable):
 
 
 class PartitionedTable(SavedTable):
-    """A table stored by the values of one column, in which whole partitions are replaced."""
+    """A table stored by the values of one column, in which whole partitions are replaced.
+
+    Its rows are never compacted. Each version notes which folder now holds each partition.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition_by: str):
         super().__init__(spark, folder, schema)
@@ -221,11 +292,10 @@ class PartitionedTable(SavedTable):
 
     def partitions(self) -> dict[str, str]:
         """The folder that now holds each partition."""
-        folders = {}
-        for commit in self._log.commits():
-            for folder in self._files.children(join(commit.path, "rows")):
-                folders[base_name(folder).partition("=")[2]] = folder
-        return folders
+        return {
+            value: join(self._path(version), "rows", f"partition={value}")
+            for value, version in self._holders().items()
+        }
 
     def read(self, values: Sequence[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of those with the given values."""
@@ -233,8 +303,19 @@ class PartitionedTable(SavedTable):
         wanted = [path for value, path in folders.items() if values is None or value in values]
         return self._scan(wanted, self._schema)
 
-    def replace_partitions(self, rows: DataFrame, files: DataFrame | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, lines: DataFrame | None = None) -> None:
         """Replace every partition that has one of the rows, and leave the others untouched."""
+        holders, version = self._holders(), self._version() + 1
         # Spark drops the column that it partitions by from the files, so it gets a copy.
         copied = rows.select(*self._declared(), F.col(self._partition_by).alias("partition"))
-        self._write(copied, self._next_number(None), files=files, partition_by="partition")
+        with self._commit(None, lines) as (path, _):
+            copied.write.parquet(path, partitionBy="partition")
+            written = (base_name(folder).partition("=")[2] for folder in self._files.children(path))
+            for value, holder in (holders | dict.fromkeys(written, version)).items():
+                self._files.touch(join(path, "_holders", f"{holder}={value}"))
+
+    def _holders(self) -> dict[str, int]:
+        if not (version := self._version()):
+            return {}
+        notes = map(base_name, self._files.children(join(self._path(version), "rows", "_holders")))
+        return {value: int(holder) for holder, _, value in (note.partition("=") for note in notes)}

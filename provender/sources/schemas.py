@@ -112,6 +112,8 @@ INVENTORY = table_schema(
 )
 
 LANDED_CSV_LINES = table_schema(file_id=BIGINT, line_no=BIGINT, source_name=TEXT, line_text=TEXT)
+# A set of landed lines: bit n of ``lines`` stands for line 64 * ``chunk`` + n of the file.
+LINE_SET = table_schema(file_id=BIGINT, chunk=BIGINT, lines=BIGINT)
 
 SOURCE_SCHEMAS = {
     "purchases": PURCHASES,
@@ -122,6 +124,36 @@ SOURCE_SCHEMAS = {
     "end_inventory": INVENTORY,
 }
 
+# The columns that the rebuild computes with. An export that lacks one of them is refused.
+REQUIRED_COLUMNS = {
+    "purchases": [
+        *("vendor_number", "vendor_name", "brand", "description", "po_number"),
+        *("po_date", "receiving_date", "purchase_price", "quantity", "dollars"),
+    ],
+    "store_sales": [
+        *("vendor_no", "vendor_name", "brand", "description", "sales_date"),
+        *("sales_quantity", "sales_dollars", "sales_price", "excise_tax"),
+    ],
+    "purchase_prices": ["brand", "description", "price", "volume"],
+    "vendor_invoice": ["vendor_number", "vendor_name", "freight"],
+    "begin_inventory": ["brand", "on_hand", "price"],
+    "end_inventory": ["brand", "on_hand", "price"],
+}
+
+# Optional tables for the plans. In both, a later row replaces earlier ones with the same keys.
+PLANNING_SCHEMAS = {
+    "vendor_terms": table_schema(
+        row_no=BIGINT,
+        vendor_number=BIGINT,
+        payment_days=INT,
+        return_limit_pct=AMOUNT,
+        restocking_fee_pct=AMOUNT,
+    ),
+    "vendor_quotes": table_schema(
+        row_no=BIGINT, vendor_number=BIGINT, brand=BIGINT, unit_cost=AMOUNT, max_units=AMOUNT
+    ),
+}
+
 # The column that says best what a row of each source is worth.
 AMOUNT_COLUMNS = {
     "purchases": "dollars",

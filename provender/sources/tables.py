@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.sources.exports import CsvExport, find_exports
-from provender.sources.schemas import SOURCE_SCHEMAS
+from provender.sources.schemas import (
+    PLANNING_SCHEMAS,
+    REQUIRED_COLUMNS,
+    SOURCE_SCHEMAS,
+    empty_table,
+)
 from provender.toolkit.filesystem import FileSystem, join
 from provender.toolkit.workspace import concurrently
 
@@ -28,21 +33,25 @@ class Sources:
         self._open_table = cache(open_table)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Sources:
+    def in_folder(
+        cls, spark: SparkSession, folder: str, date_formats: Sequence[str] = ()
+    ) -> Sources:
         """The tables in a folder, each as ``<name>.parquet`` or else as a CSV export.
 
-        An export is parsed once, however often it is read. ``multiline`` is as for ``CsvExport``.
+        An export must have the columns that the rebuild uses, and is read as ``CsvExport`` says.
         """
         files = FileSystem(spark)
         exports = cache(lambda: find_exports(spark, folder))
 
         def open_table(name: str) -> DataFrame | None:
-            parquet, schema = join(folder, f"{name}.parquet"), SOURCE_SCHEMAS[name]
-            if files.exists(parquet):
+            schema = (SOURCE_SCHEMAS | PLANNING_SCHEMAS)[name]
+            if files.exists(parquet := join(folder, f"{name}.parquet")):
                 return spark.read.schema(schema).parquet(parquet)
-            if name in exports():
-                return CsvExport(spark, exports()[name], multiline).stage(schema)
-            return None
+            if name not in exports():
+                return None
+            export = CsvExport(spark, exports()[name], date_formats=date_formats)
+            export.require(REQUIRED_COLUMNS.get(name, []))
+            return export.read(schema)
 
         return cls(spark, open_table)
 
@@ -96,3 +105,17 @@ class Sources:
     def closing_stock(self) -> DataFrame:
         """The stock count at the end of the year."""
         return self.table("end_inventory")
+
+    @property
+    def terms(self) -> DataFrame:
+        """The versions of the vendors' commercial terms; empty if none were supplied."""
+        return self._optional("vendor_terms")
+
+    @property
+    def quotes(self) -> DataFrame:
+        """The vendors' quotes to supply brands; empty if none were supplied."""
+        return self._optional("vendor_quotes")
+
+    def _optional(self, name: str) -> DataFrame:
+        supplied = self._open_table(name)
+        return empty_table(self.spark, PLANNING_SCHEMAS[name]) if supplied is None else supplied

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import total
 from provender.functions.columns import all_present
-from provender.sources.saved import AppendTable
+from provender.sources.saved import AppendTable, KeyedTable
 from provender.sources.schemas import BIGINT, DATE, STORE_SALES, TOTAL, table_schema
 from provender.streaming.job import UpsertJob
 from provender.toolkit.combine import sized_join, stack
 from provender.toolkit.filesystem import join
 
 _MEASURES = ("on_time_rows", "on_time_dollars", "late_rows", "late_dollars")
+_LATEST_DAYS = table_schema(store=BIGINT, reached=DATE)
 
 
 class DailyCloseStream(UpsertJob):
@@ -36,7 +37,12 @@ class DailyCloseStream(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 7):
         super().__init__(spark, folder)
-        self._adjustments = AppendTable(spark, join(folder, "adjustments"), STORE_SALES)
+        self._adjustments = AppendTable(
+            spark, join(folder, "adjustments"), STORE_SALES, self.compact_after, "sales_date"
+        )
+        self._reached = KeyedTable(
+            spark, join(folder, "reached"), _LATEST_DAYS, ["store"], self.compact_after
+        )
         self._grace_days = grace_days
 
     def adjustments(self) -> DataFrame:
@@ -48,7 +54,8 @@ class DailyCloseStream(UpsertJob):
 
     def _save(self, rows: DataFrame, batch: int) -> None:
         late = F.col("closed_before") | (F.col("row_no") > F.col("closed_by_row"))
-        judged = sized_join(rows, self._closings(rows, batch), self.keys, spread_by=["row_no"])
+        reached = self._reached.read(before=batch)
+        judged = sized_join(rows, self._closings(rows, reached), self.keys, spread_by=["row_no"])
         judged = judged.withColumn("late", late.eqNullSafe(True))
         added = judged.groupBy(*self.keys).agg(
             F.count_if(~F.col("late")).alias("on_time_rows"),
@@ -63,11 +70,11 @@ class DailyCloseStream(UpsertJob):
         )
         self._adjustments.append(judged.where("late"), batch)
         self._table.upsert(totals, batch)
+        days = reached.union(rows.select(*self.keys))
+        self._reached.upsert(days.groupBy("store").agg(F.max("reached").alias("reached")), batch)
 
-    def _closings(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _closings(self, rows: DataFrame, reached: DataFrame) -> DataFrame:
         """For each day in the batch, whether an earlier batch closed it, or which row does."""
-        earlier_days = self._table.read(before=batch)
-        reached = earlier_days.groupBy("store").agg(F.max("sales_date").alias("reached"))
         beyond_grace = (
             Window.partitionBy("store")
             .orderBy(F.unix_date("sales_date").desc())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from provender.functions.amounts import total
 from provender.sources.landed import (
@@ -17,7 +18,7 @@ from provender.sources.landed import (
     is_header,
     landed_columns,
 )
-from provender.sources.saved import AppendTable, ReplacedTable
+from provender.sources.saved import AppendTable, KeyedTable
 from provender.sources.schemas import LANDED_CSV_LINES
 from provender.streaming.job import StreamJob
 from provender.toolkit.combine import stack
@@ -28,18 +29,32 @@ from provender.toolkit.workspace import checkpoint
 class SalesIntakeStream(StreamJob):
     """A typed sales table, from a stream of landed lines in any order and with any redelivery.
 
-    A line whose file has no header yet is held back until the header comes. Redelivered lines are
-    recognised from the saved tables, so the stream keeps no state that would grow with every line.
+    A line whose file has no header yet is held back until the header comes or the input ends.
+    Redelivered lines are recognised from the saved tables, so the stream keeps no state that would
+    grow with every line. The tables are sorted by file, and a batch looks up only its own files.
     """
 
     stateful = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._headers = AppendTable(spark, join(folder, "headers"), LANDED_CSV_LINES)
-        self._held = ReplacedTable(spark, join(folder, "held"), LANDED_CSV_LINES)
-        self._quarantine = AppendTable(spark, join(folder, "quarantine"), REJECTED_LINES)
-        self._sales = AppendTable(spark, join(folder, "sales"), TYPED_SALES)
+
+        def by_file(name: str, schema: StructType) -> AppendTable:
+            return AppendTable(spark, join(folder, name), schema, self.compact_after, "file_id")
+
+        self._headers = by_file("headers", LANDED_CSV_LINES)
+        self._quarantine = by_file("quarantine", REJECTED_LINES)
+        self._sales = by_file("sales", TYPED_SALES)
+        keys = ["line_no", "file_id"]
+        self._held = KeyedTable(
+            spark, join(folder, "held"), LANDED_CSV_LINES, keys, self.compact_after
+        )
+
+    def finish(self) -> None:
+        """Declare the input ended, and reject the lines whose header never came."""
+        held = self.held()
+        self._append_unseen(self._quarantine, held.withColumn("reason", F.lit(MISSING_HEADER)), held)
+        self._held.upsert(held, remove=F.lit(True))
 
     def sales(self) -> DataFrame:
         """The typed rows of all accepted lines."""
@@ -73,16 +88,18 @@ class SalesIntakeStream(StreamJob):
 
     def _save(self, rows: DataFrame, batch: int) -> None:
         self._headers.append(rows.where(is_header()).distinct(), batch)
-        lines = stack(self._held.read(before=batch), rows.where(~is_header()))
-        intake = Intake(lines, self._headers.read(), landed_columns("store_sales"))
-        # Files are numbered as they come, so this range lets the scans skip older batches.
-        recent = F.col("file_id").between(*rows.agg(F.min("file_id"), F.max("file_id")).first())
-
-        def append_unseen(table: AppendTable, candidates: DataFrame) -> None:
-            table.append(candidates.join(table.read().where(recent), LINE, "left_anti"), batch)
-
+        headed = rows.where(is_header())
+        released = checkpoint(self._held.read(before=batch, keys_of=headed, on=["file_id"]))
+        lines = stack(released, rows.where(~is_header()))
+        intake = Intake(lines, self._headers.read(near=rows), landed_columns("store_sales"))
         not_accepted = checkpoint(intake.rejected())
         waiting = F.col("reason") == MISSING_HEADER
-        append_unseen(self._sales, clean_sales(intake.accepted()))
-        append_unseen(self._quarantine, not_accepted.where(~waiting))
-        self._held.replace(not_accepted.where(waiting), batch)
+        self._append_unseen(self._sales, clean_sales(intake.accepted()), rows, batch)
+        self._append_unseen(self._quarantine, not_accepted.where(~waiting), rows, batch)
+        self._held.upsert(stack(not_accepted.where(waiting), released), batch, F.isnull("reason"))
+
+    @staticmethod
+    def _append_unseen(
+        table: AppendTable, lines: DataFrame, files: DataFrame, batch: int | None = None
+    ) -> None:
+        table.append(lines.join(table.read(near=files), LINE, "left_anti"), batch)

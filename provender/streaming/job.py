@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from provender.sources.saved import KeyedTable
+from provender.sources.saved import DEFAULT_COMPACT_AFTER, KeyedTable
 from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import checkpoint
 
@@ -33,6 +33,8 @@ class StreamJob(ABC):
 
     # Whether ``_transform`` aggregates, so that a batch consists of the totals that changed.
     stateful = True
+    # After how many batches, and again how many of those, the saved tables are compacted.
+    compact_after = DEFAULT_COMPACT_AFTER
 
     def __init__(self, folder: str):
         self._progress_dir = join(folder, "progress")
@@ -53,6 +55,9 @@ class StreamJob(ABC):
         """Take in everything that has arrived since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
+    def finish(self) -> None:
+        """Declare that no more input will come. Call it only while the stream is stopped."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of the last saved batch."""
@@ -78,7 +83,9 @@ class UpsertJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._table = KeyedTable(spark, join(folder, "table"), self.schema, self.keys)
+        self._table = KeyedTable(
+            spark, join(folder, "table"), self.schema, self.keys, self.compact_after
+        )
 
     def result(self) -> DataFrame:
         return self._table.read()

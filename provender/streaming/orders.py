@@ -39,7 +39,9 @@ class VendorOtifStream(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, sla_days: int = DEFAULT_SLA_DAYS):
         super().__init__(spark, folder)
-        self._orders = KeyedTable(spark, join(folder, "orders"), self._ORDERS, ORDER)
+        self._orders = KeyedTable(
+            spark, join(folder, "orders"), self._ORDERS, ORDER, self.compact_after
+        )
         self._sla_days = sla_days
 
     def result(self) -> DataFrame:

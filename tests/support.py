@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from provender.queries.statements import SQL_DIR, Statements
-from provender.sources.schemas import AMOUNT, DATE, LANDED_CSV_LINES, SOURCE_SCHEMAS
-
-SCHEMAS = {**SOURCE_SCHEMAS, "landed_csv_lines": LANDED_CSV_LINES}
+from provender.sources.schemas import (
+    AMOUNT,
+    DATE,
+    LANDED_CSV_LINES,
+    PLANNING_SCHEMAS,
+    SOURCE_SCHEMAS,
+)
+
+SCHEMAS = {**SOURCE_SCHEMAS, **PLANNING_SCHEMAS, "landed_csv_lines": LANDED_CSV_LINES}
 STATEMENTS = Statements(SQL_DIR)
 
 

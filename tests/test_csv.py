@@ -5,10 +5,11 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from provender.sources.csv_files import read_csv, read_csv_in_order, write_csv
-from provender.sources.exports import CsvExport, find_exports
+from provender.sources.exports import DATE_FORMATS_SETTING, CsvExport, find_exports
 from provender.sources.schemas import INVENTORY, PURCHASES, PURCHASE_PRICES
 from provender.sources.tables import MissingSourceError, Sources
 from provender.toolkit.workspace import save_table
@@ -40,7 +41,7 @@ def test_awkward_text_and_amounts_read_back_unchanged(spark, table, tmp_path):
     )
     write_csv(rows, str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path), INVENTORY), rows.collect())
-    assert_rows(CsvExport(spark, str(tmp_path), multiline=True).read(INVENTORY), rows.collect())
+    assert_rows(CsvExport(spark, str(tmp_path)).read(INVENTORY), rows.collect())
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -111,3 +112,58 @@ def test_exports_are_found_under_any_of_their_names(spark, tmp_path):
     (tmp_path / "store_sales.csv").touch()
     with pytest.raises(ValueError, match="exports of 'store_sales'"):
         find_exports(spark, str(tmp_path))
+
+
+def test_a_quoted_line_break_needs_no_setting_and_a_stray_quote_is_none(spark, tmp_path):
+    header = "Brand,Description,PODate,Dollars\n"
+    (tmp_path / "a.csv").write_text(header + '1,12" tall,2024-01-05 00:00:00,.5\n2,"a,b",,5.\n')
+    (tmp_path / "b c.csv").write_text(header + '3,"two\n\n4,lines",2024-01-05T23:59:59Z,50\n5,,,\n')
+    rows = CsvExport(spark, str(tmp_path), strict=True).read(PURCHASES)
+    assert_rows(
+        rows.select("row_no", "brand", "description", "po_date", "dollars"),
+        [
+            (1, 1, '12" tall', date(2024, 1, 5), 0.5),
+            (2, 2, "a,b", None, 5.0),
+            (3, 3, "two\n\n4,lines", date(2024, 1, 5), 50.0),
+            (4, 5, None, None, None),
+        ],
+    )
+
+
+def test_further_date_formats_are_a_setting(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("PODate\n05.01.2024\n5/1/2024\n1/13/2024 9:30 PM\n")
+
+    def days(**options):
+        rows = CsvExport(spark, str(tmp_path), **options).read(PURCHASES).orderBy("row_no")
+        return [row.po_date and row.po_date.isoformat() for row in rows.collect()]
+
+    assert days() == [None, "2024-05-01", "2024-01-13"]
+    assert days(date_formats=["d/M/yyyy"]) == [None, "2024-01-05", "2024-01-13"]
+    spark.conf.set(DATE_FORMATS_SETTING, "")
+    with settings(spark, {DATE_FORMATS_SETTING: "dd.MM.yyyy;d/M/yyyy"}):
+        assert days() == ["2024-01-05", "2024-01-05", "2024-01-13"]
+
+
+def test_a_large_file_is_scanned_once_by_several_tasks_and_not_again_while_unchanged(
+    spark, tmp_path, monkeypatch
+):
+    file = tmp_path / "prices.csv"
+    file.write_text("Brand,Description\n" + "".join(f'{n},"a, b"\n' for n in range(3_000)))
+    lines_read, read_text = spark.sparkContext.accumulator(0), DataFrameReader.text
+
+    @F.udf("boolean", useArrow=False)
+    def counted(_):
+        lines_read.add(1)
+        return True
+
+    counter = counted.asNondeterministic()("value")
+    monkeypatch.setattr(DataFrameReader, "text", lambda *args: read_text(*args).where(counter))
+    monkeypatch.delattr(DataFrameReader, "csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        for _ in range(2):
+            rows = CsvExport(spark, str(file)).read(PURCHASE_PRICES)
+            assert rows.count() == 3_000 and len(rows.inputFiles()) > 5
+    assert lines_read.value == 3_001
+
+    file.write_text("Brand\n1\n")
+    assert CsvExport(spark, str(file)).read(PURCHASE_PRICES).count() == 1

@@ -52,6 +52,9 @@ def test_comparable_names_ignore_case_and_spacing_but_not_accents(evaluate):
                 "-0.00005": Decimal("-0.0001"),
                 "1.23454999": Decimal("1.2345"),
                 "4e0": Decimal(4),
+                ".5": Decimal("0.5"),
+                "5.": Decimal(5),
+                "-.5e1": Decimal(-5),
                 "12.5E-1": Decimal("1.25"),
                 "99999999999999.9999": Decimal("99999999999999.9999"),
                 "0e999": Decimal(0),
@@ -63,8 +66,8 @@ def test_comparable_names_ignore_case_and_spacing_but_not_accents(evaluate):
                 "1,200",
                 "inf",
                 "NaN",
-                ".5",
-                "5.",
+                ".",
+                "5.5.",
                 "5d",
                 "1e",
                 "٥",

@@ -6,7 +6,7 @@ import pytest
 
 from provender.plans.incremental import MonthlySales, PriceList, PurchaseTotals
 from provender.queries import JOBS
-from provender.sources.landed import Intake, clean_purchases, clean_sales
+from provender.sources.landed import Intake
 from tests.support import assert_rows, expected_rows, read_rows, write_tables
 
 
@@ -31,12 +31,12 @@ def test_merged_purchases_equal_totals_over_all_lines(spark, table, landed_file,
     header = "VendorNumber,Brand,Description,PurchasePrice,Quantity,Dollars"
     first = landed_file(1, "purchases", header, "1,10,Renamed,12,10,120", "1,11,First,4,1,4")
     second = landed_file(2, "purchases", header, "1,11,Second,6,3,18", "1,13,Free,NA,1,0")
-    typed = clean_purchases(Intake.of_table(first.union(second), "purchases").accepted())
+    landed = first.union(second)
 
     PurchaseTotals(spark, str(tmp_path)).start(history)
     totals = PurchaseTotals(spark, str(tmp_path))
     for files in batches:
-        totals.merge(typed.where(typed.file_id.isin(files)))
+        totals.merge(landed.where(landed.file_id.isin(files)))
     assert_rows(
         totals.read(),
         [
@@ -106,9 +106,8 @@ def test_restating_rewrites_only_the_months_with_landed_rows(spark, table, lande
     landed = landed_file(
         1, "sales", header, "1,10,12/31/2024,4,40", "1,10,2025-01-02,5,50", "1,10,soon,6,60"
     )
-    typed = clean_sales(Intake.of_table(landed, "store_sales").accepted())
-    assert months.restate(typed) == ["2024-12", "2025-01"]
-    assert months.restate(typed) == []
+    assert months.restate(landed) == ["2024-12", "2025-01"]
+    assert months.restate(landed) == []
     assert november_files() == untouched
     assert_rows(
         months.read(),
@@ -119,3 +118,29 @@ def test_restating_rewrites_only_the_months_with_landed_rows(spark, table, lande
             (1, 10, "2025-01", 5.0, 50.0, 1),
         ],
     )
+
+
+@pytest.mark.parametrize("parts", [[[1, 2], [1, 2, 3]], [[1, 2], [3], [2]], [[3], [1, 2, 3]]])
+def test_a_file_offered_in_parts_counts_each_line_once(spark, table, landed_file, tmp_path, parts):
+    header = "VendorNo,Brand,SalesDate,SalesDollars"
+    landed = landed_file(1, "sales", header, "1,1,2025-01-02,10", "1,1,2025-01-03,90")
+    MonthlySales(spark, str(tmp_path)).start(table("store_sales", "brand"))
+    for part in parts:
+        months = MonthlySales(spark, str(tmp_path))
+        months.restate(landed.where(landed.line_no.isin(part)))
+    assert_rows(months.read().select("monthly_dollars", "landed_rows"), [(100.0, 2)])
+
+
+def test_price_lines_that_were_applied_are_not_parsed_again(
+    spark, table, landed_file, tmp_path, monkeypatch
+):
+    prices = PriceList(spark, str(tmp_path))
+    prices.start(table("purchase_prices", "brand"))
+    old = landed_file(1, "purchase_prices", "Brand,Price", "1,5", "2,NA", "cut short")
+    prices.apply(old)
+
+    parsed, accepted = [], Intake.accepted
+    monkeypatch.setattr(Intake, "accepted", lambda self: parsed.append(accepted(self)) or parsed[-1])
+    prices.apply(old)
+    prices.apply(old.union(landed_file(2, "purchase_prices", "Brand,Price", "1,6")))
+    assert [rows.select("file_id", "line_no").collect() for rows in parsed] == [[(2, 2)]]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from provender.plans.load import load_warehouse
 from provender.plans.mart import Mart
 from provender.plans.outputs import OutputFolder
-from provender.sources.saved import AppendTable, KeyedTable, ReplacedTable
+from provender.sources.exports import BadExportError
+from provender.sources.line_sets import line_set, lines_outside
+from provender.sources.saved import AppendTable, KeyedTable
 from provender.sources.schemas import BIGINT, TEXT, table_schema
 from provender.sources.warehouse import Warehouse
 from provender.toolkit import workspace
@@ -29,9 +31,9 @@ def test_upserts_replace_insert_and_remove(spark, rows, tmp_path, compact_after)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after)
     batches = [[(1, "a"), (2, "b")], [(2, "c"), (3, "d")], [(1, None)], [(1, "e"), (3, None)], []]
     state, history = {}, []
-    for batch in batches:
+    for number, batch in enumerate(batches):
         history.append(list(state.items()))
-        table.upsert(rows(*batch), remove=F.col("value").isNull())
+        table.upsert(rows(*batch), number, remove=F.col("value").isNull())
         state = {key: value for key, value in (state | dict(batch)).items() if value}
     assert_rows(table.read(), state.items())
     assert_rows(table.read(keys_of=rows((2, None), (3, None))), [(2, "c")])
@@ -41,12 +43,12 @@ def test_upserts_replace_insert_and_remove(spark, rows, tmp_path, compact_after)
 
 def test_a_batch_that_is_offered_again_is_skipped(spark, rows, tmp_path):
     appended = AppendTable(spark, str(tmp_path / "appended"), SCHEMA)
-    replaced = ReplacedTable(spark, str(tmp_path / "replaced"), SCHEMA)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"])
     for batch, value in [(0, "a"), (1, "b"), (1, "again")]:
         appended.append(rows((batch, value)), batch)
-        replaced.replace(rows((batch, value)), batch)
+        keyed.upsert(rows((1, value)), batch)
     assert_rows(appended.read(), [(0, "a"), (1, "b")])
-    assert_rows(replaced.read(), [(1, "b")])
+    assert_rows(keyed.read(), [(1, "b")])
 
 
 def test_a_write_without_its_marker_is_never_read(spark, rows, tmp_path, monkeypatch):
@@ -58,12 +60,27 @@ def test_a_write_without_its_marker_is_never_read(spark, rows, tmp_path, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr("provender.toolkit.filesystem.FileSystem.touch", stop)
-        table.upsert(rows((1, "lost")), files=spark.range(1).toDF("file_id"))
-    assert table.absorbed_files().isEmpty()
+        table.upsert(rows((1, "lost")), lines=spark.sql("SELECT 1L, 0L, 2L"))
+    assert table.taken_lines().isEmpty()
     table.upsert(rows((2, "new")))
     assert_rows(table.read(), [(1, "kept"), (2, "new")])
 
 
+def test_a_long_lived_table_is_a_few_folders_and_remembers_its_lines(spark, rows, tmp_path):
+    def lines(*numbers):
+        return spark.createDataFrame([(1, number) for number in numbers], "file_id long, line_no long")
+
+    taken = [-1, 0, 1, 63, 64, 65, 127, 128, 2**40, 5, 6]
+    for key, line_no in enumerate(taken):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+        table.upsert(rows((key, "x")), lines=line_set(lines(line_no)))
+    # Eleven versions are one folder of nine and two of one.
+    assert len({os.path.dirname(file) for file in table.read().inputFiles()}) == 3
+    assert_rows(table.read(keys_of=rows((0, None), (10, None), (99, None))), [(0, "x"), (10, "x")])
+    unseen = lines_outside(lines(*taken, 2, 62, -64), table.taken_lines())
+    assert_rows(unseen, [(1, 2), (1, 62), (1, -64)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = workspace.shared_folder(spark).removeprefix("file:")
     (file,) = workspace.stage(spark.range(3, numPartitions=1), "numbers").inputFiles()
@@ -93,7 +110,7 @@ def test_loads_replace_rows_and_a_failed_one_keeps_them(spark, warehouse, tmp_pa
 
     # A made-up export that was cut off in its last line.
     export.write_text("row_no,Brand,Dollars,Note\n" + "1,1,9,x\n" * 5_000 + "2,1")
-    with pytest.raises(Exception, match="MALFORMED"):
+    with pytest.raises(BadExportError, match="purchases.csv doesn't fit its header: 2,1"):
         load_warehouse(warehouse, str(tmp_path))
     assert_rows(spark.sql(count_sql), [(2, 4.0)])
     assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["purchases"]

@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from provender.cli import main
 from provender.operators.summary import MATCHED, SALES_ONLY
+from provender.sources.saved import SavedTable
 from provender.streaming.daily_close import DailyCloseStream
 from provender.streaming.intake import SalesIntakeStream
-from provender.streaming.job import read_inbox
+from provender.streaming.job import StreamJob, read_inbox
 from provender.streaming.orders import UnmatchedOrdersStream, VendorOtifStream
 from provender.streaming.sales import MonthlySalesStream, RollingDemandStream, SkuProfitStream
 from provender.toolkit.filesystem import FileSystem
@@ -184,6 +185,46 @@ def test_csv_intake(harness, untidy_dir):
     )
     assert_rows(stream.job.held().select("file_id").distinct(), [(20,)])
 
+    for _ in range(2):
+        stream.job.finish()
+    rejected = stream.job.quarantine().groupBy("file_id").count()
+    assert_rows(rejected, [(file, bad) for file, _, bad in files if bad])
+    assert stream.job.held().isEmpty()
+
+
+def one_order(number):
+    return [dict(vendor_number=1, po_number=number, po_date="2024-01-01", receiving_date="2024-01-02")]
+
+
+def one_day(number):
+    return [dict(row_no=number, store=1, sales_date=f"2024-01-{number:02d}")]
+
+
+def one_file(number):
+    lines = enumerate(["Brand", "7"], start=1)
+    return [dict(file_id=number, line_no=n, source_name="sales", line_text=text) for n, text in lines]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "batch", "counted"),
+    [
+        (VendorOtifStream, "purchases", one_order, "total_pos"),
+        (DailyCloseStream, "store_sales", one_day, "on_time_rows"),
+        (SalesIntakeStream, "landed_csv_lines", one_file, "sale_rows"),
+    ],
+)
+def test_a_batch_opens_few_folders_however_many_came_before(
+    harness, monkeypatch, job_type, table, batch, counted
+):
+    opened, scan = [], SavedTable._scan
+    monkeypatch.setattr(StreamJob, "compact_after", 2)
+    monkeypatch.setattr(SavedTable, "_scan", lambda *args: opened.append(args[1]) or scan(*args))
+    stream = harness(job_type, table)
+    for number in range(1, 7):
+        stream.deliver(table, batch(number))
+    assert stream.run().groupBy().sum(counted).first()[0] == 6
+    assert max(map(len, opened)) == 2
+
 
 def test_a_running_stream_takes_files_as_they_come(spark, harness, tmp_path):
     stream = harness(MonthlySalesStream, "store_sales")

@@ -40,16 +40,33 @@ _UNREADABLE = [
     "inf",
     "#12",
     "12.5",
+    ".5",
+    "5.",
     "2025-02-30",
 ]
 
 
 def untidy_tables(seed: int) -> dict[str, list[dict]]:
-    """The six sources and a table of landed lines."""
+    """The six sources, a table of landed lines, and the vendors' terms and quotes."""
     random = Random(seed)
     sizes = {"purchases": 700, "store_sales": 900, "purchase_prices": 40, "vendor_invoice": 150}
     tables = {name: _rows(random, name, sizes.get(name, 80)) for name in SOURCE_SCHEMAS}
-    return {**tables, "landed_csv_lines": _landed_lines(random)}
+    return {**tables, "landed_csv_lines": _landed_lines(random), **_planning_tables(random)}
+
+
+def _planning_tables(random: Random) -> dict[str, list[dict]]:
+    def rows(count: int, **choices: list) -> list[dict]:
+        return [{k: random.choice([*v, None]) for k, v in choices.items()} for _ in range(count)]
+
+    vendors, shares = range(1, 24), [-5, 0, 10, 50, 100, 140]
+    return {
+        "vendor_terms": rows(
+            25, vendor_number=vendors, return_limit_pct=shares, restocking_fee_pct=shares
+        ),
+        "vendor_quotes": rows(
+            200, vendor_number=vendors, brand=range(9, 30), unit_cost=_PRICES, max_units=_QUANTITIES
+        ),
+    }
 
 
 def _rows(random: Random, table: str, count: int) -> list[dict]:
