@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, clamp, or_zero, ratio, rounded, total
 from provender.functions.columns import first_match
-from provender.functions.dates import DEFAULT_YEAR
 from provender.operators.prices import with_list_prices
-from provender.operators.sales import sku_sales
+from provender.operators.sales import sku_sales, sold_lately, year_end
+from provender.operators.terms import current_terms
 from provender.sources.schemas import SKU
+from provender.toolkit.combine import salted_join
 
 MARKDOWN = "markdown"
 RETURN = "return_to_vendor"
 NO_ACTION = "no_action"
+STOP_ORDERING = "stop_ordering"
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,13 @@ class ClearancePolicy:
     # Stock that sells within this many weeks at the recent pace is not excess.
     horizon_weeks: int = 8
     recent_weeks: int = 13
-    # Demand is taken to vary with price to this power.
+    # Demand varies with price to this power, for a brand without a falling fit of its own.
     elasticity: float = -2.5
     deepest_markdown_pct: int = 40
     markdown_step_pct: int = 5
-    # What the vendor keeps of the cost of returned goods.
+    # For a vendor without terms: what it keeps of the cost, and how much of a SKU it takes back.
     restocking_fee_pct: float = 15
+    return_limit_pct: float = 100
     # Less excess than this, at cost, is not worth anyone's time.
     smallest_excess_dollars: float = 50
     # Vendors take back nothing smaller than this.
@@ -45,35 +48,41 @@ def clearance_plan(
     price_list: DataFrame,
     closing_stock: DataFrame,
     policy: ClearancePolicy = ClearancePolicy(),
-    year: int = DEFAULT_YEAR,
+    year: int | None = None,
+    elasticities: DataFrame | None = None,
+    terms: DataFrame | None = None,
 ) -> DataFrame:
     """One recommendation per SKU of which more was bought than sold, as of the end of the year.
 
-    A markdown is just deep enough to clear the stock within the horizon, and a return sends the
-    excess back. Whichever is possible and brings in more cash is chosen. ``capital_freed`` is
-    the cost of the units that leave the shelves sooner.
+    A markdown is just deep enough to clear the stock within the horizon, and a return sends back
+    as much of the excess as the vendor takes. Whichever is possible and brings in more cash is
+    chosen. Excess that this leaves gets a ``follow_up``: it is returned if it can be, and otherwise
+    the SKU is not to be ordered again. ``capital_freed`` is the cost of all units that leave the
+    shelves sooner. The year is by default the one with most sales. Fitted ``elasticities`` by brand
+    and the vendors' ``terms`` take precedence over the policy.
     """
-    sold = _sales_pace(sales, date(year, 12, 31), policy.recent_weeks)
-    options = _with_options(_positions(purchased, sold, price_list, closing_stock), policy)
+    sold = _sales_pace(sales, year_end(sales, policy.recent_weeks, year), policy.recent_weeks)
+    positions = _positions(purchased, sold, price_list, closing_stock)
+    options = _with_options(_with_conditions(positions, policy, elasticities, terms), policy)
     excess_value = F.col("excess_units") * F.col("unit_cost")
     can_mark_down = or_zero("markdown_cash") > 0
-    can_return = excess_value >= policy.smallest_return_dollars
+    can_return = F.col("return_cash") > 0
     rules = [
         (F.col("unit_cost") <= 0, NO_ACTION, "has no positive cost"),
         (F.col("stock_units") == 0, NO_ACTION, "is not in the closing count"),
         (F.col("excess_units") == 0, NO_ACTION, "sells through at the recent pace"),
         (excess_value < policy.smallest_excess_dollars, NO_ACTION, "has too little excess"),
-        (F.col("markdown_cash") >= F.col("return_cash"), MARKDOWN, "brings more than a return"),
-        (can_return & can_mark_down, RETURN, "brings more than a markdown"),
-        (can_return, RETURN, "has no demand that a markdown could lift"),
-        (can_mark_down, MARKDOWN, "is too small to return"),
+        (can_mark_down & ~can_return, MARKDOWN, "cannot be returned"),
+        (can_return & ~can_mark_down, RETURN, "has no demand that a markdown would pay for"),
+        (can_return & F.expr("markdown_cash >= return_cash"), MARKDOWN, "brings more than a return"),
+        (can_return, RETURN, "brings more than a markdown"),
     ]
     decided = options.withColumns(
         {
             "action": first_match([(holds, action) for holds, action, _ in rules], NO_ACTION),
             "reason": first_match(
                 [(holds, reason) for holds, _, reason in rules],
-                "is too small to return and has no demand to lift",
+                "cannot be returned, and a markdown would not pay",
             ),
         }
     )
@@ -82,7 +91,14 @@ def clearance_plan(
     def by_action(for_markdown: str, for_return: str) -> Column:
         return or_zero(F.when(marked_down, F.col(for_markdown)).when(returned, F.col(for_return)))
 
-    units_cleared = by_action("markdown_units", "excess_units")
+    left = F.col("excess_units") - by_action("markdown_units", "return_units")
+    then_returned = F.col("then_returned")
+    decided = decided.withColumn("left_units", left).withColumn(
+        "then_returned", or_zero(F.when(marked_down, _returnable(F.col("left_units"), policy)))
+    )
+    units_cleared = by_action("markdown_units", "return_units") + then_returned
+    cash = by_action("markdown_cash", "return_cash") + then_returned * F.col("refund")
+    follow_up = F.when(then_returned > 0, RETURN).when(F.col("left_units") > 0, STOP_ORDERING)
     return decided.select(
         *SKU,
         "description",
@@ -95,15 +111,16 @@ def clearance_plan(
         "action",
         "reason",
         F.when(marked_down, F.col("markdown_pct")).alias("markdown_pct"),
-        units_cleared.alias("units_cleared"),
+        follow_up.alias("follow_up"),
+        F.least(units_cleared, "excess_units").alias("units_cleared"),
         cents(units_cleared * F.col("unit_cost")).alias("capital_freed"),
-        cents(by_action("markdown_cash", "return_cash")).alias("extra_cash"),
+        cents(cash).alias("extra_cash"),
     )
 
 
-def _sales_pace(sales: DataFrame, last_day: date, weeks: int) -> DataFrame:
+def _sales_pace(sales: DataFrame, last_day: date | None, weeks: int) -> DataFrame:
     """Per SKU, the units sold in all, their mean price and the units per week of late."""
-    recent = F.datediff(F.lit(last_day), "sales_date").between(0, 7 * weeks - 1)
+    recent = sold_lately(last_day, weeks)
     recent_units = F.greatest(total("sales_quantity", where=recent), F.lit(0.0))
     return (
         sku_sales(sales)
@@ -133,6 +150,7 @@ def _positions(
             *SKU,
             "description",
             "unsold_units",
+            F.col("total_purchase_quantity").alias("purchased_units"),
             F.round(F.col("unsold_units") * clamp(confirmed, 0, 1), 4).alias("stock_units"),
             F.col("purchase_price").alias("unit_cost"),
             F.coalesce(F.nullifzero("actual_price"), "realised_price").alias("selling_price"),
@@ -141,20 +159,51 @@ def _positions(
     )
 
 
+def _with_conditions(
+    positions: DataFrame,
+    policy: ClearancePolicy,
+    elasticities: DataFrame | None,
+    terms: DataFrame | None,
+) -> DataFrame:
+    """Add the brand's elasticity and the vendor's terms of return, or else the policy's."""
+    if elasticities is not None:
+        falling = elasticities.where("elasticity < 0").select("brand", "elasticity")
+        positions = positions.join(falling, "brand", "left")
+    if terms is not None:
+        positions = salted_join(positions, current_terms(terms), ["vendor_number"], ["brand"])
+
+    def known_or_assumed(name: str) -> Column:
+        known = [F.col(name)] if name in positions.columns else []
+        return F.coalesce(*known, F.lit(getattr(policy, name))).cast("double")
+
+    conditions = ("elasticity", "return_limit_pct", "restocking_fee_pct")
+    return positions.withColumns({name: known_or_assumed(name) for name in conditions}).withColumn(
+        "refund", F.col("unit_cost") * (1 - F.col("restocking_fee_pct") / 100)
+    )
+
+
+def _returnable(units: Column, policy: ClearancePolicy) -> Column:
+    """How many of the units the vendor would take back and pay for."""
+    taken = F.least(units, F.floor(F.col("purchased_units") * F.col("return_limit_pct") / 100))
+    large_enough = taken * F.col("unit_cost") >= policy.smallest_return_dollars
+    return or_zero(F.when(large_enough & (F.col("refund") > 0), taken))
+
+
 def _with_options(positions: DataFrame, policy: ClearancePolicy) -> DataFrame:
     """Add the units that each action would clear, and the cash it brings beyond doing nothing."""
     stock, expected = F.col("stock_units"), F.round(F.col("weekly_units") * policy.horizon_weeks)
     excess = F.greatest(stock - expected, F.lit(0.0))
-    clearing_pct = 100 * (1 - F.pow(ratio(stock, expected), 1 / policy.elasticity))
+    clearing_pct = 100 * (1 - F.pow(ratio(stock, expected), 1 / F.col("elasticity")))
     steps = F.ceil(clamp(clearing_pct, 0, policy.deepest_markdown_pct) / policy.markdown_step_pct)
     price_factor = 1 - F.col("markdown_pct") / 100
-    lifted = clamp(F.round(expected * F.pow(price_factor, policy.elasticity)), 0, stock)
+    lifted = clamp(F.round(expected * F.pow(price_factor, "elasticity")), 0, stock)
     return positions.withColumn(
         "markdown_pct", (steps * policy.markdown_step_pct).cast("double")
     ).withColumns(
         {
             "excess_units": excess,
-            "return_cash": excess * F.col("unit_cost") * (1 - policy.restocking_fee_pct / 100),
+            "return_units": _returnable(excess, policy),
+            "return_cash": _returnable(excess, policy) * F.col("refund"),
             "markdown_units": lifted - expected,
             "markdown_cash": (lifted * price_factor - expected) * F.col("selling_price"),
         }

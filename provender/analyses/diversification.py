@@ -7,15 +7,16 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import cents, or_zero, ratio, total
 from provender.functions.columns import ColumnOrName, all_present
 from provender.operators.purchases import is_spend_line
+from provender.operators.terms import current_quotes
 from provender.sources.schemas import SKU
 from provender.toolkit.combine import salted_join, side_by_side, stack
-from provender.toolkit.ordered import running_totals
+from provender.toolkit.ordered import running_totals, so_far
 from provender.toolkit.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -81,14 +82,17 @@ class Leaders:
         return SpendLimits(allowed / top, allowed / top)
 
 
-def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float = 55) -> DataFrame:
+def diversification_plan(
+    purchases: DataFrame, top: int = 10, target_pct: float = 55, quotes: DataFrame | None = None
+) -> DataFrame:
     """Shifts of volume that bring the ``top`` vendors' share of spend below the target.
 
     The largest vendors are levelled down to a common ceiling. Their volume goes first to smaller
-    vendors that already supply the brand, at those vendors' prices and least extra cost first.
-    What is still in excess comes from their largest products, for each of which ``new_sources``
-    vendors have to be qualified at today's price. Every row shows the share before and after the
-    whole plan. If nothing needs to move, or nothing can, there is a single ``no_shift`` row.
+    vendors that already supply the brand or have one of the ``quotes`` for it, cheapest first and
+    for as long as any of them has room. What is still in excess comes from their largest products,
+    for each of which ``new_sources`` vendors have to be qualified at today's price. Every row shows
+    the share before and after the whole plan. If nothing needs to move, or nothing can, there is a
+    single ``no_shift`` row.
     """
     skus = stage(
         purchases.where(is_spend_line())
@@ -101,7 +105,7 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
         "sku-spend",
     )
     before = Leaders.of(skus, top)
-    plan = stage(_to_existing_vendors(skus, before.limits(target_pct, SHIFT)), "shifts")
+    plan = _to_existing_vendors(skus, _offers(skus, quotes), before.limits(target_pct, SHIFT))
     # Other prices have changed the total, so the limits are worked out again.
     limits = Leaders.of(_rebooked(skus, plan), top).limits(target_pct, QUALIFY)
     plan = stage(stack(plan, _to_new_sources(skus, plan, limits)), "shifts")
@@ -128,32 +132,88 @@ def diversification_plan(purchases: DataFrame, top: int = 10, target_pct: float
     )
 
 
-def _to_existing_vendors(skus: DataFrame, limits: SpendLimits) -> DataFrame:
-    room = (limits.floor - F.col("spend")).alias("room")
-    receivers = _vendor_spend(skus).select("vendor_number", room).where("room > 0")
-    offer = F.struct(
-        F.col("current_price").alias("new_price"), F.col("vendor_number").alias("to_vendor"), "room"
+def _offers(skus: DataFrame, quotes: DataFrame | None) -> DataFrame:
+    """Who could supply more of a brand: as quoted, or else any number of units at today's price."""
+    unlimited = F.lit(math.inf).alias("units")
+    supplied = _movable(skus).select(*SKU, F.col("current_price").alias("new_price"), unlimited)
+    if quotes is None:
+        return supplied
+    quoted = current_quotes(quotes).selectExpr(
+        *SKU, "double(unit_cost) AS new_price", "double(max_units) AS units"
+    )
+    return supplied.join(quoted, SKU, "left_anti").unionByName(quoted)
+
+
+def _to_existing_vendors(skus: DataFrame, offers: DataFrame, limits: SpendLimits) -> DataFrame:
+    """Shift in rounds until nothing more fits: room that one round set aside in vain is reused."""
+    matches = stage(_match(_unmoved(skus), offers, skus, limits), "shifts")
+    plan = _shifts(matches, SHIFT, "to_vendor")
+    while not matches.isEmpty():
+        taken = plan.selectExpr("to_vendor AS vendor_number", "brand", "units")
+        bookings = _rebooked(skus, plan)
+        matches = stage(_match(_unmoved(skus, plan), _less(offers, taken), bookings, limits), "shifts")
+        routes = stack(plan, matches).groupBy(*SKU, "to_vendor", "current_price", "new_price")
+        plan = stage(_shifts(routes.agg(F.sum("units").alias("units")), SHIFT, "to_vendor"), "shifts")
+    return plan
+
+
+def _match(
+    movable: DataFrame, offers: DataFrame, bookings: DataFrame, limits: SpendLimits
+) -> DataFrame:
+    """One round of shifts.
+
+    Each smaller vendor's room is set aside for its most attractive offers. Per brand, the units
+    to shed and those offers, in price order, are each laid end to end; where two overlap, units
+    can move. Each large vendor then makes its cheapest moves until it has shed enough.
+    """
+    wanted = _with_excess(movable, bookings, limits).withColumn(
+        "units", F.least("units", F.ceil(F.col("excess") / F.col("current_price")))
+    )
+    demand = wanted.groupBy("brand").agg(
+        F.sum("units").alias("wanted"), F.max("current_price").alias("paid")
     )
-    offers = (
-        salted_join(_movable(skus), receivers, ["vendor_number"], ["brand"], "inner")
-        .groupBy("brand")
-        .agg(F.min(offer).alias("offer"))
-        .select("brand", "offer.*")
+    spend = _vendor_spend(bookings)
+    open_offers = (
+        salted_join(offers.join(demand, "brand"), spend, ["vendor_number"], ["brand"])
+        .withColumns({"room": limits.floor - or_zero("spend"), "units": F.least("units", "wanted")})
+        .where(F.col("room") >= F.col("new_price"))
     )
-    candidates = _with_excess(_movable(skus), skus, limits).join(offers, "brand")
-    best_first = [F.col("new_price") / F.col("current_price"), F.desc("dollars"), *SKU]
-    offered = _shed(candidates, best_first)
-    accepted = _cut_to_budget(offered, "to_vendor", best_first, "room", "new_price", F.floor)
-    return _shifts(accepted, SHIFT, "to_vendor")
+    attractive = [F.col("new_price") / F.col("paid"), F.desc("units"), "brand"]
+    backed = _cut_to_budget(open_offers, "vendor_number", attractive, "room", "new_price", F.floor)
+
+    offer = F.struct("new_price", F.col("vendor_number").alias("to_vendor")).alias("offer")
+    need = F.struct("current_price", "vendor_number", "excess").alias("need")
+    # These windows hold one row per vendor of a brand.
+    queue = Window.partitionBy("brand", F.isnull("offer")).orderBy("offer", F.desc("need"))
+    from_last = Window.partitionBy("brand").orderBy(F.desc("end"))
+    overlaps = (
+        stack(backed.select("brand", "units", offer), wanted.select("brand", "units", need))
+        .withColumn("end", F.round(F.sum("units").over(so_far(queue)), 4))
+        .select(
+            "brand",
+            *(F.last(side, True).over(from_last).alias(side) for side in ("offer", "need")),
+            F.round(F.col("end") - F.lead("end", default=0).over(from_last), 4).alias("units"),
+        )
+        .where(all_present("offer", "need") & (F.col("units") > 0))
+        .select("brand", "offer.*", "need.*", "units")
+    )
+    cheapest = [F.col("new_price") / F.col("current_price"), F.desc("units"), "brand", "to_vendor"]
+    return _shed(overlaps, cheapest)
+
+
+def _unmoved(skus: DataFrame, plan: DataFrame | None = None) -> DataFrame:
+    return _movable(skus) if plan is None else _less(_movable(skus), plan)
+
+
+def _less(rows: DataFrame, used: DataFrame) -> DataFrame:
+    """The rows by SKU that have ``units`` left once the used ones are taken off."""
+    totals = used.groupBy(*SKU).agg(F.sum("units").alias("used"))
+    left = F.round(F.col("units") - or_zero("used"), 4)
+    return rows.join(totals, SKU, "left").withColumn("units", left).where("units > 0").drop("used")
 
 
 def _to_new_sources(skus: DataFrame, plan: DataFrame, limits: SpendLimits) -> DataFrame:
-    left = (
-        _movable(skus)
-        .join(plan.select(*SKU, F.col("units").alias("moved")), SKU, "left")
-        .withColumn("units", F.col("units") - or_zero("moved"))
-        .withColumn("new_price", F.col("current_price"))
-    )
+    left = _unmoved(skus, plan).withColumn("new_price", F.col("current_price"))
     candidates = _with_excess(left, _rebooked(skus, plan), limits)
     sources_needed = F.ceil(F.col("units") * F.col("new_price") / limits.floor).cast("int")
     largest_first = [F.desc("dollars"), "brand"]

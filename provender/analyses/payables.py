@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import ratio, total, within_a_cent
@@ -55,12 +55,12 @@ def open_payables(purchases: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 
 def vendor_cash_cycle(
-    purchases: DataFrame, purchased: DataFrame, allocation: DataFrame
+    purchases: DataFrame, purchased: DataFrame, opening: DataFrame, closing: DataFrame
 ) -> DataFrame:
     """Per vendor, for how many days its goods are paid for but still on the shelves.
 
-    Days in stock compare the allocated average stock, which is counted at selling prices, with a
-    year's purchases. Days to pay are weighted by dollars. A negative gap is credit from the vendor.
+    Days in stock compare the average stock with a year's purchases, both at cost. Days to pay are
+    weighted by dollars. A negative gap is credit from the vendor.
     """
     paid = purchases.where(all_present("invoice_date", "pay_date") & (F.col("dollars") > 0)).select(
         "vendor_number",
@@ -68,9 +68,9 @@ def vendor_cash_cycle(
         (F.col("dollars") * F.datediff("pay_date", "invoice_date")).alias("dollar_days"),
     )
     bought = purchased.select("vendor_number", "total_purchase_dollars")
-    spend, stock = F.sum("total_purchase_dollars"), total("allocated_value")
+    spend, stock = F.sum("total_purchase_dollars"), total("stock_cost")
     return (
-        stack(bought, allocation.select("vendor_number", "allocated_value"), paid)
+        stack(bought, _stock_at_cost(purchased, opening, closing), paid)
         .groupBy("vendor_number")
         .agg(
             spend.alias("purchase_dollars"),
@@ -81,3 +81,13 @@ def vendor_cash_cycle(
         .where(F.col("purchase_dollars") > 0)
         .withColumn("cash_gap_days", F.col("days_in_stock") - F.col("days_to_pay"))
     )
+
+
+def _stock_at_cost(purchased: DataFrame, opening: DataFrame, closing: DataFrame) -> DataFrame:
+    """Each SKU's part of its brand's average units, by units bought, at its own weighted price."""
+    counts = stack(opening.select("brand", "on_hand"), closing.select("brand", "on_hand"))
+    held = counts.groupBy("brand").agg((total("on_hand").cast("double") / 2).alias("held_units"))
+    units = F.col("total_purchase_quantity")
+    share = ratio(units, F.sum(units).over(Window.partitionBy("brand")))
+    cost = (F.col("held_units") * share * F.col("purchase_price")).alias("stock_cost")
+    return purchased.where(units > 0).join(held, "brand").select("vendor_number", cost)

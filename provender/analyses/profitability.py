@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provender.functions.amounts import cents, percent, rounded, stable_total, total
+from provender.functions.amounts import (
+    cents,
+    exact_product,
+    percent,
+    quotient,
+    rounded,
+    stable_total,
+    total,
+)
 from provender.functions.columns import first_match
 from provender.operators.summary import MATCHED, SALES_ONLY, has_cost_basis
+from provender.operators.terms import current_quotes
 from provender.sources.schemas import SKU
-from provender.toolkit.ordered import ranked_top, with_tile
+from provender.toolkit.ordered import ranked_top, with_rank, with_tile
 
 # Margin tiers with the lowest percentage of each. Anything lower is a negative margin.
 MARGIN_TIERS = {"High margin (≥30%)": 30, "Healthy margin (20–30%)": 20, "Low margin (0–20%)": 0}
 NEGATIVE_MARGIN = "Negative margin"
+# The yearly sales above which a loss is worth acting on.
+MATERIAL_SALES = 50_000
 
 
 def vendor_profit_ranking(summary: DataFrame, top: int = 15) -> DataFrame:
@@ -38,15 +49,19 @@ def vendor_profit_ranking(summary: DataFrame, top: int = 15) -> DataFrame:
     )
 
 
-def loss_making_skus(summary: DataFrame, min_sales: float = 50_000, top: int = 10) -> DataFrame:
-    """The SKUs with material sales and the worst margins.
+def loss_making_skus(
+    summary: DataFrame, min_sales: float = MATERIAL_SALES, top: int | None = 10
+) -> DataFrame:
+    """The SKUs with material sales and the worst margins; all of them if ``top`` is None.
 
     A margin of -100% or less is left out: it comes from stock bought ahead, not from pricing.
     """
-    margin = F.col("profit_margin")
-    material = has_cost_basis() & (F.col("total_sales_dollars") > min_sales)
-    losing = summary.where(material & (margin > -100) & (margin < 0))
-    return ranked_top(losing, top, margin.asc(), SKU, "worst_margin_rank").select(
+    margin, losing = F.col("profit_margin"), _losing(summary, min_sales)
+    if top is None:
+        ranked = with_rank(losing, "profit_margin", SKU, "worst_margin_rank").orderBy(margin, *SKU)
+    else:
+        ranked = ranked_top(losing, top, margin.asc(), SKU, "worst_margin_rank")
+    return ranked.select(
         "vendor_number",
         "vendor_name",
         "brand",
@@ -59,6 +74,42 @@ def loss_making_skus(summary: DataFrame, min_sales: float = 50_000, top: int = 1
     )
 
 
+def loss_recovery_plan(
+    summary: DataFrame, quotes: DataFrame, min_sales: float = MATERIAL_SALES
+) -> DataFrame:
+    """Why each material loss-making SKU loses money, and what to do about it.
+
+    ``price_effect`` is the profit on the units sold, and ``stock_effect`` the cost of buying more
+    than that; together they are the gross profit. A SKU that sells at or above cost should be
+    bought less. Otherwise its cost should be renegotiated if some vendor quotes a cost at which it
+    would break even, and else it has to be repriced.
+    """
+    revenue, sold = F.col("total_sales_dollars"), F.col("total_sales_quantity")
+    cost, bought = F.col("total_purchase_dollars"), F.col("total_purchase_quantity")
+    best = current_quotes(quotes).groupBy("brand").agg(F.min("unit_cost").alias("best_quote"))
+    actions = [
+        (exact_product(revenue, bought) >= exact_product(cost, sold), "buy_less"),
+        (exact_product("best_quote", bought) <= exact_product(revenue, F.lit(1)), "renegotiate"),
+    ]
+    price, unit_cost = quotient(revenue, sold), F.col("purchase_price")
+    return (
+        _losing(summary, min_sales)
+        .where((sold > 0) & (bought > 0))
+        .join(best, "brand", "left")
+        .select(
+            *SKU,
+            price.alias("average_price"),
+            unit_cost,
+            ((price - unit_cost) * sold).alias("price_effect"),
+            ((sold - bought) * unit_cost).alias("stock_effect"),
+            quotient(cost, sold).alias("break_even_price"),
+            quotient(revenue, bought).alias("break_even_cost"),
+            "best_quote",
+            first_match(actions, "reprice").alias("action"),
+        )
+    )
+
+
 def margin_quartiles(summary: DataFrame, tiles: int = 4) -> DataFrame:
     """Cut the SKUs with a margin from -100% to 100% into equally large groups, lowest first."""
     margin = F.col("profit_margin")
@@ -117,5 +168,10 @@ def sales_only_skus(summary: DataFrame) -> DataFrame:
     )
 
 
+def _losing(summary: DataFrame, min_sales: float) -> DataFrame:
+    material = has_cost_basis() & (F.col("total_sales_dollars") > min_sales)
+    return summary.where(material & (F.col("profit_margin") > -100) & (F.col("profit_margin") < 0))
+
+
 def _matched(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("row_type") == MATCHED)

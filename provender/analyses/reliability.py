@@ -14,8 +14,10 @@ from provender.operators.delivery import (
     RELIABILITY_TIERS,
     first_deliveries,
     names_by_orders,
+    order_lead_times,
     reliability_tier,
 )
+from provender.operators.invoices import order_sides
 from provender.sources.schemas import ORDER
 from provender.toolkit.ordered import exact_median, ranked_top
 from provender.toolkit.workspace import checkpoint
@@ -123,13 +125,15 @@ def otif_by_quarter(orders: DataFrame, sla_days: int = DEFAULT_SLA_DAYS) -> Data
 
 
 def on_time_in_full(
-    orders: DataFrame, sides: DataFrame, sla_days: int = DEFAULT_SLA_DAYS
+    purchases: DataFrame, invoices: DataFrame, sla_days: int = DEFAULT_SLA_DAYS
 ) -> DataFrame:
     """Each vendor's share of invoiced orders that came both on time and complete.
 
     The exports hold no ordered quantity, so an order is complete if at least as many units were
-    received as were billed. ``sides`` has these two quantities per order.
+    received as were billed. A row that was exported twice counts once, on either side.
     """
+    orders = order_lead_times(purchases)
+    sides = order_sides(*(rows.drop("row_no").distinct() for rows in (purchases, invoices)))
     on_time = F.col("lead_days") <= sla_days
     short_units = F.col("invoice_quantity") - F.col("line_quantity")
     in_full = short_units <= 0

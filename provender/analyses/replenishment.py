@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import percent, quotient, total
 from provender.functions.columns import all_present
-from provender.functions.dates import DEFAULT_YEAR
 from provender.functions.statistics import zero_filled_covariance
-from provender.operators.sales import demand, monthly_sales, sales_totals, sku_sales
+from provender.operators.sales import (
+    demand,
+    monthly_sales,
+    sales_totals,
+    sku_sales,
+    sold_lately,
+    year_end,
+)
 from provender.sources.schemas import PLACEMENT, SKU
 from provender.toolkit.combine import overall, salted_join, stack
 from provender.toolkit.ordered import so_far
@@ -90,13 +96,14 @@ def store_transfer_plan(
     closing: DataFrame,
     fill_weeks: int = 2,
     keep_weeks: int = 8,
-    year: int = DEFAULT_YEAR,
+    year: int | None = None,
 ) -> DataFrame:
     """Whole units to move between stores at the end of the year, before any more are ordered.
 
     At its recent pace of sale, a store needs enough for ``fill_weeks`` and can spare what exceeds
     ``keep_weeks``. A brand's needs and its spare units are each laid end to end, largest first.
     Wherever either changes store a transfer ends, so there are fewer transfers than stores.
+    The year is by default the one with most sales.
     """
     if keep_weeks < fill_weeks:
         raise ValueError("A store must keep at least as much as it would be filled up to")
@@ -104,7 +111,7 @@ def store_transfer_plan(
     spare = F.col("stock") - F.ceil(F.col("recent_units") * keep_weeks / _RECENT_WEEKS)
     queue = Window.partitionBy("brand", "gives").orderBy(F.desc("units"), "store")
     ends = (
-        _stock_and_pace(sales, closing, date(year, 12, 31))
+        _stock_and_pace(sales, closing, year_end(sales, _RECENT_WEEKS, year))
         .withColumns({"gives": spare > 0, "units": F.greatest(need, spare).cast("long")})
         .where(F.col("units") > 0)
         .withColumn("end", F.sum("units").over(so_far(queue)))
@@ -123,9 +130,8 @@ def store_transfer_plan(
     ).where(all_present("from_store", "to_store") & (F.col("units") > 0))
 
 
-def _stock_and_pace(sales: DataFrame, closing: DataFrame, last_day: date) -> DataFrame:
-    first_day = last_day - timedelta(weeks=_RECENT_WEEKS, days=-1)
-    recent = demand(sales).where(F.col("sales_date").between(first_day, last_day))
+def _stock_and_pace(sales: DataFrame, closing: DataFrame, last_day: date | None) -> DataFrame:
+    recent = demand(sales).where(sold_lately(last_day, _RECENT_WEEKS))
     return (
         stack(recent.select(*PLACEMENT, "sales_quantity"), closing.select(*PLACEMENT, "on_hand"))
         .where(all_present(*PLACEMENT))

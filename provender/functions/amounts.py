@@ -49,6 +49,14 @@ def quotient(numerator: ColumnOrName, denominator: ColumnOrName, times: int = 1)
     return F.try_divide(above, below)
 
 
+def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The product of two amounts in ten-thousandths, for comparing fractions without rounding."""
+    first, second = (
+        (as_column(amount) * F.lit(_TO_WHOLE_UNITS)).cast("decimal(38,0)") for amount in (left, right)
+    )
+    return first * second
+
+
 def ratio(numerator: ColumnOrName, base: ColumnOrName) -> Column:
     """The quotient, or null unless the base is positive."""
     return F.when(as_column(base) > 0, quotient(numerator, base))

@@ -13,7 +13,6 @@ from provender.toolkit.workspace import checkpoint
 CLUSTERS = 4
 SHARES = [f"share_{month}" for month in range(1, 13)]
 
-_MAX_PASSES = 200
 # The search ends once no more than this share of the brands would change cluster.
 _SETTLED = 0.005
 _SAME_PROFILE = 1e-18
@@ -48,23 +47,26 @@ def seasonal_profiles(sales: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, max_passes: int = 200) -> DataFrame:
     """Add a ``cluster_id`` to ``seasonal_profiles``.
 
     MLlib's k-means draws its start at random, in a way that depends on the partitioning. Starting
     from the peak quarters instead makes the result repeatable, and no worse than that grouping.
+    A grouping that hasn't settled after ``max_passes`` raises ``RuntimeError``.
     """
     profiles = checkpoint(profiles)
     cluster = F.col("peak_quarter") - 1
     centres, _ = _regroup(profiles, cluster, cluster)
-    for _ in range(_MAX_PASSES if centres else 0):
+    if not centres:
+        return profiles.withColumn("cluster_id", cluster)
+    for _ in range(max_passes):
         seeds = _with_spare_seeded(profiles, centres)
         proposed = _nearest(seeds)["cluster"]
         proposed_centres, moved = _regroup(profiles, proposed, cluster)
         if moved <= _SETTLED and seeds == centres:
-            break
+            return profiles.withColumn("cluster_id", cluster)
         cluster, centres = proposed, proposed_centres
-    return profiles.withColumn("cluster_id", cluster)
+    raise RuntimeError(f"The seasonal clusters have not settled after {max_passes} passes")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

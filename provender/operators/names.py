@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import percent
-from provender.functions.columns import heaviest
+from provender.functions.columns import all_present, heaviest
 from provender.functions.text import non_blank, strip
 from provender.toolkit.combine import salted_join, stack
 
@@ -25,10 +25,13 @@ def name_spellings(mentions: DataFrame) -> DataFrame:
 
     Counting comes first, so that each stored name is stripped once rather than once per row.
     """
+    return counted_spellings(mentions.groupBy("vendor_number", "vendor_name").count())
+
+
+def counted_spellings(counts: DataFrame) -> DataFrame:
+    """``name_spellings`` from a ``count`` of rows per vendor number and stored name."""
     return (
-        mentions.where(F.col("vendor_name").isNotNull())
-        .groupBy("vendor_number", "vendor_name")
-        .count()
+        counts.where(all_present("vendor_number", "vendor_name"))
         .groupBy("vendor_number", strip("vendor_name").alias("spelling"))
         .agg(F.sum("count").alias("spelling_rows"))
     )

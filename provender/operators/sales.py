@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provender.functions.amounts import total
@@ -29,6 +31,33 @@ def demand(sales: DataFrame) -> DataFrame:
     return sales.where(all_present("brand", "sales_date") & (F.col("sales_quantity") > 0))
 
 
+def year_end(sales: DataFrame, recent_weeks: int, year: int | None = None) -> date | None:
+    """The last day of the given year, or else of the year with most demand lines.
+
+    A mistyped date cannot shift that. Raises ``ValueError`` if nothing sold in the year's last
+    ``recent_weeks``, since all stock would then look dead. None if there is no demand at all.
+    """
+    days_left = F.datediff(F.make_date(F.year("sales_date"), F.lit(12), F.lit(31)), "sales_date")
+    years = (
+        demand(sales)
+        .groupBy(F.year("sales_date").alias("year"))
+        .agg(F.count("*").alias("lines"), F.min(days_left).alias("days_left"))
+        .collect()
+    )
+    if year is None and not years:
+        return None
+    year = year or max((row.lines, row.year) for row in years)[1]
+    if not any(row.year == year and row.days_left < 7 * recent_weeks for row in years):
+        raise ValueError(f"Nothing was sold in the last {recent_weeks} weeks of {year}")
+    return date(year, 12, 31)
+
+
+def sold_lately(last_day: date | None, weeks: int) -> Column:
+    """Whether a sale line falls in the weeks up to a day. No line does without a day."""
+    day = F.lit(last_day).cast("date")
+    return F.col("sales_date").between(F.date_sub(day, 7 * weeks - 1), day)
+
+
 def sales_measures(sales: DataFrame) -> DataFrame:
     """What each line adds to its SKU's ``SALES_MEASURES``."""
     measures = [F.col(name.removeprefix("total_")).alias(name) for name in SALES_MEASURES]

@@ -1,6 +1,10 @@
-WITH pace AS (
+WITH busiest AS (
+    SELECT make_date(year(sales_date), 12, 31) AS last_day FROM store_sales
+    WHERE sales_quantity > 0 AND brand IS NOT NULL AND sales_date IS NOT NULL
+    GROUP BY last_day ORDER BY count(*) DESC, last_day DESC LIMIT 1
+), pace AS (
     SELECT store, brand, sum(sales_quantity) AS units FROM store_sales
-    WHERE sales_quantity > 0 AND sales_date BETWEEN DATE '2024-12-31' - 90 AND DATE '2024-12-31'
+    WHERE sales_quantity > 0 AND (SELECT last_day FROM busiest) - sales_date BETWEEN 0 AND 90
     GROUP BY ALL
 ), counted AS (
     SELECT store, brand, sum(on_hand) AS on_hand FROM end_inventory GROUP BY ALL

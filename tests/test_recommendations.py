@@ -1,30 +1,40 @@
 """The plans achieve what they promise when they are carried out."""
 
+import math
 from collections import Counter
+from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
 from provender.analyses import clearance, diversification
 from provender.operators.prices import dedup_price_list
 from provender.operators.purchases import purchases_by_sku
-from provender.queries.stock import markdown_or_return_plan
+from provender.queries.stock import markdown_or_return_plan, store_transfer_plan
 from provender.queries.vendors import diversification_plan
-from tests.support import assert_rows, expected_rows, read_rows
+from tests.support import assert_rows, expected_rows, read_rows, write_tables
 
 
-def top_ten_share_after(plan, purchases):
+def top_ten_share_after(plan, purchases, quotes=()):
     spend, movable = Counter(), Counter()
     for line in purchases:
         if (line["purchase_price"] or 0) > 0:
             spend[line["vendor_number"]] += float(line["dollars"] or 0)
             movable[line["vendor_number"], line["brand"]] += float(line["dollars"] or 0)
-    supplied = set(movable)
+    latest = {(q["vendor_number"], q["brand"]): q for q in sorted(quotes, key=itemgetter("row_no"))}
+    offered = dict.fromkeys(movable, math.inf) | {
+        sku: float(quote["max_units"])
+        for sku, quote in latest.items()
+        if (quote["unit_cost"] or 0) > 0 and (quote["max_units"] or 0) > 0
+    }
     for number, shift in enumerate(plan):
         moved = shift.shifted_quantity * shift.current_price
         movable[shift.from_vendor, shift.brand] -= moved
         assert round(abs(shift.shifted_dollars - moved), 9) <= 0.005
         assert moved > 0 and movable[shift.from_vendor, shift.brand] > -1e-6
-        assert shift.new_sources or (shift.to_vendor, shift.brand) in supplied
+        if not shift.new_sources:
+            offered[shift.to_vendor, shift.brand] -= shift.shifted_quantity
+            assert offered[shift.to_vendor, shift.brand] > -1e-6
         spend[shift.from_vendor] -= moved
         receivers = [("new", number, n) for n in range(shift.new_sources or 0)] or [shift.to_vendor]
         for receiver in receivers:
@@ -41,7 +51,9 @@ def top_ten_share_after(plan, purchases):
 def test_diversification_ends_just_below_its_target(spark, request, folder, target):
     folder = request.getfixturevalue(folder)
     plan = diversification_plan(spark, folder, target).collect()
-    reached = top_ten_share_after(plan, read_rows(folder, "purchases"))
+    reached = top_ten_share_after(
+        plan, read_rows(folder, "purchases"), read_rows(folder, "vendor_quotes")
+    )
     assert target - 5 < reached < target <= plan[0].top_share_before_pct
     assert plan[0].top_share_after_pct == pytest.approx(reached)
 
@@ -55,6 +67,32 @@ def test_a_sole_vendor_needs_many_new_sources(table):
     assert top_ten_share_after(plan, [row.asDict() for row in purchases.collect()]) < 55
 
 
+def test_every_existing_supplier_is_filled_before_a_new_one_is_proposed(table):
+    small = [(vendor, 1, 10, 5, 50) for vendor in range(2, 202)]
+    purchases = table(
+        "purchases", "vendor_number brand purchase_price quantity dollars", (1, 1, 10, 2200, 22_000), *small
+    )
+    plan = diversification.diversification_plan(purchases).collect()
+    assert {shift.action for shift in plan} == {diversification.SHIFT} and len(plan) > 10
+    assert top_ten_share_after(plan, [row.asDict() for row in purchases.collect()]) < 55
+
+
+def test_quotes_are_used_cheapest_first_up_to_their_size(table):
+    purchases = table(
+        "purchases",
+        "vendor_number brand purchase_price quantity dollars",
+        (1, 1, 10, 70, 700),
+        (2, 2, 10, 30, 300),
+    )
+    quotes = table(
+        "vendor_quotes",
+        "vendor_number brand unit_cost max_units",
+        *[(7, 1, 1, 99), (7, 1, 1, 0), (8, 1, 9, 4), (9, 1, 11, 99), (2, 1, 10, 5), (6, 1, 12, 99)],
+    )
+    plan = diversification.diversification_plan(purchases, top=1, quotes=quotes)
+    assert_rows(plan.select("to_vendor", "shifted_quantity"), [(8, 4.0), (2, 5.0), (9, 7.0)])
+
+
 def test_a_plan_that_cannot_move_enough_says_so(table, caplog):
     purchases = table("purchases", "vendor_number brand purchase_price dollars", (1, None, 2, 50))
     (row,) = diversification.diversification_plan(purchases).collect()
@@ -102,6 +140,54 @@ def test_clearance_picks_the_action_that_fits_each_position(table):
     )
 
 
+def test_clearance_follows_fits_and_terms_and_leaves_no_excess_unaddressed(spark, table):
+    # Each SKU has 500 units left at a cost of 10, of which 80 would sell anyway.
+    skus = [(number, number) for number in (1, 2, 3, 4)]
+    purchases = table(
+        "purchases",
+        "vendor_number brand purchase_price quantity dollars",
+        *((*sku, 10, 630, 6300) for sku in skus),
+    )
+    sales = table(
+        "store_sales",
+        "vendor_no brand sales_date sales_quantity",
+        *((*sku, "2031-12-31", 130) for sku in skus),
+    )
+    prices = table("purchase_prices", "brand price", *((brand, 100) for _, brand in skus))
+    counted = table("end_inventory", "brand on_hand", *((brand, 500) for _, brand in skus))
+    fits = spark.createDataFrame([(1, -2.0), (2, -2.0), (3, -0.5), (4, -0.5)], "brand long, elasticity double")
+    terms = table(
+        "vendor_terms",
+        "vendor_number return_limit_pct restocking_fee_pct",
+        *[(2, 100, 0), (2, 0, 0), (3, 10, 20), (4, 50, 140)],
+    )
+    plan = clearance.clearance_plan(
+        purchases_by_sku(purchases), sales, dedup_price_list(prices), counted, elasticities=fits, terms=terms
+    )
+    # At 40% off, 80 / 0.6² = 222 units sell: 142 more, for (222 * 0.6 - 80) * 100 dollars more.
+    assert_rows(
+        plan.select("brand", "action", "follow_up", "units_cleared", "extra_cash"),
+        [
+            (1, clearance.MARKDOWN, clearance.RETURN, 420.0, 5320 + 278 * 8.5),
+            (2, clearance.MARKDOWN, clearance.STOP_ORDERING, 142.0, 5320.0),
+            (3, clearance.RETURN, clearance.STOP_ORDERING, 63.0, 63 * 8.0),
+            (4, clearance.NO_ACTION, clearance.STOP_ORDERING, 0.0, 0.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("job", [markdown_or_return_plan, store_transfer_plan])
+def test_stock_plans_take_their_year_from_the_sales(spark, typical_dir, tmp_path, job):
+    names = ("purchases", "store_sales", "purchase_prices", "end_inventory", "vendor_terms")
+    tables = {name: read_rows(typical_dir, name) for name in names}
+    for sale in tables["store_sales"]:
+        sale["sales_date"] = sale["sales_date"] and sale["sales_date"] + timedelta(days=365)
+    a_year_later = write_tables(tmp_path, tables)
+    assert_rows(job(spark, a_year_later), job(spark, typical_dir, year=2024).collect())
+    with pytest.raises(ValueError, match="last 13 weeks of 2030"):
+        job(spark, a_year_later, year=2030)
+
+
 def test_clearance_covers_every_unsold_sku_and_clears_only_what_is_there(spark, any_dir):
     plan = markdown_or_return_plan(spark, any_dir).collect()
     skus = expected_rows(
