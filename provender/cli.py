@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -15,10 +16,13 @@ from provender.plans.findings import publish_findings
 from provender.plans.load import load_warehouse
 from provender.plans.outputs import OutputFolder
 from provender.plans.rebuild import STEPS, MissingStepError, rebuild
+from provender.plans.sql_files import Statement, StatementError, read_statements, run_statements
 from provender.quality.integrity import integrity_checks
 from provender.queries import JOBS
+from provender.queries.job import default_settings
 from provender.session import start_session
 from provender.sources.csv_files import write_csv
+from provender.sources.exports import DATE_FORMATS_SETTING, BadExportError
 from provender.sources.landing import append_landed_files
 from provender.sources.schemas import (
     LANDED_CSV_LINES,
@@ -47,6 +51,13 @@ STREAMS = {
     "csv_intake": (SalesIntakeStream, [LANDED_CSV_LINES]),
 }
 
+_USER_ERRORS = (
+    FileNotFoundError,
+    FileExistsError,
+    BadExportError,
+    MissingStepError,
+    StatementError,
+)
 _SHOWN_ROWS = 50
 _VERDICTS = {True: "passed", False: "FAILED", None: "skipped"}
 
@@ -58,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("provender").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (FileNotFoundError, FileExistsError, MissingStepError) as error:
+    except _USER_ERRORS as error:
         print(f"provender: {error}", file=sys.stderr)
         return 2
 
@@ -72,7 +83,6 @@ def _rebuild(options: argparse.Namespace) -> None:
         step=options.step,
         resume=options.resume,
         sla_days=options.sla_days,
-        multiline=options.multiline,
     )
     _show(job.progress())
 
@@ -94,14 +104,20 @@ def _findings(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Load the CSV exports, and the summary if there is one, into SQL tables."""
+    """Load the CSV exports and the summary into SQL tables, and write the answers to queries."""
     spark = _session(options)
+    statements = [
+        *(Statement("--sql", 0, n, 1, f"query_{n}", text) for n, text in enumerate(options.sql, 1)),
+        *read_statements(options.sql_file),
+    ]
     warehouse = Warehouse(spark, options.database, join(options.output_dir, "warehouse"))
-    print(*load_warehouse(warehouse, options.input_dir, options.output_dir, options.multiline))
-    if options.sql:
+    print(*load_warehouse(warehouse, options.input_dir, options.output_dir))
+    if statements:
         spark.catalog.setCurrentDatabase(warehouse.database)
-    for statement in options.sql:
-        _show(spark.sql(statement))
+    folder = join(options.output_dir, "answers")
+    for answer in run_statements(spark, statements, folder, options.csv):
+        print(f"The whole answer is in {answer.path}")
+        _show(answer.read(spark))
 
 
 def _land(options: argparse.Namespace) -> None:
@@ -113,7 +129,9 @@ def _run(options: argparse.Namespace) -> None:
     """Run one ready-made job, and show its result or write it as CSV."""
     job, folder = JOBS[options.job], options.output_dir
     saving = {"output_dir": folder} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(_session(options), options.input_dir, **saving)
+    if unknown := sorted(dict(options.set).keys() - default_settings(job).keys()):
+        raise SystemExit(f"No setting {', '.join(unknown)}; see 'provender list {options.job}'")
+    result = job(_session(options), options.input_dir, **saving, **dict(options.set))
     if folder:
         write_csv(result, join(folder, "results", options.job))
     else:
@@ -121,7 +139,12 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs, or describe one with its settings."""
+    if options.job:
+        print(inspect.getdoc(JOBS[options.job]))
+        for name, value in default_settings(JOBS[options.job]).items():
+            print(f"  --set {name}={json.dumps(value, default=list, separators=(',', ':'))}")
+        return
     for name, job in sorted(JOBS.items()):
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
@@ -135,15 +158,26 @@ def _stream(options: argparse.Namespace) -> None:
     streams = [read_inbox(spark, *inbox, options.files) for inbox in zip(options.inboxes, schemas)]
     job = job_type(spark, options.output_dir)
     job.start(*streams, every=options.every).awaitTermination()
+    if options.last:
+        job.finish()
     _show(job.result())
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"the value of {name} is not JSON: {value}") from None
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
-    return start_session(settings=dict(options.conf))
+    date_formats = {DATE_FORMATS_SETTING: ";".join(options.date_format)}
+    return start_session(settings=date_formats | dict(options.conf))
 
 
 def _sources(options: argparse.Namespace) -> Sources:
-    return Sources.in_folder(_session(options), options.input_dir, options.multiline)
+    return Sources.in_folder(_session(options), options.input_dir)
 
 
 def _show(result: DataFrame) -> None:
@@ -160,6 +194,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "VALUE"),
         help="a Spark setting, which overrides the recommended ones",
     )
+    parser.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="a further way in which the CSV exports write dates, such as dd.MM.yyyy",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -171,7 +212,6 @@ def _parser() -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("input_dir", help="folder with the source tables")
     folders.add_argument("output_dir", help="folder for everything that is published")
-    folders.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks")
 
     command = add("rebuild", _rebuild, folders)
     command.add_argument("--sla-days", type=int, default=DEFAULT_SLA_DAYS, help="on-time limit")
@@ -185,18 +225,29 @@ def _parser() -> argparse.ArgumentParser:
     command = add("load", _load, folders)
     command.add_argument("--database", default="procurement")
     command.add_argument("--sql", action="append", default=[], help="a query to run afterwards")
+    command.add_argument("--sql-file", action="append", default=[], help="a file of such queries")
+    command.add_argument("--csv", action="store_true", help="write the answers as CSV, not Parquet")
 
     command = add("land", _land)
     command.add_argument("table", choices=SOURCE_SCHEMAS, help="what the files are exports of")
     command.add_argument("files", help="a CSV file, or a folder of them")
     command.add_argument("input_dir", help="folder with the source tables")
 
-    add("list", _list)
+    command = add("list", _list)
+    command.add_argument("job", nargs="?", choices=sorted(JOBS), metavar="job")
 
     command = add("run", _run)
     command.add_argument("job", choices=sorted(JOBS), metavar="job", help="see 'provender list'")
     command.add_argument("input_dir", help="folder with the source tables")
     command.add_argument("output_dir", nargs="?", help="folder for the result and what is saved")
+    command.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a threshold or other setting of the job, in JSON; see 'provender list JOB'",
+    )
 
     command = add("stream", _stream)
     command.add_argument("job", choices=STREAMS)
@@ -204,4 +255,5 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("inboxes", nargs="+", help="one folder per input stream, purchases first")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--files", type=int, help="the most files to take into one batch")
+    command.add_argument("--last", action="store_true", help="no more input will come after this")
     return parser

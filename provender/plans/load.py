@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
+from provender.plans.mart import Mart
 from provender.plans.outputs import OutputFolder
 from provender.sources.exports import CsvExport, find_exports
 from provender.sources.schemas import SOURCE_SCHEMAS
@@ -12,7 +15,7 @@ _SUMMARY = "vendor_summary"
 
 
 def load_warehouse(
-    warehouse: Warehouse, input_dir: str, output_dir: str | None = None, multiline: bool = False
+    warehouse: Warehouse, input_dir: str, output_dir: str | None = None
 ) -> list[str]:
     """Load each export into the table of its name, and the summary if one has been published.
 
@@ -26,7 +29,7 @@ def load_warehouse(
         raise FileNotFoundError(f"There are no CSV exports in {input_dir}")
 
     def load(name: str) -> str:
-        export = CsvExport(spark, exports[name], multiline, strict=True)
+        export = CsvExport(spark, exports[name], strict=True)
         schema = SOURCE_SCHEMAS.get(name) or export.text_schema()
         return warehouse.publish(export.read(schema), name)
 
@@ -34,3 +37,19 @@ def load_warehouse(
     if output_dir and (outputs := OutputFolder(spark, output_dir)).has(_SUMMARY):
         tables.append(warehouse.publish(outputs.read(_SUMMARY), _SUMMARY))
     return tables
+
+
+def session_with_tables(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session of its own in which a folder's sources and their summary are SQL tables.
+
+    The sources are views of their files, so nothing is copied but the summary.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    mart = Mart.in_folder(session, data_dir).share("purchases_by_sku").share(_SUMMARY)
+    for name, rows in (mart.sources.available() | {_SUMMARY: mart.vendor_summary}).items():
+        rows.createTempView(name)
+    return session

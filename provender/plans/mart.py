@@ -6,8 +6,10 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from provender.functions.amounts import total
 from provender.operators import (
     delivery,
     freight,
@@ -19,10 +21,11 @@ from provender.operators import (
     summary,
 )
 from provender.quality import metrics, reconciliation
-from provender.sources.schemas import INVENTORY, empty_table
+from provender.sources.schemas import INVENTORY, SKU, SOURCE_SCHEMAS, empty_table
 from provender.sources.tables import Sources
+from provender.toolkit.combine import sized_join, stack
 from provender.toolkit.filesystem import join
-from provender.toolkit.workspace import concurrently, save_table
+from provender.toolkit.workspace import checkpoint, concurrently, new_folder, save_table
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +54,64 @@ class Mart:
         plans = {name: getattr(self, name) for name in tables}
 
         def save_one(name: str) -> None:
-            self._use_saved(name, save_table(plans[name], join(folder, name)))
+            self.use(name, save_table(plans[name], join(folder, name)))
 
         concurrently(self.sources.spark, save_one, plans)
 
     def restore(self, tables: Sequence[str], folder: str) -> None:
         """Use the copies of the named tables that an earlier run saved."""
         for name in tables:
-            self._use_saved(name, self.sources.spark.read.parquet(join(folder, name)))
+            self.use(name, self.sources.spark.read.parquet(join(folder, name)))
 
-    def _use_saved(self, name: str, rows: DataFrame) -> None:
+    def use(self, name: str, rows: DataFrame) -> None:
+        """Take rows that were computed elsewhere as the named table."""
         setattr(self, name, rows)
         self._saved.add(name)
 
+    def share(self, *tables: str) -> Mart:
+        """Save tables in the shared folder, for a job that would compute them more than once."""
+        self.save(tables, new_folder(self.sources.spark, "mart"))
+        return self
+
+    def with_text(self, skus: DataFrame) -> DataFrame:
+        """Set the summary's vendor name and description on some SKUs that have a cost basis.
+
+        Only those SKUs' lines are grouped, and the sales' own descriptions are not read.
+        """
+        skus = checkpoint(skus)
+
+        def theirs(rows: DataFrame, *keys: str) -> DataFrame:
+            return sized_join(rows, skus.select(*keys).distinct(), keys, ["row_no"], "left_semi")
+
+        sources = self.sources
+        bought = purchases.purchases_by_sku(theirs(sources.purchases, *SKU))
+        described = skus.drop("vendor_name", "description").join(
+            bought.select(*SKU, "description"), SKU, "left"
+        )
+        price_list = prices.dedup_price_list(theirs(sources.prices, "brand"))
+        named = names.name_skus(prices.with_list_prices(described, price_list), self.vendor_name_map)
+        return named.select(*skus.columns)
+
+    @cached_property
+    def source_tallies(self) -> DataFrame:
+        """Rows and raw totals per stored vendor name. Once saved, names and audits build on it."""
+        tallies = (
+            self.sources.table(source)
+            .withColumnRenamed("vendor_no", "vendor_number")
+            .groupBy("vendor_number", "vendor_name")
+            .agg(F.count("*").alias("count"), *_raw_totals(source))
+            for source in ("purchases", "store_sales", "vendor_invoice")
+        )
+        return stack(*tallies)
+
+    def _audit(self, source: str) -> DataFrame:
+        """A source's raw totals: from the saved tallies, or else from its lines."""
+        totals = _raw_totals(source)
+        if "source_tallies" not in self._saved:
+            return self.sources.table(source).agg(*totals)
+        columns = empty_table(self.sources.spark, SOURCE_SCHEMAS[source]).agg(*totals).columns
+        return self.source_tallies.agg(*(total(name).alias(name) for name in columns))
+
     @cached_property
     def vendor_mentions(self) -> DataFrame:
         """Every use of a vendor number, with the name beside it."""
@@ -73,6 +121,8 @@ class Mart:
     @cached_property
     def vendor_name_map(self) -> DataFrame:
         """One canonical name per vendor."""
+        if "source_tallies" in self._saved:
+            return names.canonical_names(names.counted_spellings(self.source_tallies))
         return names.canonical_names(names.name_spellings(self.vendor_mentions))
 
     @cached_property
@@ -105,9 +155,7 @@ class Mart:
     @cached_property
     def purchase_audit(self) -> DataFrame:
         """The number of unpriced purchase lines, and the raw purchase total."""
-        return self.sources.purchases.agg(
-            purchases.unpriced_line_count(), reconciliation.raw_purchase_total()
-        )
+        return self._audit("purchases")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -127,7 +175,7 @@ class Mart:
     @cached_property
     def sales_audit(self) -> DataFrame:
         """The raw sales total."""
-        return self.sources.sales.agg(reconciliation.raw_sales_total())
+        return self._audit("store_sales")
 
     @cached_property
     def freight_by_vendor(self) -> DataFrame:
@@ -142,7 +190,7 @@ class Mart:
     @cached_property
     def freight_audit(self) -> DataFrame:
         """The raw freight total."""
-        return self.sources.invoices.agg(reconciliation.raw_freight_total())
+        return self._audit("vendor_invoice")
 
     @cached_property
     def average_inventory(self) -> DataFrame:
@@ -169,6 +217,12 @@ class Mart:
         """The part of the summary that needs no text, and only purchases and sales."""
         return summary.sku_profit(self.purchase_totals, sales.sales_totals(self.sources.sales))
 
+    @cached_property
+    def unnamed_sku_profit(self) -> DataFrame:
+        """``sku_profit`` with empty text columns, to pick SKUs from before ``with_text``."""
+        no_text = F.lit(None).cast("string")
+        return self.sku_profit.withColumns({"vendor_name": no_text, "description": no_text})
+
     @cached_property
     def named_sku_profit(self) -> DataFrame:
         """``sku_profit`` with vendor names, for analyses by vendor."""
@@ -225,3 +279,11 @@ class Mart:
                 delivery.order_audit(self.orders),
             ],
         )
+
+
+def _raw_totals(source: str) -> list[Column]:
+    return {
+        "purchases": [purchases.unpriced_line_count(), reconciliation.raw_purchase_total()],
+        "store_sales": [reconciliation.raw_sales_total()],
+        "vendor_invoice": [reconciliation.raw_freight_total()],
+    }[source]

@@ -11,6 +11,7 @@ from provender.queries import (
     modelling,
     profit,
     publishing,
+    reporting,
     stock,
     trends,
     updates,
@@ -26,6 +27,7 @@ __all__ = [
     "modelling",
     "profit",
     "publishing",
+    "reporting",
     "stock",
     "trends",
     "updates",

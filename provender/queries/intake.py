@@ -1,19 +1,35 @@
-"""Jobs over the raw lines of delivered CSV files. Each saves rejected lines in ``quarantine``."""
+"""Jobs that check and type CSV input. Those over landed lines save rejects in ``quarantine``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.plans.rebuild import rebuild_landed
+from provender.quality.preflight import vet_exports
 from provender.queries.job import job, output_folder, typed_job
+from provender.sources.csv_files import read_csv, write_csv
 from provender.sources.landed import Intake, clean_purchases, clean_sales
 from provender.sources.landing import read_landed_lines
 from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import save_table
 
 
+@job
+def export_preflight(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Vet the CSV exports before a rebuild, and write their counts to ``preflight_report``."""
+    counts = vet_exports(spark, data_dir, date_formats)
+    path = join(output_folder(spark, output_dir), "preflight_report")
+    write_csv(counts, path)
+    return read_csv(spark, path, counts.schema)
+
+
 @job
 def csv_intake_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

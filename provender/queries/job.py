@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from functools import wraps
 from typing import ParamSpec
@@ -34,6 +35,35 @@ def typed_job(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, D
     return function
 
 
+def settings_of(*targets: Callable) -> Callable[[Callable], Callable]:
+    """Declare that a job's ``**settings`` are the optional arguments of what it calls."""
+
+    def declare(function: Callable) -> Callable:
+        own = inspect.signature(function)
+        fixed = [each for each in own.parameters.values() if each.kind is not each.VAR_KEYWORD]
+        passed = {name: each for target in targets for name, each in _optional(target).items()}
+        keywords = [each.replace(kind=each.KEYWORD_ONLY) for each in passed.values()]
+        function.__signature__ = own.replace(parameters=[*fixed, *keywords])
+        return function
+
+    return declare
+
+
+def default_settings(function: Callable) -> dict[str, object]:
+    """What can be set for a run of a job, with the values that hold otherwise."""
+    return {name: each.default for name, each in _optional(function).items() if name != "output_dir"}
+
+
+def _optional(function: Callable) -> dict[str, inspect.Parameter]:
+    """The arguments with a default that take a plain value."""
+    return {
+        name: each
+        for name, each in inspect.signature(function).parameters.items()
+        if isinstance(each.default, int | float | str | tuple | range | None)
+        and "DataFrame" not in str(each.annotation)
+    }
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that was asked for, or else a new one on shared storage."""
     return output_dir or new_folder(spark, "output")

@@ -10,7 +10,7 @@ from provender.models.freight_overcharge import backtest_freight
 from provender.models.late_delivery import backtest_deliveries
 from provender.models.seasonality import cluster_centres, cluster_profiles, seasonal_profiles
 from provender.plans.mart import Mart
-from provender.queries.job import job, output_folder
+from provender.queries.job import job, output_folder, settings_of
 from provender.sources.tables import Sources
 from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import save_table
@@ -55,6 +55,7 @@ def freight_overcharge_model(
 
 
 @job
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(elasticity.price_elasticity)
+def price_elasticity(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Fit how strongly each brand's quantity per sale responds to its price."""
-    return elasticity.price_elasticity(Sources.in_folder(spark, data_dir).sales)
+    return elasticity.price_elasticity(Sources.in_folder(spark, data_dir).sales, **settings)

@@ -9,26 +9,43 @@ from provender.operators.delivery import lead_time_statistics, on_time_rates
 from provender.operators.freight import with_freight
 from provender.operators.inventory import with_stock_turnover
 from provender.plans.mart import Mart
-from provender.queries.job import job
+from provender.queries.job import job, settings_of
+from provender.sources.schemas import SKU
 from provender.sources.tables import Sources
 
 
 @job
-def vendor_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(profitability.vendor_profit_ranking)
+def vendor_profit_ranking(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the 15 vendor names with the most gross profit, with margin and margin tier."""
-    return profitability.vendor_profit_ranking(Mart.in_folder(spark, data_dir).named_sku_profit)
+    skus = Mart.in_folder(spark, data_dir).named_sku_profit
+    return profitability.vendor_profit_ranking(skus, **settings)
 
 
 @job
-def loss_making_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(profitability.loss_making_skus)
+def loss_making_skus(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the ten SKUs with material sales and the worst negative margins."""
-    return profitability.loss_making_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
+    mart = Mart.in_folder(spark, data_dir)
+    leaders = profitability.loss_making_skus(mart.unnamed_sku_profit, **settings)
+    return mart.with_text(leaders).orderBy("worst_margin_rank", *SKU)
 
 
 @job
-def top_profit_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(profitability.top_profit_skus)
+def top_profit_skus(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the five SKUs that contribute the most gross profit."""
-    return profitability.top_profit_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
+    mart = Mart.in_folder(spark, data_dir)
+    leaders = profitability.top_profit_skus(mart.unnamed_sku_profit, **settings)
+    return mart.with_text(leaders).orderBy("profit_position", *SKU)
+
+
+@job
+@settings_of(profitability.loss_recovery_plan)
+def loss_recovery_plan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """Say for each material loss whether to reprice, renegotiate or buy less."""
+    mart = Mart.in_folder(spark, data_dir)
+    return profitability.loss_recovery_plan(mart.sku_profit, mart.sources.quotes, **settings)
 
 
 @job
@@ -38,9 +55,10 @@ def sales_only_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def margin_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(profitability.margin_quartiles)
+def margin_quartiles(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Cut the SKUs into four equally large groups by margin, and describe each."""
-    return profitability.margin_quartiles(Mart.in_folder(spark, data_dir).sku_profit)
+    return profitability.margin_quartiles(Mart.in_folder(spark, data_dir).sku_profit, **settings)
 
 
 @job
@@ -61,11 +79,12 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def capped_kpi_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(dashboard.capped_kpi_averages)
+def capped_kpi_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Average each vendor's margin, sell-through and turnover after capping the outliers."""
     mart = Mart.in_folder(spark, data_dir)
     skus = with_stock_turnover(mart.sku_profit, mart.average_inventory)
-    return dashboard.capped_kpi_averages(skus)
+    return dashboard.capped_kpi_averages(skus, **settings)
 
 
 @job

@@ -15,14 +15,20 @@ from provender.sources.csv_files import read_csv
 from provender.sources.schemas import AMOUNT_COLUMNS, SOURCE_SCHEMAS
 from provender.sources.tables import Sources
 from provender.toolkit.combine import stack
+from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import concurrently
 
+_SUMMARY_INPUTS = ("purchases_by_sku", "sales_by_sku", "vendor_name_map")
+
 
 @job
 def vendor_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish purchases, sales, profit and stock figures per SKU as a Parquet table."""
-    mart = Mart.in_folder(spark, data_dir)
-    mart.save(["vendor_summary"], output_folder(spark, output_dir))
+    """Publish purchases, sales, profit and stock figures per SKU as a Parquet table.
+
+    It goes under ``tables``, apart from the CSV files that the dashboard reads.
+    """
+    mart = Mart.in_folder(spark, data_dir).share(*_SUMMARY_INPUTS)
+    mart.save(["vendor_summary"], join(output_folder(spark, output_dir), "tables"))
     return mart.vendor_summary
 
 
@@ -32,7 +38,8 @@ def summary_csv_export(
 ) -> DataFrame:
     """Publish the summary as sorted CSV for the dashboard, and read it back in file order."""
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
-    outputs.publish("vendor_summary", Mart.in_folder(spark, data_dir).vendor_summary)
+    mart = Mart.in_folder(spark, data_dir).share(*_SUMMARY_INPUTS)
+    outputs.publish("vendor_summary", mart.vendor_summary)
     return outputs.read_in_order("vendor_summary").select(
         "file_position",
         "vendor_number",

@@ -5,84 +5,114 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from provender.analyses import clearance, replenishment, stock, unsold
+from provender.models.elasticity import price_elasticity
 from provender.operators.delivery import lead_time_statistics
 from provender.plans.mart import Mart
-from provender.queries.job import job
+from provender.queries.job import job, settings_of
+from provender.sources.schemas import SKU
 from provender.sources.tables import Sources
 
 
 @job
-def unsold_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(unsold.unsold_by_vendor)
+def unsold_by_vendor(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the ten vendor names that tie up the most capital in unsold stock."""
-    return unsold.unsold_by_vendor(Mart.in_folder(spark, data_dir).named_sku_profit)
+    return unsold.unsold_by_vendor(Mart.in_folder(spark, data_dir).named_sku_profit, **settings)
 
 
 @job
-def unsold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(unsold.unsold_skus)
+def unsold_skus(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the 15 SKUs with the largest unsold value, and label their sell-through."""
-    return unsold.unsold_skus(Mart.in_folder(spark, data_dir).described_sku_profit)
+    mart = Mart.in_folder(spark, data_dir)
+    leaders = unsold.unsold_skus(mart.unnamed_sku_profit, **settings)
+    return mart.with_text(leaders).orderBy("unsold_rank", *SKU)
 
 
 @job
-def low_sell_through_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(unsold.low_sell_through_vendors)
+def low_sell_through_vendors(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Find the vendor names with more than 20% of their material purchases unsold."""
-    return unsold.low_sell_through_vendors(Mart.in_folder(spark, data_dir).named_sku_profit)
+    skus = Mart.in_folder(spark, data_dir).named_sku_profit
+    return unsold.low_sell_through_vendors(skus, **settings)
 
 
 @job
-def stalled_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(unsold.stalled_vendors)
+def stalled_vendors(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Find the vendor names with more than 80% of everything bought from them unsold."""
-    return unsold.stalled_vendors(Mart.in_folder(spark, data_dir).named_sku_profit)
+    return unsold.stalled_vendors(Mart.in_folder(spark, data_dir).named_sku_profit, **settings)
 
 
 @job
-def markdown_or_return_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(clearance.clearance_plan, clearance.ClearancePolicy)
+def markdown_or_return_plan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Recommend a markdown, a return or no action for each unsold SKU."""
     mart = Mart.in_folder(spark, data_dir)
+    sources, year = mart.sources, settings.pop("year", None)
     return clearance.clearance_plan(
-        mart.purchases_by_sku, mart.sources.sales, mart.price_list, mart.sources.closing_stock
+        mart.purchases_by_sku,
+        sources.sales,
+        mart.price_list,
+        sources.closing_stock,
+        clearance.ClearancePolicy(**settings),
+        year,
+        price_elasticity(sources.sales),
+        sources.terms,
     )
 
 
 @job
-def inventory_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(stock.inventory_roll_forward)
+def inventory_roll_forward(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Roll the opening stock forward and compare it with the closing count, to find shrinkage."""
     sources = Sources.in_folder(spark, data_dir)
     return stock.inventory_roll_forward(
-        sources.opening_stock, sources.closing_stock, sources.purchases, sources.sales
+        sources.opening_stock, sources.closing_stock, sources.purchases, sources.sales, **settings
     )
 
 
 @job
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(stock.stockout_spells)
+def stockout_spells(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Find the runs of days on which a store had none of a brand on its books."""
     sources = Sources.in_folder(spark, data_dir)
-    return stock.stockout_spells(sources.opening_stock, sources.purchases, sources.sales)
+    return stock.stockout_spells(
+        sources.opening_stock, sources.purchases, sources.sales, **settings
+    )
 
 
 @job
-def closing_stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(stock.closing_stock_age)
+def closing_stock_age(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Age each brand's closing stock by when it was received."""
     sources = Sources.in_folder(spark, data_dir)
-    return stock.closing_stock_age(sources.closing_stock, sources.purchases)
+    return stock.closing_stock_age(sources.closing_stock, sources.purchases, **settings)
 
 
 @job
-def buffer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(replenishment.buffer_stock)
+def buffer_stock(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Size each SKU's buffer stock and reorder point."""
     mart = Mart.in_folder(spark, data_dir)
-    return replenishment.buffer_stock(mart.sources.sales, lead_time_statistics(mart.orders))
+    return replenishment.buffer_stock(
+        mart.sources.sales, lead_time_statistics(mart.orders), **settings
+    )
 
 
 @job
-def peak_order_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(replenishment.peak_order_calendar)
+def peak_order_calendar(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Plan next year's order dates for the 20 best-selling SKUs."""
     mart = Mart.in_folder(spark, data_dir)
-    return replenishment.peak_order_calendar(mart.sources.sales, lead_time_statistics(mart.orders))
+    return replenishment.peak_order_calendar(
+        mart.sources.sales, lead_time_statistics(mart.orders), **settings
+    )
 
 
 @job
-def store_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(replenishment.store_transfer_plan)
+def store_transfer_plan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Move each brand's spare units to the stores that are running out of it."""
     sources = Sources.in_folder(spark, data_dir)
-    return replenishment.store_transfer_plan(sources.sales, sources.closing_stock)
+    return replenishment.store_transfer_plan(sources.sales, sources.closing_stock, **settings)

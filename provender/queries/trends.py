@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provender.analyses import dashboard, sketches, trends
 from provender.plans.mart import Mart
-from provender.queries.job import job, output_folder
+from provender.queries.job import job, output_folder, settings_of
 from provender.sources.tables import Sources
 from provender.toolkit.filesystem import join
 from provender.toolkit.workspace import save_table
@@ -31,10 +31,11 @@ def quarterly_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def purchase_sales_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(trends.purchase_sales_lead_lag)
+def purchase_sales_lead_lag(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Measure whether each vendor's orders lead or lag its sales."""
     sources = Sources.in_folder(spark, data_dir)
-    return trends.purchase_sales_lead_lag(sources.purchases, sources.sales)
+    return trends.purchase_sales_lead_lag(sources.purchases, sources.sales, **settings)
 
 
 @job
@@ -61,6 +62,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_heavy_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(sketches.heavy_brands)
+def approx_heavy_brands(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimate which brands each store sells most often."""
-    return sketches.heavy_brands(Sources.in_folder(spark, data_dir).sales)
+    return sketches.heavy_brands(Sources.in_folder(spark, data_dir).sales, **settings)

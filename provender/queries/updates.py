@@ -1,20 +1,20 @@
 """Jobs that bring a saved table up to date with the landed files.
 
-The first run into an ``output_dir`` starts the table from the full source. Later runs read only
-landed lines. ``csv_intake_audit`` accounts for the lines that are rejected on the way.
+The first run into an ``output_dir`` starts the table from the full source. Later runs parse only
+the landed lines that are new. ``csv_intake_audit`` accounts for those that are rejected on the way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provender.operators.delivery import DEFAULT_SLA_DAYS
 from provender.plans.incremental import MonthlySales, PriceList, PurchaseTotals
+from provender.plans.refresh import Refresh
 from provender.queries.job import job, output_folder
-from provender.sources.landed import Intake, clean_purchases, clean_sales
 from provender.sources.landing import read_landed_lines
 from provender.sources.tables import Sources
 from provender.toolkit.filesystem import join
-from provender.toolkit.workspace import stage
 
 
 @job
@@ -25,8 +25,7 @@ def update_purchase_totals(
     totals = PurchaseTotals(spark, join(output_folder(spark, output_dir), "running_purchases"))
     if not totals.is_started():
         totals.start(Sources.in_folder(spark, data_dir).purchases)
-    intake = Intake.of_table(totals.unseen(read_landed_lines(spark, data_dir)), "purchases")
-    totals.merge(stage(clean_purchases(intake.accepted()), "landed-purchases"))
+    totals.merge(read_landed_lines(spark, data_dir))
     return totals.read()
 
 
@@ -50,6 +49,21 @@ def update_monthly_sales(
     months = MonthlySales(spark, join(output_folder(spark, output_dir), "running_monthly_sales"))
     if not months.is_started():
         months.start(Sources.in_folder(spark, data_dir).sales)
-    intake = Intake.of_table(months.unseen(read_landed_lines(spark, data_dir)), "store_sales")
-    months.restate(stage(clean_sales(intake.accepted()), "landed-sales"))
+    months.restate(read_landed_lines(spark, data_dir))
     return months.read()
+
+
+@job
+def refresh_published_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sla_days: int = DEFAULT_SLA_DAYS,
+) -> DataFrame:
+    """Add the landed files of every source to the four published outputs."""
+    refresh = Refresh(spark, output_folder(spark, output_dir), sla_days)
+    if not refresh.is_started():
+        refresh.start(Sources.in_folder(spark, data_dir))
+    refresh.take(read_landed_lines(spark, data_dir))
+    refresh.publish()
+    return refresh.overview()

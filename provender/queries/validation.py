@@ -25,7 +25,7 @@ def validation_metrics(
 ) -> DataFrame:
     """Write the reconciliation, shape and data quality metrics as one JSON object."""
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
-    return outputs.publish_metrics(Mart.in_folder(spark, data_dir).validation_figures)
+    return outputs.publish_metrics(_validation_figures(spark, data_dir))
 
 
 @job
@@ -33,7 +33,7 @@ def validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the validation report as text, and return its figures by section."""
-    figures = checkpoint(Mart.in_folder(spark, data_dir).validation_figures)
+    figures = checkpoint(_validation_figures(spark, data_dir))
     OutputFolder(spark, output_folder(spark, output_dir)).publish_report(figures)
     return report_rows(figures)
 
@@ -63,7 +63,7 @@ def integrity_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the summary and the monthly sales, and run the acceptance checks on their files."""
-    mart = Mart.in_folder(spark, data_dir)
+    mart = Mart.in_folder(spark, data_dir).share("vendor_name_map", "purchases_by_sku")
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
     checked = {name: getattr(mart, name) for name in ("vendor_summary", "vendor_sales_monthly")}
     concurrently(spark, lambda name: outputs.publish(name, checked[name]), checked)
@@ -134,5 +134,10 @@ def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(*concurrently(spark, repeats, ("store_sales", "purchases", "vendor_invoice")))
 
 
+def _validation_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared = ("source_tallies", "purchases_by_sku", "sales_by_sku", "orders", "average_inventory")
+    return Mart.in_folder(spark, data_dir).share(*shared).validation_figures
+
+
 def _from(source: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(source).alias("source_name"), "*")

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provender.analyses import concentration, diversification, payables, reliability, sourcing
 from provender.operators.delivery import lead_time_statistics
-from provender.operators.invoices import order_sides
 from provender.plans.mart import Mart
-from provender.queries.job import job
+from provender.queries.job import job, settings_of
 from provender.sources.tables import Sources
 
 
 @job
-def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(concentration.spend_concentration)
+def spend_concentration(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Rank the ten vendors with the largest spend, with their shares of all spend."""
-    return concentration.spend_concentration(Sources.in_folder(spark, data_dir).purchases)
+    purchases = Sources.in_folder(spark, data_dir).purchases
+    return concentration.spend_concentration(purchases, **settings)
 
 
 @job
-def abc_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(concentration.abc_tiers)
+def abc_tiers(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Class vendors as A, B or C by cumulative spend, and total each class."""
-    return concentration.abc_tiers(Sources.in_folder(spark, data_dir).purchases)
+    return concentration.abc_tiers(Sources.in_folder(spark, data_dir).purchases, **settings)
 
 
 @job
@@ -32,28 +34,34 @@ def vendor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def alternative_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(sourcing.alternative_sources)
+def alternative_sources(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Find the other suppliers, and the cheapest, of the five largest vendors' products."""
-    return sourcing.alternative_sources(Mart.in_folder(spark, data_dir).purchase_totals)
+    return sourcing.alternative_sources(Mart.in_folder(spark, data_dir).purchase_totals, **settings)
 
 
 @job
-def diversification_plan(spark: SparkSession, data_dir: str, target_pct: float = 55) -> DataFrame:
+def diversification_plan(
+    spark: SparkSession, data_dir: str, target_pct: float = 55, top: int = 10
+) -> DataFrame:
     """Propose shifts of volume that take the ten largest vendors' share below the target."""
-    purchases = Sources.in_folder(spark, data_dir).purchases
-    return diversification.diversification_plan(purchases, target_pct=target_pct)
+    sources = Sources.in_folder(spark, data_dir)
+    return diversification.diversification_plan(sources.purchases, top, target_pct, sources.quotes)
 
 
 @job
-def lead_time_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(reliability.lead_time_variance_ranking)
+def lead_time_variance_ranking(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the 15 vendors whose first deliveries are least predictable."""
-    return reliability.lead_time_variance_ranking(Sources.in_folder(spark, data_dir).purchases)
+    purchases = Sources.in_folder(spark, data_dir).purchases
+    return reliability.lead_time_variance_ranking(purchases, **settings)
 
 
 @job
-def negative_lead_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(reliability.negative_lead_lines)
+def negative_lead_lines(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the 20 purchase lines received longest before they were ordered."""
-    return reliability.negative_lead_lines(Sources.in_folder(spark, data_dir).purchases)
+    return reliability.negative_lead_lines(Sources.in_folder(spark, data_dir).purchases, **settings)
 
 
 @job
@@ -64,23 +72,25 @@ def lead_time_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def otif_sla_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(reliability.otif_sla_sweep)
+def otif_sla_sweep(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Show how the reliability tiers would fill under each delivery limit from 7 to 14 days."""
-    return reliability.otif_sla_sweep(Mart.in_folder(spark, data_dir).orders)
+    return reliability.otif_sla_sweep(Mart.in_folder(spark, data_dir).orders, **settings)
 
 
 @job
-def otif_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(reliability.otif_by_quarter)
+def otif_by_quarter(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Track each vendor's on-time rate and tier from quarter to quarter."""
-    return reliability.otif_by_quarter(Mart.in_folder(spark, data_dir).orders)
+    return reliability.otif_by_quarter(Mart.in_folder(spark, data_dir).orders, **settings)
 
 
 @job
-def on_time_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(reliability.on_time_in_full)
+def on_time_in_full(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Rate each vendor by the invoiced orders that came both on time and complete."""
-    mart = Mart.in_folder(spark, data_dir)
-    sides = order_sides(mart.sources.purchases, mart.sources.invoices)
-    return reliability.on_time_in_full(mart.orders, sides)
+    sources = Sources.in_folder(spark, data_dir)
+    return reliability.on_time_in_full(sources.purchases, sources.invoices, **settings)
 
 
 @job
@@ -91,15 +101,17 @@ def invoice_po_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def open_payables(spark: SparkSession, data_dir: str) -> DataFrame:
+@settings_of(payables.open_payables)
+def open_payables(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Show what was owed to each vendor at each month end."""
-    return payables.open_payables(Sources.in_folder(spark, data_dir).purchases)
+    return payables.open_payables(Sources.in_folder(spark, data_dir).purchases, **settings)
 
 
 @job
 def vendor_cash_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each vendor's days in stock against the days that it waits to be paid."""
     mart = Mart.in_folder(spark, data_dir)
+    sources = mart.sources
     return payables.vendor_cash_cycle(
-        mart.sources.purchases, mart.purchase_totals, mart.inventory_allocation
+        sources.purchases, mart.purchase_totals, sources.opening_stock, sources.closing_stock
     )

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from provender.analyses.unsold import unsold_skus
 from provender.plans.mart import Mart
 from provender.queries import JOBS
+from provender.sources.tables import Sources
 
 
 @pytest.fixture
@@ -59,5 +62,32 @@ def test_filters_reach_the_scan(spark, typical_dir, explain, name, pushed):
 
 
 def test_top_skus_are_cut_before_they_are_ranked(spark, typical_dir, explain):
-    plan = explain(JOBS["unsold_skus"](spark, typical_dir))
+    plan = explain(unsold_skus(Mart.in_folder(spark, typical_dir).unnamed_sku_profit))
     assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
+    assert not columns_read(plan) & {"description", "vendor_name"}
+
+
+@pytest.mark.parametrize("name", ["unsold_skus", "loss_making_skus", "top_profit_skus"])
+def test_sku_lists_never_read_the_descriptions_of_sales(spark, typical_dir, monkeypatch, name):
+    tables = Sources.in_folder(spark, typical_dir).available()
+    trap = F.raise_error("description").cast("string")
+    tables["store_sales"] = tables["store_sales"].withColumn("description", trap)
+    monkeypatch.setattr(Sources, "in_folder", lambda *_: Sources.from_frames(spark, **tables))
+    assert all(row.description for row in JOBS[name](spark, typical_dir).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("validation_metrics", 3), ("integrity_checks", 4), ("vendor_summary", 2)]
+)
+def test_shared_aggregates_keep_the_scans_few(spark, untidy_dir, monkeypatch, name, most):
+    def counting(rows, counter):
+        seen = F.udf(lambda _: counter.add(1) or True, "boolean", useArrow=False)
+        return rows.where(seen.asNondeterministic()("row_no"))
+
+    tables = Sources.in_folder(spark, untidy_dir).available()
+    counters = {table: spark.sparkContext.accumulator(0) for table in tables}
+    counted = {table: counting(rows, counters[table]) for table, rows in tables.items()}
+    monkeypatch.setattr(Sources, "in_folder", lambda *_: Sources.from_frames(spark, **counted))
+    JOBS[name](spark, untidy_dir).collect()
+    scans = {table: counters[table].value / rows.count() for table, rows in tables.items()}
+    assert min(scans.values()) >= 1 and max(scans.values()) <= most, scans

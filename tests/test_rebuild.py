@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -37,7 +38,7 @@ def exports_dir(spark, untidy_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def output_dir(exports_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("outputs"))
-    assert main(["rebuild", exports_dir, folder, "--multiline"]) == 0
+    assert main(["rebuild", exports_dir, folder]) == 0
     return folder
 
 
@@ -59,6 +60,51 @@ def test_outputs_hold_the_right_rows_in_the_right_order(spark, untidy_dir, outpu
     assert keys == sorted(keys)
 
 
+def test_control_totals_vouch_for_each_output(spark, untidy_dir, output_dir):
+    expected = [
+        row
+        for name, layout in OUTPUTS.items()
+        for row in expected_rows(
+            untidy_dir,
+            name,
+            f"'{name}', count(*), count(DISTINCT vendor_number), sum({layout.control})::DOUBLE",
+        )
+    ]
+    assert_rows(OutputFolder(spark, output_dir).control_totals(), expected)
+
+
+def test_progress_totals_the_result_of_each_step(spark, untidy_dir, output_dir):
+    expected = [
+        row
+        for name, step in STEPS.items()
+        for row in expected_rows(
+            untidy_dir,
+            step.result.replace("price_list", "price_list_dedup"),
+            f"'{name}', 1, count(*), sum({step.control})::DOUBLE",
+        )
+    ]
+    assert_rows(Rebuild(Sources.from_frames(spark), output_dir).progress(), expected)
+
+
+def test_a_missing_column_stops_the_rebuild_before_anything_is_published(
+    spark, exports_dir, tmp_path, capsys
+):
+    exports = shutil.copytree(exports_dir, tmp_path / "exports")
+    header = part_files(exports / "purchases")[0].read_text().splitlines()[0]
+    (exports / "purchases" / "late.csv").write_text(header.replace("dollars", "Dolars"))
+    assert main(["rebuild", str(exports), str(tmp_path / "out")]) == 2
+    assert "late.csv lacks the required dollars" in capsys.readouterr().err
+    assert not OutputFolder(spark, str(tmp_path / "out")).has("vendor_summary")
+
+
+def test_publishing_the_summary_table_leaves_the_csv_intact(untidy_dir, exports_dir, output_dir):
+    published = csv_records(f"{output_dir}/vendor_summary")
+    assert main(["run", "vendor_summary", untidy_dir, output_dir]) == 0
+    assert main(["findings", untidy_dir, output_dir]) == 0
+    assert main(["load", exports_dir, output_dir]) == 0
+    assert published and csv_records(f"{output_dir}/vendor_summary") == published
+
+
 def test_metrics_file_is_one_object_with_real_types(untidy_dir, output_dir):
     (file,) = part_files(f"{output_dir}/validation_metrics")
     metrics = json.loads(file.read_text())
@@ -76,7 +122,7 @@ def test_samples_can_be_rebuilt_from_and_a_second_run_replaces_the_outputs(
     assert [int(row["row_no"]) for row in sample] == list(range(1, 11))
 
     # The untidy tables are smaller than a sample, so their samples hold every row.
-    second = rebuild(spark, f"{output_dir}/samples", str(tmp_path), multiline=True)
+    second = rebuild(spark, f"{output_dir}/samples", str(tmp_path))
     assert second.finished_steps() == dict.fromkeys(STEPS, 2)
     assert_rows(second.outputs.read("vendor_summary"), expected_rows(untidy_dir, "vendor_summary"))
 
@@ -125,7 +171,7 @@ def test_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
 
 
 def test_check_command_fails_when_a_check_does(exports_dir, output_dir, capsys):
-    assert main(["check", exports_dir, output_dir, "--multiline"]) == 1
+    assert main(["check", exports_dir, output_dir]) == 1
     printed = capsys.readouterr().out
     assert "passed  unique_keys" in printed and "FAILED  names_unpadded" in printed
 
@@ -144,13 +190,14 @@ def test_findings_from_published_outputs_equal_those_from_the_sources(untidy_dir
 
 
 def test_load_command_answers_sql(spark, exports_dir, output_dir, capsys):
-    query = "SELECT count(*) AS sale_lines FROM store_sales"
+    queries = ["--sql", "SELECT count(*) FROM store_sales", "--sql", "SELECT * FROM store_sales"]
     try:
-        assert main(["load", exports_dir, output_dir, "--multiline", "--sql", query]) == 0
+        assert main(["load", exports_dir, output_dir, *queries, "--csv"]) == 0
     finally:
         spark.catalog.setCurrentDatabase("default")
     printed = capsys.readouterr().out
     assert "vendor_summary" in printed and "900|" in printed
+    assert len(csv_records(f"{output_dir}/answers/query_2")) == 900
 
 
 def test_every_job_and_stream_is_documented():
@@ -166,3 +213,17 @@ def test_list_and_run_commands(spark, untidy_dir, tmp_path, capsys):
     assert main(["run", "freight_by_vendor", untidy_dir, str(tmp_path)]) == 0
     assert part_files(tmp_path / "freight_by_vendor")
     assert len(csv_records(tmp_path / "results" / "freight_by_vendor")) == 18
+
+
+def test_settings_reach_a_job_from_the_command_line(spark, typical_dir, tmp_path, capsys):
+    command = ["run", "loss_making_skus", typical_dir, str(tmp_path)]
+    assert main([*command, "--set", "min_sales=100000", "--set", "top=null"]) == 0
+    summary = expected_rows(typical_dir, "vendor_summary", "profit_margin, total_sales_dollars, brand")
+    losses = sorted(row for row in summary if row[1] > 100_000 and -100 < (row[0] or 0) < 0)
+    listed = csv_records(tmp_path / "results" / "loss_making_skus")
+    assert losses and [int(row["brand"]) for row in listed] == [row[2] for row in losses]
+
+    assert main(["list", "markdown_or_return_plan"]) == 0
+    assert {"year=null", "horizon_weeks=8"} <= set(capsys.readouterr().out.split())
+    with pytest.raises(SystemExit, match="No setting floor"):
+        main([*command, "--set", "floor=1"])
