@@ -32,11 +32,9 @@ def word_count(text: ColumnOrName) -> Column:
 
 def row_key(id_column: str, *content: ColumnOrName) -> Column:
     """A join key that is never null, sorts by id with null last, and tells reused ids apart."""
-    return F.struct(
-        F.isnull(id_column).alias("no_id"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(*content).alias("content"),
-    )
+    fields = {"no_id": F.isnull(id_column), "id": F.col(id_column), "content": F.xxhash64(*content)}
+    # A saved key has nullable fields. Joining it to any other would cast, and cost a shuffle more.
+    return F.struct(*(F.nullif(field, F.lit(None)).alias(name) for name, field in fields.items()))
 
 
 def is_held_out(id_column: str, folds: int) -> Column:
