@@ -67,6 +67,7 @@ def clearance_plan(
     excess_value = F.col("excess_units") * F.col("unit_cost")
     can_mark_down = or_zero("markdown_cash") > 0
     can_return = F.col("return_cash") > 0
+    markdown_pays_more = F.col("markdown_cash") >= F.col("return_cash")
     rules = [
         (F.col("unit_cost") <= 0, NO_ACTION, "has no positive cost"),
         (F.col("stock_units") == 0, NO_ACTION, "is not in the closing count"),
@@ -74,7 +75,7 @@ def clearance_plan(
         (excess_value < policy.smallest_excess_dollars, NO_ACTION, "has too little excess"),
         (can_mark_down & ~can_return, MARKDOWN, "cannot be returned"),
         (can_return & ~can_mark_down, RETURN, "has no demand that a markdown would pay for"),
-        (can_return & F.expr("markdown_cash >= return_cash"), MARKDOWN, "brings more than a return"),
+        (can_return & markdown_pays_more, MARKDOWN, "brings more than a return"),
         (can_return, RETURN, "brings more than a markdown"),
     ]
     decided = options.withColumns(

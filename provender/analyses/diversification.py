@@ -145,22 +145,23 @@ def _offers(skus: DataFrame, quotes: DataFrame | None) -> DataFrame:
 
 
 def _to_existing_vendors(skus: DataFrame, offers: DataFrame, limits: SpendLimits) -> DataFrame:
-    """Shift in rounds until nothing more fits: room that one round set aside in vain is reused."""
-    matches = stage(_match(_unmoved(skus), offers, skus, limits), "shifts")
+    """Shift in passes until nothing more fits: room that one set aside in vain is used again."""
+    matches = stage(_match(_movable(skus), offers, skus, limits), "matches")
     plan = _shifts(matches, SHIFT, "to_vendor")
     while not matches.isEmpty():
-        taken = plan.selectExpr("to_vendor AS vendor_number", "brand", "units")
-        bookings = _rebooked(skus, plan)
-        matches = stage(_match(_unmoved(skus, plan), _less(offers, taken), bookings, limits), "shifts")
+        unmoved = _less(_movable(skus), plan)
+        unused = _less(offers, plan.selectExpr("to_vendor AS vendor_number", "brand", "units"))
+        matches = stage(_match(unmoved, unused, _rebooked(skus, plan), limits), "matches")
         routes = stack(plan, matches).groupBy(*SKU, "to_vendor", "current_price", "new_price")
-        plan = stage(_shifts(routes.agg(F.sum("units").alias("units")), SHIFT, "to_vendor"), "shifts")
+        moved = stage(routes.agg(F.sum("units").alias("units")), "shifts")
+        plan = _shifts(moved, SHIFT, "to_vendor")
     return plan
 
 
 def _match(
     movable: DataFrame, offers: DataFrame, bookings: DataFrame, limits: SpendLimits
 ) -> DataFrame:
-    """One round of shifts.
+    """One pass of shifts.
 
     Each smaller vendor's room is set aside for its most attractive offers. Per brand, the units
     to shed and those offers, in price order, are each laid end to end; where two overlap, units
@@ -201,10 +202,6 @@ def _match(
     return _shed(overlaps, cheapest)
 
 
-def _unmoved(skus: DataFrame, plan: DataFrame | None = None) -> DataFrame:
-    return _movable(skus) if plan is None else _less(_movable(skus), plan)
-
-
 def _less(rows: DataFrame, used: DataFrame) -> DataFrame:
     """The rows by SKU that have ``units`` left once the used ones are taken off."""
     totals = used.groupBy(*SKU).agg(F.sum("units").alias("used"))
@@ -213,7 +210,7 @@ def _less(rows: DataFrame, used: DataFrame) -> DataFrame:
 
 
 def _to_new_sources(skus: DataFrame, plan: DataFrame, limits: SpendLimits) -> DataFrame:
-    left = _unmoved(skus, plan).withColumn("new_price", F.col("current_price"))
+    left = _less(_movable(skus), plan).withColumn("new_price", F.col("current_price"))
     candidates = _with_excess(left, _rebooked(skus, plan), limits)
     sources_needed = F.ceil(F.col("units") * F.col("new_price") / limits.floor).cast("int")
     largest_first = [F.desc("dollars"), "brand"]

@@ -40,7 +40,8 @@ FROM vendor_summary
 WITH margins AS (
     FROM vendor_summary
     |> WHERE profit_margin BETWEEN -100 AND 100
-    |> AGGREGATE count(*) AS skus GROUP BY profit_margin AS margin, floor(profit_margin * 10) AS band
+    |> AGGREGATE count(*) AS skus
+       GROUP BY profit_margin AS margin, floor(profit_margin * 10) AS band
 ), bands AS (
     FROM margins
     |> AGGREGATE sum(skus) AS in_band GROUP BY band

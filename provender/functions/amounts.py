@@ -51,10 +51,8 @@ def quotient(numerator: ColumnOrName, denominator: ColumnOrName, times: int = 1)
 
 def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The product of two amounts in ten-thousandths, for comparing fractions without rounding."""
-    first, second = (
-        (as_column(amount) * F.lit(_TO_WHOLE_UNITS)).cast("decimal(38,0)") for amount in (left, right)
-    )
-    return first * second
+    first, second = (as_column(amount) * F.lit(_TO_WHOLE_UNITS) for amount in (left, right))
+    return first.cast("decimal(38,0)") * second.cast("decimal(38,0)")
 
 
 def ratio(numerator: ColumnOrName, base: ColumnOrName) -> Column:

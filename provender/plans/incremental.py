@@ -50,7 +50,9 @@ class IncrementalTable:
 
     def __init__(self, spark: SparkSession, folder: str, table: SavedTable):
         self._table = table
-        self._headers = AppendTable(spark, join(folder, "headers"), LANDED_CSV_LINES)
+        self._headers = AppendTable(
+            spark, join(folder, "headers"), LANDED_CSV_LINES, sorted_by="file_id"
+        )
 
     def is_started(self) -> bool:
         """Whether the history has been saved."""
@@ -61,7 +63,7 @@ class IncrementalTable:
         lines = lines_outside(landed.where(belongs_to(table)), self._table.taken_lines())
         if not (headers := lines.where(is_header())).isEmpty():
             self._headers.append(headers)
-        return Intake(lines, self._headers.read(), columns or landed_columns(table))
+        return Intake(lines, self._headers.read(near=lines), columns or landed_columns(table))
 
     def _require_new(self) -> None:
         if self.is_started():

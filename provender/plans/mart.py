@@ -89,8 +89,8 @@ class Mart:
             bought.select(*SKU, "description"), SKU, "left"
         )
         price_list = prices.dedup_price_list(theirs(sources.prices, "brand"))
-        named = names.name_skus(prices.with_list_prices(described, price_list), self.vendor_name_map)
-        return named.select(*skus.columns)
+        listed = prices.with_list_prices(described, price_list)
+        return names.name_skus(listed, self.vendor_name_map).select(*skus.columns)
 
     @cached_property
     def source_tallies(self) -> DataFrame:

@@ -92,7 +92,7 @@ class Refresh:
         )
 
     def take(self, landed: DataFrame) -> None:
-        """Add the landed lines that are new. Those rejected for lack of a header are tried again."""
+        """Add the landed lines that are new, and try again those that lacked their header."""
         known = self._saved()
         fresh = stage(lines_outside(landed, known["taken"]), "fresh-lines")
         if fresh.isEmpty():

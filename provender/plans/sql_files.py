@@ -98,8 +98,8 @@ def run_statements(
                 (write_csv if as_csv else save_table)(rows, path)
                 answers.append(Answer(statement, path, rows.schema, as_csv))
         except (PySparkException, Py4JJavaError) as error:
-            place = f"{statement.file}, statement {statement.statement_no}, line {statement.line_no}"
-            raise StatementError(f"{place}: {error}") from error
+            place = f"statement {statement.statement_no}, line {statement.line_no}"
+            raise StatementError(f"{statement.file}, {place}: {error}") from error
     return answers
 
 

@@ -51,7 +51,9 @@ def settings_of(*targets: Callable) -> Callable[[Callable], Callable]:
 
 def default_settings(function: Callable) -> dict[str, object]:
     """What can be set for a run of a job, with the values that hold otherwise."""
-    return {name: each.default for name, each in _optional(function).items() if name != "output_dir"}
+    defaults = {name: each.default for name, each in _optional(function).items()}
+    defaults.pop("output_dir", None)
+    return defaults
 
 
 def _optional(function: Callable) -> dict[str, inspect.Parameter]:

@@ -29,7 +29,8 @@ def findings_report(
     """Write the five business findings from the published outputs, publishing any that lack."""
     outputs = OutputFolder(spark, output_folder(spark, output_dir))
     if missing := [name for name in OUTPUTS if not outputs.has(name)]:
-        mart = Mart.in_folder(spark, data_dir).share("vendor_name_map", "purchases_by_sku", "orders")
+        mart = Mart.in_folder(spark, data_dir)
+        mart.share("vendor_name_map", "purchases_by_sku", "orders")
         concurrently(spark, lambda name: outputs.publish(name, getattr(mart, name)), missing)
     return publish_report(outputs, ReportSettings(**settings))
 

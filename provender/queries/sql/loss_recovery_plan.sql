@@ -6,7 +6,8 @@ WITH latest AS (
     SELECT brand, min(unit_cost) AS quote FROM latest
     WHERE unit_cost > 0 AND max_units > 0 GROUP BY brand
 )
-SELECT vendor_number, brand, (earned * 10000)::DOUBLE / (units_out * 10000)::DOUBLE AS average_price,
+SELECT vendor_number, brand,
+       (earned * 10000)::DOUBLE / (units_out * 10000)::DOUBLE AS average_price,
        unit_price AS purchase_price, (average_price - unit_price) * units_out AS price_effect,
        (units_out - units_in) * unit_price AS stock_effect,
        spent::DOUBLE / units_out AS break_even_price,

@@ -175,8 +175,8 @@ class SavedTable:
     def _sorted(self, rows: DataFrame) -> DataFrame:
         if not self._sorted_by:
             return rows
-        unique = F.xxhash64(*rows.columns)
-        return rows.repartitionByRange(self._sorted_by, unique).sortWithinPartitions(self._sorted_by)
+        dealt = rows.repartitionByRange(self._sorted_by, F.xxhash64(*rows.columns))
+        return dealt.sortWithinPartitions(self._sorted_by)
 
     @contextmanager
     def _commit(

@@ -53,7 +53,8 @@ class SalesIntakeStream(StreamJob):
     def finish(self) -> None:
         """Declare the input ended, and reject the lines whose header never came."""
         held = self.held()
-        self._append_unseen(self._quarantine, held.withColumn("reason", F.lit(MISSING_HEADER)), held)
+        rejected = held.withColumn("reason", F.lit(MISSING_HEADER))
+        self._append_unseen(self._quarantine, rejected, held)
         self._held.upsert(held, remove=F.lit(True))
 
     def sales(self) -> DataFrame:

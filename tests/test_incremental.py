@@ -140,7 +140,7 @@ def test_price_lines_that_were_applied_are_not_parsed_again(
     prices.apply(old)
 
     parsed, accepted = [], Intake.accepted
-    monkeypatch.setattr(Intake, "accepted", lambda self: parsed.append(accepted(self)) or parsed[-1])
+    monkeypatch.setattr(Intake, "accepted", lambda of: parsed.append(accepted(of)) or parsed[-1])
     prices.apply(old)
     prices.apply(old.union(landed_file(2, "purchase_prices", "Brand,Price", "1,6")))
     assert [rows.select("file_id", "line_no").collect() for rows in parsed] == [[(2, 2)]]

@@ -218,7 +218,8 @@ def test_list_and_run_commands(spark, untidy_dir, tmp_path, capsys):
 def test_settings_reach_a_job_from_the_command_line(spark, typical_dir, tmp_path, capsys):
     command = ["run", "loss_making_skus", typical_dir, str(tmp_path)]
     assert main([*command, "--set", "min_sales=100000", "--set", "top=null"]) == 0
-    summary = expected_rows(typical_dir, "vendor_summary", "profit_margin, total_sales_dollars, brand")
+    columns = "profit_margin, total_sales_dollars, brand"
+    summary = expected_rows(typical_dir, "vendor_summary", columns)
     losses = sorted(row for row in summary if row[1] > 100_000 and -100 < (row[0] or 0) < 0)
     listed = csv_records(tmp_path / "results" / "loss_making_skus")
     assert losses and [int(row["brand"]) for row in listed] == [row[2] for row in losses]

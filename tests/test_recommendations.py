@@ -70,7 +70,10 @@ def test_a_sole_vendor_needs_many_new_sources(table):
 def test_every_existing_supplier_is_filled_before_a_new_one_is_proposed(table):
     small = [(vendor, 1, 10, 5, 50) for vendor in range(2, 202)]
     purchases = table(
-        "purchases", "vendor_number brand purchase_price quantity dollars", (1, 1, 10, 2200, 22_000), *small
+        "purchases",
+        "vendor_number brand purchase_price quantity dollars",
+        (1, 1, 10, 2200, 22_000),
+        *small,
     )
     plan = diversification.diversification_plan(purchases).collect()
     assert {shift.action for shift in plan} == {diversification.SHIFT} and len(plan) > 10
@@ -155,14 +158,19 @@ def test_clearance_follows_fits_and_terms_and_leaves_no_excess_unaddressed(spark
     )
     prices = table("purchase_prices", "brand price", *((brand, 100) for _, brand in skus))
     counted = table("end_inventory", "brand on_hand", *((brand, 500) for _, brand in skus))
-    fits = spark.createDataFrame([(1, -2.0), (2, -2.0), (3, -0.5), (4, -0.5)], "brand long, elasticity double")
+    fits = spark.range(1, 5).selectExpr("id AS brand", "if(id < 3, -2D, -0.5D) AS elasticity")
     terms = table(
         "vendor_terms",
         "vendor_number return_limit_pct restocking_fee_pct",
         *[(2, 100, 0), (2, 0, 0), (3, 10, 20), (4, 50, 140)],
     )
     plan = clearance.clearance_plan(
-        purchases_by_sku(purchases), sales, dedup_price_list(prices), counted, elasticities=fits, terms=terms
+        purchases_by_sku(purchases),
+        sales,
+        dedup_price_list(prices),
+        counted,
+        elasticities=fits,
+        terms=terms,
     )
     # At 40% off, 80 / 0.6² = 222 units sell: 142 more, for (222 * 0.6 - 80) * 100 dollars more.
     assert_rows(

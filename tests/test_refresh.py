@@ -33,15 +33,16 @@ def combined_dir(untidy_dir, tmp_path_factory):
     tables = {name: read_rows(untidy_dir, name) for name in SOURCE_SCHEMAS}
     for name in ("purchases", "store_sales", "vendor_invoice"):
         tables[name] += landed_rows(untidy_dir, name)
-    prices = expected_rows(untidy_dir, "upsert_price_list", "brand, description, actual_price, volume::TEXT")
-    tables["purchase_prices"] = [dict(zip(["brand", "description", "price", "volume"], row)) for row in prices]
+    listings = "{brand: brand, description: description, price: actual_price, volume: volume::TEXT}"
+    prices = [listing for (listing,) in expected_rows(untidy_dir, "upsert_price_list", listings)]
 
     def place(row):
         return row.get("store"), row.get("brand")
 
     recounts = [row for row in landed_rows(untidy_dir, "end_inventory") if None not in place(row)]
     untouched = [row for row in tables["end_inventory"] if place(row) not in map(place, recounts)]
-    return write_tables(tmp_path_factory.mktemp("combined"), tables | {"end_inventory": untouched + recounts})
+    tables |= {"purchase_prices": prices, "end_inventory": untouched + recounts}
+    return write_tables(tmp_path_factory.mktemp("combined"), tables)
 
 
 def test_batches_stops_and_repeats_change_nothing(spark, untidy_dir, combined_dir, tmp_path):
@@ -65,14 +66,16 @@ def test_batches_stops_and_repeats_change_nothing(spark, untidy_dir, combined_di
         assert_rows(refresh.outputs.read(name), expected_rows(untidy_dir, name))
 
     Refresh(spark, folder).take(landed.where("(file_id + line_no) % 2 = 1"))
-    lines_only = write_tables(tmp_path / "in", {"landed_csv_lines": read_rows(untidy_dir, "landed_csv_lines")})
+    lines = read_rows(untidy_dir, "landed_csv_lines")
+    lines_only = write_tables(tmp_path / "in", {"landed_csv_lines": lines})
     overview = JOBS["refresh_published_outputs"](spark, lines_only, folder)
     for name in OUTPUTS:
         assert_rows(refresh.outputs.read(name), expected_rows(combined_dir, name))
     assert overview.count() == refresh.outputs.read("vendor_summary").count()
 
     rejected = expected_rows(untidy_dir, "csv_intake_audit", "file_id, rejected_lines")
-    assert_rows(refresh.quarantine().groupBy("file_id").count(), [row for row in rejected if row[1]])
+    quarantined = refresh.quarantine().groupBy("file_id").count()
+    assert_rows(quarantined, [(file, count) for file, count in rejected if count])
     metrics = json.loads(part_files(f"{folder}/validation_metrics")[0].read_text())
     totals = [name for name in metrics if "total" in name]
     assert_rows(

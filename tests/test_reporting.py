@@ -38,7 +38,7 @@ def test_only_a_bare_semicolon_ends_a_statement(spark, tmp_path):
         assert nothing.read(spark).columns == ["id"] and nothing.read(spark).isEmpty()
 
 
-@pytest.mark.parametrize("mistake", ["SELEC 2", "SELECT * FROM nowhere", "SELECT 1 / id FROM range(2)"])
+@pytest.mark.parametrize("mistake", ["SELEC 2", "FROM nowhere", "SELECT 1 / id FROM range(2)"])
 def test_a_failing_statement_is_reported_with_its_place(spark, tmp_path, mistake):
     (tmp_path / "broken.sql").write_text(f"SELECT 1;\n\n{mistake};")
     with pytest.raises(StatementError, match="broken.sql, statement 2, line 3"):
@@ -52,7 +52,8 @@ def test_findings_follow_their_settings_and_need_only_the_outputs(spark, tmp_pat
         return {**order, **line, "quantity": units, "dollars": dollars}
 
     def sold(vendor, day, units, dollars):
-        return dict(vendor_no=vendor, brand=vendor, sales_date=day, sales_quantity=units, sales_dollars=dollars)
+        line = dict(vendor_no=vendor, brand=vendor, sales_date=day)
+        return {**line, "sales_quantity": units, "sales_dollars": dollars}
 
     tables = {
         "purchases": [bought(1, 10, 90_000, "2024-01-15"), bought(2, 10, 10_000, "2024-01-21")],

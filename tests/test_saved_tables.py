@@ -68,7 +68,7 @@ def test_a_write_without_its_marker_is_never_read(spark, rows, tmp_path, monkeyp
 
 def test_a_long_lived_table_is_a_few_folders_and_remembers_its_lines(spark, rows, tmp_path):
     def lines(*numbers):
-        return spark.createDataFrame([(1, number) for number in numbers], "file_id long, line_no long")
+        return spark.createDataFrame([(1, n) for n in numbers], "file_id long, line_no long")
 
     taken = [-1, 0, 1, 63, 64, 65, 127, 128, 2**40, 5, 6]
     for key, line_no in enumerate(taken):

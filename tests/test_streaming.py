@@ -193,7 +193,8 @@ def test_csv_intake(harness, untidy_dir):
 
 
 def one_order(number):
-    return [dict(vendor_number=1, po_number=number, po_date="2024-01-01", receiving_date="2024-01-02")]
+    dates = dict(po_date="2024-01-01", receiving_date="2024-01-02")
+    return [dict(vendor_number=1, po_number=number, **dates)]
 
 
 def one_day(number):
@@ -202,7 +203,7 @@ def one_day(number):
 
 def one_file(number):
     lines = enumerate(["Brand", "7"], start=1)
-    return [dict(file_id=number, line_no=n, source_name="sales", line_text=text) for n, text in lines]
+    return [dict(file_id=number, line_no=n, source_name="sales", line_text=x) for n, x in lines]
 
 
 @pytest.mark.parametrize(

@@ -58,7 +58,9 @@ def test_ranked_top_lets_ties_share_a_rank_but_not_a_place(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("exceeded", [None, "BROADCAST_ROWS", "BROADCAST_BYTES"])
-def test_sized_and_salted_joins_equal_a_plain_join(spark, skewed, monkeypatch, capsys, how, exceeded):
+def test_sized_and_salted_joins_equal_a_plain_join(
+    spark, skewed, monkeypatch, capsys, how, exceeded
+):
     if exceeded:
         monkeypatch.setattr(combine, exceeded, 19)
     rows = skewed.select(*skewed.drop("key").columns, "key")

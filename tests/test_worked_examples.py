@@ -59,11 +59,8 @@ def test_loss_making_skus(summary, top, rows):
         ("Tied", 1, 150_000, 1, 100_000),
     )
     found = profitability.loss_making_skus(skus, top=top)
-    assert list(map(tuple, found.select("vendor_name", "margin_pct", "worst_margin_rank").collect())) == [
-        (None, -50.0, 1),
-        ("Tied", -50.0, 1),
-        ("Slight", -10.0, 3),
-    ][:rows]
+    listed = found.select("vendor_name", "margin_pct", "worst_margin_rank").collect()
+    assert listed == [(None, -50.0, 1), ("Tied", -50.0, 1), ("Slight", -10.0, 3)][:rows]
 
 
 def test_loss_recovery_plan(summary, table):
@@ -152,16 +149,17 @@ def test_lead_time_variance_ranking(table):
 
 @pytest.mark.parametrize(("line_copies", "invoice_copies"), [(1, 1), (1, 2), (2, 1)])
 def test_on_time_in_full_is_blind_to_rows_exported_twice(table, line_copies, invoice_copies):
-    received = [(1, "01-15", 10), (2, "01-16", 10), (3, "01-05", 7), (4, "01-05", None), (5, "01-05", 1)]
+    received = [(1, 15, 10), (2, 16, 10), (3, 10, 7), (4, 10, None), (5, 10, 1)] * line_copies
     purchases = table(
         "purchases",
         "vendor_number po_date po_number receiving_date quantity",
-        *[(1, "2024-01-01", order, f"2024-{day}", units) for order, day, units in received] * line_copies,
+        *((1, "2024-01-01", order, f"2024-01-{day}", units) for order, day, units in received),
     )
     billed = [(1, 1, 6), (1, 1, 4), (1, 2, 10), (1, 3, 10), (1, 4, 2), (1, None, 5)]
     invoices = table("vendor_invoice", "vendor_number po_number quantity", *billed * invoice_copies)
     assert_rows(
-        reliability.on_time_in_full(purchases, invoices), [(1, 4, 3, 2, 5.0, 25.0, "TIER_3_AT_RISK")]
+        reliability.on_time_in_full(purchases, invoices),
+        [(1, 4, 3, 2, 5.0, 25.0, "TIER_3_AT_RISK")],
     )
 
 
@@ -212,7 +210,8 @@ def test_buffer_stock(spark, table):
     lead_times = spark.sql("SELECT 1L vendor_number, 6D avg_lead_time_days, 3D lead_time_variance")
     # Daily demand is 4, 4, 0 and 0: a mean of 2 and a variance of 4.
     buffer = 1.65 * math.sqrt(6 * 4 + 3 * 2**2)
-    assert_rows(replenishment.buffer_stock(sales, lead_times), [(1, 1, 2.0, 4.0, buffer, 12 + buffer)])
+    found = replenishment.buffer_stock(sales, lead_times)
+    assert_rows(found, [(1, 1, 2.0, 4.0, buffer, 12 + buffer)])
 
 
 def test_store_transfer_plan(table):
@@ -224,10 +223,13 @@ def test_store_transfer_plan(table):
         *[(4, 7, "2024-10-01", 999), (None, 7, "2024-12-01", 999), (5, 7, "2042-12-31", 999)],
     )
     closing = table(
-        "end_inventory", "store brand on_hand", (1, 7, -3), (2, 7, 2), (3, 7, 14), (4, 7, 6), (4, 8, 9)
+        "end_inventory",
+        "store brand on_hand",
+        *[(1, 7, -3), (2, 7, 2), (3, 7, 14), (4, 7, 6), (4, 8, 9)],
     )
     assert_rows(
-        replenishment.store_transfer_plan(sales, closing), [(7, 3, 1, 6), (7, 4, 1, 4), (7, 4, 2, 2)]
+        replenishment.store_transfer_plan(sales, closing),
+        [(7, 3, 1, 6), (7, 4, 1, 4), (7, 4, 2, 2)],
     )
 
 
