@@ -74,8 +74,9 @@ def remove_repeated_lines(
     row = F.col("row").withField(text_column, F.coalesce("rewritten", text))
     if removed_column:
         row = row.withField(removed_column, F.coalesce("removed", F.array()))
+    # The deletions grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
     return (
-        keyed.join(stage(removed, "removed-lines"), "key", "left")
+        keyed.join(stage(removed, "removed-lines").hint("shuffle_hash"), "key", "left")
         .withColumn("lines", F.when(F.isnotnull("removed"), F.split(text, _LINE_BREAK)))
         .withColumn("rewritten", rewritten)
         .select(row.alias("row"))
