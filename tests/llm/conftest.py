@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,12 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = "key row size lines removed fingerprint block serial taken shard id _salt".split()
 
 
+@pytest.fixture(scope="session")
+def larger_dir(typical_dir) -> str:
+    """Sample tables with enough labels to learn from."""
+    return str(Path(typical_dir).with_name("sf0.1"))
+
+
 @pytest.fixture
 def corpus(spark):
     """Builds documents from ``(doc_id, text)`` or ``(doc_id, text, source)``, in three partitions.

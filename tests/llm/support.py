@@ -6,6 +6,8 @@ import re
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
+LABELS = "doc_id long, toxic int"
+
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu".split()
 
 

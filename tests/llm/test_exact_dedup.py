@@ -16,7 +16,8 @@ from tests.support import assert_rows, read_rows
 def brute_force(docs):
     groups = defaultdict(list)
     for doc_id, text in docs:
-        groups[re.sub(r"[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id))
+        rank = -len(text or ""), doc_id is None, doc_id
+        groups[re.sub(r"[ \t-\r]", "", text or "")].append(rank)
     return [
         (row[-1], min(group)[-1], len(group), place == 0, hashlib.sha256(text.encode()).hexdigest())
         for text, group in groups.items()
@@ -29,7 +30,7 @@ def brute_force(docs):
 def test_trees_of_any_shape_find_the_same_groups(corpus, fan_in, run_rows):
     random = Random(7)
     texts = ["hot text"] * 200 + [prose(random, 2, 1) for _ in range(400)]
-    docs = [(n, text.replace(" ", random.choice(["", " ", "\t\n"]))) for n, text in enumerate(texts)]
+    docs = list(enumerate(text.replace(" ", random.choice(["", " ", "\t\n"])) for text in texts))
     random.shuffle(docs)
     found = exact_duplicates(corpus(*docs), fan_in=fan_in, run_rows=run_rows)
     assert_rows(found, brute_force(docs))
@@ -51,7 +52,8 @@ def test_nothing_need_be_ignored(corpus):
 def test_colliding_digests_are_kept_apart_at_every_level(spark):
     # A made-up collision: one digest for three texts with different checksums.
     rows = [(b"same digest", 5, number % 3, -5, False, number, number) for number in range(30)]
-    schema = "digest binary, bytes int, checksum long, shortness int, no_id boolean, id long, serial long"
+    rank = "shortness int, no_id boolean, id long, serial long"
+    schema = f"digest binary, bytes int, checksum long, {rank}"
     merged = merge_digests(spark.createDataFrame(rows, schema), fan_in=2, run_rows=4)
     assert_rows(merged.select("id", "size"), [(0, 10), (1, 10), (2, 10)])
 

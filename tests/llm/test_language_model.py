@@ -59,7 +59,8 @@ def texts():
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_scores_are_exact_across_blocks_and_shards(corpus, texts, order):
-    odd = [(None, None, "web"), (None, "", None), (1, "BA\tba\x0bÉ\xa0é", "web"), (2, "ba " * 5000, "web")]
+    odd = [(None, None, "web"), (None, "", None), (1, "BA\tba\x0bÉ\xa0é", "web")]
+    odd += [(2, "ba " * 5000, "web")]
     rows = [(n, text, "web" if n % 5 else "test") for n, text in enumerate(texts)] + odd * 2
     scored = score_documents(corpus(*rows), F.col("source") == "web", order, block_bytes=5_000)
     plain = PlainModel([text for _, text, source in rows if source == "web"], order)
@@ -93,7 +94,8 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 
 
 def test_without_training_rows_everything_is_the_one_unknown_token(corpus):
-    assert_rows(score_documents(corpus((1, "a b")), F.lit(False)).scores, [(1, False, 3, 0, 0.0, 0.0)])
+    scores = score_documents(corpus((1, "a b")), F.lit(False)).scores
+    assert_rows(scores, [(1, False, 3, 0, 0.0, 0.0)])
     assert score_documents(corpus(), F.lit(True)).scores.isEmpty()
 
 

@@ -33,7 +33,8 @@ def test_what_a_capped_source_cannot_take_is_shared_again_until_it_fits():
 @pytest.mark.parametrize("shards", [1, 7, 64])
 def test_shards_get_adjacent_ranges_of_even_size_that_exhaust_every_quota(shards):
     quotas = np.array([1000, 0, 37, 1, 400])
-    earlier, taken = map(np.array, zip(*(shard_quotas(quotas, shards, n, 5) for n in range(shards))))
+    ranges = [shard_quotas(quotas, shards, shard, seed=5) for shard in range(shards)]
+    earlier, taken = map(np.array, zip(*ranges))
     assert (taken.sum(axis=0) == quotas).all()
     assert (earlier == taken.cumsum(axis=0) - taken).all()
     assert np.ptp(taken.sum(axis=1)) <= 1
@@ -101,7 +102,8 @@ def test_an_empty_corpus_gives_an_empty_mix(corpus):
 
 
 def test_the_job_weighs_sources_in_name_order(spark, typical_dir):
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in read_rows(typical_dir, "documents")}
+    docs = read_rows(typical_dir, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in docs}
     usage = source_mix(spark, typical_dir).collect()
     assert {row.doc_id: row.size for row in usage} == sizes
     sources = sorted({(row.source, row.source_size, row.target) for row in usage})

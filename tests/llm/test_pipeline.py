@@ -10,7 +10,7 @@ import corpus_pipeline
 from provender.llm.queries import piece_codec
 from provender.llm.tokenization import decode
 from provender.toolkit.workspace import stage
-from tests.llm.support import prose
+from tests.llm.support import LABELS, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -18,9 +18,10 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def write_corpus(spark, folder, texts):
     rows = [(n, text, None, ("a", "b", None)[(n or 0) % 3], len(text or "")) for n, text in texts]
     extras = {name: F.lit(1) for name in ("key", "row", "score", "removed_lines", "size")}
-    spark.createDataFrame(rows, SCHEMA).withColumns(extras).write.parquet(f"{folder}/documents.parquet")
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(extras)
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int("zorblat" in text)) for n, text in texts if n is not None and n < 200]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -29,7 +29,8 @@ def plain_simhash(text):
 
 def near_pairs(fingerprints, distance=3):
     pairs = combinations(fingerprints, 2)
-    return [(a, b) for a, b in pairs if ((fingerprints[a] ^ fingerprints[b]) % 2**64).bit_count() <= distance]
+    differences = {(a, b): (fingerprints[a] ^ fingerprints[b]) % 2**64 for a, b in pairs}
+    return [pair for pair, bits in differences.items() if bits.bit_count() <= distance]
 
 
 def components(nodes, links):

@@ -11,8 +11,8 @@ from provender.llm.fuzzy import TermMatcher, allowed_edits
 from provender.llm.lexicon_learning import learn_lexicon
 from provender.llm.queries import toxicity_scores
 from provender.llm.toxicity import Lexicon, drop_toxic, with_toxicity
-from tests.llm.support import prose
-from tests.support import assert_rows, read_rows
+from tests.llm.support import LABELS, prose
+from tests.support import read_rows
 
 LEXICON = Lexicon(
     {"idiot": 0.95, "worthless": 0.9, "fool": 0.9, "dull": 0.3, "imbecil*": 0.9},
@@ -87,7 +87,7 @@ def test_learning_finds_words_and_stems_but_not_the_vocabulary_of_a_copied_text(
     toxic += ["a zorblat wrote about the innocent marmalade"] * 30
     clean = [prose(random, 17, 2) for _ in range(500)] + [around("zorblet"), None, ""]
     labelled = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
-    labels = spark.createDataFrame([*labelled, (0, 0), (None, 1), (70, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([*labelled, (0, 0), (None, 1), (70, None)], LABELS)
     lexicon = learn_lexicon(corpus(*enumerate(toxic + clean)), labels)
     assert set(lexicon.terms) == {"zorblat", "quux*"}
     assert lexicon.harmless == {"zorblet"}
@@ -99,10 +99,9 @@ def test_nothing_is_learned_without_both_kinds_of_example(spark, corpus, rows):
     assert learn_lexicon(corpus((1, "idiot")), labels) == Lexicon({})
 
 
-def test_the_job_is_accurate_on_labels_that_it_has_not_seen(spark, typical_dir):
-    folder = typical_dir.replace("sf0.01", "sf0.1")
-    truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
-    scores = toxicity_scores(spark, folder).where("held_out").collect()
+def test_the_job_is_accurate_on_labels_that_it_has_not_seen(spark, larger_dir):
+    truth = {row["doc_id"]: row["toxic"] for row in read_rows(larger_dir, "labels")}
+    scores = toxicity_scores(spark, larger_dir).where("held_out").collect()
     pairs = [(truth[row.doc_id], row.predicted) for row in scores if row.doc_id in truth]
     caught, missed, wronged = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     # One in twenty toxic sample texts holds no insult at all, and some terms have harmless uses.

@@ -62,7 +62,7 @@ def test_mined_rules_are_those_that_counting_every_combination_gives(pages, caps
     assert len(expected) == 2
     assert_rows(rules.drop("anchor"), [(list(items), *stats) for items, stats in expected.items()])
 
-    unseen = ["x://FREE.other/a/win", "x://free.other/read", "x://win.other/free", "x://free.ok/win"]
+    unseen = ["x://FREE.b/a/win", "x://free.b/read", "x://win.b/free", "x://free.ok/win"]
     verdicts = judge_urls(pages(*enumerate(unseen)), rules, {"ok/": "allow"})
     assert [row.page_id for row in verdicts.where("verdict = 'block'").collect()] == [0]
     verdicts.explain()
@@ -83,10 +83,9 @@ def test_no_pages_give_no_rules_and_no_verdicts(pages):
         judge_urls(pages(), rules, {"net/": "maybe"})
 
 
-def test_the_job_blocks_spam_hosts_that_no_entry_lists(spark, typical_dir):
-    folder = typical_dir.replace("sf0.01", "sf0.1")
-    verdicts = url_verdicts(spark, folder).collect()
-    assert len(verdicts) == len(read_rows(folder, "pages"))
+def test_the_job_blocks_spam_hosts_that_no_entry_lists(spark, larger_dir):
+    verdicts = url_verdicts(spark, larger_dir).collect()
+    assert len(verdicts) == len(read_rows(larger_dir, "pages"))
     outcomes = {
         (any(word in row.host for word in SPAM_WORDS), row.verdict)
         for row in verdicts

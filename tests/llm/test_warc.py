@@ -35,7 +35,7 @@ def altered(member, old, new):
 def pages(spark):
     def build(*rows):
         table = spark.createDataFrame(list(rows), "page_id long, url string, html string")
-        return table.withColumns({name: F.lit(0) for name in ("key", "payload", "copy", "original")})
+        return table.withColumns(dict.fromkeys(("key", "payload", "copy", "original"), F.lit(0)))
 
     return build
 
@@ -127,13 +127,10 @@ def test_no_pages_give_no_archives(spark, pages, tmp_path):
 
 
 def test_the_job_round_trips_every_page(spark, typical_dir, tmp_path):
-    source = read_rows(typical_dir, "pages")
+    source = [tuple(row.values()) for row in read_rows(typical_dir, "pages")]
     assert_rows(
         archived_pages(spark, typical_dir, str(tmp_path)),
-        [
-            (row["page_id"], len(row["html"].encode()), sha1(row["html"]), "response", None, row["url"])
-            for row in source
-        ],
+        [(n, len(html.encode()), sha1(html), "response", None, url) for n, url, html in source],
     )
     payloads = read_archives(spark, str(tmp_path)).select(F.col("payload").cast("string"))
-    assert_rows(payloads, [(row["html"],) for row in source])
+    assert_rows(payloads, [(html,) for *_, html in source])
