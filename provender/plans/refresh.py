@@ -45,7 +45,7 @@ from provender.sources.schemas import (
 from provender.sources.tables import Sources
 from provender.toolkit.combine import salted_join, stack
 from provender.toolkit.filesystem import FileSystem, base_name, join
-from provender.toolkit.workspace import concurrently, stage
+from provender.toolkit.workspace import concurrently, save_table, stage
 
 Tables = dict[str, DataFrame]
 
@@ -116,7 +116,7 @@ class Refresh:
         )
 
     def publish(self) -> None:
-        """Publish the outputs and their reconciliation with all lines so far, unless up to date."""
+        """Publish the outputs, their reconciliation and the quarantine, unless up to date."""
         commits = self._log.commits()
         if any(c.kind == _PUBLISHED and c.number == commits[-1].number for c in commits):
             return
@@ -127,6 +127,7 @@ class Refresh:
             partial(self.outputs.publish_metrics, figures),
             partial(self.outputs.publish_report, figures),
             partial(warn_of_problems, figures),
+            partial(save_table, self.quarantine(), join(self.outputs.folder, "quarantine")),
         ]
         concurrently(self._spark, lambda write: write(), writes)
         self._log.note(commits[-1].number, _PUBLISHED)
