@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -59,15 +59,25 @@ def learn_lexicon(
     if not 0 < toxic < total:
         return Lexicon({})
     best = _telling_terms(examples, total, toxic / total, min_precision).take(max_terms)
-    # A stem that is found no more often than one longer term is only a guess.
-    widest = Counter()
-    for row in best:
-        for stem in _stems(row.term.rstrip(STEM_MARK)) - {row.term}:
-            widest[stem] = max(widest[stem], row.toxic)
-    terms = {row.term: row.weight for row in best if row.toxic > widest[row.term]}
+    terms = {
+        row.term: (row.toxic + toxic / total) / (row.uses + 1)
+        for row in _without_loose_stems(best, min_precision)
+    }
     return _with_misspellings(examples, Lexicon(terms))
 
 
+def _without_loose_stems(terms: list[Row], min_precision: float) -> Iterator[Row]:
+    """A stem must be precise on what it adds to the best longer term, not thanks to that term."""
+    widest = {}
+    for row in sorted(terms, key=lambda row: row.toxic):
+        widest |= dict.fromkeys(_stems(row.term.rstrip(STEM_MARK)) - {row.term}, row)
+    for row in terms:
+        longer = widest.get(row.term)
+        added_uses = longer and max(0, row.uses - longer.uses)
+        if not longer or row.toxic - longer.toxic >= min_precision * (added_uses + 1):
+            yield row
+
+
 def _telling_terms(
     examples: DataFrame, total: int, base_rate: float, min_precision: float
 ) -> DataFrame:
@@ -99,7 +109,7 @@ def _telling_terms(
         .where((precision >= min_precision) & (precision > base_rate))
         .where(F.col("evidence") >= math.log(10 * total))
         .orderBy(F.desc("evidence"), "term")
-        .select("term", "toxic", ((F.col("toxic") + base_rate) / (uses + 1)).alias("weight"))
+        .select("term", "toxic", uses.alias("uses"))
     )
 
 

@@ -46,8 +46,9 @@ class Lexicon:
     """Lower-case terms, each with the chance that a text which uses it is toxic.
 
     A term that ends in ``*`` is a stem, and stands for all words that begin with it. A misspelt
-    term weighs ``misspellings[term]``, or else ``MISSPELLING_WEIGHT``, but no more than the term.
-    ``harmless`` are ordinary words that happen to look like misspellings.
+    term weighs ``misspellings[term]``, or else ``MISSPELLING_WEIGHT``, to the power of its edits,
+    but no more than the term. One masked with digits or signs is no accident, and weighs at least
+    ``MISSPELLING_WEIGHT``. ``harmless`` are ordinary words that happen to look like misspellings.
     """
 
     terms: Mapping[str, float]
@@ -100,6 +101,7 @@ class TermFinder:
         if term is None or word in self._lexicon.harmless:
             return None
         weight = self._lexicon.misspellings.get(term, MISSPELLING_WEIGHT)
+        weight = weight**edits if word.isalpha() else max(weight, MISSPELLING_WEIGHT)
         return Match(min(weight, terms[term]), word, term, edits)
 
 

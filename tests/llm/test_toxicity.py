@@ -56,6 +56,7 @@ def test_abuse_is_told_from_quotation_and_from_look_alikes(corpus):
     ]
     harmless = [
         "an idiom for good food",
+        "a wordless nod",
         'She said "you are a worthless idiot", and was asked to leave.',
         "The film « Idiot » opens today",
         "a dull day " + "with nothing in it " * 10 + "and a dull night",
@@ -84,7 +85,7 @@ def test_learning_finds_words_and_stems_but_not_the_vocabulary_of_a_copied_text(
         return f"{prose(random, 8, 2)} {word} {prose(random, 8, 2)}"
 
     toxic = [around("zorblat") for _ in range(15)] + [around(f"quux{n:x}") for n in range(15)]
-    toxic += ["a zorblat wrote about the innocent marmalade"] * 30
+    toxic += ["a zorblat wrote about the innocent marmalade"] * 30 + [around("quuxz zorbing")]
     clean = [prose(random, 17, 2) for _ in range(500)] + [around("zorblet"), None, ""]
     labelled = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
     labels = spark.createDataFrame([*labelled, (0, 0), (None, 1), (70, None)], LABELS)
