@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,10 @@ from tokenizers import Tokenizer
 
 from provender.llm.piece_model import CONTROL, SPACE_MARKER, PieceModel
 
-_IDS = pa.list_(pa.int32())
-_TEXT_BYTES_AT_ONCE = 1 << 24
+_TEXT_BYTES_AT_ONCE = 1 << 25
 # The libraries need a few hundred bytes for each byte or id that they are handed.
 _LIBRARY_BYTES_AT_ONCE = 1 << 18
+_WORDS_PER_BUNDLE = 64
 # The first space after a word, unless it ends the text. The next word gets it back as its prefix.
 _WORD_BREAK = re.compile(f" (?<=[^ {SPACE_MARKER}] )(?=.)", re.DOTALL)
 
@@ -38,6 +39,10 @@ class PieceCodec:
         self._model_file, self._threads = model_file, threads
         self._definition = model.tokenizer().to_str()
         self._by_word = model.words_are_independent
+        # A normaliser may leave nothing of a word, not even its marker.
+        normalises = model.character_map or model.squeeze_spaces
+        self._bundle = _WORDS_PER_BUNDLE if self._by_word and not normalises else 1
+        self._begins_word = np.array([piece.text[:1] == SPACE_MARKER for piece in model.pieces])
         self._spoken = np.ones(len(model.pieces), bool)
         self._spoken[model.ids_of(CONTROL)] = False
 
@@ -55,8 +60,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array, verify: bool = True) -> pa.StructArray:
         """Each text's ``token_ids``, and whether they have ``parity``; that is null unverified."""
-        filled = texts.fill_null("")
-        parts = _parts(filled, pc.binary_length(filled), _TEXT_BYTES_AT_ONCE)
+        parts = _parts(texts.fill_null(""), pc.binary_length, _TEXT_BYTES_AT_ONCE)
         ids, parity = zip(*(self._encode_texts(part, verify) for part in parts))
         return pa.StructArray.from_arrays(
             [pa.concat_arrays(ids), pa.concat_arrays(parity)],
@@ -67,7 +71,7 @@ class PieceCodec:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         texts = []
-        for part in _parts(ids, pc.list_value_length(ids), _LIBRARY_BYTES_AT_ONCE):
+        for part in _parts(ids, pc.list_value_length, _LIBRARY_BYTES_AT_ONCE):
             rows = [self._spoken_ids(row.values) if row.is_valid else [] for row in part]
             decoded = self._tokenizer.decode_batch(rows, skip_special_tokens=False)
             texts.append(pa.array(decoded, pa.string()))
@@ -79,29 +83,50 @@ class PieceCodec:
         return ids[self._spoken[ids]].tolist()
 
     def _encode_texts(self, texts: pa.Array, verify: bool) -> tuple[pa.Array, pa.Array]:
-        split = _WORD_BREAK.split if self._by_word else lambda text: [text]
-        units = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+        units = [pa.array(self._units(text.as_py()), pa.string()) for text in texts]
         bounds = np.cumsum([0, *map(len, units)])
         coded = pa.chunked_array(units, pa.string()).combine_chunks().dictionary_encode()
-        unit_ids, differs = self._encode_units(coded.dictionary, verify)
-        spelled = unit_ids.take(coded.indices)
+        unit_ids, differs = [], []
+        for part in _parts(coded.dictionary, pc.binary_length, _LIBRARY_BYTES_AT_ONCE):
+            batch = part.to_numpy(zero_copy_only=False).tolist()
+            unit_ids.append(self._encode_units(batch))
+            differs.append(self._differences(batch, unit_ids[-1]) if verify else None)
+        spelled = pa.concat_arrays(unit_ids).take(coded.indices)
         ids = pa.ListArray.from_arrays(spelled.offsets.take(bounds), spelled.values)
         if not verify:
             return ids, pa.nulls(len(texts), pa.bool_())
-        differing_units = np.flatnonzero(differs[coded.indices.to_numpy()])
+        differing_units = np.flatnonzero(np.concatenate(differs)[coded.indices.to_numpy()])
         return ids, pa.array(np.diff(np.searchsorted(differing_units, bounds)) == 0)
 
-    def _encode_units(self, units: pa.Array, verify: bool) -> tuple[pa.Array, np.ndarray]:
-        ids, differs = [], []
-        for part in _parts(units, pc.binary_length(units), _LIBRARY_BYTES_AT_ONCE):
-            batch = part.to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ours = [encoding.ids for encoding in encoded]
-            ids.append(pa.array(ours, _IDS))
-            if verify:
-                theirs = self._original.encode(batch, num_threads=self._threads)
-                differs += map(list.__ne__, ours, theirs)
-        return pa.concat_arrays(ids), np.array(differs, bool)
+    def _units(self, text: str) -> list[str]:
+        """The stretches of a text that can be encoded apart. None is empty."""
+        if not text or not self._by_word:
+            return [text] if text else []
+        words = text.split(" ")
+        return _WORD_BREAK.split(text) if SPACE_MARKER in text or not all(words) else words
+
+    def _encode_units(self, units: list[str]) -> pa.Array:
+        """Hand the library bundles of words where it can, as it takes long over each sequence.
+
+        Every word begins with a space marker. If no other piece does, markers delimit the words.
+        """
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        bundles = [units[at : at + self._bundle] for at in range(0, len(units), self._bundle)]
+        ids, starts = [], []
+        for bundle, encoding in zip(bundles, encode(bundles, is_pretokenized=True)):
+            bundled = encoding.ids
+            marked = np.flatnonzero(self._begins_word[bundled]).tolist() if len(bundle) > 1 else [0]
+            if len(marked) != len(bundle):
+                marked = accumulate((len(word) for word in encode(bundle[:-1])), initial=0)
+            starts += [len(ids) + start for start in marked]
+            ids += bundled
+        return pa.ListArray.from_arrays([*starts, len(ids)], pa.array(ids, pa.int32()))
+
+    def _differences(self, units: list[str], ours: pa.Array) -> np.ndarray:
+        theirs = self._original.encode(units, num_threads=self._threads)
+        if ours.equals(pa.array(theirs, ours.type)):
+            return np.zeros(len(units), bool)
+        return np.array([own != other for own, other in zip(ours.to_pylist(), theirs)])
 
 
 def encode(
@@ -146,8 +171,8 @@ def decode(
     return rows.withColumn(text_column, decoded(ids_column))
 
 
-def _parts(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
+def _parts(values: pa.Array, sizes: Callable, limit: int) -> Iterator[pa.Array]:
     """Cut an array into slices whose sizes add up to about ``limit``; at least one slice."""
-    filled = np.cumsum(sizes.fill_null(0).to_numpy()) // limit
+    filled = np.cumsum(sizes(values).fill_null(0).to_numpy()) // limit
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]
     return (values[start:stop] for start, stop in zip(cuts, cuts[1:]))
