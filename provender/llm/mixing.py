@@ -31,9 +31,14 @@ Source = str | None
 MAX_SOURCES = 100_000
 # NumPy draws from fewer than 10**9 items. A larger mix gets larger blocks.
 _MAX_BLOCKS = 900_000_000
-_SOURCE_SCHEMA = (
-    "source string, stream long, source_size long, target double, "
-    "words long, quota long, stride long, shift long"
+_SOURCE_TYPE = pa.struct(
+    [
+        ("source", pa.string()),
+        ("stream", pa.int64()),
+        ("source_size", pa.int64()),
+        ("target", pa.float64()),
+        *((name, pa.int64()) for name in ("words", "quota", "stride", "shift")),
+    ]
 )
 
 
@@ -149,7 +154,8 @@ class Mix:
             for stream, ((source, size), quota) in enumerate(zip(sizes.items(), self._quotas))
         ]
         self._spark = corpus.sizes.sparkSession
-        self._sources = F.broadcast(self._spark.createDataFrame(sources, _SOURCE_SCHEMA))
+        table = pa.Table.from_struct_array(pa.array(sources, _SOURCE_TYPE))
+        self._sources = F.broadcast(self._spark.createDataFrame(table))
 
     @cached_property
     def draws(self) -> DataFrame:

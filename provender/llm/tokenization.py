@@ -23,9 +23,10 @@ from tokenizers import Tokenizer
 
 from provender.llm.piece_model import CONTROL, SPACE_MARKER, PieceModel
 
-_TEXT_BYTES_AT_ONCE = 1 << 25
+_ENCODED_FIELDS = ["token_ids", "parity", "round_trip"]
+_TEXT_BYTES_AT_ONCE = 1 << 21
 # The libraries need a few hundred bytes for each byte or id that they are handed.
-_LIBRARY_BYTES_AT_ONCE = 1 << 18
+_LIBRARY_BYTES_AT_ONCE = 1 << 17
 _WORDS_PER_BUNDLE = 64
 # The first space after a word, unless it ends the text. The next word gets it back as its prefix.
 _WORD_BREAK = re.compile(f" (?<=[^ {SPACE_MARKER}] )(?=.)", re.DOTALL)
@@ -58,15 +59,24 @@ class PieceCodec:
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model_file)
 
-    def encode(self, texts: pa.Array, verify: bool = True) -> pa.StructArray:
-        """Each text's ``token_ids``, and whether they have ``parity``; that is null unverified."""
-        parts = _parts(texts.fill_null(""), pc.binary_length, _TEXT_BYTES_AT_ONCE)
-        ids, parity = zip(*(self._encode_texts(part, verify) for part in parts))
-        return pa.StructArray.from_arrays(
-            [pa.concat_arrays(ids), pa.concat_arrays(parity)],
-            ["token_ids", "parity"],
-            mask=texts.is_null(),
-        )
+    def encode(self, texts: pa.Array, verify: bool = True) -> Iterator[pa.StructArray]:
+        """Each text's ``token_ids``, ``parity`` and ``round_trip``, a few texts at a time."""
+        parts = list(_parts(texts, pc.binary_length, _TEXT_BYTES_AT_ONCE))
+        units, bounds = zip(*map(self._split, parts))
+        units = pa.chunked_array(units).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        unit_ids, differs = self._encode_distinct(units[0].dictionary, verify)
+        for part, coded, starts in zip(parts, units, bounds):
+            spelled = unit_ids.take(coded.indices)
+            ids = pa.ListArray.from_arrays(spelled.offsets.take(starts), spelled.values)
+            parity = round_trip = pa.nulls(len(part), pa.bool_())
+            if verify:
+                differing_units = np.flatnonzero(differs[coded.indices.to_numpy()])
+                parity = np.diff(np.searchsorted(differing_units, starts)) == 0
+                round_trip = pc.equal(self.decode(ids), part)
+            yield pa.StructArray.from_arrays(
+                [ids, parity, round_trip], _ENCODED_FIELDS, mask=part.is_null()
+            )
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -82,24 +92,24 @@ class PieceCodec:
         ids = ids[(ids >= 0) & (ids < len(self._spoken))]
         return ids[self._spoken[ids]].tolist()
 
-    def _encode_texts(self, texts: pa.Array, verify: bool) -> tuple[pa.Array, pa.Array]:
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All units of the texts, and where each text's begin."""
         units = [pa.array(self._units(text.as_py()), pa.string()) for text in texts]
-        bounds = np.cumsum([0, *map(len, units)])
         coded = pa.chunked_array(units, pa.string()).combine_chunks().dictionary_encode()
-        unit_ids, differs = [], []
-        for part in _parts(coded.dictionary, pc.binary_length, _LIBRARY_BYTES_AT_ONCE):
+        return coded, np.cumsum([0, *map(len, units)])
+
+    def _encode_distinct(self, units: pa.Array, verify: bool) -> tuple[pa.Array, np.ndarray]:
+        """Each unit's ids and, if they are verified, whether the original library's differ."""
+        ids, differs = [], [np.zeros(0, bool)]
+        for part in _parts(units, pc.binary_length, _LIBRARY_BYTES_AT_ONCE):
             batch = part.to_numpy(zero_copy_only=False).tolist()
-            unit_ids.append(self._encode_units(batch))
-            differs.append(self._differences(batch, unit_ids[-1]) if verify else None)
-        spelled = pa.concat_arrays(unit_ids).take(coded.indices)
-        ids = pa.ListArray.from_arrays(spelled.offsets.take(bounds), spelled.values)
-        if not verify:
-            return ids, pa.nulls(len(texts), pa.bool_())
-        differing_units = np.flatnonzero(np.concatenate(differs)[coded.indices.to_numpy()])
-        return ids, pa.array(np.diff(np.searchsorted(differing_units, bounds)) == 0)
-
-    def _units(self, text: str) -> list[str]:
-        """The stretches of a text that can be encoded apart. None is empty."""
+            ids.append(self._encode_units(batch))
+            if verify:
+                differs.append(self._differences(batch, ids[-1]))
+        return pa.concat_arrays(ids), np.concatenate(differs)
+
+    def _units(self, text: str | None) -> list[str]:
+        """The non-empty stretches of a text that can be encoded apart."""
         if not text or not self._by_word:
             return [text] if text else []
         words = text.split(" ")
@@ -142,12 +152,11 @@ def encode(
     """
 
     @F.arrow_udf("token_ids array<int>, parity boolean, round_trip boolean")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids, parity = codec.encode(texts, verify).flatten()
-        round_trip = pc.equal(codec.decode(ids), texts) if verify else parity
-        return pa.StructArray.from_arrays(
-            [ids, parity, round_trip], ["token_ids", "parity", "round_trip"]
-        )
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from codec.encode(texts, verify)
+            # Spark reuses the worker, which would otherwise hold on to this memory in later jobs.
+            pa.default_memory_pool().release_unused()
 
     result = encoded(text_column)
     return docs.withColumns(

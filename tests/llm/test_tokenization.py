@@ -31,6 +31,10 @@ AWKWARD_TEXTS = [
 FRAGMENTS = [" ", "  ", "\n", "▁", "a", "the", "<s>", "é", "雪", "🜲", "1", "."]
 
 
+def encode_all(codec, texts):
+    return pa.concat_arrays(codec.encode(pa.array(texts, pa.string())))
+
+
 def field(number, content):
     """A protocol buffer field that holds an integer or bytes."""
 
@@ -74,7 +78,7 @@ def original(model_file):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
 def test_any_text_gets_the_ids_of_the_original_library(codec, original, texts):
-    ids, parity = codec.encode(pa.array(texts, pa.string())).flatten()
+    ids, parity, _ = encode_all(codec, texts).flatten()
     expected = [original.encode(text) for text in texts]
     assert ids.to_pylist() == expected and all(parity.to_pylist())
     assert codec.decode(ids).to_pylist() == [original.decode(row) for row in expected]
@@ -88,7 +92,7 @@ def test_unigram_models_and_their_normalisers(byte_fallback, normaliser):
     model_file = unigram_model(byte_fallback, specs.get(normaliser, b""))
     codec, original = PieceCodec(model_file), SentencePieceProcessor(model_proto=model_file)
     texts = [*AWKWARD_TEXTS, "abc abcabc cab", "a[x]b [x]"]
-    ids = codec.encode(pa.array(texts)).field("token_ids")
+    ids = encode_all(codec, texts).field("token_ids")
     assert ids.to_pylist() == original.encode(texts)
     assert codec.decode(ids).to_pylist() == [original.decode(row) for row in ids.to_pylist()]
 
@@ -100,7 +104,7 @@ def test_a_disagreement_marks_just_the_texts_that_it_touches(model_file, monkeyp
         return encode_faithfully(self, [word.replace("odd", "even") for word in words], **options)
 
     monkeypatch.setattr(SentencePieceProcessor, "encode", encode_with_a_fault)
-    encoded = PieceCodec(model_file).encode(pa.array(["a b", "an odd one", "", "odd"]))
+    encoded = encode_all(PieceCodec(model_file), ["a b", "an odd one", "", "odd"])
     assert encoded.field("parity").to_pylist() == [True, False, True, False]
 
 
@@ -111,7 +115,7 @@ def test_other_files_are_refused(content):
 
 
 def test_odd_rows_round_trip_through_spark(corpus, codec):
-    texts = [*AWKWARD_TEXTS, None, "again", "again", "long text " * 100_000, "x" * 300_000]
+    texts = [*AWKWARD_TEXTS, None, "again", "again", "long text " * 300_000, "x" * 300_000, None]
     docs = corpus(*((None, text) for text in texts)).withColumn("token_ids", F.lit("old"))
     encoded = encode(docs, codec)
     assert encoded.columns == [*docs.columns, "n_tokens", "parity", "round_trip"]
