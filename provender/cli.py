@@ -172,8 +172,10 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    date_formats = {DATE_FORMATS_SETTING: ";".join(options.date_format)}
-    return start_session(settings=date_formats | dict(options.conf))
+    settings = dict(options.conf)
+    if options.date_format:
+        settings[DATE_FORMATS_SETTING] = ";".join(options.date_format)
+    return start_session(settings=settings)
 
 
 def _sources(options: argparse.Namespace) -> Sources:

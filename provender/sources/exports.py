@@ -42,7 +42,7 @@ DATE_FORMATS_SETTING = "spark.provender.dateFormats"
 
 _EXPORT_NAME = re.compile(rf"([^.]+?)({SAMPLE_SUFFIX})?(\.csv(\.gz|\.bz2|\.deflate)?)?")
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_WITHIN_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_UP_TO_OPEN_FIELD = rf'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
 _MISFIT = "_corrupt_record"
 
 Header = tuple[str, ...]
@@ -107,6 +107,8 @@ class CsvExport:
         # Spark would apply one header to all files, so they are grouped by their own.
         self._files: dict[str, list[str]] = defaultdict(list)
         for file, header_line in zip(paths, concurrently(spark, self._store.first_line, paths)):
+            if header_line and re.fullmatch(_UP_TO_OPEN_FIELD, header_line):
+                raise BadExportError(f"The header of {file} ends within quotes")
             if header_line:
                 self._files[header_line].append(file)
 
@@ -148,7 +150,7 @@ class CsvExport:
                 f"A record of {unquote(misfit[FILE])} doesn't fit its header: {misfit[_MISFIT]}"
             )
         rows = number_in_file_order(rows, "row_no") if counted else rows
-        return rows.select(*(rows[place] for place in range(len(schema))), "_unreadable")
+        return rows.drop(*(name for name in rows.columns[len(schema) :] if name != "_unreadable"))
 
     def _parse(
         self, files: dict[str, list[str]], schema: StructType, whole_files: bool
@@ -171,7 +173,7 @@ class CsvExport:
         lines = self._spark.read.text([_literal_path(file) for file in files])
         return lines.where((F.trim(line) != "") & (line != header_line)).select(
             F.from_csv(line, _field_schema(header_line).toDDL(), READ_OPTIONS).alias("_fields"),
-            (line.contains('"') & line.rlike(_ENDS_WITHIN_QUOTES)).alias("_open"),
+            (line.contains('"') & line.rlike(rf"\A{_UP_TO_OPEN_FIELD}\z")).alias("_open"),
             *origin_columns(),
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from provender.sources.csv_files import read_csv, read_csv_in_order, write_csv
-from provender.sources.exports import DATE_FORMATS_SETTING, CsvExport, find_exports
+from provender.sources.exports import DATE_FORMATS_SETTING, BadExportError, CsvExport, find_exports
 from provender.sources.schemas import INVENTORY, PURCHASES, PURCHASE_PRICES
 from provender.sources.tables import MissingSourceError, Sources
 from provender.toolkit.workspace import save_table
@@ -130,6 +130,12 @@ def test_a_quoted_line_break_needs_no_setting_and_a_stray_quote_is_none(spark, t
     )
 
 
+def test_a_header_that_runs_over_lines_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Brand,"long\nname"\n1,2\n')
+    with pytest.raises(BadExportError, match="a.csv ends within quotes"):
+        CsvExport(spark, str(tmp_path))
+
+
 def test_further_date_formats_are_a_setting(spark, tmp_path):
     (tmp_path / "a.csv").write_text("PODate\n05.01.2024\n5/1/2024\n1/13/2024 9:30 PM\n")
 

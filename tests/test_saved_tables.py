@@ -117,7 +117,7 @@ def test_loads_replace_rows_and_a_failed_one_keeps_them(spark, warehouse, tmp_pa
 
 
 def test_other_exports_load_as_text_and_may_change_their_columns(warehouse, tmp_path):
-    for content, expected in [("a\n1\n", ("1",)), ("Store No,city\n007,Elm\n", ("007", "Elm"))]:
+    for content, expected in [("a\n1\n", ("1",)), ("Store No.,city\n007,Elm\n", ("007", "Elm"))]:
         (tmp_path / "Store List.csv").write_text(content)
         assert load_warehouse(warehouse, str(tmp_path)) == ["store_list"]
         assert_rows(warehouse.table("store_list"), [expected])
