@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -67,20 +67,19 @@ def count_ngrams(
     block_count = math.ceil(size / block_bytes)
     shards = block_count * order
     blocks = texts.select(
-        F.pmod(F.xxhash64("id", "text"), F.lit(block_count)).alias("block"),
+        F.pmod(F.xxhash64("id", "text"), F.lit(block_count)).cast("int").alias("block"),
         "id",
         "training",
         F.arrow_udf(_compress, "binary")("text").alias("text"),
-    ).groupBy("block")
-    answers = (
-        blocks.applyInArrow(
-            lambda block: _ask(block, order, shards),
-            "shard long, asker long, keys binary, counts binary",
-        )
-        .groupBy("shard")
-        .applyInArrow(_answer, "asker long, shard long, counts binary, vocabulary long")
     )
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(
+    blocks = _one_per_task(blocks, "block", block_count)
+    questions = blocks.applyInArrow(
+        lambda block: _ask(block, order, shards), "shard int, asker int, keys binary, counts binary"
+    )
+    answers = _one_per_task(questions, "shard", shards).applyInArrow(
+        _answer, "asker int, shard int, counts binary, vocabulary long"
+    )
+    return blocks.cogroup(_one_per_task(answers, "asker", block_count)).applyInArrow(
         lambda block, replies: _attach(block, replies, order),
         f"ids array<{texts.schema['id'].dataType.simpleString()}>, training array<boolean>, "
         "lengths array<long>, counts binary, deleted_counts binary, "
@@ -101,6 +100,11 @@ def counted_blocks(batches: Iterator[pa.RecordBatch], counts: str) -> Iterator[C
             )
 
 
+def _one_per_task(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Hashing the groups' numbers would give some tasks several and others none."""
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 def _compress(texts: pa.Array) -> pa.Array:
     compressor = zstandard.ZstdCompressor(level=1)
     return pa.array([compressor.compress(text.as_py().lower()) for text in texts], pa.binary())
@@ -156,7 +160,7 @@ def _ask(block: pa.Table, order: int, shards: int) -> pa.Table:
     only_scored = np.repeat(~block["training"].to_numpy(), lengths)
     uncounted, repeats = np.unique(keys[:, only_scored], return_counts=True)
     counts[np.searchsorted(distinct, uncounted)] -= repeats
-    owners = ((distinct >> 32) * shards >> 32).view(np.int64)
+    owners = ((distinct >> 32) * shards >> 32).astype(np.int32)
     cuts = np.flatnonzero(np.diff(owners)) + 1
     gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(distinct, cuts))
     return pa.table(
