@@ -187,13 +187,13 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix itself, with the corpus's columns. Each shard lies in one partition, in order."""
+        """The mix itself, with the corpus's columns. Partition n holds shard n, in order."""
         text = F.col("row").getField(self._corpus.text_column)
         taken = F.when(F.col("taken") < F.col("size"), _first_words(text, F.col("taken")))
         return (
             self._corpus.rows.dropDuplicates(["key"])
             .join(self.draws, "key")
-            .repartition("shard")
+            .repartitionById(max(1, self._shards), F.col("shard").cast("int"))
             .sortWithinPartitions("shard", "position")
             .select(F.col("row").withField(self._corpus.text_column, taken.otherwise(text)))
             .toDF("row")

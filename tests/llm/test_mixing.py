@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from provender.llm.mixing import Corpus, Layout, Mix, capped_targets, shard_quotas
 from provender.llm.queries import source_mix, weighted_mix
@@ -63,6 +64,8 @@ def test_cut_documents_meet_every_target_to_the_word(docs):
         assert row.shard == "my shard"
     assert written == Counter({row.doc_id: row.taken for row in usage})
 
+    by_partition = mixed.groupBy(F.spark_partition_id()).count()
+    assert_rows(by_partition, mix.draws.groupBy("shard").count().collect())
     shards = mix.draws.groupBy("shard").agg({"taken": "sum", "position": "max", "*": "count"})
     for shard in shards.collect():
         assert 200 < shard["sum(taken)"] < 600 and shard["max(position)"] == shard["count(1)"]
