@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``. The stages that run Python lower the
+session's Arrow batch size to ``PYTHON_BATCH_BYTES``.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ from provender.llm.tokenization import encode
 from provender.llm.toxicity import drop_toxic
 from provender.toolkit.workspace import stage
 
+# Python workers live on through all stages, beside a heap that the shuffles have filled. Their
+# memory follows the size of the batches that they are sent.
+PYTHON_BATCH_BYTES = 4 * 2**20
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the folder's labels finds toxic.
 
     Null and empty texts stay, and so do repeated rows that are clean.
     """
+    _limit_python_batches(spark)
     return drop_toxic(docs, toxicity_lexicon(spark, sf_dir))
 
 
@@ -39,6 +45,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts form one group, and a repeated row stays once.
     """
+    _limit_python_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -52,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, verified by decoding; null for null."""
+    _limit_python_batches(spark)
     return encode(docs, piece_codec()).drop("text")
 
 
@@ -70,3 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def _limit_python_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
