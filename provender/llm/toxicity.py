@@ -35,7 +35,7 @@ _ADDRESSING_WORDS = frozenset("you your yourself du dich dein tu toi vous tú er
 _ADDRESS_REACH = 4
 # What remains of a term's weight, by whether it is in quotation marks and whether it is reported.
 _CONTEXT_FACTORS = {(True, True): 0.2, (True, False): 0.45, (False, True): 0.7, (False, False): 1.0}
-_REMEMBERED_TOKENS = 500_000
+_REMEMBERED_TOKENS = 150_000
 _HIT_TYPE = pa.struct(
     {"position": pa.int32(), "word": pa.string(), "term": pa.string(), "score": pa.float64()}
 )
