@@ -53,7 +53,10 @@ class PieceCodec:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
-        return Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_str(self._definition)
+        # The library's threads keep a word cache per model for good: about 10 MB for every task.
+        tokenizer.model._resize_cache(0)
+        return tokenizer
 
     @cached_property
     def _original(self) -> SentencePieceProcessor:
