@@ -29,9 +29,9 @@ class Mining:
     """When a combination of at most ``max_tokens`` tokens becomes a rule.
 
     Its unwanted URLs must be ``min_support`` of all labelled ones, at least ``min_urls`` in number,
-    and ``min_confidence`` of those that hold it. FP-growth lists every subset of a frequent URL,
-    so it is shown only each URL's ``basket_tokens`` most telling tokens. That also bounds the
-    rules: at most (subsets of a basket) / ``min_support``, or 175,000 by default.
+    and ``min_confidence`` of those that hold it. FP-growth lists every subset of a frequent
+    basket, so a URL is dealt into baskets of at most ``basket_tokens``. That number changes the
+    work, and never the rules.
     """
 
     min_support: float = 0.001
@@ -40,6 +40,12 @@ class Mining:
     max_tokens: int = 3
     basket_tokens: int = 10
 
+    def __post_init__(self):
+        if not 0 < self.min_support <= 1:
+            raise ValueError("The minimum support must be above 0 and at most 1")
+        if not 1 <= self.max_tokens <= self.basket_tokens:
+            raise ValueError("A rule has at least one token, and must fit into a basket")
+
 
 def url_parts(url_column: str) -> dict[str, Column]:
     """The lower-cased ``host``, the ``path`` and the ``query``; all empty without ``://``."""
@@ -70,10 +76,9 @@ def mine_rules(
 
     A rule has its sorted ``items``, the rarest of them as ``anchor``, its ``support`` and its
     ``confidence``. Rows with a null label are ignored, a null URL has no tokens, and repeated rows
-    count each time. Without enough unwanted URLs there are no rules.
+    count each time. Without enough unwanted URLs there are no rules. Of tokens that occur in just
+    the same rows, the first in code point order stands for all in rules of several tokens.
     """
-    if not 0 < mining.min_support <= 1:
-        raise ValueError("The minimum support must be above 0 and at most 1")
     examples = stage(
         labelled.where(F.isnotnull(label_column)).select(
             F.monotonically_increasing_id().alias("example"),
@@ -89,6 +94,7 @@ def mine_rules(
         _matches(examples, _frequent_combinations(examples, needed, mining))
         .groupBy("items", "anchor")
         .agg((unwanted / total).alias("support"), (unwanted / F.count("*")).alias("confidence"))
+        .where(F.col("support") >= needed / max(1, total))
         .where(F.col("confidence") >= mining.min_confidence),
         "confident-rules",
     )
@@ -115,7 +121,7 @@ def judge_urls(
     """
     urls = pages.select(F.col(id_column).alias("id"), or_empty(url_column).alias("url"))
     blocked = (
-        _matches(urls.select("url", url_tokens("url").alias("tokens")), rules)
+        _matches(urls.withColumn("tokens", url_tokens("url")), rules)
         .groupBy("url")
         .agg(F.max(F.struct("confidence", "support", "items")).alias("mined"))
     )
@@ -137,21 +143,15 @@ def judge_urls(
 
 
 def _frequent_combinations(examples: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """The combinations that FP-growth finds in at least ``needed`` unwanted URLs."""
+    """Candidates from FP-growth, among them every smallest rule of ``needed`` unwanted URLs."""
     uses = examples.select("example", "unwanted", F.explode("tokens").alias("token"))
-    frequent = (
-        uses.groupBy("token")
-        .agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted_urls"))
-        .where(F.col("unwanted_urls") >= needed)
-    )
-    ranked = F.struct(F.expr("-unwanted_urls / urls"), F.struct("urls", "token").alias("item"))
-    best = F.slice(F.sort_array(F.collect_list(ranked)), 1, mining.basket_tokens)
-    baskets = stage(
+    frequent = _frequent_tokens(uses, needed, mining.min_confidence)
+    urls = (
         sized_join(uses.where("unwanted"), frequent, ["token"], ["example"], "inner")
-        .groupBy("example")
-        .agg(best["item"].alias("items")),
-        "baskets",
+        .groupBy("example", "alone")
+        .agg(F.sort_array(F.collect_list(F.struct("urls", "token"))).alias("tokens"))
     )
+    baskets = stage(_covering_baskets(urls, mining), "baskets")
     # FP-growth rounds its share up to a whole number of baskets.
     share = min(1.0, (needed - 0.5) / max(1, baskets.count()))
     partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -165,6 +165,45 @@ def _frequent_combinations(examples: DataFrame, needed: int, mining: Mining) ->
     )
 
 
+def _frequent_tokens(uses: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The tokens that rules can be made of, each with the number of ``urls`` that hold it.
+
+    A token that is a rule ``alone`` is part of no smallest longer rule. Nor are two tokens that
+    occur in the same rows, which a checksum of those rows shows.
+    """
+    unwanted = F.count_if("unwanted")
+    return (
+        uses.groupBy("token")
+        .agg(
+            F.count("*").alias("urls"),
+            unwanted.alias("unwanted_urls"),
+            F.bit_xor(F.xxhash64("example")).alias("checksum"),
+            F.when(unwanted / F.count("*") >= min_confidence, F.col("token")).alias("alone"),
+        )
+        .where(F.col("unwanted_urls") >= needed)
+        .groupBy("urls", "checksum", "alone")
+        .agg(F.min("token").alias("token"))
+    )
+
+
+def _covering_baskets(urls: DataFrame, mining: Mining) -> DataFrame:
+    """Small baskets of ``items``, such that any ``max_tokens`` of a URL's tokens share one.
+
+    Tokens that don't fit into one basket are cut into parts, and each choice of ``max_tokens``
+    parts is a basket. That can count a combination too often, but never too seldom.
+    """
+    width = mining.basket_tokens // mining.max_tokens
+    fits = F.size("tokens") <= mining.basket_tokens
+    dealt = urls.where(~fits).selectExpr("tokens", "-1 AS part", "slice(tokens, 1, 0) AS items")
+    last_part = ((F.size("tokens") - 1) / width).cast("int")
+    for parts_to_come in reversed(range(mining.max_tokens)):
+        later_parts = F.sequence(F.col("part") + 1, last_part - parts_to_come)
+        dealt = dealt.withColumn("part", F.explode(later_parts)).withColumn(
+            "items", F.concat("items", F.slice("tokens", F.col("part") * width + 1, width))
+        )
+    return dealt.select("items").union(urls.where(fits).select("tokens"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules whose items are all among their ``tokens``.
 
@@ -172,7 +211,7 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """
     postings = rows.withColumn("anchor", F.explode_outer("tokens"))
     contained = F.size(F.array_except("items", "tokens")) == 0
-    return postings.join(F.broadcast(rules), "anchor").where(contained)
+    return sized_join(postings, rules, ["anchor"], rows.columns, "inner").where(contained)
 
 
 def _longest_entry(listed: Mapping[str, str], host: Column, path: Column) -> Column:

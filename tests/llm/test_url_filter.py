@@ -23,6 +23,18 @@ def pages(spark):
     return build
 
 
+def brute_force(examples, needed):
+    """The smallest rules of ``(tokens, url, unwanted)`` rows, with support and confidence."""
+    rules = {}
+    for size in (1, 2, 3):
+        for items in combinations(sorted(set().union(*(e[0] for e in examples))), size):
+            labels = [bad for tokens, _, bad in examples if tokens.issuperset(items)]
+            implied = any(set(shorter) < set(items) for shorter in rules)
+            if sum(labels) >= needed and sum(labels) / len(labels) >= 0.9 and not implied:
+                rules[items] = (sum(labels) / len(examples), sum(labels) / len(labels))
+    return [(list(items), *figures) for items, figures in rules.items()]
+
+
 def test_the_longest_listed_entry_decides(pages):
     cases = {
         "http://A.Example.NET/en/X?q#f": ("a.example.net", "/en/X", "example.net/en/", "allow"),
@@ -50,17 +62,11 @@ def test_mined_rules_are_those_that_counting_every_combination_gives(pages, caps
         tokens = {f"path:{path}", "host:test", *(f"host:{word}" for word in hosts)}
         url = f"http://{'-'.join(hosts)}.test/{path}/{number}"
         examples.append((tokens, url, bad != (random.random() < 0.02)))
-    expected = {}
-    for size in (1, 2, 3):
-        for items in combinations(sorted(set().union(*(e[0] for e in examples))), size):
-            labels = [bad for tokens, _, bad in examples if tokens.issuperset(items)]
-            implied = any(set(shorter) < set(items) for shorter in expected)
-            if sum(labels) >= 12 and sum(labels) >= 0.9 * len(labels) and not implied:
-                expected[items] = (sum(labels) / 600, sum(labels) / len(labels))
+    expected = brute_force(examples, needed=12)
 
     rules = mine_rules(pages(*((0, *e[1:]) for e in examples)), Mining(min_support=0.02))
     assert len(expected) == 2
-    assert_rows(rules.drop("anchor"), [(list(items), *stats) for items, stats in expected.items()])
+    assert_rows(rules.drop("anchor"), expected)
 
     unseen = ["x://FREE.b/a/win", "x://free.b/read", "x://win.b/free", "x://free.ok/win"]
     verdicts = judge_urls(pages(*enumerate(unseen)), rules, {"ok/": "allow"})
@@ -69,6 +75,28 @@ def test_mined_rules_are_those_that_counting_every_combination_gives(pages, caps
     assert "Python" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("basket_tokens", [4, 10])
+def test_urls_that_overflow_a_basket_lose_no_rule(pages, basket_tokens):
+    random, examples = Random(3), []
+    for _ in range(150):
+        words = random.sample("abcdefghijklmnop", random.randint(8, 14))
+        bad = {"a", "h", "p"} <= set(words) or not {"b", "c"} & set(words)
+        examples.append(({f"path:{word}" for word in words}, "x:///" + "/".join(words), bad))
+    mining = Mining(min_urls=20, basket_tokens=basket_tokens)
+    rules = mine_rules(pages(*((0, *e[1:]) for e in examples)), mining)
+    expected = brute_force(examples, needed=20)
+    assert ["path:a", "path:h", "path:p"] in [items for items, *_ in expected]
+    assert_rows(rules.drop("anchor"), expected)
+
+
+def test_a_rule_is_found_among_thousands_of_tokens_that_go_together(pages, monkeypatch):
+    monkeypatch.setattr("provender.toolkit.combine.BROADCAST_ROWS", 0)
+    filler = "/".join(f"w{number}" for number in range(2_000))
+    wanted = [f"x:///{filler}", *["x:///free", "x:///win"] * 3]
+    table = pages(*[(1, f"x:///free/{filler}/win", True)] * 3, *((2, url, False) for url in wanted))
+    assert ["path:free", "path:win"] in [rule["items"] for rule in mine_rules(table).collect()]
+
+
 def test_a_frequent_url_with_thousands_of_tokens_is_mined_and_matched(pages):
     long_url = "http://a.test/" + "/".join(f"w{number}" for number in range(5_000))
     table = pages(*[(1, long_url, True)] * 5, *[(2, "http://a.test/", False)] * 5)
