@@ -22,9 +22,14 @@ class _Node:
 
 @dataclass(eq=False)
 class _State:
-    """The prefixes within reach of the letters read so far, each with its edit distance."""
+    """The prefixes within reach of the letters read so far, each with its edit distance.
+
+    ``swaps`` are the prefixes that the given next letter would reach by changing places with the
+    last one.
+    """
 
     distances: dict[_Node, int]
+    swaps: frozenset[tuple[str, _Node, int]]
     nearest: tuple[int, str] | None
     moves: dict[str, _State | None] = field(default_factory=dict)
 
@@ -33,7 +38,8 @@ class TermMatcher:
     """The intersection of the terms' Levenshtein automata with their trie.
 
     Its states are built when first reached and then remembered, so a word costs one lookup per
-    letter, and most words fall out after two or three. The first letter must be right.
+    letter, and most words fall out after two or three. Swapping two neighbouring letters is one
+    edit. The first letter must be right.
     """
 
     def __init__(self, terms: Iterable[str]):
@@ -44,7 +50,7 @@ class TermMatcher:
                 node = node.children.setdefault(letter, _Node())
                 node.budget = max(node.budget, allowed_edits(term))
             node.term = term
-        self._states: dict[frozenset, _State] = {}
+        self._states: dict[tuple[frozenset, frozenset], _State] = {}
         self._starts = {letter: self._state([(node, 0)]) for letter, node in root.children.items()}
 
     def nearest(self, word: str) -> tuple[int, str] | None:
@@ -59,14 +65,22 @@ class TermMatcher:
         return state and state.nearest
 
     def _step(self, state: _State, letter: str) -> _State | None:
-        """The letter is inserted, or it matches or replaces the next letter of a term."""
-        reached = []
+        """The letter is inserted, matches or replaces a term's next one, or is half of a swap."""
+        reached = [(node, edits) for awaited, node, edits in state.swaps if awaited == letter]
+        swaps = frozenset(
+            (skipped, after, edits + 1)
+            for node, edits in state.distances.items()
+            for skipped, child in node.children.items()
+            if (after := child.children.get(letter)) and edits < after.budget
+        )
         for node, edits in state.distances.items():
             reached.append((node, edits + 1))
             reached += [(child, edits + (own != letter)) for own, child in node.children.items()]
-        return self._state(reached)
+        return self._state(reached, swaps)
 
-    def _state(self, reached: list[tuple[_Node, int]]) -> _State | None:
+    def _state(
+        self, reached: list[tuple[_Node, int]], swaps: frozenset = frozenset()
+    ) -> _State | None:
         """Add the prefixes that omitted letters lead to, and drop those beyond their budget."""
         distances: dict[_Node, int] = {}
         while reached:
@@ -81,5 +95,5 @@ class TermMatcher:
             for node, edits in distances.items()
             if node.term and edits <= allowed_edits(node.term)
         ]
-        state = _State(distances, min(accepted, default=None))
-        return self._states.setdefault(frozenset(distances.items()), state)
+        state = _State(distances, swaps, min(accepted, default=None))
+        return self._states.setdefault((frozenset(distances.items()), swaps), state)

@@ -16,8 +16,9 @@ from provender.llm.text import or_empty
 from provender.llm.toxicity import MISSPELLING_WEIGHT, STEM_MARK, WORD, Lexicon, TermFinder
 from provender.toolkit.workspace import stage
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(4, 8)
 _LONGEST_TERM = 40
+_MIN_TOXIC_TEXTS = 3
 _TEXTS_AT_ONCE = 500
 _HARMLESS_PER_TERM = 20
 
@@ -35,7 +36,7 @@ def learn_lexicon(
     """Find the words and stems that mark toxic texts, and how far to trust their misspellings.
 
     It is fitted on at most ``max_examples`` labelled ids, chosen by hash, and holds the
-    ``max_terms`` best-attested terms of which at least ``min_precision`` of the texts are toxic.
+    ``max_terms`` best-attested terms of which at least ``min_precision`` of the uses are toxic.
     Null ids and labels are ignored, and an id with both labels is toxic. Copies of a text count
     about as much as one. Without examples of both kinds, the lexicon is empty.
     """
@@ -70,7 +71,7 @@ def _without_loose_stems(terms: list[Row], min_precision: float) -> Iterator[Row
     """A stem must be precise on what it adds to the best longer term, not thanks to that term."""
     widest = {}
     for row in sorted(terms, key=lambda row: row.toxic):
-        widest |= dict.fromkeys(_stems(row.term.rstrip(STEM_MARK)) - {row.term}, row)
+        widest |= dict.fromkeys(_stems(row.term.rstrip(STEM_MARK)), row)
     for row in terms:
         longer = widest.get(row.term)
         added_uses = longer and max(0, row.uses - longer.uses)
@@ -84,19 +85,21 @@ def _telling_terms(
     """The terms too frequent in toxic texts for chance, the best-attested first.
 
     Near copies of one toxic text would make all its rare words look toxic. They use them between
-    the same neighbours, though, so a term's toxic uses count once per context.
+    the same neighbours, though, so a term's toxic uses count once per context. A text uses a stem
+    once for each of its forms, so that few labels suffice for a richly inflected insult.
     """
     in_toxic = (
         examples.where("toxic")
-        .mapInArrow(_terms_in_context, "term string, context long")
+        .mapInArrow(_terms_in_context, "term string, context long, first boolean")
         .groupBy("term")
-        .agg(F.count_distinct("context").alias("toxic"))
+        .agg(F.count_distinct("context").alias("toxic"), F.count_if("first").alias("texts"))
+        .where(F.col("texts") >= _MIN_TOXIC_TEXTS)
     )
     in_clean = (
         examples.where("NOT toxic")
-        .mapInArrow(_term_counts, "term string, texts long")
+        .mapInArrow(_term_counts, "term string, uses long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("clean"))
+        .agg(F.sum("uses").alias("clean"))
     )
     uses = F.col("toxic") + F.zeroifnull("clean")
     precision = F.col("toxic") / uses
@@ -144,13 +147,15 @@ def _min_hash(texts: pa.Array) -> pa.Array:
 
 
 def _stems(word: str) -> set[str]:
-    return {word[:length] + STEM_MARK for length in _STEM_LENGTHS if len(word) >= length}
+    return {word[:length] + STEM_MARK for length in _STEM_LENGTHS if length < len(word)}
 
 
-def _term_positions(words: list[str]) -> dict[str, int]:
-    """One position for each word and stem of a text."""
-    positions = {word: at for at, word in enumerate(words) if len(word) <= _LONGEST_TERM}
-    return positions | {stem: at for word, at in positions.items() for stem in _stems(word)}
+def _term_uses(words: list[str]) -> Iterator[tuple[str, int]]:
+    """Each distinct word of a text and each of that word's stems, with one of its positions."""
+    for word, at in {word: at for at, word in enumerate(words)}.items():
+        if len(word) <= _LONGEST_TERM:
+            for term in (word, *_stems(word)):
+                yield term, at
 
 
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[list[str]]]:
@@ -161,22 +166,24 @@ def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[list[str
 
 
 def _terms_in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"term": pa.string(), "context": pa.int64()})
+    schema = pa.schema({"term": pa.string(), "context": pa.int64(), "first": pa.bool_()})
     for texts in _word_lists(batches):
-        terms, contexts = [], []
+        terms, contexts, firsts = [], [], []
         for words in texts:
-            for term, at in _term_positions(words).items():
+            first_use = {}
+            for term, at in _term_uses(words):
                 terms.append(term)
+                firsts.append(first_use.setdefault(term, at) == at)
                 contexts.append(xxh32_intdigest(" ".join(words[max(0, at - 1) : at + 2]).encode()))
-        yield pa.record_batch([terms, contexts], schema=schema)
+        yield pa.record_batch([terms, contexts, firsts], schema=schema)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"term": pa.string(), "texts": pa.int64()})
+    schema = pa.schema({"term": pa.string(), "uses": pa.int64()})
     for texts in _word_lists(batches):
         counts = Counter()
         for words in texts:
-            counts.update(_term_positions(words).keys())
+            counts.update(term for term, _ in _term_uses(words))
         yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
 
 

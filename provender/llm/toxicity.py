@@ -19,9 +19,12 @@ from provender.llm.text import or_empty
 
 STEM_MARK = "*"
 MISSPELLING_WEIGHT = 0.7
-# Letters and digits, with the signs that mask a letter within a word, as in "stup*d".
-WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
+# Letters and digits, with the signs that mask a letter within a word, as in "stup*d" or "$cum".
+WORD = re.compile(r"\$?[^\W_]+(?:[*@$!][^\W_]+)*")
 
+# Digits and signs, and the letters that they are written for.
+_LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
+_STRETCHED = re.compile(r"(.)\1{2,}")
 _OPENING_QUOTES = tuple("\"'“‘„«")
 _CLOSING_QUOTES = tuple("\"'”’“»")
 # Words that introduce reported speech, in English, German, French and Spanish.
@@ -45,10 +48,12 @@ _HIT_TYPE = pa.struct(
 class Lexicon:
     """Lower-case terms, each with the chance that a text which uses it is toxic.
 
-    A term that ends in ``*`` is a stem, and stands for all words that begin with it. A misspelt
-    term weighs ``misspellings[term]``, or else ``MISSPELLING_WEIGHT``, to the power of its edits,
-    but no more than the term. One masked with digits or signs is no accident, and weighs at least
-    ``MISSPELLING_WEIGHT``. ``harmless`` are ordinary words that happen to look like misspellings.
+    A term that ends in ``*`` is a stem, and stands for all longer words that begin with it. A
+    misspelt term weighs ``misspellings[term]``, or else ``MISSPELLING_WEIGHT``, to the power of its
+    edits, but no more than the term. Look-alike signs ("1d10t") and stretched letters ("fooool")
+    are one edit in all, even in a short term. A term masked with digits or signs is no accident,
+    and weighs at least ``MISSPELLING_WEIGHT``. ``harmless`` are ordinary words that happen to look
+    like misspellings.
     """
 
     terms: Mapping[str, float]
@@ -96,8 +101,11 @@ class TermFinder:
         if edits == 0:
             return Match(terms[term], word, term, 0)
         for length in self._stem_lengths:
-            if (stem := word[:length] + STEM_MARK) in terms:
+            if length < len(word) and (stem := word[:length] + STEM_MARK) in terms:
                 return Match(terms[stem], word, stem, 0)
+        for reading in _undisguised(word):
+            if reading in terms:
+                edits, term = 1, reading
         if term is None or word in self._lexicon.harmless:
             return None
         weight = self._lexicon.misspellings.get(term, MISSPELLING_WEIGHT)
@@ -105,6 +113,16 @@ class TermFinder:
         return Match(min(weight, terms[term]), word, term, edits)
 
 
+def _undisguised(word: str) -> list[str]:
+    """Other readings of a word: signs as letters, and stretched letters as one or as two."""
+    readings = []
+    if not word.isalpha() and not word.isdigit():
+        readings = [word.lstrip("$"), word := word.translate(_LOOK_ALIKES)]
+    if _STRETCHED.search(word):
+        readings += [_STRETCHED.sub(letters, word) for letters in (r"\1", r"\1\1")]
+    return readings
+
+
 def with_toxicity(
     docs: DataFrame, lexicon: Lexicon, window: int = 12, text_column: str = "text"
 ) -> DataFrame:

@@ -22,19 +22,23 @@ WORDS = st.text("abc", min_size=1, max_size=11)
 
 
 def edit_distance(left, right):
-    row = list(range(len(right) + 1))
+    rows = [list(range(len(right) + 1))]
     for i, a in enumerate(left, start=1):
-        above, row = row, [i]
+        above, row = rows[-1], [i]
         for j, b in enumerate(right, start=1):
             row.append(min(row[-1] + 1, above[j] + 1, above[j - 1] + (a != b)))
-    return row[-1]
+            if i > 1 and j > 1 and (a, b) == (right[j - 2], left[i - 2]):
+                row[j] = min(row[j], rows[-2][j - 2] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.sets(WORDS, max_size=12), st.lists(WORDS, max_size=10), st.integers(0, 10))
 def test_the_automaton_finds_what_comparing_every_term_finds(terms, words, cut):
     matcher = TermMatcher(terms)
-    for word in [*words, *(term[:cut] + "b" + term[cut + 2 :] for term in terms)]:
+    swapped = [term[:cut] + term[cut : cut + 2][::-1] + term[cut + 2 :] for term in terms]
+    for word in [*words, *swapped, *(term[:cut] + "b" + term[cut + 2 :] for term in terms)]:
         distances = [(edit_distance(word[1:], t[1:]), t) for t in terms if t[0] == word[0]]
         near = [(edits, term) for edits, term in distances if edits <= allowed_edits(term)]
         assert matcher.nearest(word) == min(near, default=None)
@@ -47,6 +51,12 @@ def test_abuse_is_told_from_quotation_and_from_look_alikes(corpus):
         "an id*ot and a half",
         "utterly wortless",
         "so w0rthle5s",
+        "a real idoit",
+        "what a f00l",
+        "what a $fool",
+        "an 1d10t",
+        "a foooool",
+        "an iiiidioooot",
         "go away,idiot",
         "a pack of imbeciles",
         "dull, dull and dull",
@@ -57,6 +67,7 @@ def test_abuse_is_told_from_quotation_and_from_look_alikes(corpus):
     harmless = [
         "an idiom for good food",
         "a wordless nod",
+        "sooo goood, a c00l t00l for $1001",
         'She said "you are a worthless idiot", and was asked to leave.',
         "The film « Idiot » opens today",
         "a dull day " + "with nothing in it " * 10 + "and a dull night",
@@ -94,6 +105,17 @@ def test_learning_finds_words_and_stems_but_not_the_vocabulary_of_a_copied_text(
     assert lexicon.harmless == {"zorblet"}
 
 
+def test_rare_forms_are_learned_from_a_stem_that_is_harmless_by_itself(spark, corpus):
+    random = Random(5)
+    words = [f"quuxzor{one} quuxzor{other}" for one, other in ("ab", "cd", "ef")]
+    words += ["quuxzor", "quuxzoo", "calm"] * 4
+    texts = [f"{prose(random, 5, 1)} {word} {prose(random, 5, 1)}" for word in words]
+    labels = spark.createDataFrame([(n, int(n < 3)) for n in range(len(texts))], LABELS)
+    lexicon = learn_lexicon(corpus(*enumerate(texts)), labels)
+    kept = drop_toxic(corpus(*enumerate(["quuxzor", "quuxzoo", "quuxzorish"])), lexicon)
+    assert [row.text for row in kept.collect()] == ["quuxzor", "quuxzoo"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0)], [(1, 1)]])
 def test_nothing_is_learned_without_both_kinds_of_example(spark, corpus, rows):
     labels = spark.createDataFrame(rows, "doc_id long, toxic int")
