@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 
 _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?\z"
 _FULL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+# Spellings that Spark's cast reads rightly and quickly as they stand.
+_PLAIN_DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0?[0-9])? *+\z"
 _PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_MOMENT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 _TIME_OF_DAY = r"[ T][0-9]{1,2}(:[0-9]{2}){1,2}(\.[0-9]+)?( ?[AP]M|Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 _BIGINT_DIGITS = 19
@@ -63,6 +66,14 @@ def plain_day(field: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(*stated, F.regexp_replace(text, _TIME_OF_DAY, ""))
 
 
+def parse_day(field: Column, formats: Sequence[str] = ()) -> Column:
+    """Read a date as ``plain_day`` prepares it, with a short cut for ISO dates and times."""
+    day = parse_as(field, DateType(), partial(plain_day, formats=formats))
+    if formats:
+        return day
+    return F.when(field.rlike(_ISO_MOMENT), field.substr(1, 10).try_cast("date")).otherwise(day)
+
+
 def parse_as(
     field: Column, data_type: DataType, clean: Callable[[Column], Column] = strip
 ) -> Column:

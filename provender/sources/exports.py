@@ -8,15 +8,14 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from provender.functions.parsing import parse_as, plain_day
-from provender.functions.text import strip
+from provender.functions.parsing import parse_as, parse_day
 from provender.sources.csv_files import READ_OPTIONS, csv_reader
 from provender.sources.file_order import FILE, number_in_file_order, origin_columns
 from provender.sources.saved import CommitLog
@@ -44,6 +43,7 @@ _EXPORT_NAME = re.compile(rf"([^.]+?)({SAMPLE_SUFFIX})?(\.csv(\.gz|\.bz2|\.defla
 _OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 _UP_TO_OPEN_FIELD = rf'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
 _MISFIT = "_corrupt_record"
+_HEAD_BYTES = 128 * 2**10
 
 Header = tuple[str, ...]
 
@@ -84,8 +84,8 @@ class CsvExport:
     """The CSV files of one table, each of which may have its own columns in its own order.
 
     Files are parsed once, in splits, and the result is kept in the shared folder for as long as
-    they don't change. That pass also notices line breaks within quotes. Only the files that have
-    some are read again, each by one task.
+    they don't change. A file with line breaks within quotes is parsed by one task instead: at once
+    if its start shows one, or else after the pass in splits has noticed one.
 
     ``strict`` fails on a record with too few or too many fields instead of reading what fits.
     ``date_formats`` are tried before the usual ones, and default to ``DATE_FORMATS_SETTING``.
@@ -137,14 +137,7 @@ class CsvExport:
         counted = "row_no" in schema.names and any(
             _position("row_no", _header(line)) is None for line in self._files
         )
-        rows = self._parse(self._files, schema, whole_files=False)
-        broken = defaultdict(list)
-        for line, uri in rows.where("_open").select("_header", FILE).distinct().collect():
-            broken[line].append(uri)
-        if broken:
-            sound = rows.where(~F.col(FILE).isin([uri for uris in broken.values() for uri in uris]))
-            again = {line: sorted(map(unquote, uris)) for line, uris in sorted(broken.items())}
-            rows = stack(sound, self._parse(again, schema, whole_files=True))
+        rows = self._records(schema)
         if self._strict and (misfit := rows.where(F.isnotnull(_MISFIT)).first()):
             raise BadExportError(
                 f"A record of {unquote(misfit[FILE])} doesn't fit its header: {misfit[_MISFIT]}"
@@ -152,13 +145,39 @@ class CsvExport:
         rows = number_in_file_order(rows, "row_no") if counted else rows
         return rows.drop(*(name for name in rows.columns[len(schema) :] if name != "_unreadable"))
 
+    def _records(self, schema: StructType) -> DataFrame:
+        """The typed records of all files, each parsed in splits unless it has a quoted break."""
+        paths = [file for files in self._files.values() for file in files]
+        whole = set(compress(paths, concurrently(self._spark, self._breaks_early, paths)))
+        by_line, by_record = defaultdict(list), defaultdict(list)
+        for line, files in self._files.items():
+            for file in files:
+                (by_record if file in whole else by_line)[line].append(file)
+        parts = []
+        if by_line:
+            rows, headers = self._parse(by_line, schema, whole_files=False), list(self._files)
+            broken = sorted(rows.where("_open").select("_header", FILE).distinct().collect())
+            for header, uri in broken:
+                by_record[headers[header]].append(unquote(uri))
+            sound = ~F.col(FILE).isin([uri for _, uri in broken])
+            parts.append(rows.where(sound) if broken else rows)
+        if by_record:
+            parts.append(self._parse(by_record, schema, whole_files=True))
+        return stack(*parts)
+
+    def _breaks_early(self, file: str) -> bool:
+        """Whether one of the complete lines at the start of a file ends within quotes."""
+        head = self._store.head(file, _HEAD_BYTES).decode("utf-8-sig", errors="replace")
+        lines = re.split(r"[\r\n]", head)[:-1]
+        return any('"' in line and re.fullmatch(_UP_TO_OPEN_FIELD, line) for line in lines)
+
     def _parse(
         self, files: dict[str, list[str]], schema: StructType, whole_files: bool
     ) -> DataFrame:
         """The typed records, from the copy that an earlier run saved if there is one."""
         scan = self._scan_records if whole_files else self._scan_lines
         rows = stack(*(self._typed(scan(line, files[line]), line, schema) for line in files))
-        recipe = repr((self._listing, rows.schema, self._date_formats, whole_files))
+        recipe = repr((self._listing, dict(files), rows.schema, self._date_formats, whole_files))
         name = f"export-{hashlib.sha256(recipe.encode()).hexdigest()}"
         copies = CommitLog(self._spark, join(shared_folder(self._spark), "provender", name))
         kept = (copy.path for copy in copies.commits() if self._store.exists(copy.path))
@@ -195,12 +214,13 @@ class CsvExport:
             if field.dataType == TEXT:
                 values.append(text.alias(field.name))
                 continue
-            day = partial(plain_day, formats=self._date_formats)
-            value = parse_as(text, field.dataType, day if field.dataType == DATE else strip)
+            dated = field.dataType == DATE
+            value = parse_day(text, self._date_formats) if dated else parse_as(text, field.dataType)
             values.append(value.alias(field.name))
             losses.append(F.when(F.isnull(field.name) & (text != ""), 1 << bit).otherwise(0))
+        header = F.lit(list(self._files).index(header_line)).alias("_header")
         return (
-            records.select(*values, "*", F.lit(header_line).alias("_header"), f"_fields.{_MISFIT}")
+            records.select(*values, "*", header, f"_fields.{_MISFIT}")
             .withColumn("_unreadable", sum(losses))
             .drop("_fields")
         )

@@ -60,14 +60,16 @@ class FileSystem:
 
     def first_line(self, path: str) -> str | None:
         """A text file's first line that is not blank. Only the start of the file is read."""
-        store, location = self._locate(path)
-        codec = self._codecs.getCodec(location)
-        stream = codec.createInputStream(store.open(location)) if codec else store.open(location)
-        java_io = self._jvm.java.io
+        stream, java_io = self._open(path), self._jvm.java.io
         with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))) as reader:
             lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip(" ")), None)
 
+    def head(self, path: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file's content, unpacked if the file is compressed."""
+        with closing(self._open(path)) as stream:
+            return bytes(stream.readNBytes(size))
+
     def require_replaceable(self, path: str) -> None:
         """Fail unless the path is new or holds nothing but an earlier result of Spark's."""
         if not all(base_name(entry).startswith("part-") for entry in self.children(path)):
@@ -89,6 +91,11 @@ class FileSystem:
     def _codecs(self):
         return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
 
+    def _open(self, path: str):
+        store, location = self._locate(path)
+        codec = self._codecs.getCodec(location)
+        return codec.createInputStream(store.open(location)) if codec else store.open(location)
+
     def _entries(self, folder: str):
         store, location = self._locate(folder)
         statuses = store.listStatus(location) if store.exists(location) else []

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from provender.functions.parsing import parse_as
 from provender.sources.csv_files import read_csv, read_csv_in_order, write_csv
 from provender.sources.exports import DATE_FORMATS_SETTING, BadExportError, CsvExport, find_exports
-from provender.sources.schemas import INVENTORY, PURCHASES, PURCHASE_PRICES
+from provender.sources.schemas import AMOUNT, INVENTORY, PURCHASES, PURCHASE_PRICES
 from provender.sources.tables import MissingSourceError, Sources
 from provender.toolkit.workspace import save_table
 from tests.support import assert_rows, part_files, settings
@@ -173,3 +174,33 @@ def test_a_large_file_is_scanned_once_by_several_tasks_and_not_again_while_uncha
 
     file.write_text("Brand\n1\n")
     assert CsvExport(spark, str(file)).read(PURCHASE_PRICES).count() == 1
+
+
+@pytest.mark.parametrize(("name", "opener"), [("a.csv", open), ("a.csv.gz", gzip.open)])
+def test_a_file_that_starts_with_a_quoted_line_break_is_parsed_only_once(
+    spark, tmp_path, monkeypatch, name, opener
+):
+    with opener(tmp_path / name, "wt") as file:
+        file.write('Brand,Description\n1,one\n2,"two\nlines"\n')
+    monkeypatch.delattr(DataFrameReader, "text")
+    rows = CsvExport(spark, str(tmp_path)).read(PURCHASE_PRICES)
+    assert_rows(rows.select("row_no", "description"), [(1, "one"), (2, "two\nlines")])
+
+
+def test_early_late_and_no_line_breaks_mix_in_one_export(spark, tmp_path):
+    filler = "x" * 200_000
+    (tmp_path / "a.csv").write_text(f'Brand,Description\n1,"{filler}"\n2,"late\nbreak"\n')
+    (tmp_path / "b.csv").write_text('Description,Brand\n"early\nbreak",3\n')
+    (tmp_path / "c.csv").write_text(f'Description,Brand\n"{filler}",4\n')
+    rows = CsvExport(spark, str(tmp_path), strict=True).read(PURCHASE_PRICES)
+    assert_rows(
+        rows.select("row_no", "brand", "description"),
+        [(1, 1, filler), (2, 2, "late\nbreak"), (3, 3, "early\nbreak"), (4, 4, filler)],
+    )
+
+
+def test_ordinary_spellings_of_amounts_need_no_cleaning(spark):
+    amounts = {".5": 0.5, "5.": 5.0, " -1.25 ": -1.25, "12345e-4": 1.2345, "5E-05": 0.0001}
+    texts = spark.createDataFrame([(text,) for text in amounts], "text string")
+    value = parse_as(F.col("text"), AMOUNT, lambda text: F.raise_error(text).cast("string"))
+    assert_rows(texts.select("text", value), amounts.items())
