@@ -18,6 +18,8 @@ DEFAULT_ROWS_PER_FILE = 1_000_000
 # RFC 4180. By default Spark escapes quotes with a backslash and trims fields as it writes.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Spark reads "" as null unless null has another spelling. Text never holds this noncharacter.
 READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
 
@@ -32,11 +34,13 @@ def write_csv(
     path: str,
     order_by: Sequence[ColumnOrName] = (),
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    gzipped: bool = False,
 ) -> None:
     """Replace the export at ``path``. If sorted, its files continue one sequence in name order."""
     FileSystem(rows.sparkSession).require_replaceable(path)
     writer = (rows.orderBy(*order_by) if order_by else rows).write.mode("overwrite")
-    writer.options(**_DIALECT, header=True, maxRecordsPerFile=rows_per_file).csv(path)
+    options = _DIALECT | _GZIP if gzipped else _DIALECT
+    writer.options(**options, header=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

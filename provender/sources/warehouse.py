@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from provender.sources.schemas import TEXT
 from provender.toolkit.combine import stack
 from provender.toolkit.filesystem import FileSystem, join
+from provender.toolkit.workspace import COMPACT_CODEC
 
 
 class Warehouse:
@@ -48,7 +49,7 @@ class Warehouse:
         version = uuid.uuid4().hex
         staging = self._qualified(f"{name}_staging_{version}")
         location = join(self._folder, _identifier(name), version)
-        rows.write.saveAsTable(staging, format="parquet", path=location)
+        rows.write.saveAsTable(staging, format="parquet", path=location, compression=COMPACT_CODEC)
 
         if replacing and self.spark.table(live).dtypes == rows.dtypes:
             sql(f"ALTER TABLE {live} SET LOCATION :location", args={"location": location})

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from provender.toolkit.filesystem import FileSystem, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For Parquet copies of whole sources, which Spark's default codec leaves much larger.
+COMPACT_CODEC = "zstd"
 
 _CONCURRENT_JOBS = 12
 

@@ -4,19 +4,21 @@ import os
 import uuid
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from provender.plans.load import load_warehouse
 from provender.plans.mart import Mart
 from provender.plans.outputs import OutputFolder
+from provender.sources.csv_files import write_csv
 from provender.sources.exports import BadExportError
 from provender.sources.line_sets import line_set, lines_outside
 from provender.sources.saved import AppendTable, KeyedTable
 from provender.sources.schemas import BIGINT, TEXT, table_schema
 from provender.sources.warehouse import Warehouse
 from provender.toolkit import workspace
-from tests.support import assert_rows
+from tests.support import assert_rows, part_files
 
 SCHEMA = table_schema(key=BIGINT, value=TEXT)
 
@@ -143,3 +145,15 @@ def test_a_managed_table_is_never_replaced(spark, warehouse):
     with pytest.raises(ValueError, match="not an external table"):
         warehouse.publish(spark.range(1), "precious")
     assert warehouse.table("precious").count() == 3
+
+
+def test_gzipped_exports_load_whole_into_compact_tables(warehouse, table, tmp_path):
+    rows = table("purchases", "description dollars", ('a "b", c', 1.5), ("d\ne", None), ("", 2))
+    write_csv(rows, str(tmp_path / "purchases"), gzipped=True)
+    assert {file.suffix for file in part_files(tmp_path / "purchases")} == {".gz"}
+
+    load_warehouse(warehouse, str(tmp_path))
+    assert_rows(warehouse.table("purchases"), rows.collect())
+    footers = map(pq.read_metadata, (tmp_path / "it's tables").rglob("part-*.parquet"))
+    codecs = {file.row_group(0).column(0).compression for file in footers if file.num_rows}
+    assert codecs == {"ZSTD"}
