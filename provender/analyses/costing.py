@@ -11,7 +11,7 @@ from provender.functions.dates import month_label, month_start
 from provender.operators.purchases import is_spend_line
 from provender.operators.sales import demand
 from provender.sources.schemas import PLACEMENT, TOTAL
-from provender.toolkit.combine import sized_join, stack
+from provender.toolkit.combine import sized_join, stack, tasks_for
 from provender.toolkit.ordered import running_totals, so_far
 from provender.toolkit.workspace import checkpoint
 
@@ -49,6 +49,10 @@ def moving_average_cost(sales: DataFrame, purchases: DataFrame, opening: DataFra
 
     Each day's receipts are blended into the unit cost before that day's sales are costed. The
     recurrence runs over an array of daily totals, whose length the calendar bounds.
+
+    Few lines share a day, so grouping ahead of a shuffle would only fill memory. The rows are
+    dealt out first, to as many tasks as their number calls for: by day, which spreads a busy
+    store and brand, and then as daily totals.
     """
     movements = stack(
         _priced_receipts(purchases).select(
@@ -64,9 +68,12 @@ def moving_average_cost(sales: DataFrame, purchases: DataFrame, opening: DataFra
     )
     dated = F.when(F.col("day").isNotNull(), F.struct("day", "received", "worth", "sold"))
     receipt_day = F.when(F.col("received") > 0, F.col("day"))
+    tasks = tasks_for(movements)
     histories = (
-        movements.groupBy(*PLACEMENT, "day")
+        movements.repartition(tasks, *PLACEMENT, "day")
+        .groupBy(*PLACEMENT, "day")
         .agg(*(total(name).alias(name) for name in ("received", "worth", "sold", "opening")))
+        .repartition(tasks, *PLACEMENT)
         .groupBy(*PLACEMENT)
         .agg(
             F.sort_array(F.collect_list(dated)).alias("days"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +16,7 @@ DEFAULT_SALTS = 16
 LARGE_LOOKUP_SALTS = 4
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
+ROWS_PER_TASK = 500_000
 
 _SALT = "_salt"
 
@@ -38,6 +40,16 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count the rows, and give enough partitions for ``ROWS_PER_TASK`` each and for every core.
+
+    Spark sizes a shuffle by its compressed bytes and never adds partitions to an aggregate. That
+    leaves too much to one task when nearly every row is a group of its own.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from provender.analyses.costing import moving_average_cost
 from provender.analyses.unsold import unsold_skus
 from provender.plans.mart import Mart
 from provender.queries import JOBS
 from provender.sources.tables import Sources
+from provender.toolkit import combine
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -91,3 +94,21 @@ def test_shared_aggregates_keep_the_scans_few(spark, untidy_dir, monkeypatch, na
     JOBS[name](spark, untidy_dir).collect()
     scans = {table: counters[table].value / rows.count() for table, rows in tables.items()}
     assert min(scans.values()) >= 1 and max(scans.values()) <= most, scans
+
+
+def test_moving_average_cost_takes_more_tasks_for_more_lines(spark, table, explain, monkeypatch):
+    monkeypatch.setattr(combine, "ROWS_PER_TASK", 3)
+    brands = range(2 * spark.sparkContext.defaultParallelism)
+    sold = [(1, brand, "2024-01-02", 1) for brand in brands]
+    costs = moving_average_cost(
+        table("store_sales", "store brand sales_date sales_quantity", *sold, *sold),
+        table(
+            "purchases",
+            "store brand receiving_date quantity purchase_price",
+            *((1, brand, "2024-01-01", 5, 4) for brand in brands),
+        ),
+        table("begin_inventory", "store brand on_hand"),
+    )
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", explain(costs)) == [str(len(brands))] * 2
+    assert "ENSURE_REQUIREMENTS" not in explain(costs)
+    assert_rows(costs, [(1, brand, 3.0, 4.0, 8.0) for brand in brands])
