@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from provender.functions.amounts import clamp, percent, stable_total, total
 from provender.functions.dates import month_label, month_start
 from provender.operators.summary import has_cost_basis
-from provender.toolkit.combine import overall, stack
+from provender.toolkit.combine import overall, stack, tasks_for
 from provender.toolkit.ordered import exact_percentile
 from provender.toolkit.workspace import checkpoint
 
@@ -65,14 +65,8 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         .cube(*dimensions)
         .agg(level, *(total(name).alias(name) for name in amounts))
     )
-    brands = (
-        lines.select(*dimensions, "brand")
-        .distinct()
-        .cube(*dimensions)
-        .agg(level, F.count_distinct("brand").alias("brand_count"))
-    )
     return (
-        stack(totals, brands)
+        stack(totals, _brand_counts(lines, dimensions))
         .groupBy("total_level", "vendor_number", "store", month_label("month").alias("year_month"))
         .agg(*(total(name).alias(name) for name in [*amounts, "brand_count"]))
     )
@@ -105,3 +99,29 @@ def capped_kpi_averages(
             F.count_if(rate > sell_through_limit).alias("sell_throughs_capped"),
         )
     )
+
+
+def _brand_counts(lines: DataFrame, dimensions: list[str]) -> DataFrame:
+    """The exact ``brand_count`` of every cell of the cube in which a brand was sold.
+
+    Each brand's distinct combinations go to one task, so the tasks' counts add up and the eight
+    copies are never shuffled. The number of tasks grows with the lines.
+    """
+    sold = lines.where(F.col("brand").isNotNull()).select(*dimensions, "brand")
+    tasks = tasks_for(sold)
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))
+    filters = {
+        name: F.when(F.bit_get("total_level", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    # Unlike cube, explode lets the planner see that the rows are still partitioned by brand.
+    return (
+        sold.repartition(tasks, *sold.columns)
+        .distinct()
+        .repartition(tasks, "brand")
+        .withColumn("total_level", F.explode(levels))
+        .withColumns(filters)
+        .distinct()
+        .groupBy("total_level", *dimensions)
+        .agg(F.count("*").alias("brand_count"))
+    )

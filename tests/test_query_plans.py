@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from provender.analyses.costing import moving_average_cost
+from provender.analyses.dashboard import sales_cube
 from provender.analyses.unsold import unsold_skus
 from provender.plans.mart import Mart
 from provender.queries import JOBS
@@ -112,3 +113,18 @@ def test_moving_average_cost_takes_more_tasks_for_more_lines(spark, table, expla
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", explain(costs)) == [str(len(brands))] * 2
     assert "ENSURE_REQUIREMENTS" not in explain(costs)
     assert_rows(costs, [(1, brand, 3.0, 4.0, 8.0) for brand in brands])
+
+
+def test_the_cube_counts_brands_in_more_tasks_for_more_lines(spark, table, explain, monkeypatch):
+    monkeypatch.setattr(combine, "ROWS_PER_TASK", 2)
+    brands = 2 * spark.sparkContext.defaultParallelism
+    sold = [(store, brand) for store in (1, None) for brand in range(brands)]
+    cube = sales_cube(table("store_sales", "store brand", *sold, (2, None)))
+    by_brand = re.findall(r"hashpartitioning\(.*brand#\w+.*, (\d+)\)", explain(cube))
+    assert by_brand == [str(brands)] * 2
+    stores = {1: brands, None: brands, 2: 0}
+    assert_rows(
+        cube.select("total_level", "store", "brand_count"),
+        [(level, *store) for level in (0, 1, 4, 5) for store in stores.items()]
+        + [(level, None, brands) for level in (2, 3, 6, 7)],
+    )
