@@ -17,7 +17,12 @@ from pyspark.sql.types import StructType
 
 from provender.functions.parsing import parse_as, parse_day
 from provender.sources.csv_files import READ_OPTIONS, csv_reader
-from provender.sources.file_order import FILE, number_in_file_order, origin_columns
+from provender.sources.file_order import (
+    FILE,
+    number_in_file_order,
+    origin_columns,
+    without_positions,
+)
 from provender.sources.saved import CommitLog
 from provender.sources.schemas import (
     DATE,
@@ -31,7 +36,7 @@ from provender.sources.schemas import (
 )
 from provender.toolkit.combine import stack
 from provender.toolkit.filesystem import FileSystem, base_name, join
-from provender.toolkit.workspace import concurrently, shared_folder
+from provender.toolkit.workspace import COMPACT_CODEC, concurrently, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -134,17 +139,19 @@ class CsvExport:
         """``read`` with ``_unreadable``, whose bit n is set if column n lost a value in parsing."""
         if not self._files:
             return empty_table(self._spark, schema).withColumn("_unreadable", F.lit(0))
-        counted = "row_no" in schema.names and any(
-            _position("row_no", _header(line)) is None for line in self._files
-        )
         rows = self._records(schema)
         if self._strict and (misfit := rows.where(F.isnotnull(_MISFIT)).first()):
             raise BadExportError(
                 f"A record of {unquote(misfit[FILE])} doesn't fit its header: {misfit[_MISFIT]}"
             )
-        rows = number_in_file_order(rows, "row_no") if counted else rows
+        rows = number_in_file_order(rows, "row_no") if self._lacks_row_no(schema) else rows
         return rows.drop(*(name for name in rows.columns[len(schema) :] if name != "_unreadable"))
 
+    def _lacks_row_no(self, schema: StructType) -> bool:
+        return "row_no" in schema.names and any(
+            _position("row_no", _header(line)) is None for line in self._files
+        )
+
     def _records(self, schema: StructType) -> DataFrame:
         """The typed records of all files, each parsed in splits unless it has a quoted break."""
         paths = [file for files in self._files.values() for file in files]
@@ -177,13 +184,17 @@ class CsvExport:
         """The typed records, from the copy that an earlier run saved if there is one."""
         scan = self._scan_records if whole_files else self._scan_lines
         rows = stack(*(self._typed(scan(line, files[line]), line, schema) for line in files))
+        if not self._lacks_row_no(schema):
+            rows = without_positions(rows)
+            if whole_files:
+                rows = rows.withColumn(FILE, F.when(F.isnotnull(_MISFIT), F.col(FILE)))
         recipe = repr((self._listing, dict(files), rows.schema, self._date_formats, whole_files))
         name = f"export-{hashlib.sha256(recipe.encode()).hexdigest()}"
         copies = CommitLog(self._spark, join(shared_folder(self._spark), "provender", name))
         kept = (copy.path for copy in copies.commits() if self._store.exists(copy.path))
         if not (folder := next(kept, None)):
             with copies.commit(0, "parsed") as folder:
-                rows.write.parquet(folder)
+                rows.write.parquet(folder, compression=COMPACT_CODEC)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def _scan_lines(self, header_line: str, files: Sequence[str]) -> DataFrame:

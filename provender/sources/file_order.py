@@ -23,6 +23,11 @@ def origin_columns() -> list[Column]:
     ]
 
 
+def without_positions(rows: DataFrame) -> DataFrame:
+    """Keep only ``FILE`` of the ``origin_columns``, for rows that need not be numbered."""
+    return rows.drop("_split_start", _SERIAL)
+
+
 def number_in_file_order(staged: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Number saved rows that carry ``origin_columns`` from 1, taking files in name order.
 

@@ -3,6 +3,8 @@
 import csv
 import gzip
 from datetime import date
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -204,3 +206,12 @@ def test_ordinary_spellings_of_amounts_need_no_cleaning(spark):
     texts = spark.createDataFrame([(text,) for text in amounts], "text string")
     value = parse_as(F.col("text"), AMOUNT, lambda text: F.raise_error(text).cast("string"))
     assert_rows(texts.select("text", value), amounts.items())
+
+
+def test_the_parsed_copy_is_smaller_than_a_plain_table_of_its_rows(spark, tmp_path):
+    file = tmp_path / "prices.csv"
+    file.write_text("row_no,Brand\n" + "".join(f"{n},{n % 50}\n" for n in range(30_000)))
+    rows = CsvExport(spark, str(file)).read(PURCHASE_PRICES)
+    assert save_table(rows, str(tmp_path / "plain")).count() == 30_000
+    kept = sum(Path(unquote(urlparse(uri).path)).stat().st_size for uri in rows.inputFiles())
+    assert kept < sum(part.stat().st_size for part in part_files(tmp_path / "plain"))
